@@ -16,7 +16,8 @@ def record_key(source_file: Column, row_num: Column) -> Column:
 def format_phone(phone: Column) -> Column:
     """'(AAA) BBB-CCCC' if the phone has exactly ten digits, otherwise the phone as it was written."""
     number = digits(phone)
-    return F.when(F.length(number) == 10, F.regexp_replace(number, "^(...)(...)", "($1) $2-")).otherwise(phone)
+    punctuated = F.concat(F.lit("("), F.overlay(F.overlay(number, F.lit("-"), 7, 0), F.lit(") "), 4, 0))
+    return F.when(F.length(number) == 10, punctuated).otherwise(phone)
 
 
 def join_address_lines(*lines: Column) -> Column:

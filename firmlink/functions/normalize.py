@@ -56,17 +56,18 @@ def upper_case(text: Column) -> Column:
 
 def plain_words(text: Column) -> Column:
     """The runs of a-z and 0-9 in the lower-cased text, joined by single spaces. Never null."""
-    return F.coalesce(F.trim(F.regexp_replace(lower_case(text), "[^a-z0-9]+", " ")), F.lit(""))
+    return F.coalesce(F.trim(F.regexp_replace(lower_case(text), r"\P{Alnum}+", " ")), F.lit(""))
 
 
 def digits(text: Column) -> Column:
     """The characters 0-9 of the text, or null if it has none."""
-    return blank_to_null(F.regexp_replace(text, "[^0-9]+", ""))
+    return blank_to_null(F.regexp_replace(text, r"\D+", ""))
 
 
 def name_key(name: Column, suffixes: Sequence[str] = LEGAL_SUFFIXES) -> Column:
     """A company name without case, punctuation, a leading "the" and up to two closing legal forms."""
-    return F.regexp_replace(plain_words(name), f"^the |(?: (?:{'|'.join(suffixes)})){{1,2}}$", "")
+    form = f" (?:{'|'.join(suffixes)})"
+    return F.regexp_replace(F.regexp_replace(plain_words(name), "^the ", ""), f"{form}(?:{form})?$", "")
 
 
 def abbreviate(words: Column, abbreviations: Mapping[str, str]) -> Column:

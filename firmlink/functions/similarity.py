@@ -18,8 +18,11 @@ BONUS_THRESHOLD = 0.7
 BONUS_WEIGHT = 0.1
 BONUS_LENGTH = 4
 
-_WORD_BITS = 64
-_LOW_BITS = np.array([(1 << min(count, _WORD_BITS)) - 1 for count in range(2 * _WORD_BITS)], dtype=np.uint64)
+# Texts that fit one of these widths are compared a whole batch at a time.
+_WORD_WIDTHS = (32, 64)
+
+# Two bytes that never occur in UTF-8, so padding matches nothing.
+_LEFT_PAD, _RIGHT_PAD = b"\xff", b"\xfe"
 
 # The scorer travels with the query, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,12 +42,13 @@ def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
     longer = np.maximum(left_len, right_len)
     reach = np.maximum(longer // 2 - 1, 0)
 
-    equal = pc.equal(left, right).to_numpy(zero_copy_only=False)
-    matches, misplaced = np.where(equal, left_len, 0), np.zeros_like(left_len)
-    short = np.flatnonzero(~equal & (longer <= _WORD_BITS))
-    if len(short):
-        matches[short], misplaced[short] = _align_short(left.take(short), right.take(short), reach[short])
-    for pair in np.flatnonzero(~equal & (longer > _WORD_BITS)):
+    pending = pc.not_equal(left, right).to_numpy(zero_copy_only=False)
+    matches, misplaced = np.where(pending, 0, left_len), np.zeros_like(left_len)
+    for width in _WORD_WIDTHS:
+        if len(fit := np.flatnonzero(pending & (longer <= width))):
+            matches[fit], misplaced[fit] = _align_short(left.take(fit), right.take(fit), reach[fit], width)
+            pending[fit] = False
+    for pair in np.flatnonzero(pending):
         matches[pair], misplaced[pair] = _align_long(left[pair].as_py(), right[pair].as_py(), int(reach[pair]))
 
     with np.errstate(invalid="ignore"):
@@ -56,37 +60,41 @@ def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.where(jaro > BONUS_THRESHOLD, jaro + prefix * BONUS_WEIGHT * (1 - jaro), jaro), mask=missing)
 
 
-def unpack_bytes(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte of the texts, with the number of its text and its place in that text."""
-    _, offsets, data = texts.buffers()
-    starts = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    owner = np.repeat(np.arange(len(texts)), np.diff(starts))
-    return np.frombuffer(data, np.uint8, len(owner), starts[0]), owner, np.arange(starts[0], starts[-1]) - starts[owner]
+def _by_place(texts: pa.Array, width: int, pad: bytes) -> np.ndarray:
+    """The padded texts as a matrix with one row per place and one column per text."""
+    padded = pc.binary_join_element_wise(texts, pa.scalar(pad * width, texts.type), pa.scalar(b"", texts.type))
+    cells = np.frombuffer(pc.binary_slice(padded, 0, width).buffers()[2], np.uint8, len(texts) * width)
+    return np.ascontiguousarray(cells.reshape(-1, width).T)
 
 
-def _align_short(left: pa.Array, right: pa.Array, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Matched and out-of-order bytes of all pairs at once; one machine word holds a right text's places."""
-    left_byte, left_pair, left_place = unpack_bytes(left)
-    right_byte, right_pair, right_place = unpack_bytes(right)
-    right_bit = np.uint64(1) << right_place.astype(np.uint64)
+def _align_short(left: pa.Array, right: pa.Array, reach: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Matched and out-of-order bytes of all pairs at once. A set of places in a right text is one word of bits."""
+    left_bytes, right_bytes = _by_place(left, width, _LEFT_PAD), _by_place(right, width, _RIGHT_PAD)
+    word = np.dtype(f"<u{width // 8}")
 
-    in_use = np.bincount(right_byte, minlength=256) > 0
-    symbol, symbols = np.cumsum(in_use) * in_use, in_use.sum() + 1
-    places = np.zeros(len(reach) * symbols, np.uint64)
-    np.add.at(places, right_pair * symbols + symbol[right_byte], right_bit)
+    # For each left byte, the places where the right text has the same byte; gathered eight places at a time.
+    picks = np.zeros(left_bytes.shape, word)
+    for start in range(0, width, 8):
+        eight = np.zeros_like(left_bytes)
+        for row in right_bytes[start : start + 8][::-1]:
+            eight += eight
+            eight |= (left_bytes == row).view(np.uint8)
+        picks |= eight.astype(word) << start
 
-    picks = np.zeros((left_place.max(initial=0) + 1, len(reach)), np.uint64)
-    picks[left_place, left_pair] = places[left_pair * symbols + symbol[left_byte]]
-    taken, window = np.zeros(len(reach), np.uint64), _LOW_BITS[reach + 1]
+    # Each left byte in turn keeps the lowest of those places that is within reach and still free.
+    taken = np.zeros(len(reach), word)
+    window = ((2 << reach) - 1).astype(word)
     for place, pick in enumerate(picks):
         pick &= window & ~taken
         pick &= -pick
         taken |= pick
-        window = (window << np.uint64(1)) | (place < reach)
+        window = (window << 1) | (place < reach)
 
-    matched = picks[left_place, left_pair] != 0
-    differs = left_byte[matched] != right_byte[(taken[right_pair] & right_bit) != 0]
-    return np.bitwise_count(taken), np.bincount(left_pair[matched][differs], minlength=len(reach))
+    left_matched = left_bytes.T.compress((picks != 0).T.ravel())
+    right_matched = right_bytes.T.compress(np.unpackbits(taken.view(np.uint8), bitorder="little").view(bool))
+    matches = np.bitwise_count(taken).astype(np.int64)
+    misplaced_so_far = np.searchsorted(np.flatnonzero(left_matched != right_matched), np.cumsum(matches))
+    return matches, np.diff(misplaced_so_far, prepend=0)
 
 
 def _align_long(left: bytes, right: bytes, reach: int) -> tuple[int, int]:

@@ -8,8 +8,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmlink.functions.similarity import unpack_bytes
-
 # The hashing travels with the query, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -38,10 +36,12 @@ def minhash_bands(text: Column, bands: int, hashes_per_band: int) -> Column:
 
 
 def _band_batch(texts: pa.Array, bands: int, hashes_per_band: int) -> pa.Array:
-    byte, _, place = unpack_bytes(texts.cast(pa.large_binary()))
-    ends = np.flatnonzero(place >= 2)
-    codes = sum(byte[ends - back].astype(np.uint64) << np.uint64(8 * back) for back in range(3))
-    starts = np.flatnonzero(place[ends] == 2)
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    byte = np.frombuffer(b"".join(encoded), np.uint8).astype(np.uint64)
+    counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) - 2
+    starts = np.cumsum(counts) - counts
+    firsts = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(counts)), counts)
+    codes = byte[firsts] << 16 | byte[firsts + 1] << 8 | byte[firsts + 2]
     scrambled = _scramble(codes).astype(np.uint32)
 
     seeds = _scramble(np.arange(1, bands * hashes_per_band + 1, dtype=np.uint64)).reshape(bands, hashes_per_band)

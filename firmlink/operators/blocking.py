@@ -15,6 +15,9 @@ from firmlink.operators.skew import lookup
 from firmlink.rules import Key
 from firmlink.scratch import Measured, measure
 
+# Enough that a block of four times the limit is overlooked less than once in a trillion.
+_COUNTED_PER_STRIPE = 16
+
 
 def is_filled(key: Key) -> str:
     """SQL: a row has a value in every column of the key. Never null."""
@@ -46,12 +49,17 @@ def found_first(keys: Sequence[Key], covers: Callable[[int, int], bool] = lambda
 
 
 def crowded_blocks(records: DataFrame, targets: DataFrame) -> Measured:
-    """The blocks that exceed the block limit, with the number of stripes that each side must be cut into."""
+    """The blocks that exceed the block limit, with the number of stripes that each side must be cut into.
+
+    Sizes are estimated from a thinned count. They decide only where a pair is compared, never whether it is.
+    """
     limit = settings.block_limit(records.sparkSession)
+    per_stripe = min(limit, _COUNTED_PER_STRIPE)
     sides = records.selectExpr("block", "true AS is_record").union(targets.selectExpr("block", "false"))
-    stripes = sides.groupBy("block").agg(
-        F.expr(f"ceil(count_if(is_record) / {limit}) AS record_stripes"),
-        F.expr(f"ceil(count_if(NOT is_record) / {limit}) AS target_stripes"),
+    per_block = sides.sample(per_stripe / limit, seed=0).groupBy("block")
+    stripes = per_block.agg(
+        F.expr(f"greatest(ceil(count_if(is_record) / {per_stripe}), 1) AS record_stripes"),
+        F.expr(f"greatest(ceil(count_if(NOT is_record) / {per_stripe}), 1) AS target_stripes"),
     )
     return measure(stripes.where("record_stripes > 1 OR target_stripes > 1"))
 
@@ -91,7 +99,7 @@ def _join_on(column: str, records: DataFrame, targets: DataFrame, condition: str
 def _spread_over_tiles(entries: DataFrame, crowded: Measured, side: str, other: str) -> DataFrame:
     """Put each entry into one stripe of its own side, and copy it to every stripe of the other side."""
     sized = lookup(entries, crowded, ["block"]).fillna(1, ["record_stripes", "target_stripes"])
-    striped = sized.where(f"{other}_stripes > 0").selectExpr(
+    striped = sized.selectExpr(
         "*",
         f"pmod(hash(row_id), {side}_stripes) AS {side}_stripe",
         f"explode(sequence(0, {other}_stripes - 1)) AS {other}_stripe",

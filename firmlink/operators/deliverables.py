@@ -30,8 +30,8 @@ def duplicate_report(described_pairs: DataFrame) -> DataFrame:
         "matched_id",
         "matched_name",
         "matched_address",
-        "floor(name_sim * 1000 + 0.5D) / 1000 AS name_similarity",
-        "floor(addr_sim * 1000 + 0.5D) / 1000 AS address_similarity",
+        f"{_three_decimals('name_sim')} AS name_similarity",
+        f"{_three_decimals('addr_sim')} AS address_similarity",
         "phone_match",
         "domain_match",
         "match_class",
@@ -39,8 +39,8 @@ def duplicate_report(described_pairs: DataFrame) -> DataFrame:
 
 
 def in_record_order(verdicts: DataFrame) -> DataFrame:
-    """The verdict table with `row_num`, sorted and materialized, so that one sort serves it and the new ids."""
-    return materialize(verdicts.select(*VERDICT_COLUMNS, "row_num").orderBy(*ROW_ORDER))
+    """The verdicts sorted and materialized, so that one sort serves the verdict table and the new ids."""
+    return materialize(verdicts.select(*VERDICT_COLUMNS, "row_num", "matched_side", "name_sim").orderBy(*ROW_ORDER))
 
 
 def highest_master_id(rows: DataFrame) -> int:
@@ -122,3 +122,8 @@ def tidy_master(master: DataFrame) -> DataFrame:
             "zip": trim_spaces(F.col("zip")),
         }
     )
+
+
+def _three_decimals(score: str) -> str:
+    """SQL: halves round up, also where floating point leaves one a hair short."""
+    return f"floor(({score} + 1e-12) * 1000 + 0.5D) / 1000"

@@ -55,7 +55,8 @@ def follow_chains(steps: DataFrame) -> DataFrame:
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:
-    return links.where("one <> other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+    undirected = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+    return undirected.where("one <> other").distinct()
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:

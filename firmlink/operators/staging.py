@@ -6,8 +6,9 @@ therefore gives the master first and then the records, list by list.
 """
 
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.functions import normalize
@@ -66,32 +67,14 @@ def stage(inputs: Inputs) -> DataFrame:
 
 def with_match_keys(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add the nine match keys to rows in the shared shape. No row is dropped or multiplied."""
-    keyed = _use_all_cores(rows).withColumns(
-        {
-            "name_norm": normalize.name_key(F.col("company_name")),
-            "address_norm": normalize.address_key(F.concat_ws(" ", "address_1", "address_2", "address_3")),
-            "city_norm": normalize.city_key(F.col("city")),
-            "state_norm": normalize.state_key(F.col("state")),
-            "zip5": normalize.zip_key(F.col("zip")),
-            "phone10": normalize.phone_key(F.col("primary_phone_number")),
-            "web_domain": normalize.domain_key(F.col("website")),
-        }
-    )
-    named = lookup(keyed, _canonical_names(aliases), ["name_norm"]).withColumns(
-        {
-            "name_match": F.coalesce("canonical_norm", "name_norm"),
-            "street_num": normalize.street_number_key(F.col("address_norm")),
-        }
-    )
-    return named.select(*rows.columns, *MATCH_KEYS)
+    keyed = _use_all_cores(rows).withColumns(_keys_of_fields())
+    named = lookup(keyed, _canonical_names(aliases), ["name_norm"]).withColumns(_keys_of_keys())
+    return named.selectExpr(*rows.columns, *MATCH_KEYS)
 
 
 def normalize_aliases(aliases: DataFrame) -> DataFrame:
     """Each alias row as `alias_norm` and `canonical_norm`; the latter is null if nothing is left of it."""
-    return aliases.select(
-        normalize.name_key(F.col("alias")).alias("alias_norm"),
-        normalize.blank_to_null(normalize.name_key(F.col("canonical_name"))).alias("canonical_norm"),
-    )
+    return aliases.select(*_keys_of_aliases())
 
 
 def as_master(rows: DataFrame, *extra_columns: str) -> DataFrame:
@@ -115,6 +98,36 @@ def as_records(rows: DataFrame) -> DataFrame:
     return rows.where(IS_RECORD).withColumnRenamed("row_id", "record_key").drop("primary_contact")
 
 
+@cache
+def _keys_of_fields() -> dict[str, Column]:
+    """Built once, like the expressions below: each takes hundreds of calls into the JVM."""
+    return {
+        "name_norm": normalize.name_key(F.col("company_name")),
+        "address_norm": normalize.address_key(F.concat_ws(" ", "address_1", "address_2", "address_3")),
+        "city_norm": normalize.city_key(F.col("city")),
+        "state_norm": normalize.state_key(F.col("state")),
+        "zip5": normalize.zip_key(F.col("zip")),
+        "phone10": normalize.phone_key(F.col("primary_phone_number")),
+        "web_domain": normalize.domain_key(F.col("website")),
+    }
+
+
+@cache
+def _keys_of_keys() -> dict[str, Column]:
+    return {
+        "name_match": F.coalesce("canonical_norm", "name_norm"),
+        "street_num": normalize.street_number_key(F.col("address_norm")),
+    }
+
+
+@cache
+def _keys_of_aliases() -> tuple[Column, Column]:
+    return (
+        normalize.name_key(F.col("alias")).alias("alias_norm"),
+        normalize.blank_to_null(normalize.name_key(F.col("canonical_name"))).alias("canonical_norm"),
+    )
+
+
 def _canonical_names(aliases: DataFrame) -> DataFrame:
     """One name per alias. Where spellings of an alias disagree, the smallest canonical name wins."""
     by_alias = normalize_aliases(aliases).groupBy(F.col("alias_norm").alias("name_norm"))

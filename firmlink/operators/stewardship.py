@@ -88,8 +88,8 @@ def new_locations(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     by_name = master.groupBy("name_match").agg(
         F.expr("count(*) AS master_locations"), F.expr("min(row_num) AS first_company_id")
     )
-    placed = materialize(new_records(rows, rule).where("street_num IS NOT NULL").select("row_id", "street_num", *in_city))
-    known = lookup(placed, by_name, ["name_match"], "inner")
+    placed = new_records(rows, rule).where("street_num IS NOT NULL").select("row_id", "street_num", *in_city)
+    known = lookup(materialize(placed), by_name, ["name_match"], "inner")
     return lookup(known, master.groupBy(*in_city).count(), in_city).selectExpr(
         "row_id AS record_key",
         "name_match",

@@ -1,6 +1,6 @@
 """The build: from master, landed lists and aliases to the five published tables, checks and audit."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -48,10 +48,11 @@ class BuildOptions:
 
 @dataclass(frozen=True)
 class BuildResult:
-    """The outcome of the checks, and the size of each published table."""
+    """The five published tables by name, their sizes and the outcome of the checks."""
 
-    checks: CheckReport
+    tables: dict[str, DataFrame]
     row_counts: dict[str, int]
+    checks: CheckReport
 
 
 def run_build(
@@ -60,7 +61,7 @@ def run_build(
     """Match all records and publish every table. A strict build raises `ChecksFailed` instead if a check fails."""
     with warehouse.update("build") as update:
         result = Build(update, options, run or Run()).from_scratch(inputs)
-    register_views(warehouse)
+    register_views(result.tables)
     return result
 
 
@@ -74,7 +75,7 @@ def extend_build(
     """Add further records to a stored build, which must have used the same aliases and rule."""
     with warehouse.update("build") as update:
         result = Build(update, options, run or Run()).extend(records, aliases)
-    register_views(warehouse)
+    register_views(result.tables)
     return result
 
 
@@ -85,9 +86,9 @@ def published_tables(source: Warehouse | Update) -> dict[str, DataFrame]:
     return {**stored, catalog.NAIVE_IMPORT: naive}
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Make the published tables available to SQL in this session."""
-    for name, rows in published_tables(warehouse).items():
+def register_views(tables: Mapping[str, DataFrame]) -> None:
+    """Make published tables available to SQL in this session."""
+    for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
 
 
@@ -109,10 +110,11 @@ class Build:
         """Match all records. Of an earlier build only the audit and the dimension's leftover rows remain."""
         rows = self._admit(materialize(stage(inputs)), self.update.replace)
         with side_jobs(rows.sparkSession) as start:
-            start(self.update.replace, catalog.STAGED_ROWS, self.run.stamp(rows))
+            master_id = start(deliverables.highest_master_id, rows)
             pairs = materialize(self._pairs(rows.where(IS_RECORD), rows))
+            start(self.update.replace, catalog.STAGED_ROWS, self.run.stamp(rows))
             start(self._write_report, pairs, self.update.replace)
-            self._write_outcome(rows, pairs, deliverables.highest_master_id(rows), self.update.replace)
+            self._write_outcome(rows, pairs, master_id.result(), self.update.replace)
         return self._check_and_audit(inputs.aliases)
 
     def extend(self, records: DataFrame, aliases: DataFrame) -> BuildResult:
@@ -127,6 +129,7 @@ class Build:
         with side_jobs(added.sparkSession) as start:
             start(self.update.append, catalog.STAGED_ROWS, self.run.stamp(added))
             come_last = start(_come_last, added, stored)
+            master_id = start(deliverables.highest_master_id, stored)
             nearby = materialize(sharing_a_block(stored.drop("run_timestamp"), added, self.options.rule.search_keys))
             pairs = self._pairs(added, nearby.unionByName(added))
             if not come_last.result():
@@ -134,15 +137,14 @@ class Build:
             pairs = materialize(pairs)
             start(self._write_report, pairs, self.update.append)
 
-            master_id = deliverables.highest_master_id(stored)
             if come_last.result():
-                last_id = master_id + self.update.read(catalog.INSERT_SET).count()
+                last_id = master_id.result() + self.update.read(catalog.INSERT_SET).count()
                 self._write_outcome(added, pairs, last_id, self.update.append)
             else:
                 # Records that sort early can overturn stored verdicts and shift every later id.
                 matches = pairs.select(*MATCH_COLUMNS).unionByName(self.update.read(catalog.BEST_MATCHES))
                 rows = stored.drop("run_timestamp").unionByName(added)
-                self._write_outcome(rows, matches, master_id, self.update.replace)
+                self._write_outcome(rows, matches, master_id.result(), self.update.replace)
 
     def _admit(self, rows: DataFrame, write: Callable) -> DataFrame:
         """The rows that take part in the matching."""
@@ -161,11 +163,11 @@ class Build:
 
     def _write_outcome(self, rows: DataFrame, matches: DataFrame, last_id: int, write: Callable) -> None:
         """Write the verdicts and the insert set of `rows`, and bring their companies into the dimension."""
-        best = write(catalog.BEST_MATCHES, best_of(matches))
-        verdicts = deliverables.in_record_order(with_status(as_records(rows), best))
+        verdicts = deliverables.in_record_order(with_status(as_records(rows), best_of(matches)))
         with side_jobs(rows.sparkSession) as start:
-            start(write, catalog.VERDICTS, self.run.stamp(verdicts.drop("row_num")))
             inserts = deliverables.insert_set(verdicts, last_id)
+            start(write, catalog.BEST_MATCHES, verdicts.where("matched_id IS NOT NULL").select(*MATCH_COLUMNS))
+            start(write, catalog.VERDICTS, self.run.stamp(verdicts.select(*deliverables.VERDICT_COLUMNS)))
             start(write, catalog.INSERT_SET, self.run.stamp(inserts))
             companies = self.run.stamp(deliverables.dimension_rows(as_master(rows), inserts))
             if self.options.full_refresh:
@@ -176,11 +178,11 @@ class Build:
     def _check_and_audit(self, aliases: DataFrame) -> BuildResult:
         tables = published_tables(self.update)
         with side_jobs(aliases.sparkSession) as start:
-            audit = start(lambda: append_audit(self.update, self.run, tables).collect())
+            row_counts = start(append_audit, self.update, self.run, tables)
             checks = run_suite(self.update.warehouse, aliases, self.update.read(catalog.STAGED_ROWS), tables)
         if self.options.strict:
             checks.raise_on_failure()
-        return BuildResult(checks, {entry.model_name: entry.row_count for entry in audit.result()})
+        return BuildResult(tables, row_counts.result(), checks)
 
 
 def _come_last(added: DataFrame, stored: DataFrame) -> bool:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from firmlink.operators.summaries import table_counts
 from firmlink.plans.catalog import AUDIT, RUN_HISTORY
+from firmlink.schemas import AUDIT_SCHEMA
+from firmlink.scratch import small_frame
 from firmlink.sources.warehouse import Update, Warehouse
 
 LOAD_NEXT = "load_next"
@@ -37,11 +39,12 @@ class Run:
         return rows.withColumn("run_timestamp", F.lit(self.started_at))
 
 
-def append_audit(update: Update, run: Run, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add one row per table with its size to the audit, and return those rows."""
-    counts = table_counts(tables).withColumnRenamed("table_name", "model_name")
-    entries = counts.withColumns({"invocation_id": F.lit(run.invocation_id), "loaded_at": F.lit(datetime.now(UTC))})
-    return update.append(AUDIT, entries)
+def append_audit(update: Update, run: Run, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Add one row per table with its size to the audit, and return the sizes."""
+    sizes, loaded_at = dict(table_counts(tables).collect()), datetime.now(UTC)
+    entries = [(name, sizes[name], run.invocation_id, loaded_at) for name in tables]
+    update.append(AUDIT, small_frame(update.warehouse.spark, entries, AUDIT_SCHEMA).coalesce(1))
+    return sizes
 
 
 def read_history(warehouse: Warehouse) -> DataFrame:

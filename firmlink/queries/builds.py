@@ -13,11 +13,10 @@ from firmlink.plans import catalog, suite
 from firmlink.plans.build import BuildOptions, extend_build, published_tables, run_build, without_blank_names
 from firmlink.plans.export import count_exported, export_report
 from firmlink.plans.runs import Run
-from firmlink.queries.common import new_warehouse, publish
+from firmlink.queries.common import built_warehouse, dimension, new_warehouse, publish, record_outcomes
 from firmlink.schemas import MASTER_COLUMNS
 from firmlink.scratch import materialize, new_folder, small_frame
 from firmlink.sources.tables import read_inputs, read_table
-from firmlink.sources.warehouse import Warehouse
 
 
 def import_company_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +82,8 @@ def upsert_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     before = warehouse.replace("companies", read_table(spark, data_dir, "crm_company"))
     versions = materialize(latest_versions(read_table(spark, data_dir, "crm_updates")).select(*MASTER_COLUMNS))
     with warehouse.update() as update:
-        after = require(update.upsert("companies", versions, "company_id"), *primary_key("companies", "company_id"))
+        update.upsert("companies", versions, "company_id")
+        after = require(update.read("companies"), *primary_key("companies", "company_id"))
     was_stored = before.selectExpr("company_id", "'replaced' AS outcome")
     outcomes = versions.select("company_id").join(was_stored, "company_id", "left").fillna("inserted", ["outcome"])
     return after.join(outcomes, "company_id", "left").fillna("kept", ["outcome"])
@@ -98,21 +98,3 @@ def clean_master_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, export the result as JSON, and count the objects and explicit nulls in the exported files."""
     return count_exported(export_report(built_warehouse(spark, data_dir), new_folder(spark, "export")))
-
-
-def built_warehouse(spark: SparkSession, data_dir: str, options: BuildOptions = BuildOptions()) -> Warehouse:
-    """A new warehouse after one build."""
-    warehouse = new_warehouse(spark)
-    run_build(warehouse, read_inputs(spark, data_dir), options)
-    return warehouse
-
-
-def dimension(warehouse: Warehouse) -> DataFrame:
-    """The stored company dimension without its timestamps."""
-    return warehouse.read(catalog.DIMENSION).drop("run_timestamp")
-
-
-def record_outcomes(warehouse: Warehouse) -> DataFrame:
-    """Each stored verdict with the company id that the record was imported under."""
-    outcomes = deliverables.with_company_ids(warehouse.read(catalog.VERDICTS), warehouse.read(catalog.INSERT_SET))
-    return outcomes.select("record_key", "company_name", "status", "matched_id", "company_id")

@@ -2,13 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlink.plans.loads import Landing
-from firmlink.queries.common import new_warehouse, restored_drop_folder
-from firmlink.scratch import new_folder
+from firmlink.queries.common import landed_ledger, new_warehouse, restored_drop_folder, through_csv
 from firmlink.sources import drop_folder
-from firmlink.sources.tables import TABLE_SCHEMAS, read_table
-from firmlink.sources.typed_csv import read_csv, write_csv
-from firmlink.sources.vendor_csv import file_layouts, read_lists
+from firmlink.sources.tables import read_table
+from firmlink.sources.vendor_csv import file_layouts, read_lists, read_next_list
 
 
 def scan_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +32,7 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_next_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the list that would load next. Only that file is read, and nothing is stored."""
-    folder = restored_drop_folder(spark, data_dir)
-    name = drop_folder.next_list(folder, read_table(spark, data_dir, "load_ledger"))
-    return read_lists(spark, folder, [] if name is None else [name])
+    return read_next_list(restored_drop_folder(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
 
 
 def rebuild_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +40,3 @@ def rebuild_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = landed_ledger(spark, data_dir)
     landing.rebuild()
     return landing.records()
-
-
-def landed_ledger(spark: SparkSession, data_dir: str) -> Landing:
-    """A new warehouse that holds the table `load_ledger` and the records of the lists that it names."""
-    landing = Landing(new_warehouse(spark), restored_drop_folder(spark, data_dir))
-    landing.rebuild(read_table(spark, data_dir, "load_ledger"))
-    return landing
-
-
-def through_csv(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table, exported as CSV files and read from there."""
-    folder = new_folder(spark, table)
-    write_csv(read_table(spark, data_dir, table), folder)
-    return read_csv(spark, folder, TABLE_SCHEMAS[table])

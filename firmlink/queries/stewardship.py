@@ -54,7 +54,7 @@ def alias_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed aliases, from records that share a street number and a phone or domain with a company but not its name."""
+    """Proposed aliases, from records that share a company's street number and phone or domain but not its name."""
     return aliases.suggest_aliases(staged_keys(spark, data_dir))
 
 

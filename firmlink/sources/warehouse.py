@@ -65,7 +65,7 @@ class Warehouse:
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up the table: its last replacement and what was appended since."""
-        written = dict(name.split(".", 1) for name in files.list_names(self.spark, f"{self.root}/{table}"))
+        written = dict(name.partition(".")[::2] for name in files.list_names(self.spark, f"{self.root}/{table}"))
         current: list[str] = []
         for update_id in self._published():
             if update_id in written:
@@ -74,9 +74,20 @@ class Warehouse:
                 current.append(f"{self.root}/{table}/{update_id}.{written[update_id]}")
         return current
 
+    def tables(self) -> list[str]:
+        """The names of the published tables."""
+        return [name for name in files.list_names(self.spark, self.root) if name[0].isalnum() and self.has(name)]
+
+    def compact(self, most_folders: int = 16) -> None:
+        """Rewrite every table that consists of more folders than this as one."""
+        with self.update("compact") as update:
+            for table in self.tables():
+                if len(self.folders(table)) > most_folders:
+                    update.replace(table, self.read(table))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and abandoned updates. They may be removed while no job is running."""
-        tables = [name for name in files.list_names(self.spark, self.root) if not name.startswith(("_", "."))]
+        tables = self.tables()
         stored = {
             f"{self.root}/{table}/{name}"
             for table in tables
@@ -84,6 +95,13 @@ class Warehouse:
         }
         return sorted(stored.difference(*map(self.folders, tables)))
 
+    def write_folder(self, table: str, name: str, rows: DataFrame) -> DataFrame:
+        """Write one new folder of a table for an `Update`, and return its rows as stored."""
+        folder = f"{self.root}/{table}/{name}"
+        rows.write.save(folder, **self._format)
+        self._known_schemas[table] = rows.schema
+        return self._load(table, [folder])
+
     def _published(self) -> dict[str, str]:
         """The label of every published update by its id, oldest first."""
         return dict(name.split(".", 2)[1:] for name in files.list_names(self.spark, f"{self.root}/_updates"))
@@ -95,48 +113,45 @@ class Warehouse:
         self._known_schemas.setdefault(table, rows.schema)
         return rows
 
-    def _save(self, table: str, folder: str, rows: DataFrame) -> DataFrame:
-        rows.write.save(folder, **self._format)
-        self._known_schemas[table] = rows.schema
-        return self._load(table, [folder])
-
 
 class Update:
-    """Changes that are written but not yet visible to readers of the warehouse."""
+    """Changes that are written but not yet visible to readers of the warehouse. Each table changes at most once."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.id = uuid.uuid4().hex
-        self._changed: dict[str, list[str]] = {}
+        self._written: dict[str, tuple[str, DataFrame]] = {}
 
     def read(self, table: str) -> DataFrame:
         """The table as it will be once this update is published."""
-        return self.warehouse._load(table, self._changed.get(table) or self.warehouse.folders(table))
+        if table not in self._written:
+            return self.warehouse.read(table)
+        mode, rows = self._written[table]
+        return self.warehouse.read(table).unionByName(rows) if mode == _APPEND and self.warehouse.has(table) else rows
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return self._write(table, rows, _REPLACE, [])
+        return self._write(table, rows, _REPLACE)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, creating it if it is absent, and return them as stored."""
-        return self._write(table, rows, _APPEND, self.warehouse.folders(table))
+        return self._write(table, rows, _APPEND)
 
-    def upsert(self, table: str, rows: DataFrame, key: str) -> DataFrame:
-        """Replace the rows with an equal key, insert the others and delete nothing. Returns the whole table.
+    def upsert(self, table: str, rows: DataFrame, key: str) -> None:
+        """Replace the rows with an equal key, insert the others and delete nothing.
 
         The table is rewritten only if one of its rows is replaced. `rows` is read more than once.
         """
         if self.warehouse.has(table):
-            stored, keys = self.read(table), rows.select(key)
-            if not stored.select(key).join(keys, key, "left_semi").isEmpty():
-                return self.replace(table, rows.unionByName(stored.join(keys, key, "left_anti")))
+            stored, keys = self.warehouse.read(table), rows.select(key)
+            if stored.select(key).join(keys, key, "left_semi").count():
+                self.replace(table, rows.unionByName(stored.join(keys, key, "left_anti")))
+                return
         self.append(table, rows)
-        return self.read(table)
-
-    def _write(self, table: str, rows: DataFrame, mode: str, kept: list[str]) -> DataFrame:
-        if table in self._changed:
-            raise ValueError(f"An update can change {table} only once.")
-        folder = f"{self.warehouse.root}/{table}/{self.id}.{mode}"
-        stored = self.warehouse._save(table, folder, rows)
-        self._changed[table] = [*kept, folder]
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> DataFrame:
+        if table in self._written:
+            raise ValueError(f"This update has already changed {table}.")
+        stored = self.warehouse.write_folder(table, f"{self.id}.{mode}", rows)
+        self._written[table] = (mode, stored)
         return stored
