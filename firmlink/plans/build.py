@@ -2,16 +2,17 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from firmlink.operators import deliverables
 from firmlink.operators.best_match import MATCH_COLUMNS, best_of, with_status
-from firmlink.operators.blocking import sharing_a_block
 from firmlink.operators.checks import CheckReport
-from firmlink.operators.pairs import HAS_NAME, describe_pairs, duplicate_pairs
+from firmlink.operators.pairs import HAS_NAME, describe_pairs, duplicate_pairs, duplicate_pairs_of_added
 from firmlink.operators.staging import (
+    IS_MASTER,
     IS_RECORD,
     ROW_ORDER,
     Inputs,
@@ -31,6 +32,8 @@ from firmlink.sources.warehouse import Update, Warehouse
 
 BLANK_NAME = "the company name has no letter a-z and no digit"
 
+Write = Callable[[str, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class BuildOptions:
@@ -111,10 +114,10 @@ class Build:
         rows = self._admit(materialize(stage(inputs)), self.update.replace)
         with side_jobs(rows.sparkSession) as start:
             master_id = start(deliverables.highest_master_id, rows)
-            pairs = materialize(self._pairs(rows.where(IS_RECORD), rows))
+            pairs = materialize(describe_pairs(duplicate_pairs(rows.where(IS_RECORD), rows, self.options.rule)))
             start(self.update.replace, catalog.STAGED_ROWS, self.run.stamp(rows))
-            start(self._write_report, pairs, self.update.replace)
-            self._write_outcome(rows, pairs, master_id.result(), self.update.replace)
+            start(self.update.replace, catalog.DUPLICATE_REPORT, self.run.stamp(deliverables.duplicate_report(pairs)))
+            self._write_outcome(rows, pairs, master_id.result(), self.update.replace, self._merge_companies)
         return self._check_and_audit(inputs.aliases)
 
     def extend(self, records: DataFrame, aliases: DataFrame) -> BuildResult:
@@ -125,28 +128,21 @@ class Build:
         return self._check_and_audit(aliases)
 
     def _add(self, added: DataFrame) -> None:
-        stored = self.update.read(catalog.STAGED_ROWS)
+        stored = self.update.read(catalog.STAGED_ROWS).drop("run_timestamp")
         with side_jobs(added.sparkSession) as start:
+            frontier = start(_frontier, added, stored, self.update)
             start(self.update.append, catalog.STAGED_ROWS, self.run.stamp(added))
-            come_last = start(_come_last, added, stored)
-            master_id = start(deliverables.highest_master_id, stored)
-            nearby = materialize(sharing_a_block(stored.drop("run_timestamp"), added, self.options.rule.search_keys))
-            pairs = self._pairs(added, nearby.unionByName(added))
-            if not come_last.result():
-                pairs = pairs.unionByName(self._pairs(nearby.where(IS_RECORD), added))
-            pairs = materialize(pairs)
-            start(self._write_report, pairs, self.update.append)
-
-            if come_last.result():
-                last_id = master_id.result() + self.update.read(catalog.INSERT_SET).count()
-                self._write_outcome(added, pairs, last_id, self.update.append)
+            pairs = materialize(describe_pairs(duplicate_pairs_of_added(added, stored, self.options.rule)))
+            start(self.update.append, catalog.DUPLICATE_REPORT, self.run.stamp(deliverables.duplicate_report(pairs)))
+            master_id, last_id, only_appends = frontier.result()
+            if only_appends:
+                self._write_outcome(added, pairs, last_id, self.update.append, self.update.append)
             else:
-                # Records that sort early can overturn stored verdicts and shift every later id.
                 matches = pairs.select(*MATCH_COLUMNS).unionByName(self.update.read(catalog.BEST_MATCHES))
-                rows = stored.drop("run_timestamp").unionByName(added)
-                self._write_outcome(rows, matches, master_id.result(), self.update.replace)
+                rows = stored.unionByName(added)
+                self._write_outcome(rows, matches, master_id, self.update.replace, self._merge_companies)
 
-    def _admit(self, rows: DataFrame, write: Callable) -> DataFrame:
+    def _admit(self, rows: DataFrame, write: Write) -> DataFrame:
         """The rows that take part in the matching."""
         if not self.options.quarantine:
             return rows
@@ -155,25 +151,22 @@ class Build:
         write(catalog.QUARANTINE, self.run.stamp(rejected.withColumn("reason", F.lit(BLANK_NAME))))
         return rows.where(~is_rejected)
 
-    def _pairs(self, records: DataFrame, targets: DataFrame) -> DataFrame:
-        return describe_pairs(duplicate_pairs(records, targets, self.options.rule))
-
-    def _write_report(self, pairs: DataFrame, write: Callable) -> None:
-        write(catalog.DUPLICATE_REPORT, self.run.stamp(deliverables.duplicate_report(pairs)))
-
-    def _write_outcome(self, rows: DataFrame, matches: DataFrame, last_id: int, write: Callable) -> None:
+    def _write_outcome(
+        self, rows: DataFrame, matches: DataFrame, last_id: int, write: Write, write_companies: Write
+    ) -> None:
         """Write the verdicts and the insert set of `rows`, and bring their companies into the dimension."""
         verdicts = deliverables.in_record_order(with_status(as_records(rows), best_of(matches)))
+        inserts = deliverables.insert_set(verdicts, last_id)
         with side_jobs(rows.sparkSession) as start:
-            inserts = deliverables.insert_set(verdicts, last_id)
             start(write, catalog.BEST_MATCHES, verdicts.where("matched_id IS NOT NULL").select(*MATCH_COLUMNS))
             start(write, catalog.VERDICTS, self.run.stamp(verdicts.select(*deliverables.VERDICT_COLUMNS)))
             start(write, catalog.INSERT_SET, self.run.stamp(inserts))
-            companies = self.run.stamp(deliverables.dimension_rows(as_master(rows), inserts))
-            if self.options.full_refresh:
-                self.update.replace(catalog.DIMENSION, companies)
-            else:
-                self.update.upsert(catalog.DIMENSION, companies, "company_id")
+            write_companies(catalog.DIMENSION, self.run.stamp(deliverables.dimension_rows(as_master(rows), inserts)))
+
+    def _merge_companies(self, table: str, companies: DataFrame) -> DataFrame:
+        if self.options.full_refresh:
+            return self.update.replace(table, companies)
+        return self.update.upsert(table, companies, "company_id")
 
     def _check_and_audit(self, aliases: DataFrame) -> BuildResult:
         tables = published_tables(self.update)
@@ -185,7 +178,22 @@ class Build:
         return BuildResult(tables, row_counts.result(), checks)
 
 
-def _come_last(added: DataFrame, stored: DataFrame) -> bool:
-    """Whether every added record sorts after every stored row, so that nothing stored can change."""
-    place = F.struct(*ROW_ORDER)
-    return stored.where(place > added.agg(F.min(place)).scalar()).isEmpty()
+def _frontier(added: DataFrame, stored: DataFrame, update: Update) -> Row:
+    """The highest master id, the last id given out, and whether the added records leave every stored row as it is.
+
+    Records that sort early can overturn stored verdicts and shift every later id. And leftover rows of an
+    earlier build may sit on the ids that come next.
+    """
+    place = f"struct({', '.join(ROW_ORDER)})"
+    marks = (
+        added.selectExpr(f"{place} AS added_place"),
+        stored.selectExpr(f"{place} AS stored_place", f"IF({IS_MASTER}, row_num, NULL) AS master_id"),
+        update.read(catalog.INSERT_SET).selectExpr("company_id AS imported_id"),
+        update.read(catalog.DIMENSION).selectExpr("company_id AS held_id"),
+    )
+    last_id = "coalesce(max(imported_id), max(master_id), 0)"
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marks).selectExpr(
+        "coalesce(max(master_id), 0)",
+        last_id,
+        f"(min(added_place) < max(stored_place) OR max(held_id) > {last_id}) IS NOT TRUE",
+    ).first()

@@ -137,17 +137,11 @@ class Update:
         """Add `rows` to the table, creating it if it is absent, and return them as stored."""
         return self._write(table, rows, _APPEND)
 
-    def upsert(self, table: str, rows: DataFrame, key: str) -> None:
-        """Replace the rows with an equal key, insert the others and delete nothing.
-
-        The table is rewritten only if one of its rows is replaced. `rows` is read more than once.
-        """
+    def upsert(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Replace the rows with an equal key, insert the others and delete nothing. Returns the whole table."""
         if self.warehouse.has(table):
-            stored, keys = self.warehouse.read(table), rows.select(key)
-            if stored.select(key).join(keys, key, "left_semi").count():
-                self.replace(table, rows.unionByName(stored.join(keys, key, "left_anti")))
-                return
-        self.append(table, rows)
+            rows = rows.unionByName(self.warehouse.read(table).join(rows.select(key), key, "left_anti"))
+        return self.replace(table, rows)
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> DataFrame:
         if table in self._written:

@@ -41,11 +41,11 @@ def test_an_update_that_fails_publishes_none_of_its_tables(warehouse, table):
     assert not warehouse.has("others") and not warehouse.was_applied("doomed")
 
 
-def test_an_upsert_rewrites_the_table_only_to_replace_a_row(warehouse, table):
+def test_an_upsert_replaces_whole_rows_inserts_new_ones_and_deletes_none(warehouse, table):
     warehouse.replace("names", table((1, "a"), (2, "b")))
     with warehouse.update() as update:
         update.upsert("names", table((3, "c")), "id")
-    assert len(warehouse.folders("names")) == 2
+    assert rows_of(warehouse.read("names")) == [(1, "a"), (2, "b"), (3, "c")]
     with warehouse.update() as update:
         update.upsert("names", table((2, None), (4, "d")), "id")
     assert rows_of(warehouse.read("names")) == [(1, "a"), (2, None), (3, "c"), (4, "d")]
