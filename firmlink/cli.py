@@ -10,9 +10,10 @@ from firmlink.operators import summaries
 from firmlink.operators.checks import ChecksFailed
 from firmlink.operators.staging import Inputs
 from firmlink.plans import catalog
-from firmlink.plans.build import BuildOptions, BuildResult, published_tables, run_build
+from firmlink.plans.build import BuildOptions, BuildResult, run_build
 from firmlink.plans.export import export_report
 from firmlink.plans.loads import Landing, Loader
+from firmlink.plans.published import published_tables
 from firmlink.queries.directory import all_queries
 from firmlink.rules import EXACT_COPY, Thresholds, standard_rule
 from firmlink.schemas import ALIAS_SCHEMA, LANDING_SCHEMA, MASTER_SCHEMA
@@ -91,8 +92,8 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 def _table(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show a repeatable sample of a table in the warehouse."""
     warehouse = Warehouse(spark, options.warehouse)
-    is_view = options.name == catalog.NAIVE_IMPORT
-    _show(summaries.preview(published_tables(warehouse)[options.name] if is_view else warehouse.read(options.name)))
+    name = options.name
+    _show(summaries.preview(published_tables(warehouse)[name] if name in catalog.PUBLISHED else warehouse.read(name)))
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,6 +1,7 @@
 """Each record's best match and its verdict."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,14 +23,15 @@ def highest_first(score: str) -> str:
     return f"-bigint({score} * 1e9 + 0.5D)"
 
 
-def best_of(matches: DataFrame) -> DataFrame:
-    """One row of `MATCH_COLUMNS` per record.
+def best_of(*matches: DataFrame) -> DataFrame:
+    """One row of `MATCH_COLUMNS` per record, out of any tables of matches.
 
     The master outranks another list, which outranks the record's own list. Then the higher name score
     wins, then the smaller id as text.
     """
     order = ["matched_side", F.expr(highest_first("name_sim")), "matched_id"]
-    return first_per_group(matches.select(*MATCH_COLUMNS), ["record_key"], order)
+    candidates = reduce(DataFrame.union, (table.select(*MATCH_COLUMNS) for table in matches))
+    return first_per_group(candidates, ["record_key"], order)
 
 
 def best_matches(records: DataFrame, targets: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:

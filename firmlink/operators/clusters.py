@@ -7,7 +7,7 @@ from firmlink.operators import deliverables
 from firmlink.operators.best_match import verdicts
 from firmlink.operators.copies import duplicate_groups, group_copies
 from firmlink.operators.graph import connected_components, follow_chains
-from firmlink.operators.ranking import with_position
+from firmlink.operators.ranking import sort_rows, with_position
 from firmlink.operators.skew import lookup
 from firmlink.operators.staging import IS_MASTER, IS_RECORD, ROW_ORDER, as_records
 from firmlink.operators.variants import VARIANT, link_variants, search_small_blocks
@@ -75,7 +75,7 @@ def clusters_to_review(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataF
 def surviving_companies(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """Each record's `survivor_id` at the end of its chain of best matches, its `company_id` and the `hops`."""
     judged = verdicts(rows, rule).select("record_key", *ROW_ORDER, "status", "matched_id")
-    ordered = materialize(judged.orderBy(*ROW_ORDER))
+    ordered = sort_rows(judged, ROW_ORDER)
     steps = ordered.where("matched_id IS NOT NULL").selectExpr("record_key AS node", "matched_id AS reached")
     rejected = follow_chains(steps).toDF("record_key", "survivor_id", "hops")
     imported = deliverables.with_new_ids(ordered, deliverables.highest_master_id(rows))

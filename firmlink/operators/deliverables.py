@@ -6,20 +6,24 @@ from pyspark.sql import functions as F
 from firmlink.functions.display import format_phone, join_address_lines, source_label
 from firmlink.functions.normalize import collapse_spaces, trim_spaces, upper_case
 from firmlink.operators.best_match import new_records
-from firmlink.operators.ranking import number_rows, with_position
+from firmlink.operators.ranking import number_rows, sort_rows, with_position
 from firmlink.operators.skew import with_group_size
 from firmlink.operators.staging import IS_MASTER, ROW_ORDER, as_records
 from firmlink.rules import DEFAULT_RULE, MatchRule
 from firmlink.schemas import LANDING_COLUMNS, LIST_FIELDS, MASTER_COLUMNS, NEW
-from firmlink.scratch import materialize
 
 IS_NEW = f"status = '{NEW}'"
 VERDICT_COLUMNS = ("record_key", "source_file", *LIST_FIELDS, "phone10", "status", "matched_id", "matched_name")
 
 
 def duplicate_report(described_pairs: DataFrame) -> DataFrame:
-    """The duplicate pairs in record order, with scores to three decimals. The pairs are read twice."""
-    return described_pairs.orderBy(*ROW_ORDER, "matched_id").selectExpr(
+    """The rows of the duplicate report in record order. The pairs are read twice."""
+    return report_rows(described_pairs.orderBy(*ROW_ORDER, "matched_id"))
+
+
+def report_rows(described_pairs: DataFrame) -> DataFrame:
+    """Duplicate pairs in the columns of the report, with scores to three decimals."""
+    return described_pairs.selectExpr(
         "record_key",
         "source_file",
         "company_name",
@@ -40,7 +44,7 @@ def duplicate_report(described_pairs: DataFrame) -> DataFrame:
 
 def in_record_order(verdicts: DataFrame) -> DataFrame:
     """The verdicts sorted and materialized, so that one sort serves the verdict table and the new ids."""
-    return materialize(verdicts.select(*VERDICT_COLUMNS, "row_num", "matched_side", "name_sim").orderBy(*ROW_ORDER))
+    return sort_rows(verdicts.select(*VERDICT_COLUMNS, "row_num", "matched_side", "name_sim"), ROW_ORDER)
 
 
 def highest_master_id(rows: DataFrame) -> int:

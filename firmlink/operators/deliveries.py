@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmlink.operators import deliverables
 from firmlink.operators.best_match import best_matches, contending_pairs, with_status
 from firmlink.operators.blocking import sharing_a_block
-from firmlink.operators.ranking import with_position
+from firmlink.operators.ranking import sort_rows, with_position
 from firmlink.operators.skew import lookup
 from firmlink.operators.staging import IS_MASTER, IS_RECORD, ROW_ORDER, as_records
 from firmlink.rules import DEFAULT_RULE, MatchRule
@@ -83,7 +83,7 @@ def changes_from_list(rows: DataFrame, late_list: str | None, rule: MatchRule =
 
 def _outcome(rows: DataFrame, best: DataFrame, last_id: int, name: str) -> DataFrame:
     judged = with_status(as_records(rows), best).select("record_key", *ROW_ORDER, "status", "matched_id")
-    ordered = materialize(judged.orderBy(*ROW_ORDER))
+    ordered = sort_rows(judged, ROW_ORDER)
     rejected = ordered.where(f"NOT {deliverables.IS_NEW}")
     numbered = deliverables.with_new_ids(ordered, last_id).unionByName(rejected, allowMissingColumns=True)
     return numbered.select("record_key", F.struct(*_OUTCOME).alias(name))

@@ -1,0 +1,61 @@
+"""Hold the duplicate pairs of very large groups of copies as one row per two groups, and list them on demand.
+
+A million copies of a record make half a trillion pairs. A build that had to write them would never publish.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmlink import settings
+from firmlink.operators.blocking import sharing_a_block
+from firmlink.operators.copies import duplicate_groups, group_copies
+from firmlink.operators.pairs import TARGET_IS_EARLIER, later_as_record
+from firmlink.operators.skew import lookup
+from firmlink.operators.staging import IS_MASTER
+from firmlink.rules import MatchRule
+from firmlink.schemas import MATCH_KEYS
+from firmlink.scratch import materialize, measure
+
+IS_MASS_COPY = "is_mass_copy"
+
+_GROUP = f"struct({IS_MASTER} AS is_master, {IS_MASS_COPY}, {', '.join(MATCH_KEYS)})"
+
+
+def flag_mass_copies(rows: DataFrame, among: DataFrame) -> DataFrame:
+    """Add `is_mass_copy`: whether more rows of `among` than the copy limit have the row's match keys."""
+    spelling = F.xxhash64(*MATCH_KEYS).alias("spelling")
+    common = measure(among.groupBy(spelling).count().where(F.col("count") > settings.copy_limit(rows.sparkSession)))
+    if not common.rows:
+        return rows.withColumn(IS_MASS_COPY, F.lit(False))
+    counted = lookup(rows.select("*", spelling), common, ["spelling"])
+    return counted.selectExpr(*rows.columns, f"count IS NOT NULL AS {IS_MASS_COPY}")
+
+
+def around_mass_copies(rows: DataFrame, rule: MatchRule) -> DataFrame:
+    """The mass copies among flagged rows, and every row that could pair with one."""
+    copies, others = rows.where(IS_MASS_COPY), rows.where(f"NOT {IS_MASS_COPY}")
+    return copies.unionByName(materialize(sharing_a_block(others, copies, rule.search_keys)))
+
+
+def link_groups(rows: DataFrame, rule: MatchRule) -> DataFrame:
+    """One row, with the number of `pairs`, for all duplicate pairs between two groups of which one is mass copies."""
+    groups = group_copies(rows.withColumn("group", F.expr(_GROUP)), (*rule.compared_columns, "group"))
+    links = duplicate_groups(groups, rule).where(f"record.group.{IS_MASS_COPY} OR target.group.{IS_MASS_COPY}")
+    return links.selectExpr(
+        "record.group AS record_group", "target.group AS target_group", "name_sim", "addr_sim", "tier", "pairs"
+    )
+
+
+def list_linked_pairs(links: DataFrame, rows: DataFrame) -> DataFrame:
+    """The classified pairs that `link_groups` stands for. Large groups are joined in stripes. Runs no job itself."""
+    stripes = settings.shuffle_partitions(rows.sparkSession)
+    pairs = links
+    for side in ("record", "target"):
+        members = rows.selectExpr(
+            f"struct(*) AS {side}",
+            f"{_GROUP} AS {side}_group",
+            f"IF({IS_MASS_COPY}, pmod(hash(row_id), {stripes}), 0) AS stripe",
+        )
+        every_stripe = F.expr(f"explode(sequence(0, IF({side}_group.{IS_MASS_COPY}, {stripes - 1}, 0)))")
+        pairs = pairs.withColumn("stripe", every_stripe).join(members.hint("merge"), [f"{side}_group", "stripe"])
+    return later_as_record(pairs.where(f"record_group <> target_group OR {TARGET_IS_EARLIER}"))

@@ -10,10 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.blocking import agree_on, block_entries, found_first, join_blocks, sharing_a_block
+from firmlink.operators.blocking import agree_on, block_entries, found_first, join_blocks
 from firmlink.rules import DEFAULT_RULE, PASSES, Key, MatchRule, Tier
 from firmlink.schemas import CRM, CROSS_FILE, WITHIN_FILE
-from firmlink.scratch import materialize
 
 HAS_NAME = "name_match <> ''"
 
@@ -82,10 +81,13 @@ def duplicate_pairs(
 
 def duplicate_pairs_of_added(added: DataFrame, stored: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """The duplicate pairs that further records bring: among themselves, and with stored rows before or after them."""
-    nearby = materialize(sharing_a_block(stored, added, rule.search_keys)).withColumn("is_stored", F.lit(True))
-    added = added.withColumn("is_stored", F.lit(False))
-    pairs = duplicate_pairs(added, added.unionByName(nearby), rule, f"target.is_stored OR {TARGET_IS_EARLIER}")
-    # The rule is symmetric, so where the stored row is the later one the two just change places.
+    added, stored = added.withColumn("is_stored", F.lit(False)), stored.withColumn("is_stored", F.lit(True))
+    once = f"target.is_stored OR {TARGET_IS_EARLIER}"
+    return later_as_record(duplicate_pairs(added, added.unionByName(stored), rule, once))
+
+
+def later_as_record(pairs: DataFrame) -> DataFrame:
+    """Let the two rows of a classified pair change places where the target is the later. The rule is symmetric."""
     return pairs.selectExpr(
         f"IF({TARGET_IS_EARLIER}, struct(record.*), struct(target.*)) AS record",
         f"IF({TARGET_IS_EARLIER}, struct(target.*), struct(record.*)) AS target",

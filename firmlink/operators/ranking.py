@@ -33,11 +33,16 @@ def top_rows(rows: DataFrame, order: Columns, count: int) -> DataFrame:
 
 def with_position(rows: DataFrame, order: Columns, name: str, after: int = 0) -> DataFrame:
     """Sort all rows and number them from `after` + 1 without gaps."""
-    return number_rows(materialize(rows.orderBy(*order)), name, after)
+    return number_rows(sort_rows(rows, order), name, after)
+
+
+def sort_rows(rows: DataFrame, order: Columns) -> DataFrame:
+    """Sort and materialize. A sort reads its input twice, first to find its ranges, so that is stored too."""
+    return materialize(materialize(rows).orderBy(*order))
 
 
 def number_rows(ordered: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Number the rows of a sorted and materialized result, or of a filter on one, from `after` + 1.
+    """Number the rows of a result of `sort_rows`, or of a filter on one, from `after` + 1.
 
     Each partition counts its own rows and starts where those before it end, so only one number per
     partition is collected.

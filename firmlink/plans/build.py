@@ -1,6 +1,6 @@
 """The build: from master, landed lists and aliases to the five published tables, checks and audit."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from firmlink.operators import deliverables
-from firmlink.operators.best_match import MATCH_COLUMNS, best_of, with_status
+from firmlink.operators.best_match import MATCH_COLUMNS, best_matches, best_of, with_status
+from firmlink.operators.blocking import sharing_a_block
 from firmlink.operators.checks import CheckReport
+from firmlink.operators.mass_copies import IS_MASS_COPY, around_mass_copies, flag_mass_copies, link_groups
 from firmlink.operators.pairs import HAS_NAME, describe_pairs, duplicate_pairs, duplicate_pairs_of_added
 from firmlink.operators.staging import (
     IS_MASTER,
@@ -23,6 +25,7 @@ from firmlink.operators.staging import (
     with_match_keys,
 )
 from firmlink.plans import catalog
+from firmlink.plans.published import count_published, listed_tables, register_views, with_linked_pairs
 from firmlink.plans.runs import Run, append_audit, side_jobs
 from firmlink.plans.suite import run_suite
 from firmlink.rules import DEFAULT_RULE, MatchRule
@@ -34,6 +37,8 @@ BLANK_NAME = "the company name has no letter a-z and no digit"
 
 Write = Callable[[str, DataFrame], DataFrame]
 
+_IS_LISTED = f"NOT {IS_MASS_COPY}"
+
 
 @dataclass(frozen=True)
 class BuildOptions:
@@ -82,19 +87,6 @@ def extend_build(
     return result
 
 
-def published_tables(source: Warehouse | Update) -> dict[str, DataFrame]:
-    """The five published tables by name."""
-    stored = {name: source.read(name) for name in catalog.PUBLISHED if name != catalog.NAIVE_IMPORT}
-    naive = deliverables.naive_import(source.read(catalog.STAGED_ROWS), "run_timestamp")
-    return {**stored, catalog.NAIVE_IMPORT: naive}
-
-
-def register_views(tables: Mapping[str, DataFrame]) -> None:
-    """Make published tables available to SQL in this session."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-
-
 def without_blank_names(inputs: Inputs) -> Inputs:
     """The inputs without the master rows and records whose name cleans down to nothing."""
     named = materialize(stage(inputs).where(HAS_NAME).select(*LANDING_COLUMNS, "primary_contact"))
@@ -111,13 +103,18 @@ class Build:
 
     def from_scratch(self, inputs: Inputs) -> BuildResult:
         """Match all records. Of an earlier build only the audit and the dimension's leftover rows remain."""
-        rows = self._admit(materialize(stage(inputs)), self.update.replace)
-        with side_jobs(rows.sparkSession) as start:
-            master_id = start(deliverables.highest_master_id, rows)
-            pairs = materialize(describe_pairs(duplicate_pairs(rows.where(IS_RECORD), rows, self.options.rule)))
+        rule = self.options.rule
+        admitted = self._admit(materialize(stage(inputs)), self.update.replace)
+        with side_jobs(admitted.sparkSession) as start:
+            master_id = start(deliverables.highest_master_id, admitted)
+            rows = flag_mass_copies(admitted, among=admitted)
+            linked_matches = start(self._link_mass_copies, rows, rows, self.update.has(catalog.COPY_LINKS))
+            listed = rows.where(_IS_LISTED)
+            pairs = materialize(describe_pairs(duplicate_pairs(listed.where(IS_RECORD), listed, rule)))
             start(self.update.replace, catalog.STAGED_ROWS, self.run.stamp(rows))
             start(self.update.replace, catalog.DUPLICATE_REPORT, self.run.stamp(deliverables.duplicate_report(pairs)))
-            self._write_outcome(rows, pairs, master_id.result(), self.update.replace, self._merge_companies)
+            matches = [pairs, *linked_matches.result()]
+            self._write_outcome(rows, matches, master_id.result(), self.update.replace, self._merge_companies)
         return self._check_and_audit(inputs.aliases)
 
     def extend(self, records: DataFrame, aliases: DataFrame) -> BuildResult:
@@ -127,21 +124,36 @@ class Build:
             self._add(self._admit(staged.frame, self.update.append))
         return self._check_and_audit(aliases)
 
-    def _add(self, added: DataFrame) -> None:
+    def _add(self, admitted: DataFrame) -> None:
+        rule = self.options.rule
         stored = self.update.read(catalog.STAGED_ROWS).drop("run_timestamp")
-        with side_jobs(added.sparkSession) as start:
-            frontier = start(_frontier, added, stored, self.update)
+        with side_jobs(admitted.sparkSession) as start:
+            frontier = start(_frontier, admitted, stored, self.update)
+            nearby = materialize(sharing_a_block(stored, admitted, rule.search_keys))
+            added = flag_mass_copies(admitted, among=nearby.drop(IS_MASS_COPY).unionByName(admitted))
+            rows = stored.unionByName(added)
+            linked_matches = start(self._link_mass_copies, rows, nearby.unionByName(added))
+            pairs = duplicate_pairs_of_added(added.where(_IS_LISTED), nearby.where(_IS_LISTED), rule)
+            pairs = materialize(describe_pairs(pairs))
             start(self.update.append, catalog.STAGED_ROWS, self.run.stamp(added))
-            pairs = materialize(describe_pairs(duplicate_pairs_of_added(added, stored, self.options.rule)))
             start(self.update.append, catalog.DUPLICATE_REPORT, self.run.stamp(deliverables.duplicate_report(pairs)))
+            matches = [pairs, *linked_matches.result()]
             master_id, last_id, only_appends = frontier.result()
             if only_appends:
-                self._write_outcome(added, pairs, last_id, self.update.append, self.update.append)
+                self._write_outcome(added, matches, last_id, self.update.append, self.update.append)
             else:
-                matches = pairs.select(*MATCH_COLUMNS).unionByName(self.update.read(catalog.BEST_MATCHES))
-                rows = stored.unionByName(added)
+                matches.append(self.update.read(catalog.BEST_MATCHES))
                 self._write_outcome(rows, matches, master_id, self.update.replace, self._merge_companies)
 
+    def _link_mass_copies(self, rows: DataFrame, touched: DataFrame, is_stale: bool = False) -> list[DataFrame]:
+        """Renew the links of all mass copies if this run touches any, and return the best matches around those."""
+        if touched.where(IS_MASS_COPY).isEmpty() and not is_stale:
+            return []
+        rule = self.options.rule
+        around = around_mass_copies(rows, rule)
+        self.update.replace(catalog.COPY_LINKS, self.run.stamp(link_groups(around, rule)))
+        return [best_matches(around.where(IS_RECORD), around, rule)]
+
     def _admit(self, rows: DataFrame, write: Write) -> DataFrame:
         """The rows that take part in the matching."""
         if not self.options.quarantine:
@@ -152,10 +164,10 @@ class Build:
         return rows.where(~is_rejected)
 
     def _write_outcome(
-        self, rows: DataFrame, matches: DataFrame, last_id: int, write: Write, write_companies: Write
+        self, rows: DataFrame, matches: list[DataFrame], last_id: int, write: Write, write_companies: Write
     ) -> None:
         """Write the verdicts and the insert set of `rows`, and bring their companies into the dimension."""
-        verdicts = deliverables.in_record_order(with_status(as_records(rows), best_of(matches)))
+        verdicts = deliverables.in_record_order(with_status(as_records(rows), best_of(*matches)))
         inserts = deliverables.insert_set(verdicts, last_id)
         with side_jobs(rows.sparkSession) as start:
             start(write, catalog.BEST_MATCHES, verdicts.where("matched_id IS NOT NULL").select(*MATCH_COLUMNS))
@@ -169,13 +181,14 @@ class Build:
         return self.update.upsert(table, companies, "company_id")
 
     def _check_and_audit(self, aliases: DataFrame) -> BuildResult:
-        tables = published_tables(self.update)
+        listed = listed_tables(self.update)
         with side_jobs(aliases.sparkSession) as start:
-            row_counts = start(append_audit, self.update, self.run, tables)
-            checks = run_suite(self.update.warehouse, aliases, self.update.read(catalog.STAGED_ROWS), tables)
+            checked = start(run_suite, self.update.warehouse, aliases, self.update.read(catalog.STAGED_ROWS), listed)
+            row_counts = count_published(self.update, listed)
+            append_audit(self.update, self.run, row_counts)
         if self.options.strict:
-            checks.raise_on_failure()
-        return BuildResult(tables, row_counts.result(), checks)
+            checked.result().raise_on_failure()
+        return BuildResult(with_linked_pairs(self.update, listed), row_counts, checked.result())
 
 
 def _frontier(added: DataFrame, stored: DataFrame, update: Update) -> Row:

@@ -8,6 +8,9 @@ INSERT_SET = "dim_purchased_company"
 NAIVE_IMPORT = "dm_naive_import"
 PUBLISHED = (DIMENSION, DUPLICATE_REPORT, VERDICTS, INSERT_SET, NAIVE_IMPORT)
 
+# The part of the duplicate report that involves mass copies, as links between groups. Absent if there are none.
+COPY_LINKS = "copy_links"
+
 # Kept for operators and stewards.
 AUDIT = "audit"
 RUN_HISTORY = "run_history"

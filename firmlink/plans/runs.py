@@ -11,7 +11,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.operators.summaries import table_counts
 from firmlink.plans.catalog import AUDIT, RUN_HISTORY
 from firmlink.schemas import AUDIT_SCHEMA
 from firmlink.scratch import small_frame
@@ -39,12 +38,11 @@ class Run:
         return rows.withColumn("run_timestamp", F.lit(self.started_at))
 
 
-def append_audit(update: Update, run: Run, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Add one row per table with its size to the audit, and return the sizes."""
-    sizes, loaded_at = dict(table_counts(tables).collect()), datetime.now(UTC)
-    entries = [(name, sizes[name], run.invocation_id, loaded_at) for name in tables]
+def append_audit(update: Update, run: Run, row_counts: Mapping[str, int]) -> None:
+    """Add one row per table with its size to the audit."""
+    loaded_at = datetime.now(UTC)
+    entries = [(name, count, run.invocation_id, loaded_at) for name, count in row_counts.items()]
     update.append(AUDIT, small_frame(update.warehouse.spark, entries, AUDIT_SCHEMA).coalesce(1))
-    return sizes
 
 
 def read_history(warehouse: Warehouse) -> DataFrame:

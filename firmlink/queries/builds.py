@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from firmlink.operators import deliverables
 from firmlink.operators.checks import ChecksFailed, primary_key, require
-from firmlink.operators.summaries import table_counts
 from firmlink.operators.versions import apply_versions, latest_versions
 from firmlink.plans import catalog, suite
-from firmlink.plans.build import BuildOptions, extend_build, published_tables, run_build, without_blank_names
+from firmlink.plans.build import BuildOptions, extend_build, run_build, without_blank_names
 from firmlink.plans.export import count_exported, export_report
 from firmlink.plans.runs import Run
 from firmlink.queries.common import built_warehouse, dimension, new_warehouse, publish, record_outcomes
@@ -26,7 +25,8 @@ def import_company_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the five tables that a build publishes."""
-    return table_counts(published_tables(built_warehouse(spark, data_dir)))
+    result = run_build(new_warehouse(spark), read_inputs(spark, data_dir))
+    return small_frame(spark, list(result.row_counts.items()), "table_name string, row_count bigint")
 
 
 def rerun_import(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,6 +122,10 @@ class Update:
         self.id = uuid.uuid4().hex
         self._written: dict[str, tuple[str, DataFrame]] = {}
 
+    def has(self, table: str) -> bool:
+        """Whether the table will exist once this update is published."""
+        return table in self._written or self.warehouse.has(table)
+
     def read(self, table: str) -> DataFrame:
         """The table as it will be once this update is published."""
         if table not in self._written:

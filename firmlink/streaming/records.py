@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.best_match import MATCH_COLUMNS, best_matches, best_of, with_status
+from firmlink.operators.best_match import best_matches, best_of, with_status
 from firmlink.operators.blocking import sharing_a_block
 from firmlink.operators.staging import IS_RECORD, ROW_ORDER, as_records, from_lists, with_match_keys
 from firmlink.operators.stewardship import KEY_GAPS
@@ -40,7 +40,7 @@ def keep_verdicts(
         best = best_matches(touched.where(IS_RECORD), touched, rule)
         if warehouse.has(LIVE_VERDICTS):
             stored = warehouse.read(LIVE_VERDICTS).where("matched_id IS NOT NULL").join(keys, "record_key", "left_semi")
-            best = best_of(best.unionByName(stored.select(*MATCH_COLUMNS)))
+            best = best_of(best, stored)
         update.upsert(LIVE_VERDICTS, materialize(with_status(keys, best)), "record_key")
 
     drain_once(records, warehouse, "verdicts", apply)

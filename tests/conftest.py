@@ -31,7 +31,7 @@ def spark():
 @pytest.fixture(scope="session")
 def crowded_spark(spark):
     """A session in which a handful of rows crowd a block, so that small inputs take the paths meant for hot keys."""
-    return session_with(spark, {settings.BLOCK_LIMIT: 6, settings.GRAPH_REMAINDER: 2})
+    return session_with(spark, {settings.BLOCK_LIMIT: 6, settings.COPY_LIMIT: 6, settings.GRAPH_REMAINDER: 2})
 
 
 @pytest.fixture(scope="session")

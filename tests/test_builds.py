@@ -1,6 +1,7 @@
 """What a build stores, and what happens when it is repeated, gated or exported."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,11 +9,12 @@ import pytest
 
 from firmlink.operators.checks import ChecksFailed
 from firmlink.plans import catalog, export
-from firmlink.plans.build import BuildOptions, run_build
+from firmlink.plans.build import BuildOptions, extend_build, run_build
 from firmlink.plans.runs import Run
 from firmlink.queries.builds import rerun_import
+from firmlink.sources.tables import read_inputs
 from firmlink.sources.warehouse import Warehouse
-from tests.helpers import company, inputs_of, record, rows_of, stated
+from tests.helpers import assert_same_rows, company, inputs_of, record, rows_of, stated
 
 MASTER = [company(7, "Willow Works", phone_number="212.155.0147")]
 RECORDS = [
@@ -89,6 +91,23 @@ def test_a_failed_strict_build_stores_its_offenders_and_changes_nothing_else(spa
     assert sizes == [1, 0, 3]
 
 
+def test_extending_with_early_records_and_mass_copies_equals_one_build(crowded_spark, awkward_dir, tmp_path):
+    warehouse, inputs = Warehouse(crowded_spark, str(tmp_path)), read_inputs(crowded_spark, awkward_dir)
+    first = "source_file >= 'a-1' AND row_num < 1000"
+    run_build(warehouse, replace(inputs, records=inputs.records.where(first)))
+    result = extend_build(warehouse, inputs.records.where(f"NOT ({first})"), inputs.aliases)
+    statements = {
+        catalog.DUPLICATE_REPORT: "duplicate_report",
+        catalog.VERDICTS: "record_status",
+        catalog.INSERT_SET: "insert_set",
+    }
+    for table, name in statements.items():
+        expected = stated(awkward_dir, name)
+        assert_same_rows(result.tables[table].drop("run_timestamp").toArrow(), expected)
+        assert result.row_counts[table] == len(expected)
+    assert warehouse.read(catalog.DUPLICATE_REPORT).count() < result.row_counts[catalog.DUPLICATE_REPORT] / 4
+
+
 def test_a_rerun_audits_the_same_counts_again(spark, sample_dir):
     audit = rerun_import(spark, sample_dir).collect()
     first, second = ([entry for entry in audit if entry.invocation_id == run] for run in ("run-1", "run-2"))
