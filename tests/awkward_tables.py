@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from firmlink.schemas import LIST_FIELDS
 from firmlink.sources.tables import TABLE_SCHEMAS
-from tests.helpers import csv_text, listed
+from tests.helpers import csv_text, listed, record
 
 NAMES = [
     "Willow Works",
@@ -21,7 +21,7 @@ NAMES = [
     "Zorva Tools",
     "Zorva Tool Co Ltd",
     "Zorba Foods",
-    "Café  Quill ",
+    "Café  Quill\u00a0",
     "Quill " + "very long " * 30,
     "Quill " + "very lnog " * 29,
     "霧の商会",
@@ -46,7 +46,7 @@ POOLS = {
     "address_1": ADDRESSES,
     "address_2": [None, None, None, "", "Suite 4", '12 "Oak", Rd\\'],
     "address_3": [None, None, None, " Floor 2 "],
-    "city": ["Alder", " ALDER ", "İzmir", "Birch|X", "", None, None],
+    "city": ["Alder", " ALDER\u00a0", "İzmir", "Birch|X", "", None, None],
     "state": ["qa", "QA ", "ZB", "\t", None],
     "zip": ["02134", "02134-0001", "2134", "55555", "n/a", None, None],
     "website": ["HTTPS://WWW.Willow.example/a?b", "willow.example", "zorva.example:80", "http://", None, None, None],
@@ -71,7 +71,12 @@ ALIASES = [
     ("Unused", None),
 ]
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def write_tables(folder, **tables):
@@ -99,7 +104,8 @@ def write_awkward_tables(folder, seed=1):
     records = [(name, row_num, *values()) for name in LISTS for row_num in draw.sample(ROW_NUMBERS, 40)]
     records += _unknown_chain(draw) + _relay(draw)
     draw.shuffle(records)
-    updates = [(change, draw.choice([None, 2, 10, *range(200, 215)]), *master_fields(), moment()) for change in range(50)]
+    updated_ids = [None, 2, 10, *range(200, 215)]
+    updates = [(change, draw.choice(updated_ids), *master_fields(), moment()) for change in range(50)]
     reviews = [
         (review, *draw.choice(records[:25] + [("gone", 1)])[:2], draw.choice([*COMPANY_IDS[:9], 999]), answer, moment())
         for review, answer in enumerate(draw.choices([True, False, None], k=250))
@@ -124,31 +130,30 @@ def _unknown_chain(draw):
     spellings = ["Marlow Fuel", "Marlow Fuel", "Marlow Fuels", "Marlow Fual", "Marlow Fuel Stop"]
     places = draw.sample([(name, number) for name in LISTS[:3] for number in (*range(500, 508), *range(4000, 4008))], 40)
     return [
-        (*place, *listed(draw.choice(spellings), "70 Ash Rd", str(70000 + draw.randrange(20)), website="marlow.example"))
+        record(*place, draw.choice(spellings), "70 Ash Rd", str(70000 + draw.randrange(20)), website="marlow.example")
         for place in places
     ]
 
 
 def _relay(draw):
     """A firm that changes phone and site in turn, so that its records link up only as one long path."""
-    return [
-        (
-            LISTS[0] if step < 12 else draw.choice(LISTS),
-            200 + step,
-            *listed("Relay", "3 Fir Ln", None, website=f"{step // 2}.example", primary_phone_number=str((step + 1) // 2)),
-        )
-        for step in range(30)
-    ]
+    records = []
+    for step in range(30):
+        contact = {"website": f"{step // 2}.example", "primary_phone_number": str((step + 1) // 2)}
+        source_file = LISTS[0] if step < 12 else draw.choice(LISTS)
+        records.append(record(source_file, 200 + step, "Relay", "3 Fir Ln", None, **contact))
+    return records
 
 
 def _files(draw, values):
     files = {"empty.csv": "", "header.csv": csv_text([]), "upper.CSV": csv_text([values()]), "notes.txt": "a,b\n1,2\n"}
     for name in FILE_NAMES:
         header = draw.sample([*LIST_FIELDS, "zip", "ZIP", "vendor, ref"], 11)
-        rows = [[row.get(column, "7") for column in header] for row in (dict(zip(LIST_FIELDS, values())) for _ in range(9))]
+        records = [dict(zip(LIST_FIELDS, values())) for _ in range(9)]
+        rows = [[fields.get(column, "7") for column in header] for fields in records]
         rows += [rows[0][:4], rows[1] + ["surplus"], [], [""] * len(header)]
         draw.shuffle(rows)
-        dialect = {"lineterminator": draw.choice(["\n", "\r\n"]), "quoting": draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])}
-        text = csv_text(rows, header, **dialect)
+        line_end, quoting = draw.choice(["\n", "\r\n"]), draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        text = csv_text(rows, header, lineterminator=line_end, quoting=quoting)
         files[f"{name}.csv"] = draw.choice([text, text.rstrip("\r\n")])
     return files

@@ -48,7 +48,7 @@ def test_frequent_keys_are_all_found_and_no_rare_ones(source):
 
 
 def test_frequent_keys_survive_an_overflowing_sketch(spark):
-    value = "CASE WHEN id % 3 = 1 THEN 'hot' WHEN id % 999 = 0 THEN 'just' WHEN id % 2100 = 2 THEN 'rare' ELSE hex(id) END"
+    value = "IF(id % 3 = 1, 'hot', IF(id % 999 = 0, 'just', IF(id % 2100 = 2, 'rare', hex(id))))"
     rows = spark.range(0, 600_000, numPartitions=4).selectExpr(f"{value} AS zip5")
     found = dict(rows_of(estimate_frequent_keys(rows, keys=["zip5"]), "key_value", "estimated_rows"))
     assert found == pytest.approx({"hot": 200_000, "just": 601}, abs=300)

@@ -26,4 +26,5 @@ def test_no_links_give_no_components(spark):
 def test_chains_are_followed_to_their_end(spark):
     steps = [(str(number), str(number - 1)) for number in range(1, 70)] + [("twig", "33"), ("alone", "end")]
     expected = [(str(number), "0", number) for number in range(1, 70)] + [("twig", "0", 34), ("alone", "end", 1)]
-    assert rows_of(follow_chains(small_frame(spark, steps, "node string, reached string"))) == sorted(expected, key=repr)
+    chains = follow_chains(small_frame(spark, steps, "node string, reached string"))
+    assert rows_of(chains) == sorted(expected, key=repr)

@@ -123,8 +123,7 @@ def test_each_key_finds_a_pair_alone_and_all_together_find_it_once(spark):
 )
 def test_thresholds_include_their_own_value(spark, shared, name_sim, addr_sim, tier):
     filled = {"name_match", "street_num", shared}
-    values = (F.lit("1" if name in filled else None).cast("string").alias(name) for name in DEFAULT_RULE.compared_columns)
-    side = F.struct(*values)
+    side = F.struct(*(F.when(F.lit(name in filled), "1").alias(name) for name in DEFAULT_RULE.compared_columns))
     pair = spark.range(1).withColumns(
         {"record": side, "target": side, "name_sim": F.lit(name_sim), "addr_sim": F.lit(addr_sim)}
     )
@@ -133,4 +132,5 @@ def test_thresholds_include_their_own_value(spark, shared, name_sim, addr_sim, t
 
 def test_ids_start_at_one_without_a_master(spark):
     rows = staged(spark, records=[record("b", 1, "Last"), record("a", 1000, "Middle"), record("a", 999, "Opening")])
-    assert rows_of(new_companies(rows), "company_id", "source_record_key") == [(1, "a-999"), (2, "a-1000"), (3, "b-001")]
+    ids = rows_of(new_companies(rows), "company_id", "source_record_key")
+    assert ids == [(1, "a-999"), (2, "a-1000"), (3, "b-001")]
