@@ -13,7 +13,8 @@ from firmlink.plans import catalog
 from firmlink.plans.build import BuildOptions, BuildResult, run_build
 from firmlink.plans.export import export_report
 from firmlink.plans.loads import Landing, Loader
-from firmlink.plans.published import published_tables
+from firmlink.plans.published import listed_tables, published_tables
+from firmlink.plans.suite import run_suite
 from firmlink.queries.directory import all_queries
 from firmlink.rules import EXACT_COPY, Thresholds, standard_rule
 from firmlink.schemas import ALIAS_SCHEMA, LANDING_SCHEMA, MASTER_SCHEMA
@@ -29,13 +30,13 @@ _SHOWN_WIDTH = 40
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a strict build failed a check or a table is missing."""
+    """Run one command. The exit status is 1 if a table is missing, or if checks that must pass did not."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         options.run(SparkSession.getActiveSession() or open_session(), options)
     except ChecksFailed as failure:
-        print(f"Nothing was published. Failed checks: {failure}")
+        print(f"Failed checks: {failure}")
         return 1
     except MissingTable as failure:
         print(failure)
@@ -82,6 +83,14 @@ def _pending(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(read_next_list(landing.folder, landing.ledger()).orderBy("row_num"))
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the data checks on the published tables, and fail if any has offenders."""
+    warehouse, aliases = Warehouse(spark, options.warehouse), _read(spark, options.aliases, ALIAS_SCHEMA)
+    report = run_suite(warehouse, aliases, warehouse.read(catalog.STAGED_ROWS), listed_tables(warehouse))
+    _show(warehouse.read(catalog.CHECK_RESULTS))
+    report.raise_on_failure()
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the published tables, their headline numbers and the queue as JSON Lines."""
     export = export_report(Warehouse(spark, options.warehouse), options.to, options.drop_folder)
@@ -145,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_build, stored, matched).add_argument("--records", required=True, help="the records, as CSV or Parquet")
     command(_rebuild_landing, stored, dropped)
     command(_pending, stored, dropped)
+    command(_check, stored).add_argument("--aliases", required=True, help="the alias table, as CSV or Parquet")
     export = command(_export, stored)
     export.add_argument("--to", required=True, help="folder of the export")
     export.add_argument("--drop-folder", help="also export the queue of this folder")

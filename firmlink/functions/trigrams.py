@@ -1,4 +1,7 @@
-"""Jaccard similarity of three-character substrings, and MinHash bands (Broder 1997) to find similar texts."""
+"""Jaccard similarity of three-character substrings, and MinHash bands (Broder 1997) to find similar texts.
+
+Both take ASCII texts of at least three characters, such as a name key joined to an address key.
+"""
 
 import sys
 
@@ -8,26 +11,19 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The hashing travels with the query, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+_CODE_BITS = 24
 
-def trigrams(text: Column) -> Column:
-    """The distinct three-character substrings of a text."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))")))
+# The batch functions travel with the query, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def jaccard(left: Column, right: Column) -> Column:
-    """Shared items over all items of two sets, which must not both be empty."""
-    shared = F.size(F.array_intersect(left, right))
-    return shared / (F.size(left) + F.size(right) - shared)
+def trigram_similarity(left: Column, right: Column) -> Column:
+    """The distinct substrings that two texts share, over all that they have."""
+    return F.arrow_udf(_similarity_batch, "double").asNondeterministic()(left, right)
 
 
 def minhash_bands(text: Column, bands: int, hashes_per_band: int) -> Column:
-    """One number per band for an ASCII text of at least three characters.
-
-    Two texts with similarity s agree in a band with probability s ** hashes_per_band.
-    """
+    """One number per band. Two texts with similarity s agree in a band with probability s ** hashes_per_band."""
 
     def band_keys(texts: pa.Array) -> pa.Array:
         return _band_batch(texts, bands, hashes_per_band)
@@ -35,14 +31,29 @@ def minhash_bands(text: Column, bands: int, hashes_per_band: int) -> Column:
     return F.arrow_udf(band_keys, "array<bigint>").asNondeterministic()(text)
 
 
+def _trigram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every substring of every text as a number, with the number of its text."""
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    byte = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int64)
+    owner = np.repeat(np.arange(len(encoded)), [len(text) for text in encoded])
+    within_text = owner[:-2] == owner[2:]
+    return (byte[:-2] << 16 | byte[1:-1] << 8 | byte[2:])[within_text], owner[2:][within_text]
+
+
+def _similarity_batch(left: pa.Array, right: pa.Array) -> pa.Array:
+    def distinct_per_pair(*tagged: np.ndarray) -> np.ndarray:
+        ordered = np.sort(np.concatenate(tagged))
+        return np.bincount(ordered[np.diff(ordered, prepend=-1) > 0] >> _CODE_BITS, minlength=len(left))
+
+    one, other = (owner << _CODE_BITS | code for code, owner in map(_trigram_codes, (left, right)))
+    in_either = distinct_per_pair(one, other)
+    return pa.array((distinct_per_pair(one) + distinct_per_pair(other) - in_either) / in_either)
+
+
 def _band_batch(texts: pa.Array, bands: int, hashes_per_band: int) -> pa.Array:
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    byte = np.frombuffer(b"".join(encoded), np.uint8).astype(np.uint64)
-    counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) - 2
-    starts = np.cumsum(counts) - counts
-    firsts = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(counts)), counts)
-    codes = byte[firsts] << 16 | byte[firsts + 1] << 8 | byte[firsts + 2]
-    scrambled = _scramble(codes).astype(np.uint32)
+    code, owner = _trigram_codes(texts)
+    starts = np.searchsorted(owner, np.arange(len(texts)))
+    scrambled = _scramble(code.astype(np.uint64)).astype(np.uint32)
 
     seeds = _scramble(np.arange(1, bands * hashes_per_band + 1, dtype=np.uint64)).reshape(bands, hashes_per_band)
     keys = np.empty((len(texts), bands), np.uint64)
@@ -56,6 +67,6 @@ def _band_batch(texts: pa.Array, bands: int, hashes_per_band: int) -> pa.Array:
 
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer (Steele et al. 2014)."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)

@@ -45,6 +45,7 @@ def found_first(keys: Sequence[Key], covers: Callable[[int, int], bool] = lambda
     for number, key in enumerate(keys):
         missed = [f"{agree_on(keys[earlier])} IS NOT TRUE" for earlier in range(number) if covers(earlier, number)]
         cases.append(f"WHEN {number} THEN {' AND '.join([agree_on(key), *missed])}")
+    # Written as a difference so that the hash stays the only join key, which Spark sorts fastest.
     return f"record.pass_no - target.pass_no = 0 AND CASE record.pass_no {' '.join(cases)} END"
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.functions.trigrams import jaccard, minhash_bands, trigrams
+from firmlink.functions.trigrams import minhash_bands, trigram_similarity
 from firmlink.operators.blocking import join_blocks
 from firmlink.operators.ranking import first_per_group
 from firmlink.operators.skew import lookup
@@ -22,10 +22,10 @@ def find_lookalikes(records: DataFrame, master_rows: DataFrame) -> DataFrame:
     met = join_blocks(_band_entries(record_texts.select("text").distinct()), _band_entries(master_texts), "true")
     candidates = met.selectExpr("record.text", "target.text AS master_text", "target.company_id").distinct()
 
-    similarity = jaccard(trigrams(F.col("text")), trigrams(F.col("master_text")))
-    scored = candidates.select("text", "company_id", similarity.alias("similarity"))
-    closest = first_per_group(scored, ["text"], [F.desc("similarity"), "company_id"])
-    found = lookup(record_texts, closest.where(F.col("similarity") >= MIN_SIMILARITY), ["text"], "inner")
+    similarity = trigram_similarity(F.col("text"), F.col("master_text"))
+    alike = candidates.withColumn("similarity", similarity).where(F.col("similarity") >= MIN_SIMILARITY)
+    closest = first_per_group(alike.drop("master_text"), ["text"], [F.desc("similarity"), "company_id"])
+    found = lookup(record_texts, closest, ["text"], "inner")
     return found.selectExpr("row_id AS record_key", "company_id", "similarity")
 
 

@@ -59,9 +59,9 @@ def _pairs_within_lots(
 ) -> DataFrame:
     lot = F.expr(f"pmod(xxhash64({seed}, row_id), {_by_band(lots)})")
     linked = lookup(records.select("profile", "row_id"), links, ["profile"], "inner").withColumn("lot", lot)
-    dealt = master.withColumn("band", F.explode(F.lit(list(lots)))).select(
-        F.expr("profile AS master_profile"), "band", lot.alias("lot"), F.expr("row_num AS company_id")
-    )
+    companies = master.selectExpr("profile AS master_profile", "row_id", "row_num AS company_id")
+    in_bands = lookup(companies, links.select("master_profile", "band").distinct(), ["master_profile"], "inner")
+    dealt = in_bands.withColumn("lot", lot).drop("row_id")
     formed = linked.join(dealt, ["lot", "band", "master_profile"])
     return formed.selectExpr("row_id AS record_key", "company_id", "name_sim", "band")
 

@@ -15,11 +15,16 @@ from firmlink.functions import normalize
 from firmlink.functions.display import record_key
 from firmlink.operators.skew import lookup
 from firmlink.schemas import LANDING_COLUMNS, MATCH_KEYS
+from firmlink.scratch import estimated_bytes
 
 ROW_ORDER = ("source_file", "row_num")
 IS_MASTER = "source_file IS NULL"
 IS_RECORD = "source_file IS NOT NULL"
 
+# Bytes of compressed input.
+_WORTH_A_TASK = 256 * 1024
+_FILLS_A_TASK = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -135,6 +140,8 @@ def _canonical_names(aliases: DataFrame) -> DataFrame:
 
 
 def _use_all_cores(rows: DataFrame) -> DataFrame:
-    """Normalizing is heavy on the CPU, so an input of a few compact files is spread out first."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, "row_id")
+    """Normalizing is heavy on the CPU, so an input that Spark would read in a few tasks is spread out first."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    if not _WORTH_A_TASK < size < cores * _FILLS_A_TASK:
+        return rows
+    return rows.repartition(min(cores, size // _WORTH_A_TASK + 1), "row_id")

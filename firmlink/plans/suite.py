@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from firmlink.operators.checks import Check, CheckReport, accepted_values, find_offenders, not_null, primary_key, tally
 from firmlink.operators.staging import as_master, as_records
 from firmlink.plans import catalog
+from firmlink.plans.runs import side_jobs
 from firmlink.schemas import STATUSES
-from firmlink.scratch import small_frame
+from firmlink.scratch import materialize, small_frame
 from firmlink.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -49,11 +50,16 @@ SUITE = (
     not_null("naive_import", "source", "company_name"),
 )
 
+_RESULT_SCHEMA = "check_name string, failures bigint, passed boolean"
+
 
 def run_suite(
     warehouse: Warehouse, aliases: DataFrame, staged_rows: DataFrame, published: Mapping[str, DataFrame]
 ) -> CheckReport:
-    """Check a build's tables. Offenders and results replace the last run's, even if the build is then dropped."""
+    """Check a build's tables, and store the results and each check's offenders, in a folder per check.
+
+    Both replace the last run's, even if the build itself is then dropped.
+    """
     tables = {
         "company_name_aliases": aliases,
         "staged_rows": staged_rows,
@@ -65,12 +71,12 @@ def run_suite(
         "dim_company": published[catalog.DIMENSION],
         "naive_import": published[catalog.NAIVE_IMPORT],
     }
-    with warehouse.update("checks") as update:
-        offenders = update.replace(catalog.CHECK_FAILURES, find_offenders(tables, SUITE))
-        report = tally(offenders, SUITE)
-        results = [(name, count, count == 0) for name, count in report.failures.items()]
-        schema = "check_name string, failures bigint, passed boolean"
-        update.replace(catalog.CHECK_RESULTS, small_frame(warehouse.spark, results, schema).coalesce(1))
+    offenders = materialize(find_offenders(tables, SUITE))
+    report = tally(offenders, SUITE)
+    results = [(name, count, count == 0) for name, count in report.failures.items()]
+    with warehouse.update("checks") as update, side_jobs(warehouse.spark) as start:
+        start(update.replace, catalog.CHECK_RESULTS, small_frame(warehouse.spark, results, _RESULT_SCHEMA).coalesce(1))
+        update.replace(catalog.CHECK_FAILURES, offenders, partition_by="check_name" if report.failed else None)
     level = logging.WARNING if report.failed else logging.INFO
     logger.log(level, "%d checks passed, %d failed: %s", len(report.passed), len(report.failed), report.failed)
     return report

@@ -64,6 +64,11 @@ def measure(frame: DataFrame) -> Measured:
     return Measured(stored, **totals.get)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's guess at a result's size. It costs no job, and is too rough to justify a broadcast."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few values that the job already holds, such as file names or settings, as a table of known size."""
     fields = StructType.fromDDL(schema)

@@ -95,10 +95,10 @@ class Warehouse:
         }
         return sorted(stored.difference(*map(self.folders, tables)))
 
-    def write_folder(self, table: str, name: str, rows: DataFrame) -> DataFrame:
+    def write_folder(self, table: str, name: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
         """Write one new folder of a table for an `Update`, and return its rows as stored."""
         folder = f"{self.root}/{table}/{name}"
-        rows.write.save(folder, **self._format)
+        rows.write.save(folder, partitionBy=partition_by, **self._format)
         self._known_schemas[table] = rows.schema
         return self._load(table, [folder])
 
@@ -133,9 +133,9 @@ class Update:
         mode, rows = self._written[table]
         return self.warehouse.read(table).unionByName(rows) if mode == _APPEND and self.warehouse.has(table) else rows
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._write(table, rows, _REPLACE)
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored. Only a table with rows can be partitioned."""
+        return self._write(table, rows, _REPLACE, partition_by)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, creating it if it is absent, and return them as stored."""
@@ -147,9 +147,9 @@ class Update:
             rows = rows.unionByName(self.warehouse.read(table).join(rows.select(key), key, "left_anti"))
         return self.replace(table, rows)
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame, mode: str, partition_by: str | None = None) -> DataFrame:
         if table in self._written:
             raise ValueError(f"This update has already changed {table}.")
-        stored = self.warehouse.write_folder(table, f"{self.id}.{mode}", rows)
+        stored = self.warehouse.write_folder(table, f"{self.id}.{mode}", rows, partition_by)
         self._written[table] = (mode, stored)
         return stored

@@ -128,7 +128,8 @@ def write_awkward_tables(folder, seed=1):
 def _unknown_chain(draw):
     """Branches of a chain that the master lacks: one site and street number, a few spellings, many zips."""
     spellings = ["Marlow Fuel", "Marlow Fuel", "Marlow Fuels", "Marlow Fual", "Marlow Fuel Stop"]
-    places = draw.sample([(name, number) for name in LISTS[:3] for number in (*range(500, 508), *range(4000, 4008))], 40)
+    numbers = [*range(500, 508), *range(4000, 4008)]
+    places = draw.sample([(name, number) for name in LISTS[:3] for number in numbers], 40)
     return [
         record(*place, draw.choice(spellings), "70 Ash Rd", str(70000 + draw.randrange(20)), website="marlow.example")
         for place in places

@@ -100,11 +100,12 @@ def test_a_load_that_crashed_is_finished_before_another_list_is_taken(site, ware
     assert warehouse.read(catalog.LANDING).count() == warehouse.read(catalog.VERDICTS).count() == 2
 
 
-def test_a_strict_load_fails_until_the_nameless_records_are_quarantined(site, warehouse):
+def test_a_strict_load_fails_until_the_nameless_records_are_quarantined(site, warehouse, tmp_path):
     site.drop("a", "???", "Quill")
     assert site.run("load-all", "--strict") == 1
     assert not warehouse.has(catalog.DIMENSION)
     assert site.run("load-all", "--strict", "--quarantine") == 0
+    assert cli.main(["check", "--warehouse", warehouse.root, "--aliases", str(tmp_path / "aliases.csv")]) == 0
     assert companies(warehouse) == [(1, None), (2, "a-002")]
     assert rows_of(warehouse.read(catalog.QUARANTINE), "record_key", "company_name") == [("a-001", "???")]
 

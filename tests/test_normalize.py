@@ -28,7 +28,7 @@ CASES = {
         None: "",
     },
     normalize.street_number_key: {"12b elm st": "12", "007 elm": "007", "po box 7": None, "": None},
-    normalize.city_key: {"\u00a0São  Paulo ": "são  paulo", "\tAlder": "\talder", "ΟΔΟΣ": "οδοσ", " ": None, None: None},
+    normalize.city_key: {"\u00a0São  Paulo ": "são  paulo", "\tAlder": "\talder", "ΟΔΟΣ": "οδοσ", "\u2003": None},
     normalize.state_key: {" qa\u3000": "QA", "ß": "ẞ", "": None},
     normalize.zip_key: {"02134-0001": "02134", "2134": "2134", "n/a": None, "١٢٣": None, None: None},
     normalize.phone_key: {"+1 (212) 155-0147": "2121550147", "212-155-0147 x12": "2155014712", "47": "47", "-": None},
