@@ -4,6 +4,7 @@ Texts are compared whole, as UTF-8 bytes. Match keys are ASCII, so there a byte
 """
 
 import sys
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, LongType
 
 # Winkler's prefix bonus: the score above which it applies, its weight and the longest prefix counted.
 BONUS_THRESHOLD = 0.7
@@ -24,6 +25,9 @@ _WORD_WIDTHS = (32, 64)
 # Two bytes that never occur in UTF-8, so padding matches nothing.
 _LEFT_PAD, _RIGHT_PAD = b"\xff", b"\xfe"
 
+# How many occurrences of each letter `letter_bits` notes: three of the common ones, which fills 64 bits.
+_LETTER_WIDTHS = {letter: 3 if letter in "etaoinsrl " else 2 for letter in ascii_lowercase + " "}
+
 # The scorer travels with the query, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -34,6 +38,11 @@ def jaro_winkler(left: Column, right: Column) -> Column:
     return F.arrow_udf(score_batch, DoubleType()).asNondeterministic()(left, right)
 
 
+def letter_bits(text: Column) -> Column:
+    """One bit per occurrence of a letter. A bit that only one of two texts has is a letter that cannot be matched."""
+    return F.arrow_udf(_letter_batch, LongType())(text)
+
+
 def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
     """Score one Arrow batch of pairs."""
     missing = pc.or_(left.is_null(), right.is_null()).to_numpy(zero_copy_only=False)
@@ -60,6 +69,18 @@ def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.where(jaro > BONUS_THRESHOLD, jaro + prefix * BONUS_WEIGHT * (1 - jaro), jaro), mask=missing)
 
 
+def _letter_batch(texts: pa.Array) -> pa.Array:
+    encoded = texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    owner = np.repeat(np.arange(len(encoded)), [len(text) for text in encoded])
+    widths = np.array([0, *_LETTER_WIDTHS.values()])
+    field_of_byte = np.zeros(256, np.int64)
+    field_of_byte[list(map(ord, _LETTER_WIDTHS))] = np.arange(1, len(widths))
+    cells = owner * len(widths) + field_of_byte[np.frombuffer(b"".join(encoded), np.uint8)]
+    counts = np.bincount(cells, minlength=len(encoded) * len(widths)).reshape(-1, len(widths))
+    fields = ((1 << np.minimum(counts, widths)) - 1) << (np.cumsum(widths) - widths)
+    return pa.array(np.bitwise_or.reduce(fields, axis=1))
+
+
 def _by_place(texts: pa.Array, width: int, pad: bytes) -> np.ndarray:
     """The padded texts as a matrix with one row per place and one column per text."""
     padded = pc.binary_join_element_wise(texts, pa.scalar(pad * width, texts.type), pa.scalar(b"", texts.type))

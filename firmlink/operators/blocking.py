@@ -70,18 +70,19 @@ def join_small_blocks(records: DataFrame, targets: DataFrame, condition: str) ->
     return _join_on("block", records, targets, condition)
 
 
-def join_blocks(records: DataFrame, targets: DataFrame, condition: str) -> DataFrame:
+def join_blocks(records: DataFrame, targets: DataFrame, condition: str, screen: str = "true") -> DataFrame:
     """Join entries of blocks of any size.
 
     A crowded block is cut into a grid of tiles (Okcan and Riedewald 2011). Every pair falls into exactly
     one tile, and no tile is much larger than the block limit allows, so no task is left with a hot key.
+    `screen` is a condition that only saves later work; it is worth testing once there are crowded blocks.
     """
     crowded = crowded_blocks(records, targets)
     if not crowded.rows:
         return join_small_blocks(records, targets, condition)
     records = _spread_over_tiles(records, crowded, "record", "target")
     targets = _spread_over_tiles(targets, crowded, "target", "record")
-    return _join_on("tile", records, targets, condition)
+    return _join_on("tile", records, targets, f"{screen} AND {condition}")
 
 
 def sharing_a_block(rows: DataFrame, others: DataFrame, keys: Sequence[Key]) -> DataFrame:
@@ -106,5 +107,6 @@ def _spread_over_tiles(entries: DataFrame, crowded: Measured, side: str, other:
         f"explode(sequence(0, {other}_stripes - 1)) AS {other}_stripe",
     )
     tiles = striped.withColumn("tile", F.expr("block ^ (record_stripe * target_stripes + target_stripe)"))
+    partitions = settings.shuffle_partitions(entries.sparkSession)
     # A fixed number of partitions: tiles are few bytes but much work, so Spark must not merge them.
-    return tiles.select(*entries.columns, "tile").repartition(settings.shuffle_partitions(entries.sparkSession), "tile")
+    return tiles.select(*entries.columns, "tile").repartition(partitions, "tile")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.operators.blocking import agree_on, block_entries, found_first, join_blocks
+from firmlink.operators.name_screen import names_may_match, with_letter_counts
 from firmlink.rules import DEFAULT_RULE, PASSES, Key, MatchRule, Tier
 from firmlink.schemas import CRM, CROSS_FILE, WITHIN_FILE
 
@@ -37,12 +38,15 @@ EXACT_SIGNALS = {
 
 
 def pair_up(
-    records: DataFrame, targets: DataFrame, keys: Sequence[Key], condition: str = TARGET_IS_EARLIER
+    records: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[Key],
+    condition: str = TARGET_IS_EARLIER,
+    screen: str = "true",
 ) -> DataFrame:
     """Every record and target that share one of the keys and meet the condition, once."""
-    return join_blocks(
-        block_entries(records, keys), block_entries(targets, keys), f"({condition}) AND {found_first(keys)}"
-    )
+    once = f"({condition}) AND {found_first(keys)}"
+    return join_blocks(block_entries(records, keys), block_entries(targets, keys), once, screen)
 
 
 def with_scores(pairs: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
@@ -75,8 +79,8 @@ def duplicate_pairs(
     records: DataFrame, targets: DataFrame, rule: MatchRule = DEFAULT_RULE, condition: str = TARGET_IS_EARLIER
 ) -> DataFrame:
     """Every duplicate pair. Blocks include the street number, so most candidates are never formed."""
-    pairs = pair_up(records.where(HAS_NAME), targets.where(HAS_NAME), rule.search_keys, condition)
-    return keep_duplicates(pairs, rule)
+    records, targets = (with_letter_counts(side.where(HAS_NAME)) for side in (records, targets))
+    return keep_duplicates(pair_up(records, targets, rule.search_keys, condition, names_may_match(rule)), rule)
 
 
 def duplicate_pairs_of_added(added: DataFrame, stored: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:

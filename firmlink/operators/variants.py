@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.operators.blocking import block_entries, crowded_blocks, found_first, join_blocks, join_small_blocks
+from firmlink.operators.name_screen import LETTER_COUNTS, names_may_match, with_letter_counts
 from firmlink.operators.pairs import HAS_NAME, TARGET_IS_EARLIER, keep_duplicates
 from firmlink.operators.skew import lookup
 from firmlink.rules import MatchRule
@@ -34,19 +35,23 @@ def search_small_blocks(
 
     `keep_addresses` tells variants apart by address even where their tier ignores it.
     """
-    records, targets = (block_entries(side.where(HAS_NAME), rule.search_keys) for side in (records, targets))
-    crowded, crowd = crowded_blocks(records, targets), None
-    if crowded.rows:
-        inside = (lookup(side, crowded, ["block"], "left_semi") for side in (records, targets))
-        crowd = Crowd(*(_with_variant(side, rule, keep_addresses) for side in inside))
-        records, targets = (lookup(side, crowded, ["block"], "left_anti") for side in (records, targets))
-    pairs = join_small_blocks(records, targets, f"{TARGET_IS_EARLIER} AND {_not_found_elsewhere(rule)}")
-    return keep_duplicates(pairs, rule), crowd
+    named = (with_letter_counts(side.where(HAS_NAME)) for side in (records, targets))
+    records, targets = (block_entries(side, rule.search_keys) for side in named)
+    condition = f"{TARGET_IS_EARLIER} AND {_not_found_elsewhere(rule)}"
+    crowded = crowded_blocks(records, targets)
+    if not crowded.rows:
+        return keep_duplicates(join_small_blocks(records, targets, condition), rule), None
+
+    outside = (lookup(side, crowded, ["block"], "left_anti") for side in (records, targets))
+    inside = (lookup(side, crowded, ["block"], "left_semi") for side in (records, targets))
+    pairs = join_small_blocks(*outside, f"{names_may_match(rule)} AND {condition}")
+    return keep_duplicates(pairs, rule), Crowd(*(_with_variant(side, rule, keep_addresses) for side in inside))
 
 
 def link_variants(records: DataFrame, targets: DataFrame, rule: MatchRule) -> DataFrame:
     """The duplicate pairs among representatives of variants, in either order and with themselves."""
-    return keep_duplicates(join_blocks(records, targets, _not_found_elsewhere(rule)), rule)
+    condition = f"{names_may_match(rule)} AND {_not_found_elsewhere(rule)}"
+    return keep_duplicates(join_blocks(with_letter_counts(records), with_letter_counts(targets), condition), rule)
 
 
 def _not_found_elsewhere(rule: MatchRule) -> str:
@@ -62,7 +67,7 @@ def _with_variant(entries: DataFrame, rule: MatchRule, keep_addresses: bool) ->
         scored = ("name_match", "address_norm") if keep_addresses or tier.min_address else ("name_match",)
         for column in {*key, *scored}:
             used_in[column].append(str(number))
-    blanked = entries.withColumns(
+    blanked = entries.drop(*LETTER_COUNTS).withColumns(
         {name: F.expr(f"IF(pass_no IN ({', '.join(passes)}), {name}, NULL)") for name, passes in used_in.items()}
     )
     return blanked.withColumn("variant", F.struct("pass_no", *rule.compared_columns))

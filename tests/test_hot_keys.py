@@ -1,5 +1,7 @@
 """Work stays linear and spread out when one key or one group of copies holds a large share of the rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from firmlink import settings
 from firmlink.operators.best_match import best_matches, best_of, contending_pairs, verdicts
 from firmlink.operators.clusters import spanning_links
 from firmlink.operators.copies import import_totals
-from firmlink.operators.pairs import describe_pairs, duplicate_pairs, pair_up
+from firmlink.operators.pairs import classify, describe_pairs, duplicate_pairs, pair_up
 from firmlink.operators.ranking import with_position
 from firmlink.operators.skew import lookup, with_group_size
 from firmlink.operators.staging import IS_RECORD
@@ -63,6 +65,15 @@ def test_shortcuts_hold_when_neither_tier_is_the_more_lenient(crowded_spark, awk
     assert rows_of(best_matches(rows.where(IS_RECORD), rows, rule)) == rows_of(from_all_pairs)
 
 
+def test_the_name_screen_loses_no_duplicate(crowded_spark):
+    draw = random.Random(1)
+    names = {"".join(draw.choices("aeeez 1", k=draw.randrange(1, 14))) for _ in range(300)}
+    rows = staged(crowded_spark, records=[record("a", number, name) for number, name in enumerate(sorted(names), 1)])
+    rule = standard_rule(Thresholds(tier1_name=0.8))
+    unscreened = classify(pair_up(rows, rows, rule.search_keys), rule).where("tier IS NOT NULL")
+    assert duplicate_pairs(rows, rows, rule).count() == unscreened.count() > 1000
+
+
 def test_matching_uses_only_equi_joins_and_partitioned_windows(copies):
     plan = plan_of(verdicts(copies))
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "SinglePartition", "BatchEvalPython"))
