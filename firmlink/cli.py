@@ -30,15 +30,16 @@ _SHOWN_WIDTH = 40
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a table is missing, or if checks that must pass did not."""
+    """Run one command. The exit status is 1 if a table or folder is missing, or if checks that must pass did not."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("firmlink").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or open_session(), options)
     except ChecksFailed as failure:
         print(f"Failed checks: {failure}")
         return 1
-    except MissingTable as failure:
+    except (MissingTable, FileNotFoundError) as failure:
         print(failure)
         return 1
     return 0
@@ -196,7 +197,6 @@ def _loader(spark: SparkSession, options: argparse.Namespace) -> Loader:
 def _report(result: BuildResult) -> None:
     for table in catalog.PUBLISHED:
         print(f"{table}: {result.row_counts[table]} rows")
-    print(f"checks: {len(result.checks.passed)} passed, {len(result.checks.failed)} failed")
 
 
 def _show(rows: DataFrame) -> None:

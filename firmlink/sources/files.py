@@ -1,5 +1,7 @@
 """Folder listings and marker files, on whatever file system the session's Hadoop settings reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{joined}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]) if joined else []
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file, and its folder if need be."""
     file_system, path = _resolve(spark, file)
@@ -26,6 +40,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def escape_glob(location: str) -> str:
+    """A path in the form that Spark's readers take literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 

@@ -109,7 +109,8 @@ class Warehouse:
     def _load(self, table: str, folders: list[str]) -> DataFrame:
         if not folders:
             raise MissingTable(f"{self.root} has no table {table}")
-        rows = self.spark.read.load(folders, schema=self._known_schemas.get(table), **self._format)
+        paths = [files.escape_glob(folder) for folder in folders]
+        rows = self.spark.read.load(paths, schema=self._known_schemas.get(table), **self._format)
         self._known_schemas.setdefault(table, rows.schema)
         return rows
 

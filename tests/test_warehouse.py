@@ -20,6 +20,10 @@ def test_a_missing_table_is_an_error_unless_its_schema_is_given(warehouse):
     assert warehouse.read("names", SCHEMA).isEmpty()
 
 
+def test_the_root_may_look_like_a_pattern(spark, tmp_path, table):
+    assert rows_of(Warehouse(spark, str(tmp_path / "[x]*")).replace("names", table((1, "a")))) == [(1, "a")]
+
+
 def test_replacing_drops_what_was_appended_and_an_empty_table_keeps_its_columns(spark, warehouse, table):
     for row in [(1, "a"), (2, "b")]:
         with warehouse.update() as update:
