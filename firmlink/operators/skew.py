@@ -9,6 +9,11 @@ from firmlink import settings
 from firmlink.scratch import Measured, measure
 
 
+def fits_broadcast(table: Measured) -> bool:
+    """Whether a table is small enough to be sent to every executor."""
+    return table.size_bytes <= settings.broadcast_bytes(table.frame.sparkSession)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame | Measured,
@@ -23,7 +28,7 @@ def lookup(
     """
     if not isinstance(table, Measured):
         table = measure(table)
-    if table.size_bytes <= settings.broadcast_bytes(rows.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), list(keys), how)
     salted = _with_salt(rows, spread_by)
     per_salt = salted.select(*keys, "salt").distinct().join(table.frame.hint("merge"), list(keys))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from firmlink.operators.blocking import block_entries, crowded_blocks, found_first, join_blocks, join_small_blocks
 from firmlink.operators.name_screen import LETTER_COUNTS, names_may_match, with_letter_counts
 from firmlink.operators.pairs import HAS_NAME, TARGET_IS_EARLIER, keep_duplicates
-from firmlink.operators.skew import lookup
+from firmlink.operators.skew import fits_broadcast, lookup
 from firmlink.rules import MatchRule
+from firmlink.scratch import materialize
 
 VARIANT = ("block", "variant")
 
@@ -42,8 +43,11 @@ def search_small_blocks(
     if not crowded.rows:
         return keep_duplicates(join_small_blocks(records, targets, condition), rule), None
 
-    outside = (lookup(side, crowded, ["block"], "left_anti") for side in (records, targets))
-    inside = (lookup(side, crowded, ["block"], "left_semi") for side in (records, targets))
+    marked = [lookup(side, crowded, ["block"]) for side in (records, targets)]
+    if not fits_broadcast(crowded):
+        marked = [materialize(side) for side in marked]
+    outside = (side.where("record_stripes IS NULL") for side in marked)
+    inside = (side.where("record_stripes IS NOT NULL").drop("record_stripes", "target_stripes") for side in marked)
     pairs = join_small_blocks(*outside, f"{names_may_match(rule)} AND {condition}")
     return keep_duplicates(pairs, rule), Crowd(*(_with_variant(side, rule, keep_addresses) for side in inside))
 

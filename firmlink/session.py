@@ -18,4 +18,13 @@ DEFAULTS = {
 
 def open_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and `spark.checkpoint.dir` come from the cluster."""
-    return SparkSession.builder.appName("firmlink").config(map={**DEFAULTS, **(overrides or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("firmlink").config(map={**DEFAULTS, **(overrides or {})}).getOrCreate()
+    context = spark.sparkContext
+    if is_local(spark) and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", str(context.defaultParallelism))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
