@@ -4,7 +4,7 @@ Texts are compared whole, as UTF-8 bytes. Match keys are ASCII, so there a byte
 """
 
 import sys
-from string import ascii_lowercase
+from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,8 @@ _WORD_WIDTHS = (32, 64)
 # Two bytes that never occur in UTF-8, so padding matches nothing.
 _LEFT_PAD, _RIGHT_PAD = b"\xff", b"\xfe"
 
-# How many occurrences of each letter `letter_bits` notes: three of the common ones, which fills 64 bits.
-_LETTER_WIDTHS = {letter: 3 if letter in "etaoinsrl " else 2 for letter in ascii_lowercase + " "}
+# How many occurrences of each letter `letter_bits` notes. Together they fill 64 bits.
+_LETTER_WIDTHS = dict.fromkeys(ascii_lowercase + " ", 2) | dict.fromkeys(digits, 1)
 
 # The scorer travels with the query, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

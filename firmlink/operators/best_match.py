@@ -1,28 +1,20 @@
 """Each record's best match and its verdict."""
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.pairs import PAIR_IDS, TARGET_IS_EARLIER
+from firmlink.operators.contenders import Preference, contending_pairs, highest_first
+from firmlink.operators.pairs import PAIR_IDS
 from firmlink.operators.ranking import first_per_group
-from firmlink.operators.skew import lookup
-from firmlink.operators.staging import IS_RECORD, ROW_ORDER, as_records
-from firmlink.operators.variants import VARIANT, Crowd, link_variants, search_small_blocks
+from firmlink.operators.staging import IS_RECORD, as_records
 from firmlink.rules import DEFAULT_RULE, MatchRule
 from firmlink.schemas import NEW, STATUS_BY_SIDE
-from firmlink.scratch import materialize
 
 MATCH_COLUMNS = ("record_key", "matched_side", "matched_id", "matched_name", "name_sim")
 
 
-def highest_first(score: str) -> str:
-    """SQL: a sort key that puts high scores first and ignores floating-point noise."""
-    return f"-bigint({score} * 1e9 + 0.5D)"
-
-
 def best_of(*matches: DataFrame) -> DataFrame:
     """One row of `MATCH_COLUMNS` per record, out of any tables of matches.
 
@@ -36,7 +28,7 @@ def best_of(*matches: DataFrame) -> DataFrame:
 
 def best_matches(records: DataFrame, targets: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """The best match of every record that has one. Both sides are staged rows and are read several times."""
-    pairs = contending_pairs(records, targets, rule)
+    pairs = contending_pairs(records, targets, rule, Preference(scores=("name_sim",)))
     return best_of(pairs.selectExpr(*PAIR_IDS, "target.company_name AS matched_name", "name_sim"))
 
 
@@ -54,62 +46,5 @@ def verdicts(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
 
 def new_records(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """The records among the staged rows that have no match, still as staged rows."""
-    matched = contending_pairs(rows.where(IS_RECORD), rows, rule, scores=()).select("record.row_id").distinct()
+    matched = contending_pairs(rows.where(IS_RECORD), rows, rule, Preference()).select("record.row_id").distinct()
     return rows.where(IS_RECORD).join(matched, "row_id", "left_anti")
-
-
-def contending_pairs(
-    records: DataFrame,
-    targets: DataFrame,
-    rule: MatchRule = DEFAULT_RULE,
-    scores: Sequence[str] = ("name_sim",),
-    tie_break: str = "row_id",
-) -> DataFrame:
-    """Enough duplicate pairs to hold each record's best one, even if a third of all rows are copies.
-
-    "Best" means the highest `scores` and then the lowest `tie_break`, a target column that is `row_id` or
-    constant within a list. The result holds the best master row, the best record of an earlier list and
-    the best of all earlier records. It may hold other duplicate pairs too, and a pair more than once.
-    """
-    carried = dict.fromkeys(("row_id", *ROW_ORDER, tie_break))
-    record, target = _packed("record", *carried), _packed("target", *carried, "company_name")
-    small, crowd = search_small_blocks(records, targets, rule, keep_addresses="addr_sim" in scores)
-    pairs = small.selectExpr(record, target, *scores)
-    if crowd is None:
-        return pairs
-
-    links = link_variants(_variants_of(crowd.records), _leaders(crowd, tie_break), rule)
-    preference = [*map(highest_first, scores), f"target.{tie_break}"]
-    shortlist = _best_so_far(links.selectExpr("record.block", "record.variant", target, *scores), preference)
-    members = crowd.records.alias("record").selectExpr(*VARIANT, "row_id", record)
-    crowded = lookup(members, shortlist, VARIANT, "inner").where(TARGET_IS_EARLIER)
-    return pairs.unionByName(crowded.select("record", "target", *scores))
-
-
-def _packed(side: str, *columns: str) -> str:
-    return f"struct({', '.join(f'{side}.{column}' for column in columns)}) AS {side}"
-
-
-def _variants_of(entries: DataFrame) -> DataFrame:
-    return materialize(entries.select(*VARIANT).distinct().selectExpr("*", "variant.*", "xxhash64(variant) AS row_id"))
-
-
-def _leaders(crowd: Crowd, tie_break: str) -> DataFrame:
-    """The few members of each variant that can win a tie among its members.
-
-    Ids of one list and one length sort alike as text and as numbers, so the first of each such run stands
-    for the rest of it.
-    """
-    firsts = first_per_group(crowd.targets, [*VARIANT, "source_file", F.length("row_id")], ["row_id"])
-    return materialize(_best_so_far(firsts.alias("target"), [f"target.{tie_break}"]))
-
-
-def _best_so_far(rows: DataFrame, preference: Sequence[str]) -> DataFrame:
-    """Per variant, the targets that beat all earlier ones. Any record that sees another one sees a better."""
-    rank = F.expr(f"struct({', '.join(preference)})")
-    earlier = (
-        Window.partitionBy(*VARIANT, F.isnull("target.source_file"))
-        .orderBy("target.source_file", "target.row_num")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return rows.withColumn("is_best", rank == F.min(rank).over(earlier)).where("is_best").drop("is_best")

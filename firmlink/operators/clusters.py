@@ -10,7 +10,7 @@ from firmlink.operators.graph import connected_components, follow_chains
 from firmlink.operators.ranking import sort_rows, with_position
 from firmlink.operators.skew import lookup
 from firmlink.operators.staging import IS_MASTER, IS_RECORD, ROW_ORDER, as_records
-from firmlink.operators.variants import VARIANT, link_variants, search_small_blocks
+from firmlink.operators.variants import VARIANT, commonest_variants, link_variants, search_small_blocks
 from firmlink.rules import DEFAULT_RULE, MatchRule
 from firmlink.scratch import materialize
 
@@ -19,20 +19,31 @@ def spanning_links(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame
     """Links from `one` row id to an `other` that connect the same rows as all duplicate pairs would.
 
     In a crowded block the records of a variant, and its master rows, each hang on one hub, and only hubs are
-    compared. Master rows are never compared with each other, so theirs counts only once a record reaches it.
+    compared. Those that match the block's usual spelling are connected by that, so only the others are compared
+    with all. Master rows are never compared with each other, so their hub counts only once a record reaches it.
     """
-    ends = ("record.row_id AS one", "target.row_id AS other")
     small, crowd = search_small_blocks(rows.where(IS_RECORD), rows, rule)
+    links = small.selectExpr("record.row_id AS one", "target.row_id AS other")
     if crowd is None:
-        return small.selectExpr(*ends)
+        return links
 
-    group = (*VARIANT, "is_master")
+    group = [*VARIANT, "is_master"]
     members = crowd.targets.selectExpr(*VARIANT, f"{IS_MASTER} AS is_master", "row_id")
-    hubs = materialize(members.groupBy(*group).agg(F.min("row_id").alias("row_id")).select("*", "variant.*"))
-    links = link_variants(hubs.where("NOT is_master"), hubs, rule)
-    links = materialize(links.selectExpr(*ends, *(f"target.{column}" for column in group)))
-    spokes = lookup(members, links.drop("one").distinct(), group, "inner").selectExpr("row_id AS one", "other")
-    return small.selectExpr(*ends).union(links.select("one", "other")).union(spokes)
+    hubs = members.groupBy(*group).agg(F.min("row_id").alias("row_id"), F.count("*").alias("members"))
+    hubs = materialize(hubs.selectExpr("*", "variant.*", "struct(block, row_id) AS hub"))
+
+    def link_to_all(some_hubs: DataFrame) -> DataFrame:
+        pairs = link_variants(materialize(some_hubs), hubs, rule, "NOT (record.is_master AND target.is_master)")
+        return materialize(pairs.selectExpr("record.hub AS one", "target.hub AS other"))
+
+    def ends(hub_links: DataFrame) -> DataFrame:
+        return hub_links.selectExpr("explode(array(one, other)) AS hub").distinct()
+
+    to_usual = link_to_all(commonest_variants(hubs.where("NOT is_master")))
+    hub_links = to_usual.union(link_to_all(hubs.join(ends(to_usual), "hub", "left_anti")))
+    reached = hubs.join(ends(hub_links), "hub", "left_semi").selectExpr(*group, "row_id AS other")
+    spokes = lookup(members, reached, group, "inner").selectExpr("row_id AS one", "other")
+    return links.union(hub_links.select("one.row_id", "other.row_id")).union(spokes)
 
 
 def with_clusters(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:

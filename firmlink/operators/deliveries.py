@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlink.operators import deliverables
-from firmlink.operators.best_match import best_matches, contending_pairs, with_status
+from firmlink.operators.best_match import best_matches, with_status
 from firmlink.operators.blocking import sharing_a_block
+from firmlink.operators.contenders import Preference, contending_pairs
 from firmlink.operators.ranking import sort_rows, with_position
 from firmlink.operators.skew import lookup
 from firmlink.operators.staging import IS_MASTER, IS_RECORD, ROW_ORDER, as_records
@@ -24,7 +25,7 @@ def replay_deliveries(rows: DataFrame, deliveries: DataFrame, rule: MatchRule =
     """
     runs = with_position(deliveries, ["arrived_at", "source_file"], "run_seq").select("source_file", "run_seq")
     loaded = lookup(rows, runs, ["source_file"]).where(f"{IS_MASTER} OR run_seq IS NOT NULL").fillna(0, ["run_seq"])
-    pairs = contending_pairs(loaded.where(IS_RECORD), loaded, rule, scores=(), tie_break="run_seq")
+    pairs = contending_pairs(loaded.where(IS_RECORD), loaded, rule, Preference(tie_break="run_seq"))
     blocked = pairs.groupBy("record.row_id", F.expr("record.run_seq AS own_run")).agg(
         F.expr("min(greatest(record.run_seq, target.run_seq)) AS run_seq")
     )

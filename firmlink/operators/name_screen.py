@@ -1,7 +1,7 @@
 """Rule out unlike names inside the join, by an upper bound on their Jaro-Winkler score.
 
 A filler phone number puts many unrelated firms into one block. Letters that one name has more often than the
-other cannot be matched, which caps the score. That takes two bit counts and spares the scorer over nine in ten
+other cannot be matched, which caps the score. That takes two bit counts and spares the scorer about nine in ten
 such pairs, and it never rules out a pair that would have reached the threshold.
 """
 
@@ -13,27 +13,27 @@ from firmlink.rules import MatchRule
 
 LETTER_COUNTS = ("letters", "name_length", "initial")
 
-_ROUNDING_MARGIN = 1e-9
+_ROUNDING_MARGIN = 1e-12
 
 
 def with_letter_counts(rows: DataFrame) -> DataFrame:
-    """Add the columns that `names_may_match` reads. They are not computed in a plan that leaves it out."""
+    """Add the columns that `name_score_bound` reads. They are not computed in a plan that leaves it out."""
     name = F.col("name_match")
     return rows.withColumns(dict(zip(LETTER_COUNTS, (letter_bits(name), F.octet_length(name), F.ascii(name)))))
 
 
-def names_may_match(rule: MatchRule) -> str:
-    """SQL for a pair of entries of `rule.search_keys`. Always true if the rule has a similarity of its own."""
+def name_score_bound(rule: MatchRule) -> str:
+    """SQL: a score that a pair's names cannot exceed. It is 1 if the rule has a similarity of its own."""
     if rule.similarity is not jaro_winkler:
-        return "true"
-
-    def needed(bonus: float) -> str:
-        """Per pass, the least sum of the two names' matched shares that can reach its tier's threshold."""
-        shares = (3 * (tier.min_name - bonus) / (1 - bonus) - 1 - _ROUNDING_MARGIN for _, tier in rule.searches)
-        return f"array({', '.join(f'{share}D' for share in shares)})[record.pass_no]"
-
+        return "1D"
     most_matches = """least(record.name_length - bit_count(record.letters & ~target.letters),
                             target.name_length - bit_count(target.letters & ~record.letters))"""
-    least_shares = f"IF(record.initial = target.initial, {needed(BONUS_LENGTH * BONUS_WEIGHT)}, {needed(0)})"
-    return f"""{most_matches} * double(record.name_length + target.name_length)
-               >= {least_shares} * record.name_length * target.name_length"""
+    least_distance = f"(2 - {most_matches} * (1D / record.name_length + 1D / target.name_length)) / 3"
+    most_bonus = f"IF(record.initial = target.initial, {BONUS_LENGTH * BONUS_WEIGHT}D, 0)"
+    return f"({1 + _ROUNDING_MARGIN}D - {least_distance} * (1 - {most_bonus}))"
+
+
+def names_may_match(rule: MatchRule) -> str:
+    """SQL for a pair of entries of `rule.search_keys`: the names could reach the threshold of their pass."""
+    thresholds = ", ".join(f"{tier.min_name}D" for _, tier in rule.searches)
+    return f"{name_score_bound(rule)} >= array({thresholds})[record.pass_no]"

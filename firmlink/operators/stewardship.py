@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.best_match import best_matches, contending_pairs, highest_first, new_records, verdicts
+from firmlink.operators.best_match import best_matches, new_records, verdicts
 from firmlink.operators.blocking import is_filled
+from firmlink.operators.contenders import Preference, contending_pairs, highest_first
 from firmlink.operators.copies import distinct_profiles, with_profile
 from firmlink.operators.deliverables import IS_NEW
 from firmlink.operators.pairs import HAS_NAME, PAIR_IDS, duplicate_pairs
@@ -76,8 +77,9 @@ def near_misses(rows: DataFrame, min_name: float = NEAR_MISS_NAME) -> DataFrame:
     """For each new record, its closest candidate at the same street number, and which score fell short."""
     lenient = MatchRule((Tier(BLOCKING_KEYS, min_name),))
     scores = ("name_sim", "addr_sim")
-    pairs = contending_pairs(materialize(new_records(rows)), rows, lenient, scores).selectExpr(*PAIR_IDS, *scores)
-    closest = first_per_group(pairs, ["record_key"], [*(F.expr(highest_first(s)) for s in scores), "matched_id"])
+    pairs = contending_pairs(materialize(new_records(rows)), rows, lenient, Preference(scores, master_first=False))
+    order = [*(F.expr(highest_first(score)) for score in scores), "matched_id"]
+    closest = first_per_group(pairs.selectExpr(*PAIR_IDS, *scores), ["record_key"], order)
     name_was_enough = F.col("name_sim") >= Thresholds().tier1_name
     return closest.withColumn("shortfall", F.when(name_was_enough, "address").otherwise("name"))
 

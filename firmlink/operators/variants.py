@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from firmlink.operators.blocking import block_entries, crowded_blocks, found_first, join_blocks, join_small_blocks
 from firmlink.operators.name_screen import LETTER_COUNTS, names_may_match, with_letter_counts
 from firmlink.operators.pairs import HAS_NAME, TARGET_IS_EARLIER, keep_duplicates
+from firmlink.operators.ranking import first_per_group
 from firmlink.operators.skew import fits_broadcast, lookup
 from firmlink.rules import MatchRule
 from firmlink.scratch import materialize
@@ -52,10 +53,15 @@ def search_small_blocks(
     return keep_duplicates(pairs, rule), Crowd(*(_with_variant(side, rule, keep_addresses) for side in inside))
 
 
-def link_variants(records: DataFrame, targets: DataFrame, rule: MatchRule) -> DataFrame:
-    """The duplicate pairs among representatives of variants, in either order and with themselves."""
-    condition = f"{names_may_match(rule)} AND {_not_found_elsewhere(rule)}"
-    return keep_duplicates(join_blocks(with_letter_counts(records), with_letter_counts(targets), condition), rule)
+def link_variants(records: DataFrame, targets: DataFrame, rule: MatchRule, condition: str = "true") -> DataFrame:
+    """The duplicate pairs among representatives of variants that meet a condition, whichever of the two is earlier."""
+    worth_scoring = f"({condition}) AND {names_may_match(rule)} AND {_not_found_elsewhere(rule)}"
+    return keep_duplicates(join_blocks(with_letter_counts(records), with_letter_counts(targets), worth_scoring), rule)
+
+
+def commonest_variants(variants: DataFrame) -> DataFrame:
+    """Per block, the variant with the most `members`."""
+    return first_per_group(variants, ["block"], [F.desc("members"), "variant"])
 
 
 def _not_found_elsewhere(rule: MatchRule) -> str:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from firmlink.schemas import LIST_FIELDS
 from firmlink.sources.tables import TABLE_SCHEMAS
-from tests.helpers import csv_text, listed, record
+from tests.helpers import company, csv_text, listed, record
 
 NAMES = [
     "Willow Works",
@@ -125,6 +125,28 @@ def write_awkward_tables(folder, seed=1):
     )
 
 
+def write_respelled_tables(folder, seed=1):
+    """Two companies in hundreds of spellings each. The master holds only one of them."""
+    draw = random.Random(seed)
+
+    def respell(text, keep=0):
+        place = draw.randrange(keep, len(text))
+        typo = text[:place] + draw.choice(["", "e", "x", text[place] * 2]) + text[place + 1 :]
+        return draw.choice([text, text, typo, f"{text} {draw.randrange(30)}", text[:place]])
+
+    def fields(name):
+        return respell(name), respell("9 Quarry Hollow Rd", keep=2), draw.choice([str(len(name)), None])
+
+    master = [company(company_id, *fields("Willow Works"), website="12.example") for company_id in COMPANY_IDS]
+    records = [
+        record(source_file, row_num, *fields(name), website=draw.choice([f"{len(name)}.example", None]))
+        for source_file in LISTS
+        for row_num, name in zip(ROW_NUMBERS, draw.choices(["Willow Works", "Marlow Fuel"], k=len(ROW_NUMBERS)))
+    ]
+    deliveries = [(name, datetime(2024, 1, draw.randrange(1, 29), tzinfo=UTC)) for name in LISTS]
+    write_tables(folder, crm_company=master, purchased_company=records, list_deliveries=deliveries)
+
+
 def _unknown_chain(draw):
     """Branches of a chain that the master lacks: one site and street number, a few spellings, many zips."""
     spellings = ["Marlow Fuel", "Marlow Fuel", "Marlow Fuels", "Marlow Fual", "Marlow Fuel Stop"]

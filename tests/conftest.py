@@ -8,7 +8,7 @@ import pytest
 from firmlink import settings
 from firmlink.session import open_session
 from firmlink.sources.warehouse import Warehouse
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_respelled_tables
 from tests.helpers import session_with
 
 
@@ -58,6 +58,13 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def respelled_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("respelled")
+    write_respelled_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))

@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlink import settings
-from firmlink.operators.best_match import best_matches, best_of, contending_pairs, verdicts
+from firmlink.operators.best_match import best_matches, best_of, verdicts
 from firmlink.operators.clusters import spanning_links
+from firmlink.operators.contenders import Preference, contending_pairs
 from firmlink.operators.copies import import_totals
 from firmlink.operators.pairs import classify, describe_pairs, duplicate_pairs, pair_up
 from firmlink.operators.ranking import with_position
 from firmlink.operators.skew import lookup, with_group_size
 from firmlink.operators.staging import IS_RECORD
 from firmlink.queries.common import staged_rows
-from firmlink.rules import BLOCKING_KEYS, Thresholds, standard_rule
+from firmlink.rules import BLOCKING_KEYS, DEFAULT_RULE, Thresholds, standard_rule
 from firmlink.scratch import small_frame
 from tests.helpers import plan_of, record, rows_of, session_with, staged
 
@@ -39,7 +40,7 @@ def branches(spark):
 @pytest.mark.parametrize("group", ["copies", "branches"])
 def test_verdicts_and_clusters_form_a_few_pairs_per_row(request, group):
     rows = request.getfixturevalue(group)
-    pairs = contending_pairs(rows.where(IS_RECORD), rows)
+    pairs = contending_pairs(rows.where(IS_RECORD), rows, DEFAULT_RULE, Preference(scores=("name_sim",)))
     formed, matched = pairs.selectExpr("count(*)", "count(DISTINCT record.row_id)").first()
     assert matched == ROWS - 1
     assert formed < 2 * ROWS
