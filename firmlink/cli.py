@@ -163,7 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_search, stored).add_argument("text")
     command(_compact, stored)
     query = command(_query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="folder with one <table>.parquet per input table")
     query.add_argument("--to", help="write the whole result to this new folder as Parquet instead of showing it")
     return parser

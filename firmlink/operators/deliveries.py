@@ -12,7 +12,7 @@ from firmlink.operators.skew import lookup
 from firmlink.operators.staging import IS_MASTER, IS_RECORD, ROW_ORDER, as_records
 from firmlink.rules import DEFAULT_RULE, MatchRule
 from firmlink.schemas import CRM
-from firmlink.scratch import materialize
+from firmlink.scratch import materialize, small_frame
 
 _OUTCOME = ("status", "matched_id", "company_id")
 
@@ -30,30 +30,12 @@ def replay_deliveries(rows: DataFrame, deliveries: DataFrame, rule: MatchRule =
         F.expr("min(greatest(record.run_seq, target.run_seq)) AS run_seq")
     )
 
-    events = (
-        runs.union(rows.sparkSession.sql("SELECT NULL, 0L"))
-        .unionByName(loaded.selectExpr("run_seq", "true AS is_arrival"), allowMissingColumns=True)
-        .unionByName(blocked.select("run_seq", "own_run"), allowMissingColumns=True)
+    every_run = runs.union(small_frame(rows.sparkSession, [(None, 0)], "source_file string, run_seq bigint"))
+    arrivals = loaded.groupBy("run_seq").agg(F.expr("count(*) AS rows"), F.expr(f"count_if({IS_RECORD}) AS records"))
+    rejections = blocked.groupBy("run_seq").agg(
+        F.expr("count(*) AS duplicates_added"), F.expr("count_if(own_run = run_seq) AS blocked_on_arrival")
     )
-    counts = events.groupBy("run_seq").agg(
-        F.expr("count(is_arrival) AS arrived"),
-        F.expr("count(own_run) AS duplicates_added"),
-        F.expr("IF(run_seq = 0, 0, count(is_arrival) - count_if(own_run = run_seq)) AS added"),
-    )
-
-    # One row per run is left, so these windows are small.
-    by_run = Window.orderBy("run_seq")
-    totals = counts.join(runs, "run_seq", "left").withColumns(
-        {
-            "records_processed": F.expr("sum(IF(run_seq = 0, 0, arrived))").over(by_run),
-            "duplicates_blocked": F.sum("duplicates_added").over(by_run),
-            "companies_built": F.expr("sum(arrived - duplicates_added)").over(by_run),
-        }
-    )
-    # The dimension never deletes, so it stays as large as the largest build so far.
-    held = totals.withColumn("companies_total", F.max("companies_built").over(by_run))
-    growth = F.col("companies_total") - F.lag("companies_total").over(by_run)
-    return held.withColumn("companies_added", growth).drop("arrived", "companies_built")
+    return _running_totals(every_run.join(arrivals, "run_seq", "left").join(rejections, "run_seq", "left").fillna(0))
 
 
 def last_delivery(deliveries: DataFrame) -> str | None:
@@ -82,6 +64,23 @@ def changes_from_list(rows: DataFrame, late_list: str | None, rule: MatchRule =
     return old.join(new, "record_key").where("old <> new").selectExpr("record_key", *shown)
 
 
+def _running_totals(per_run: DataFrame) -> DataFrame:
+    """The windows here see one row per run."""
+    by_run = Window.orderBy("run_seq")
+    totals = per_run.select(
+        "run_seq",
+        "source_file",
+        "duplicates_added",
+        F.expr("records - blocked_on_arrival AS added"),
+        F.sum("records").over(by_run).alias("records_processed"),
+        F.sum("duplicates_added").over(by_run).alias("duplicates_blocked"),
+        F.expr("sum(rows - duplicates_added)").over(by_run).alias("companies_built"),
+    )
+    # The dimension never deletes, so it stays as large as the largest build so far.
+    held = totals.withColumn("companies_total", F.max("companies_built").over(by_run)).drop("companies_built")
+    return held.withColumn("companies_added", F.col("companies_total") - F.lag("companies_total").over(by_run))
+
+
 def _outcome(rows: DataFrame, best: DataFrame, last_id: int, name: str) -> DataFrame:
     judged = with_status(as_records(rows), best).select("record_key", *ROW_ORDER, "status", "matched_id")
     ordered = sort_rows(judged, ROW_ORDER)

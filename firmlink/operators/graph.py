@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmlink import settings
 from firmlink.operators.skew import lookup
-from firmlink.scratch import Measured, measure
+from firmlink.scratch import Measured, measure, store
 
 # `_merge_remainder` runs in a task, on an executor that need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         merges.append(measure(_pick_leaders(edges.frame, seed=len(merges))))
         relabelled = _to_leader(_to_leader(edges.frame, "one", merges[-1]), "other", merges[-1])
-        edges = measure(_simple_edges(relabelled))
+        edges = measure(_simple_edges(relabelled), store)
         if edges.rows <= settings.graph_remainder(links.sparkSession):
             break
     components = edges.frame.coalesce(1).mapInPandas(_merge_remainder, "node string, leader string")
@@ -50,7 +50,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
             "coalesce(onward.is_open, false) AS is_open",
         )
         partitions = settings.shuffle_partitions(steps.sparkSession)
-        chains = measure(chains.frame.where("NOT is_open").union(jumped).coalesce(partitions))
+        chains = measure(chains.frame.where("NOT is_open").union(jumped).coalesce(partitions), store)
     return chains.frame.drop("is_open")
 
 

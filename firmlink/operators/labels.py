@@ -89,6 +89,7 @@ def sweep_thresholds(labelled: DataFrame) -> DataFrame:
         highest_reached("tier1_address", "addr_sim", same_place),
         highest_reached("tier2_name", "name_sim", same_contact),
     )
+    # A class without pairs keeps every setting in the result even if nothing is labelled.
     no_pairs = labelled.sparkSession.sql("SELECT false, -1, -1, -1, 0L")
     classes = reached.groupBy(*reached.columns).count().union(no_pairs)
 

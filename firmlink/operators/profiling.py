@@ -1,6 +1,6 @@
 """Profiles of the match keys and the blocking: what is filled, what is common and what it costs to compare."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from firmlink.operators.pairs import MATCHED_SIDE, with_scores
 from firmlink.operators.ranking import top_per_group
 from firmlink.operators.staging import IS_MASTER, IS_RECORD
 from firmlink.rules import BLOCKING_KEYS, PASSES, SAME_STREET_KEYS
-from firmlink.scratch import materialize
+from firmlink.scratch import materialize, small_frame
 
 PROFILED_KEYS = ("name_match", "address_norm", "street_num", "city_norm", "state_norm", "zip5", "phone10", "web_domain")
 COUNTED_KEYS = {"distinct_names": "name_match", "distinct_phones": "phone10", "distinct_domains": "web_domain"}
@@ -22,7 +22,9 @@ PERCENT_LEVELS = (5, 10, 25, 50, 75)
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
+
 _SCORE_RANGES = 1000
+_ALL_PASSES = (1 << len(PASSES)) - 1
 _BLOCK_PAIRS = "records * master_rows + records * (records - 1) DIV 2"
 
 
@@ -84,25 +86,13 @@ def pass_yield(rows: DataFrame) -> DataFrame:
     and exclusion over all sets gives the pairs of one pass alone. A set of passes is a bit mask, `passes`.
     """
     groups = group_copies(rows)
-    filled, agreed = (_bit_mask(map(test, BLOCKING_KEYS)) for test in (is_filled, agree_on))
-    sets = groups.withColumn("passes", F.expr(f"explode(sequence(1, {(1 << len(PASSES)) - 1}))"))
-    shared = (
-        F.expr(f"IF(getbit(passes, {bit}) = 1, {column}, NULL)")
-        for bit, key in enumerate(BLOCKING_KEYS)
-        for column in key
-    )
-    candidates = (
-        sets.where(f"passes & ({filled}) = passes")
-        .groupBy("passes", *shared)
-        .agg(F.expr("sum(nvl2(source_file, 0, copies)) AS master_rows"), F.expr("sum(copies) AS members"))
-        .selectExpr("passes", "master_rows", "members - master_rows AS records")
-        .selectExpr("passes", f"{_BLOCK_PAIRS} AS candidates", "0L AS duplicates")
-    )
-    duplicates = duplicate_groups(groups).selectExpr(agreed, "0L", "pairs")
-    nothing = rows.sparkSession.sql(f"SELECT {(1 << len(PASSES)) - 1}, 0L, 0L")
-    per_set = candidates.union(duplicates).union(nothing).groupBy("passes").sum("candidates", "duplicates")
+    agreed = _bit_mask(map(agree_on, BLOCKING_KEYS))
+    duplicates = duplicate_groups(groups).selectExpr(f"{agreed} AS passes", "0L AS candidates", "pairs AS duplicates")
+    zeros = small_frame(rows.sparkSession, [(_ALL_PASSES, 0, 0)], "passes int, candidates bigint, duplicates bigint")
+    counts = _candidates_per_block(groups).unionByName(duplicates).unionByName(zeros)
+    per_set = counts.groupBy("passes").agg(*(F.sum(name).alias(name) for name in ("candidates", "duplicates")))
 
-    named = per_set.toDF(*candidates.columns).select("*", F.posexplode(F.lit(list(PASSES))).alias("bit", "pass_name"))
+    named = per_set.select("*", F.posexplode(F.lit(list(PASSES))).alias("bit", "pass_name"))
     per_pass = named.where("getbit(passes, bit) = 1").groupBy("pass_name")
     return per_pass.agg(
         F.expr("sum(IF(bit_count(passes) = 1, candidates, 0)) AS candidates"),
@@ -144,9 +134,25 @@ def score_quantiles(rows: DataFrame, levels: Sequence[int] = PERCENT_LEVELS) ->
     return ranked.where("so_far >= place").groupBy(*series, "percent_level", "pairs").agg(F.min("score").alias("score"))
 
 
+def _candidates_per_block(groups: DataFrame) -> DataFrame:
+    """For every set of `passes` and every block of rows that agree on all of them, the pairs in that block."""
+    filled = _bit_mask(map(is_filled, BLOCKING_KEYS))
+    sets = groups.withColumn("passes", F.expr(f"explode(sequence(1, {_ALL_PASSES}))"))
+    block = [
+        F.expr(f"IF(getbit(passes, {bit}) = 1, {column}, NULL)")
+        for bit, key in enumerate(BLOCKING_KEYS)
+        for column in key
+    ]
+    per_block = sets.where(f"passes & ({filled}) = passes").groupBy("passes", *block)
+    sizes = per_block.agg(
+        F.expr(f"sum(IF({IS_MASTER}, copies, 0)) AS master_rows"), F.expr(f"sum(IF({IS_RECORD}, copies, 0)) AS records")
+    )
+    return sizes.selectExpr("passes", f"{_BLOCK_PAIRS} AS candidates", "0L AS duplicates")
+
+
 def _with_source(rows: DataFrame) -> DataFrame:
     return rows.withColumn("source", source_label(F.col("source_file")))
 
 
-def _bit_mask(conditions) -> str:
+def _bit_mask(conditions: Iterable[str]) -> str:
     return " + ".join(f"IF({condition}, {1 << bit}, 0)" for bit, condition in enumerate(conditions))

@@ -1,5 +1,5 @@
 """Ready-made jobs and reports. Each takes a session and the folder of input tables, and returns a DataFrame.
 
-Those that store tables do so in a new warehouse under the cluster's checkpoint folder, and return what they
-read back from it. To work on a lasting warehouse, use `firmlink.plans` or the command line.
+Those that store tables do so in a new warehouse under the cluster's checkpoint folder. To work on a lasting
+warehouse, use `firmlink.plans` or the command line.
 """

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -51,8 +51,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Materialize a result and take its size in the same pass."""
+def store(frame: DataFrame) -> DataFrame:
+    """Compute a result once and keep it as a table. For the state of a loop.
+
+    A table has its true size. A checkpoint inherits the optimizer's estimate, which each join in a loop would
+    multiply by itself until planning stalls.
+    """
+    folder = new_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def measure(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> Measured:
+    """Materialize or store a result, and take its size in the same pass."""
     lengths = [
         f"coalesce(octet_length(cast(`{field.name}` AS string)), 0)"
         for field in frame.schema
@@ -60,7 +71,7 @@ def measure(frame: DataFrame) -> Measured:
     ]
     row_bytes = " + ".join([f"{_BYTES_PER_CELL * len(frame.schema)}L", *lengths])
     totals = Observation()
-    stored = materialize(
+    stored = keep(
         frame.observe(totals, F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size_bytes"))
     )
     return Measured(stored, **totals.get)

@@ -4,7 +4,7 @@ import random
 
 from firmlink import settings
 from firmlink.operators.graph import connected_components, follow_chains
-from firmlink.scratch import small_frame
+from firmlink.scratch import estimated_bytes, small_frame
 from tests.helpers import rows_of, session_with
 
 
@@ -19,6 +19,11 @@ def test_components_of_a_long_path_a_star_and_a_ring(spark):
     assert sorted(map(sorted, members.values())) == [["a", "b", "c"], sorted(path), sorted(star)]
 
 
+def test_many_passes_leave_a_sane_size_estimate(spark):
+    chains = follow_chains(spark.range(300).selectExpr("string(id + 1) AS node", "string(id) AS reached"))
+    assert estimated_bytes(chains) < 10**6
+
+
 def test_no_links_give_no_components(spark):
     assert connected_components(small_frame(spark, [], "one string, other string")).isEmpty()
 
