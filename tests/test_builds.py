@@ -26,8 +26,8 @@ RECORDS = [
 
 @pytest.fixture(scope="module")
 def built(spark, tmp_path_factory):
-    warehouse, run = Warehouse(spark, str(tmp_path_factory.mktemp("built"))), Run("first")
-    return warehouse, run, run_build(warehouse, inputs_of(spark, MASTER, RECORDS), run=run)
+    warehouse, run = Warehouse(spark.newSession(), str(tmp_path_factory.mktemp("built"))), Run("first")
+    return warehouse, run, run_build(warehouse, inputs_of(warehouse.spark, MASTER, RECORDS), run=run)
 
 
 def exported(report, table):
@@ -45,10 +45,10 @@ def test_the_master_wins_and_new_records_follow_its_ids(built):
     ]
 
 
-def test_every_table_is_stamped_audited_and_open_to_sql(spark, built):
+def test_every_table_is_stamped_audited_and_open_to_sql(built):
     warehouse, run, result = built
     for name in catalog.PUBLISHED:
-        table = spark.table(name)
+        table = warehouse.spark.table(name)
         assert table.where(table.run_timestamp == run.started_at).count() == result.row_counts[name] > 0
     assert dict(rows_of(warehouse.read(catalog.AUDIT), "model_name", "row_count")) == result.row_counts
 

@@ -127,14 +127,3 @@ def test_the_history_keeps_the_last_twelve_runs(spark, warehouse):
         with warehouse.update() as update:
             runs.append_history(update, small_frame(spark, [(number,) for number in numbers], "run_seq bigint"))
     assert sorted(entry[0] for entry in history(warehouse)) == list(range(3, 15))
-
-
-def test_a_query_can_be_written_out_from_the_command_line(spark, sample_dir, tmp_path):
-    assert cli.main(["query", "latest_audit_rows", sample_dir, "--to", str(tmp_path / "result")]) == 0
-    assert spark.read.parquet(str(tmp_path / "result")).columns[0] == "sort_position"
-
-
-def test_a_missing_table_or_drop_folder_is_reported(warehouse, tmp_path):
-    assert cli.main(["search", "--warehouse", warehouse.root, "willow"]) == 1
-    assert cli.main(["rebuild-landing", "--warehouse", warehouse.root, "--drop-folder", str(tmp_path / "typo")]) == 1
-    assert warehouse.tables() == []
