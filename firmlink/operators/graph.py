@@ -1,7 +1,7 @@
 """Follow links of any length in a logarithmic number of joins."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -17,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between the text ids `one` and `other`: each linked `node` and a `leader` that its component shares.
+    """For links between the ids `one` and `other`: each linked `node` and a `leader` that its component shares.
 
     In each step every node merges into whichever of itself and its neighbours comes first in a fresh random
     order, which removes a steady share of the nodes whatever the graph's shape (Bögeholz et al. 2020).
@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = measure(_simple_edges(relabelled), store)
         if edges.rows <= settings.graph_remainder(links.sparkSession):
             break
-    components = edges.frame.coalesce(1).mapInPandas(_merge_remainder, "node string, leader string")
+    id_type = links.schema["one"].dataType.simpleString()
+    components = edges.frame.coalesce(1).mapInPandas(_merge_remainder, f"node {id_type}, leader {id_type}")
     for merge in reversed(merges):
         components = _to_leader(merge.frame, "leader", measure(components))
     return components
@@ -74,9 +75,9 @@ def _to_leader(rows: DataFrame, column: str, leaders: Measured) -> DataFrame:
 
 def _merge_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Union-find over the last few edges, which saves a long tail of tiny Spark jobs."""
-    parent: dict[str, str] = {}
+    parent: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]
