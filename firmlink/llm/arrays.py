@@ -1,6 +1,6 @@
 """Ragged arrays and 64-bit hashing in NumPy, for the work inside one task."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Buffer, Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +35,20 @@ def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values in which every bit depends on all others."""
-    for shift in (32, 29):
-        values = (values ^ values >> np.uint64(shift)) * ODD_MULTIPLIER
-    return values ^ values >> np.uint64(32)
+    values = values ^ values >> np.uint64(32)
+    for shift in (29, 32):
+        values *= ODD_MULTIPLIER
+        values ^= values >> np.uint64(shift)
+    return values
 
 
-def byte_grams(data: np.ndarray, size: int) -> np.ndarray:
+def byte_grams(data: np.ndarray, size: int = 8) -> np.ndarray:
     """The `size` bytes from every position on, at most eight, as one integer each. Zeros follow the data."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    return np.ndarray(len(data), "<u8", padded, strides=1) & np.uint64(256**size - 1)
+    grams = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
+    return grams if size == 8 else grams & np.uint64(256**size - 1)
 
 
-def hash_spans(digest: Callable, data: bytes, starts: np.ndarray, stops: np.ndarray, seed: int = 0) -> list:
+def hash_spans(digest: Callable, data: Buffer, starts: np.ndarray, stops: np.ndarray, seed: int = 0) -> list:
     """The seeded digest of each span of the data."""
     return [digest(data[start:stop], seed) for start, stop in zip(starts.tolist(), stops.tolist())]
 

@@ -61,7 +61,7 @@ class _Encoder:
         """Split the texts at white space, which no token crosses, and encode each different chunk once."""
         chunks = split_words(texts)
         spellings, codes = chunks.distinct()
-        pieces = self._vocabulary.pieces("".join(f"{chunk}\n" for chunk in spellings.to_pylist()))
+        pieces = self._vocabulary.pieces(str(unpack(pc.binary_join_element_wise(spellings, "", "\n"))[0], "utf-8"))
         if not 0 < len(self._known) <= _REMEMBERED_WORDS:
             special = self._vocabulary.special_ids.items()
             self._known = {"\n": b""} | {token: token_id.to_bytes(ID_BYTES, "little") for token, token_id in special}

@@ -42,7 +42,10 @@ def estimate_repeats(blocks: Blocks, hashes_of: Callable[[Block], np.ndarray], s
 
 def may_repeat(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
     """For each hash of a block: false only if it certainly occurs once in the whole corpus."""
-    return answered_bits(answers)[np.unique(hashes, return_inverse=True)[1]]
+    distinct, _ = np.unique(hashes, return_counts=True)
+    is_marked = np.zeros(1 << (_COUNTERS_PER_ENTRY * 2 * len(distinct)).bit_length(), bool)
+    is_marked[distinct[answered_bits(answers)].view(np.int64) & len(is_marked) - 1] = True
+    return is_marked[hashes.view(np.int64) & len(is_marked) - 1]
 
 
 def merged_estimates(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -6,7 +6,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from firmlink.scratch import store
 
 _LEAKS = "array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
 _ITEM_OVERHEAD_BYTES = 128
+_BATCH_BYTES = 4 << 20
 _SHINGLES_AT_ONCE = 1 << 16
 _FILTER_CELLS_PER_SHINGLE = 8
 
@@ -53,7 +53,7 @@ def with_leaks(
     rows = documents.select(F.struct("*").alias("document"), F.array().cast(_LEAKS).alias("leaks"))
     for number, items in enumerate(_shares(benchmark, index_bytes)):
         rows = (store(rows) if number else rows).withColumn("text", F.col("document.text"))
-        rows = with_computed(rows, valid_text(), _Items(items, likeness).search, f"found {_LEAKS}")
+        rows = with_computed(rows, valid_text(), _Items(items, likeness).search, f"found {_LEAKS}", _BATCH_BYTES)
         rows = rows.select("document", F.sort_array(F.array_union("leaks", "found")).alias("leaks"))
     return rows.select(F.col("document").withField("leaks", F.col("leaks")).alias("document")).select("document.*")
 
@@ -104,10 +104,9 @@ class _Shingles:
 
     def __init__(self, texts: pa.Array, shingle_words: int):
         words = plain_words(texts)
-        word_offsets = offsets_of(pc.binary_length(words.values).to_numpy())
         firsts = words.windows(shingle_words)[1]
         self.hashes = words.window_hashes(shingle_words)
-        self.weights = word_offsets[firsts + shingle_words] - word_offsets[firsts]
+        self.weights = words.starts[firsts + shingle_words] - words.starts[firsts] - shingle_words
         self.counts = np.maximum(words.counts - shingle_words + 1, 0)
         self.starts = offsets_of(self.counts)[:-1]
 

@@ -67,9 +67,8 @@ def with_fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame
         words = split_words(texts)
         shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
         rows, firsts = ranges(words.offsets[:-1], shingles)
-        data, offsets = words.spaced()
-        stops = offsets[np.minimum(firsts + shingle_words, words.offsets[rows + 1])] - 1
-        hashes = np.array(hash_spans(xxhash.xxh64_intdigest, data.lower(), offsets[firsts], stops, SHINGLE_SEED), "<u8")
+        spans = words.starts[firsts], words.starts[np.minimum(firsts + shingle_words, words.offsets[rows + 1])] - 1
+        hashes = np.array(hash_spans(xxhash.xxh64_intdigest, words.data.tobytes().lower(), *spans, SHINGLE_SEED), "<u8")
         tallies = [
             np.bincount(rows * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
             for byte in hashes.view(np.uint8).reshape(-1, 8).T

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.llm import count_min
-from firmlink.llm.arrays import covered, hash_spans, offsets_of
+from firmlink.llm.arrays import covered, hash_spans, offsets_of, pack, unpack
 from firmlink.llm.blocks import BLOCK_BYTES, Block, Blocks
 from firmlink.llm.texts import Words, split_words
 
@@ -20,7 +20,7 @@ _AFTER_ALL_IDS = np.iinfo(np.int64).max
 
 @dataclass(frozen=True)
 class _Groups:
-    """Windows grouped by digest: the sorted digests, the smallest document of each, and each window's group."""
+    """Windows grouped by digest: the different digests, the smallest document of each, and each window's group."""
 
     digests: np.ndarray
     first_ids: np.ndarray
@@ -29,12 +29,13 @@ class _Groups:
 
 @dataclass(frozen=True)
 class _Candidates:
-    """The windows of a block that may repeat, by first word and document."""
+    """The windows of a block that may repeat, by first word and document, and the order in which their groups are sent."""
 
     words: Words
     starts: np.ndarray
     doc_ids: np.ndarray
     groups: _Groups
+    sent: np.ndarray
 
 
 def remove_repeated_windows(
@@ -64,14 +65,16 @@ def remove_repeated_windows(
         return split_words(block.texts).window_hashes(window_words)
 
     def send_candidates(block: Block, estimates: pa.Table) -> pa.Table:
-        groups = _candidates(block, estimates, window_words).groups
-        return count_min.to_shards(block, groups.digests[:, 0], shards, digests=groups.digests, ids=groups.first_ids)
+        found = _candidates(block, estimates, window_words)
+        digests, first_ids = found.groups.digests[found.sent], found.groups.first_ids[found.sent]
+        return count_min.to_shards(block, digests[:, 0], shards, digests=digests, ids=first_ids)
 
     def remove(block: Block, answers: pa.Table) -> pa.Table:
         found = _candidates(block, answers.filter(pc.invert(answers["is_exact"])), window_words)
-        earlier_elsewhere = count_min.answered_bits(answers.filter(answers["is_exact"]))[found.groups.of_window]
-        starts = found.starts[earlier_elsewhere | _comes_later(found.doc_ids, found.groups)]
-        return _without(block, found.words, covered(starts, starts + window_words, len(found.words.values)))
+        earlier_elsewhere = np.empty(len(found.sent), bool)
+        earlier_elsewhere[found.sent] = count_min.answered_bits(answers.filter(answers["is_exact"]))
+        starts = found.starts[earlier_elsewhere[found.groups.of_window] | _comes_later(found.doc_ids, found.groups)]
+        return _without(block, found.words, covered(starts, starts + window_words, len(found.words)))
 
     estimates = count_min.estimate_repeats(blocks, window_hashes, shards).withColumn("is_exact", F.lit(False))
     candidates = blocks.apply_with(estimates, send_candidates, f"{count_min.ADDRESS}, digests binary, ids binary")
@@ -84,21 +87,18 @@ def _candidates(block: Block, estimates: pa.Table, window_words: int) -> _Candid
     words = split_words(block.texts)
     may_repeat = count_min.may_repeat(words.window_hashes(window_words), estimates)
     rows, starts = (column[may_repeat] for column in words.windows(window_words))
-    data, offsets = words.spaced()
-    digests = b"".join(hash_spans(xxhash.xxh3_128_digest, data, offsets[starts], offsets[starts + window_words]))
+    spans = words.starts[starts], words.starts[starts + window_words]
+    digests = b"".join(hash_spans(xxhash.xxh3_128_digest, words.data.tobytes(), *spans))
     doc_ids = block.doc_ids.fill_null(_AFTER_ALL_IDS).to_numpy()[rows]
-    return _Candidates(words, starts, doc_ids, _group(np.frombuffer(digests, np.uint64), doc_ids))
+    groups = _group(np.frombuffer(digests, np.uint64), doc_ids)
+    return _Candidates(words, starts, doc_ids, groups, np.argsort(groups.digests[:, 0], kind="stable"))
 
 
 def _group(digest_halves: np.ndarray, doc_ids: np.ndarray) -> _Groups:
-    digests = digest_halves.reshape(-1, 2)
-    order = np.lexsort((doc_ids, digests[:, 1], digests[:, 0]))
-    ordered = digests[order]
-    opens_group = np.ones(len(order), bool)
-    opens_group[1:] = (ordered[1:] != ordered[:-1]).any(axis=1)
-    of_window = np.empty_like(order)
-    of_window[order] = np.cumsum(opens_group) - 1
-    return _Groups(ordered[opens_group], doc_ids[order[opens_group]], of_window)
+    coded = pack(digest_halves, np.arange(0, len(digest_halves) + 1, 2)).dictionary_encode()
+    first_ids, of_window = np.full(len(coded.dictionary), _AFTER_ALL_IDS), coded.indices.to_numpy()
+    np.minimum.at(first_ids, of_window, doc_ids)
+    return _Groups(unpack(coded.dictionary)[0].view(np.uint64).reshape(-1, 2), first_ids, of_window)
 
 
 def _comes_later(doc_ids: np.ndarray, groups: _Groups) -> np.ndarray:
@@ -113,11 +113,11 @@ def _answer_exactly(parts: pa.Table) -> pa.Table:
 
 def _without(block: Block, words: Words, is_removed: np.ndarray) -> pa.Table:
     kept_offsets = offsets_of(~is_removed)[words.offsets]
-    kept = pa.ListArray.from_arrays(kept_offsets.astype(np.int32), words.values.filter(~is_removed))
+    data, starts = unpack(pack(words.data, words.starts).filter(~is_removed))
     return pa.table(
         {
             "doc_id": block.doc_ids,
-            "text": pc.binary_join(kept, " "),
+            "text": pc.binary_slice(pack(data, starts[kept_offsets]), 0, -1).view(pa.string()),
             "n_words": words.counts,
             "n_removed": words.counts - np.diff(kept_offsets),
         }

@@ -196,7 +196,7 @@ def _repeated_spans(segments: list[_Segment], windows: _Windows) -> list[tuple]:
 
 
 def _segments_in(rows: pa.Table) -> Iterator[_Segment]:
-    return map(_Segment, *(rows[field].to_pylist() for field in _Segment._fields))
+    return map(_Segment, *(rows[field].to_numpy().tolist() for field in _Segment._fields))
 
 
 def _findings(spans: list[tuple], segments: list[_Segment], windows: _Windows) -> pa.Table:

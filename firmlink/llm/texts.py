@@ -13,20 +13,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firmlink.llm.arrays import ODD_MULTIPLIER, offsets_of, pack, portions, ranges, scramble, unpack
+from firmlink.llm.arrays import ODD_MULTIPLIER, byte_grams, hash_spans, offsets_of, pack, portions, ranges, scramble, unpack
 
 BATCH_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 256
-_ASCII_SIGNS_TO_SPACES = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
+_SPACE = ord(" ")
+_BLANKS_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256))
+_LONG_WORD_BYTES = 32
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, end to end. Those of text `i` lie from `offsets[i]` to `offsets[i + 1]`."""
+    """The words of several texts, end to end in `data` with one space after each.
 
-    values: pa.Array
+    Word `i` starts at byte `starts[i]`, and text `j` has the words from `offsets[j]` to `offsets[j + 1]`.
+    """
+
+    data: np.ndarray
+    starts: np.ndarray
     offsets: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.starts) - 1
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
@@ -34,8 +44,8 @@ class Words:
 
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The different words, and for every word its index among them."""
-        coded = self.values.dictionary_encode()
-        return coded.dictionary, coded.indices.to_numpy()
+        coded = pack(self.data, self.starts).dictionary_encode()
+        return pc.binary_slice(coded.dictionary, 0, -1).view(pa.string()), coded.indices.to_numpy()
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """For every run of `size` consecutive words of one text: that text, and the run's first word."""
@@ -43,33 +53,44 @@ class Words:
 
     def window_hashes(self, size: int) -> np.ndarray:
         """A 64-bit hash for each of `windows(size)`, which depends on nothing but its words."""
-        spellings, codes = self.distinct()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings.cast(pa.binary()).to_pylist()), np.uint64)[codes]
+        hashes = self._hashes()
         rolled = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
         for step in range(size):
             rolled *= ODD_MULTIPLIER
             rolled += hashes[step : step + len(rolled)]
         return scramble(rolled[self.windows(size)[1]])
 
-    def spaced(self) -> tuple[bytes, np.ndarray]:
-        """All words with a space after each, and the offsets of the words in those bytes."""
-        data, offsets = unpack(pc.binary_join_element_wise(self.values, "", " "))
-        return data.tobytes(), offsets
+    def _hashes(self) -> np.ndarray:
+        """Hash all words together, eight bytes at a step. Only the few long ones are hashed one by one."""
+        grams, sizes = byte_grams(self.data), np.diff(self.starts)
+        hashes, going = np.zeros(len(self), np.uint64), slice(None)
+        for done in range(0, _LONG_WORD_BYTES, 8):
+            surplus_bits = (8 * np.maximum(done + 8 - sizes[going], 0)).view(np.uint64)
+            hashes[going] = scramble(hashes[going] ^ grams[self.starts[:-1][going] + done] << surplus_bits)
+            going = np.flatnonzero(sizes > done + 8)
+        hashes[going] = hash_spans(xxhash.xxh3_64_intdigest, self.data, self.starts[going], self.starts[going + 1])
+        return hashes
 
 
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space, as written. A null text has none."""
-    pieces = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
-    values = pieces.flatten()
-    is_word = pc.binary_length(values).to_numpy() > 0
-    return Words(values.filter(is_word), offsets_of(is_word)[pieces.offsets.to_numpy()])
+    return _split(texts, _BLANKS_TO_SPACES)
 
 
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case, so that neither case nor punctuation hides a word."""
-    lowered = pc.utf8_lower(texts)
-    data, offsets = unpack(pc.replace_substring_regex(lowered, r"[^\x00-\x7F\pL\pM\pN]", " "))
-    return split_words(pack(_ASCII_SIGNS_TO_SPACES.take(data), offsets))
+    return _split(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " "), _SIGNS_TO_SPACES)
+
+
+def _split(texts: pa.Array, to_spaces: bytes) -> Words:
+    data, bounds = unpack(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    data = np.frombuffer(data.tobytes().translate(to_spaces), np.uint8)
+    spaces = np.flatnonzero(data == _SPACE)
+    sizes = np.diff(spaces, prepend=-1)
+    ends_word = sizes > 1
+    is_kept = np.ones(len(data), bool)
+    is_kept[spaces[~ends_word]] = False
+    return Words(data[is_kept], offsets_of(sizes[ends_word]), np.searchsorted(spaces[ends_word], bounds))
 
 
 def batches_of(values: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
