@@ -19,8 +19,9 @@ BONUS_THRESHOLD = 0.7
 BONUS_WEIGHT = 0.1
 BONUS_LENGTH = 4
 
-# Texts that fit one of these widths are compared a whole batch at a time.
+# Texts that fit one of these widths are compared with one bit per place.
 _WORD_WIDTHS = (32, 64)
+_LONG_PAIRS_AT_ONCE = 1024
 
 # Two bytes that never occur in UTF-8, so padding matches nothing.
 _LEFT_PAD, _RIGHT_PAD = b"\xff", b"\xfe"
@@ -57,8 +58,10 @@ def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
         if len(fit := np.flatnonzero(pending & (longer <= width))):
             matches[fit], misplaced[fit] = _align_short(left.take(fit), right.take(fit), reach[fit], width)
             pending[fit] = False
-    for pair in np.flatnonzero(pending):
-        matches[pair], misplaced[pair] = _align_long(left[pair].as_py(), right[pair].as_py(), int(reach[pair]))
+    long_pairs = np.flatnonzero(pending)
+    for start in range(0, len(long_pairs), _LONG_PAIRS_AT_ONCE):
+        some = long_pairs[start : start + _LONG_PAIRS_AT_ONCE]
+        matches[some], misplaced[some] = _align_long(left.take(some), right.take(some), reach[some])
 
     with np.errstate(invalid="ignore"):
         jaro = np.nan_to_num((matches / left_len + matches / right_len + (matches - misplaced // 2) / matches) / 3)
@@ -118,14 +121,38 @@ def _align_short(left: pa.Array, right: pa.Array, reach: np.ndarray, width: int)
     return matches, np.diff(misplaced_so_far, prepend=0)
 
 
-def _align_long(left: bytes, right: bytes, reach: int) -> tuple[int, int]:
-    """Matched and out-of-order bytes of one pair that is too long for a machine word."""
-    shorter, longer = sorted((left, right), key=len)
-    search_from, found = [0] * 256, []
-    for place, byte in enumerate(shorter):
-        end = place + reach + 1
-        hit = longer.find(byte, max(search_from[byte], place - reach), end)
-        search_from[byte] = end if hit < 0 else hit + 1
-        if hit >= 0:
-            found.append(hit)
-    return len(found), sum(longer[one] != longer[other] for one, other in zip(found, sorted(found)))
+def _align_long(left: pa.Array, right: pa.Array, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_align_short`, for texts of any length.
+
+    Bytes of different values never compete for a match. So each value of each pair walks its own places in the two
+    texts, always moving on in the text where it lags, and all these walks take their steps together.
+    """
+    one, other = _Places(left), _Places(right)
+    shared = np.flatnonzero((one.counts > 0) & (other.counts > 0))
+    ends = np.stack([np.cumsum(side.counts)[shared] for side in (one, other)])
+    at, limit = ends - np.stack([one.counts[shared], other.counts[shared]]), reach[shared // 256]
+    while len(limit):
+        gap = other.places[at[1]] - one.places[at[0]]
+        moves = np.stack([gap >= -limit, gap <= limit])
+        is_match = moves[0] & moves[1]
+        one.is_matched[one.order[at[0][is_match]]] = other.is_matched[other.order[at[1][is_match]]] = True
+        at += moves
+        going = np.flatnonzero((at < ends).all(axis=0))
+        at, ends, limit = at.take(going, axis=1), ends.take(going, axis=1), limit[going]
+    owners = one.owners[one.is_matched]
+    is_misplaced = one.data[one.is_matched] != other.data[other.is_matched]
+    return np.bincount(owners, minlength=len(reach)), np.bincount(owners[is_misplaced], minlength=len(reach))
+
+
+class _Places:
+    """The bytes of some texts end to end, and their `places` in their texts in `order` of text, value and place."""
+
+    def __init__(self, texts: pa.Array):
+        lengths = pc.binary_length(texts).to_numpy()
+        self.data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+        self.owners = np.repeat(np.arange(len(texts)), lengths)
+        walks = self.owners * 256 + self.data
+        self.counts = np.bincount(walks, minlength=256 * len(texts))
+        self.order = np.sort(walks << 32 | np.arange(len(walks))) & 0xFFFFFFFF
+        self.places = self.order - (np.cumsum(lengths) - lengths)[self.owners]
+        self.is_matched = np.zeros(len(walks), bool)
