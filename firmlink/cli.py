@@ -6,18 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlink.functions.normalize import WordLists
 from firmlink.operators import summaries
 from firmlink.operators.checks import ChecksFailed
-from firmlink.operators.staging import Inputs
-from firmlink.plans import catalog
+from firmlink.operators.staging import Inputs, side_by_side, with_match_keys
+from firmlink.plans import catalog, tuning
 from firmlink.plans.build import BuildOptions, BuildResult, run_build
-from firmlink.plans.export import export_report
+from firmlink.plans.export import build_relations, export_relations, export_report
 from firmlink.plans.loads import Landing, Loader
-from firmlink.plans.published import listed_tables, published_tables
+from firmlink.plans.published import explain, published_tables, register_names
 from firmlink.plans.suite import run_suite
 from firmlink.queries.directory import all_queries
 from firmlink.rules import EXACT_COPY, Thresholds, standard_rule
-from firmlink.schemas import ALIAS_SCHEMA, LANDING_SCHEMA, MASTER_SCHEMA
+from firmlink.schemas import ALIAS_SCHEMA, LANDING_SCHEMA, LIST_FIELDS, MASTER_SCHEMA, POSTAL_SCHEMA, REVIEW_SCHEMA
+from firmlink.scratch import materialize, small_frame, store
 from firmlink.session import open_session
 from firmlink.sources import drop_folder, files
 from firmlink.sources.typed_csv import read_csv
@@ -55,6 +57,11 @@ def _load_all(spark: SparkSession, options: argparse.Namespace) -> None:
     _report(_loader(spark, options).load_all())
 
 
+def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take in the loaded lists whose files were corrected, and leave the pending ones in the queue."""
+    _report(_loader(spark, options).reload())
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the lists that arrived since the last call, publishing after each batch of files."""
     import_arrivals(_loader(spark, options), options.files_per_batch)
@@ -67,13 +74,33 @@ def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build from a table of records that were landed elsewhere."""
-    master, aliases = _master_and_aliases(spark, options)
-    inputs = Inputs(master, _read(spark, options.records, LANDING_SCHEMA), aliases)
-    _report(run_build(Warehouse(spark, options.warehouse), inputs, _build_options(options)))
+    _report(run_build(Warehouse(spark, options.warehouse), _inputs(spark, options), _build_options(spark, options)))
+
+
+def _learn(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn thresholds and a match model from reviewed pairs of the stored build, and keep both in the warehouse."""
+    warehouse, reviews = Warehouse(spark, options.warehouse), _read(spark, options.reviews, REVIEW_SCHEMA)
+    labelled = materialize(tuning.labelled_pairs(warehouse.read(catalog.STAGED_ROWS), reviews))
+    tuning.learn_thresholds(warehouse, labelled)
+    tuning.learn_model(warehouse, labelled)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score records against the master with the stored model and thresholds, without importing them."""
+    inputs = _inputs(spark, options)
+    rows = store(with_match_keys(side_by_side(inputs), inputs.aliases, _word_lists(options)))
+    _deliver(tuning.score_with_stored(Warehouse(spark, options.warehouse), rows), options.to)
+
+
+def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Say why a record did or did not match a master company, if the build kept its scored pairs."""
+    asked = [(options.list, options.row, options.company)]
+    question = small_frame(spark, asked, "source_file string, row_num bigint, company_id bigint")
+    _show(explain(Warehouse(spark, options.warehouse), question, Thresholds(*options.thresholds)))
 
 
 def _rebuild_landing(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Read the ledger's lists afresh, after a file was corrected. The next load then matches everything again."""
+    """Read the ledger's lists afresh, dropping those whose files are gone. The next load matches everything again."""
     _landing(spark, options).rebuild()
 
 
@@ -81,22 +108,26 @@ def _pending(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the queue, and the records of the list at its head."""
     landing = _landing(spark, options)
     _show(drop_folder.load_queue(landing.folder, landing.ledger()))
-    _show(read_next_list(landing.folder, landing.ledger()).orderBy("row_num"))
+    _show(read_next_list(landing.folder, landing.ledger(), landing.column_names).orderBy("row_num"))
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the data checks on the published tables, and fail if any has offenders."""
     warehouse, aliases = Warehouse(spark, options.warehouse), _read(spark, options.aliases, ALIAS_SCHEMA)
-    report = run_suite(warehouse, aliases, warehouse.read(catalog.STAGED_ROWS), listed_tables(warehouse))
+    report = run_suite(warehouse, aliases)
     _show(warehouse.read(catalog.CHECK_RESULTS))
     report.raise_on_failure()
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the published tables, their headline numbers and the queue as JSON Lines."""
-    export = export_report(Warehouse(spark, options.warehouse), options.to, options.drop_folder)
-    for table in export.tables():
-        print(table, *export.folders(table))
+    _list_folders(export_report(Warehouse(spark, options.warehouse), options.to, options.drop_folder))
+
+
+def _export_tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export any tables of the build whole, and a sample of every one, as JSON Lines."""
+    relations = build_relations(Warehouse(spark, options.warehouse), _read(spark, options.aliases, ALIAS_SCHEMA))
+    _list_folders(export_relations(relations, options.to, options.tables))
 
 
 def _table(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -116,29 +147,40 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the tables that consist of many appended folders, and list the folders that may now be removed."""
     warehouse = Warehouse(spark, options.warehouse)
     warehouse.compact()
+    register_names(warehouse)
     print(*warehouse.unused_folders(), sep="\n")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = all_queries()[options.name](spark, options.data_dir)
-    if options.to:
-        result.write.parquet(options.to)
-    else:
-        _show(result)
+    _deliver(all_queries()[options.name](spark, options.data_dir), options.to)
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, dropped, matched = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored, dropped, aliased, keyed, tuned, matched, landed, written = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    )
+    repeated = {"action": "append", "default": []}
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     dropped.add_argument("--drop-folder", required=True, help="folder with the vendors' CSV files")
-    matched.add_argument("--master", required=True, help="the master companies, as CSV or Parquet")
-    matched.add_argument("--aliases", required=True, help="the alias table, as CSV or Parquet")
-    matched.add_argument("--thresholds", nargs=3, type=float, default=(), metavar=("NAME", "ADDRESS", "CONTACT_NAME"))
+    dropped.add_argument("--column", **repeated, type=_header, metavar="FIELD=HEADER", help="another name of a column")
+    aliased.add_argument("--aliases", required=True, help="the alias table, as CSV or Parquet")
+    keyed.add_argument("--master", required=True, help="the master companies, as CSV or Parquet")
+    keyed.add_argument("--suffix", **repeated, type=_word, metavar="WORD", help="a further legal suffix of names")
+    keyed.add_argument("--abbreviation", **repeated, type=_word, nargs=2, help="a word in addresses and its short form")
+    tuned.add_argument("--thresholds", nargs=3, type=float, default=(), metavar=("NAME", "ADDRESS", "CONTACT_NAME"))
+    matched.add_argument("--learned-thresholds", action="store_true", help="use the thresholds that `learn` stored")
     matched.add_argument("--exact-copies", action="store_true", help="also match equal names at equal addresses")
+    matched.add_argument("--postal-directory", help="correct zip, city and state by this CSV or Parquet table first")
+    matched.add_argument("--certify-streets", action="store_true", help="let the directory correct streets too")
     matched.add_argument("--strict", action="store_true", help="publish nothing if a check fails")
     matched.add_argument("--quarantine", action="store_true", help="set records with a blank name aside")
     matched.add_argument("--full-refresh", action="store_true", help="replace the dimension instead of upserting")
+    matched.add_argument("--keep-scored-pairs", action="store_true", help="also store the pairs that did not match")
+    matched.add_argument("--namespace", help="give the published tables lasting names in this namespace of the catalog")
+    landed.add_argument("--records", required=True, help="the records, as CSV or Parquet")
+    written.add_argument("--to", help="write the whole result to this new folder as Parquet instead of showing it")
+    built = (stored, aliased, keyed, tuned, matched)
 
     parser = argparse.ArgumentParser(prog="firmlink", description="Import company lists without creating duplicates.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -149,32 +191,51 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    for load in (_load_next, _load_all, _reset):
-        command(load, stored, dropped, matched)
-    command(_stream, stored, dropped, matched).add_argument("--files-per-batch", type=int, default=1000)
-    command(_build, stored, matched).add_argument("--records", required=True, help="the records, as CSV or Parquet")
+    for load in (_load_next, _load_all, _reload, _reset):
+        command(load, *built, dropped)
+    command(_stream, *built, dropped).add_argument("--files-per-batch", type=int, default=1000)
+    command(_build, *built, landed)
     command(_rebuild_landing, stored, dropped)
     command(_pending, stored, dropped)
-    command(_check, stored).add_argument("--aliases", required=True, help="the alias table, as CSV or Parquet")
+    command(_check, stored, aliased)
+    command(_learn, stored).add_argument("--reviews", required=True, help="the stewards' labels, as CSV or Parquet")
+    command(_score, stored, aliased, keyed, landed, written)
+    question = command(_explain, stored, tuned)
+    question.add_argument("list", help="the record's list, without '.csv'")
+    question.add_argument("row", type=int, help="its row number")
+    question.add_argument("company", type=int, help="the id of the master company")
+    chosen = command(_export_tables, stored, aliased)
+    chosen.add_argument("--to", required=True, help="folder of the export")
+    chosen.add_argument("tables", nargs="*", help="the tables to export whole")
     export = command(_export, stored)
     export.add_argument("--to", required=True, help="folder of the export")
     export.add_argument("--drop-folder", help="also export the queue of this folder")
     command(_table, stored).add_argument("name")
     command(_search, stored).add_argument("text")
     command(_compact, stored)
-    query = command(_query)
+    query = command(_query, written)
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="folder with one <table>.parquet per input table")
-    query.add_argument("--to", help="write the whole result to this new folder as Parquet instead of showing it")
     return parser
 
 
+def _header(argument: str) -> tuple[str, str]:
+    field, _, header = argument.partition("=")
+    if field not in LIST_FIELDS or not header:
+        raise argparse.ArgumentTypeError(f"expected FIELD=HEADER with a field among {', '.join(LIST_FIELDS)}")
+    return field, header
+
+
+def _word(argument: str) -> str:
+    return WordLists((argument.lower(),)).suffixes[0]
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A CSV or Parquet file, or a folder of either."""
+    """A CSV or Parquet file, or a folder of either. CSV is parsed once, however often a job reads it."""
     if any(name.endswith(".csv") for name in files.list_names(spark, path)):
-        return read_csv(spark, path, schema)
+        return store(read_csv(spark, path, schema))
     return spark.read.schema(schema).parquet(path)
 
 
@@ -182,18 +243,53 @@ def _master_and_aliases(spark: SparkSession, options: argparse.Namespace) -> tup
     return _read(spark, options.master, MASTER_SCHEMA), _read(spark, options.aliases, ALIAS_SCHEMA)
 
 
-def _build_options(options: argparse.Namespace) -> BuildOptions:
-    extra_tiers = [EXACT_COPY] if options.exact_copies else []
-    rule = standard_rule(Thresholds(*options.thresholds), *extra_tiers)
-    return BuildOptions(rule, options.strict, options.quarantine, options.full_refresh)
+def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
+    master, aliases = _master_and_aliases(spark, options)
+    return Inputs(master, _read(spark, options.records, LANDING_SCHEMA), aliases)
+
+
+def _word_lists(options: argparse.Namespace) -> WordLists:
+    return WordLists().extended(options.suffix, dict(options.abbreviation))
+
+
+def _build_options(spark: SparkSession, options: argparse.Namespace) -> BuildOptions:
+    thresholds = Thresholds(*options.thresholds)
+    if options.learned_thresholds:
+        thresholds = tuning.stored_thresholds(Warehouse(spark, options.warehouse))
+    return BuildOptions(
+        rule=standard_rule(thresholds, *([EXACT_COPY] if options.exact_copies else [])),
+        strict=options.strict,
+        quarantine=options.quarantine,
+        full_refresh=options.full_refresh,
+        words=_word_lists(options),
+        postal_directory=_read(spark, options.postal_directory, POSTAL_SCHEMA) if options.postal_directory else None,
+        certify_streets=options.certify_streets,
+        keep_scored_pairs=options.keep_scored_pairs,
+        namespace=options.namespace,
+    )
 
 
 def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
-    return Landing(Warehouse(spark, options.warehouse), options.drop_folder)
+    column_names: dict[str, list[str]] = {}
+    for field, header in options.column:
+        column_names.setdefault(field, []).append(header)
+    return Landing(Warehouse(spark, options.warehouse), options.drop_folder, column_names)
 
 
 def _loader(spark: SparkSession, options: argparse.Namespace) -> Loader:
-    return Loader(_landing(spark, options), *_master_and_aliases(spark, options), _build_options(options))
+    return Loader(_landing(spark, options), *_master_and_aliases(spark, options), _build_options(spark, options))
+
+
+def _list_folders(export: Warehouse) -> None:
+    for table in export.tables():
+        print(table, *export.folders(table))
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        _show(result)
 
 
 def _report(result: BuildResult) -> None:

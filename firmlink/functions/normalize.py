@@ -1,6 +1,8 @@
 """Match keys: spellings of one name, address, phone or site are reduced to one value."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +31,23 @@ POSTAL_ABBREVIATIONS = {
 SPACES = " \u00a0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u202f\u205f\u3000"
 
 
+@dataclass(frozen=True)
+class WordLists:
+    """The legal suffixes that names lose, and the abbreviations that addresses get, as pairs in the order applied."""
+
+    suffixes: tuple[str, ...] = LEGAL_SUFFIXES
+    abbreviations: tuple[tuple[str, str], ...] = tuple(POSTAL_ABBREVIATIONS.items())
+
+    def __post_init__(self):
+        for word in (*self.suffixes, *(word for pair in self.abbreviations for word in pair)):
+            if not re.fullmatch("[a-z0-9]+( [a-z0-9]+)*", word):
+                raise ValueError(f"{word!r} cannot occur in a match key, which has only a-z, 0-9 and single spaces.")
+
+    def extended(self, suffixes: Iterable[str] = (), abbreviations: Mapping[str, str] | None = None) -> "WordLists":
+        """These lists with further entries at their ends."""
+        return WordLists((*self.suffixes, *suffixes), (*self.abbreviations, *(abbreviations or {}).items()))
+
+
 def trim_spaces(text: Column) -> Column:
     """Remove space separators, such as the no-break space, from both ends."""
     return F.btrim(text, F.lit(SPACES))

@@ -10,20 +10,22 @@ from firmlink.operators.ranking import number_rows, sort_rows, with_position
 from firmlink.operators.skew import with_group_size
 from firmlink.operators.staging import IS_MASTER, ROW_ORDER, as_records
 from firmlink.rules import DEFAULT_RULE, MatchRule
-from firmlink.schemas import LANDING_COLUMNS, LIST_FIELDS, MASTER_COLUMNS, NEW
+from firmlink.schemas import LANDING_COLUMNS, LIST_FIELDS, LIST_SUFFIX, MASTER_COLUMNS, MASTER_SOURCE, NEW
+from firmlink.scratch import materialize
 
 IS_NEW = f"status = '{NEW}'"
 VERDICT_COLUMNS = ("record_key", "source_file", *LIST_FIELDS, "phone10", "status", "matched_id", "matched_name")
 
+_VIEW_SALTS = 4096
 
-def duplicate_report(described_pairs: DataFrame) -> DataFrame:
-    """The rows of the duplicate report in record order. The pairs are read twice."""
-    return report_rows(described_pairs.orderBy(*ROW_ORDER, "matched_id"))
 
+def duplicate_report(described_pairs: DataFrame) -> DataFrame:
+    """Duplicate pairs in the columns of the report and in record order, with scores to three decimals.
 
-def report_rows(described_pairs: DataFrame) -> DataFrame:
-    """Duplicate pairs in the columns of the report, with scores to three decimals."""
-    return described_pairs.selectExpr(
+    A sort reads its input twice, first to find its ranges, so the pairs are materialized rather than scored again.
+    """
+    ordered = materialize(described_pairs).orderBy(*ROW_ORDER, "matched_id")
+    return ordered.selectExpr(
         "record_key",
         "source_file",
         "company_name",
@@ -115,6 +117,18 @@ def naive_import(rows: DataFrame, *extra_columns: str) -> DataFrame:
     )
 
 
+def naive_import_sql(staged_table: str) -> str:
+    """`naive_import` of a table of stamped, staged rows as a statement, for a view in a catalog."""
+    salted = f"(SELECT *, pmod(xxhash64(row_id), {_VIEW_SALTS}) AS salt FROM {staged_table})"
+    return f"""
+        SELECT company_name, address_1 AS address, city, state, zip, primary_phone_number AS phone_number,
+               nvl(source_file || '{LIST_SUFFIX}', '{MASTER_SOURCE}') AS source, name_match AS cluster_key,
+               namesakes > 1 AS in_cluster, run_timestamp
+        FROM {salted}
+        JOIN (SELECT name_match, salt, sum(count(*)) OVER (PARTITION BY name_match) AS namesakes
+              FROM {salted} GROUP BY name_match, salt) USING (name_match, salt)"""
+
+
 def tidy_master(master: DataFrame) -> DataFrame:
     """The master with even spacing in name and address, trimmed localities and upper-case states."""
     return master.withColumns(

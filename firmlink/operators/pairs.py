@@ -5,7 +5,7 @@ return one row per pair, so they serve results that list pairs. For verdicts see
 counts of pairs see `copies`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,9 +64,16 @@ def classify(pairs: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     return with_scores(pairs, rule).withColumn("tier", F.expr(first_tier(rule)))
 
 
+def tier_holds(tier: Tier) -> str:
+    """SQL: a scored pair satisfies the tier. Null if missing values leave that open."""
+    minimums = {"name_sim": tier.min_name, "addr_sim": tier.min_address}
+    reached = [f"{score} >= double('{minimum}')" for score, minimum in minimums.items() if minimum > 0]
+    return " AND ".join([f"({' OR '.join(map(agree_on, tier.full_keys))})", *reached])
+
+
 def first_tier(rule: MatchRule) -> str:
     """SQL: the number of the first tier that a scored pair satisfies, or null."""
-    cases = (f"WHEN {_holds(tier)} THEN {number}" for number, tier in enumerate(rule.tiers, start=1))
+    cases = (f"WHEN {tier_holds(tier)} THEN {number}" for number, tier in enumerate(rule.tiers, start=1))
     return f"CASE WHEN '' IN (record.name_match, target.name_match) THEN NULL {' '.join(cases)} END"
 
 
@@ -83,22 +90,22 @@ def duplicate_pairs(
     return keep_duplicates(pair_up(records, targets, rule.search_keys, condition, names_may_match(rule)), rule)
 
 
-def duplicate_pairs_of_added(added: DataFrame, stored: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
-    """The duplicate pairs that further records bring: among themselves, and with stored rows before or after them."""
-    added, stored = added.withColumn("is_stored", F.lit(False)), stored.withColumn("is_stored", F.lit(True))
-    once = f"target.is_stored OR {TARGET_IS_EARLIER}"
-    return later_as_record(duplicate_pairs(added, added.unionByName(stored), rule, once))
+def scored_candidates(
+    records: DataFrame, targets: DataFrame, rule: MatchRule = DEFAULT_RULE, condition: str = TARGET_IS_EARLIER
+) -> DataFrame:
+    """Every candidate pair, classified, whether it is a duplicate or not."""
+    return classify(pair_up(records, targets, rule.blocking_keys, condition), rule)
 
 
-def later_as_record(pairs: DataFrame) -> DataFrame:
-    """Let the two rows of a classified pair change places where the target is the later. The rule is symmetric."""
-    return pairs.selectExpr(
-        f"IF({TARGET_IS_EARLIER}, struct(record.*), struct(target.*)) AS record",
-        f"IF({TARGET_IS_EARLIER}, struct(target.*), struct(record.*)) AS target",
-        "name_sim",
-        "addr_sim",
-        "tier",
-    )
+def pairs_of_added(
+    find: Callable[..., DataFrame], added: DataFrame, stored: DataFrame, rule: MatchRule = DEFAULT_RULE
+) -> DataFrame:
+    """The pairs that further records bring: among themselves, and with stored rows before or after them.
+
+    `find` is `duplicate_pairs` or `scored_candidates`.
+    """
+    added, stored = added.withColumn("is_stored", F.lit(False)), stored.withColumn("is_stored", F.lit(True))
+    return _later_as_record(find(added, added.unionByName(stored), rule, f"target.is_stored OR {TARGET_IS_EARLIER}"))
 
 
 def describe_pairs(classified: DataFrame) -> DataFrame:
@@ -119,7 +126,12 @@ def describe_pairs(classified: DataFrame) -> DataFrame:
     )
 
 
-def _holds(tier: Tier) -> str:
-    minimums = {"name_sim": tier.min_name, "addr_sim": tier.min_address}
-    reached = [f"{score} >= double('{minimum}')" for score, minimum in minimums.items() if minimum > 0]
-    return " AND ".join([f"({' OR '.join(map(agree_on, tier.full_keys))})", *reached])
+def _later_as_record(pairs: DataFrame) -> DataFrame:
+    """Let the two rows of a classified pair change places where the target is the later. The rule is symmetric."""
+    return pairs.selectExpr(
+        f"IF({TARGET_IS_EARLIER}, struct(record.*), struct(target.*)) AS record",
+        f"IF({TARGET_IS_EARLIER}, struct(target.*), struct(record.*)) AS target",
+        "name_sim",
+        "addr_sim",
+        "tier",
+    )

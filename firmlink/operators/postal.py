@@ -1,9 +1,10 @@
-"""Standardize addresses against a postal directory, which the caller supplies, before they are matched."""
+"""Check addresses against a postal directory, which the caller supplies, before they are matched."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.functions import normalize
+from firmlink.functions.normalize import WordLists
 from firmlink.functions.similarity import jaro_winkler
 from firmlink.operators.blocking import agree_on
 from firmlink.operators.pairs import pair_up
@@ -11,73 +12,107 @@ from firmlink.operators.skew import lookup
 from firmlink.rules import PASSES
 from firmlink.scratch import materialize
 
-# One row per stretch of a street, with the house numbers on it.
-DIRECTORY_SCHEMA = "street string, first_number bigint, last_number bigint, zip string, city string, state string"
-
 MIN_STREET_SIMILARITY = 0.92
 
+_LOCALITY_KEYS = (PASSES["zip"], PASSES["city"])
 _LOCALITY = (*PASSES["zip"], *PASSES["city"])
 
 # A unit starts with one of these words, or is a closing number that does not name a road.
 _UNIT = r" (?:ste|unit|apt|floor|fl|bldg|room)(?: .*)?|(?<!route|hwy) \d+"
 _ADDRESS_PARTS = rf"^(\d\S*) (.+?)({_UNIT}|)$"
+# Directions and numbers tell streets apart that are otherwise spelled alike.
+_DISTINCTIONS = r"\b(?:[ns][ew]?|[ew])(?=(?:orth|outh|ast|est)?\b)|\d+"
+
 
+def complete_localities(rows: DataFrame, directory: DataFrame, words: WordLists = WordLists()) -> DataFrame:
+    """Staged rows with the zip, city and state of their directory entry as their keys, and that entry's `range_id`.
 
-def with_address_parts(rows: DataFrame) -> DataFrame:
-    """Split `address_norm` into `house`, `street` and `unit`. All are empty if it has no street number."""
-    parts = enumerate(("house", "street", "unit"), start=1)
-    return rows.withColumns({name: F.regexp_extract("address_norm", _ADDRESS_PARTS, part) for part, name in parts})
+    An entry fits if it shares the zip, or the city and state, holds the house number, and the address goes on with
+    the entry's street word for word. The longest street wins, then the smallest id. Other rows are left alone.
+    """
+    placed = rows.withColumn("place", _place(F.regexp_extract("address_norm", " (.*)", 1)))
+    fits = _entries_around(placed, directory, words, "startswith(record.street || ' ', target.street || ' ')")
+    entry = F.struct(*(f"target.{column}" for column in ("range_id", *_LOCALITY)))
+    best = fits.groupBy("record.place").agg(
+        F.min_by(entry, F.struct(-F.length("target.street"), "target.range_id")).alias("entry")
+    )
+    return lookup(placed, best, ["place"]).withColumns(_locality_of_entry()).select(*rows.columns, "entry.range_id")
 
 
-def certify_addresses(rows: DataFrame, directory: DataFrame) -> DataFrame:
+def certify_addresses(rows: DataFrame, directory: DataFrame, words: WordLists = WordLists()) -> DataFrame:
     """Staged rows with the directory's street, zip, city and state as their keys, and a `certification`.
 
-    An address is 'verified' if the directory has it as written, and 'corrected' if one street in its zip or city
-    has its house number and fits best. It is left alone if it is 'ambiguous', 'not_found' or has 'no_street_number'.
+    An address is 'verified' if the directory has it as written, and 'corrected' if one street in its zip or city has
+    its house number and fits best. A correction never adds, drops or changes a direction or a number in the street.
+    An address is left alone if it is 'ambiguous', 'not_found' or has 'no_street_number'.
     """
-    place = F.struct("street", *_LOCALITY, F.expr("try_cast(street_num AS bigint) AS number"))
-    parsed = with_address_parts(rows).withColumn("place", place)
-    places = materialize(parsed.where("street <> ''").select("place").distinct())
-    found = lookup(parsed, _best_entries(places, _entries(directory)), ["place"])
-
+    house, street, unit = (F.regexp_extract("address_norm", _ADDRESS_PARTS, part) for part in (1, 2, 3))
+    placed = rows.withColumn("place", _place(street))
+    found = lookup(placed, _most_similar(_entries_around(placed, directory, words)), ["place"])
+    as_written = ", ".join(f"place.{column}" for column in ("street", *_LOCALITY))
     certification = f"""CASE WHEN street_num IS NULL THEN 'no_street_number'
                              WHEN is_ambiguous THEN 'ambiguous'
                              WHEN entry IS NULL THEN 'not_found'
-                             WHEN entry = struct(street, {", ".join(_LOCALITY)}) THEN 'verified'
+                             WHEN entry = struct({as_written}) THEN 'verified'
                              ELSE 'corrected' END"""
     certified = found.withColumns(
         {
             "certification": F.expr(certification),
-            "address_norm": F.expr("coalesce(concat(house, ' ', entry.street, unit), address_norm)"),
-            **{key: F.coalesce(f"entry.{key}", key) for key in _LOCALITY},
+            "address_norm": F.coalesce(F.concat(house, F.lit(" "), "entry.street", unit), "address_norm"),
+            **_locality_of_entry(),
         }
     )
     return certified.select(*rows.columns, "certification")
 
 
-def _entries(directory: DataFrame) -> DataFrame:
-    keyed = directory.select(
-        F.xxhash64(*directory.columns).alias("row_id"),
-        normalize.address_key(F.col("street")).alias("street"),
-        normalize.zip_key(F.col("zip")).alias("zip5"),
-        normalize.city_key(F.col("city")).alias("city_norm"),
-        normalize.state_key(F.col("state")).alias("state_norm"),
-        "first_number",
-        "last_number",
+def _place(street: Column) -> Column:
+    return F.struct(street.alias("street"), *_LOCALITY, F.expr("try_cast(street_num AS bigint) AS number"))
+
+
+def _locality_of_entry() -> dict[str, Column]:
+    return {key: F.coalesce(f"entry.{key}", key) for key in _LOCALITY}
+
+
+def _entries_around(placed: DataFrame, directory: DataFrame, words: WordLists, condition: str = "true") -> DataFrame:
+    """Pair each different `place` with the entries of its zip or city that hold its number and meet the condition.
+
+    All numbers of a range agree once their last `shift` bits are dropped, and what is left is part of the join key.
+    So an address meets only the ranges near its number, not all of its city.
+    """
+    entries = materialize(
+        directory.select(
+            F.col("range_id").alias("row_id"),
+            "range_id",
+            normalize.address_key(F.col("street"), dict(words.abbreviations)).alias("street"),
+            normalize.zip_key(F.col("zip")).alias("zip5"),
+            normalize.city_key(F.col("city")).alias("city_norm"),
+            normalize.state_key(F.col("state")).alias("state_norm"),
+            "first_number",
+            "last_number",
+            F.expr("int(least(ceil(length(bin(first_number ^ last_number)) / 8) * 8, 63)) AS shift"),
+        ).where("street <> '' AND first_number <= last_number AND last_number >= 0")
+    )
+    shifts = F.lit([row.shift for row in entries.select("shift").distinct().collect()]).cast("array<int>")
+    places = materialize(placed.where("place.street <> '' AND place.number IS NOT NULL").select("place").distinct())
+    sought = places.select("place", "place.*", F.xxhash64("place").alias("row_id"), F.explode(shifts).alias("shift"))
+    stretch = "concat(shift, ':', shiftright({}, shift))"
+    return pair_up(
+        sought.withColumn("stretch", F.expr(stretch.format("number"))),
+        entries.withColumn("stretch", F.expr(stretch.format("last_number"))),
+        [(*key, "stretch") for key in _LOCALITY_KEYS],
+        f"record.number BETWEEN target.first_number AND target.last_number AND {condition}",
     )
-    return materialize(keyed)
 
 
-def _best_entries(places: DataFrame, entries: DataFrame) -> DataFrame:
+def _most_similar(pairs: DataFrame) -> DataFrame:
     """Per place, the `entry` with the most similar street and then the most agreeing locality, unless two tie."""
-    keys = (PASSES["zip"], PASSES["city"])
-    sought = places.selectExpr("place", "place.*", "xxhash64(place) AS row_id")
-    pairs = pair_up(sought, entries, keys, "record.number BETWEEN target.first_number AND target.last_number")
-    scored = pairs.withColumn("similarity", jaro_winkler(F.col("record.street"), F.col("target.street")))
+    own, listed = F.col("record.street"), F.col("target.street")
+    distinctions = [F.regexp_extract_all(street, F.lit(_DISTINCTIONS), 0) for street in (own, listed)]
+    scored = pairs.where(distinctions[0] == distinctions[1]).withColumn("similarity", jaro_winkler(own, listed))
     fits = scored.where(F.col("similarity") >= MIN_STREET_SIMILARITY).selectExpr(
         "record.place",
         "similarity",
-        " + ".join(f"int({agree_on(key)} IS TRUE)" for key in keys) + " AS agreement",
+        " + ".join(f"int({agree_on(key)} IS TRUE)" for key in _LOCALITY_KEYS) + " AS agreement",
         f"struct({', '.join(f'target.{column}' for column in ('street', *_LOCALITY))}) AS entry",
     )
     # The first and the last entry among the best fits are the same exactly if there is no tie.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from firmlink.functions import normalize
 from firmlink.functions.display import record_key
+from firmlink.functions.normalize import WordLists
 from firmlink.operators.skew import lookup
 from firmlink.schemas import LANDING_COLUMNS, MATCH_KEYS
 from firmlink.scratch import estimated_bytes
@@ -70,16 +71,16 @@ def stage(inputs: Inputs) -> DataFrame:
     return with_match_keys(side_by_side(inputs), inputs.aliases)
 
 
-def with_match_keys(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+def with_match_keys(rows: DataFrame, aliases: DataFrame, words: WordLists = WordLists()) -> DataFrame:
     """Add the nine match keys to rows in the shared shape. No row is dropped or multiplied."""
-    keyed = _use_all_cores(rows).withColumns(_keys_of_fields())
-    named = lookup(keyed, _canonical_names(aliases), ["name_norm"]).withColumns(_keys_of_keys())
+    keyed = _use_all_cores(rows).withColumns(_keys_of_fields(words))
+    named = lookup(keyed, _canonical_names(aliases, words), ["name_norm"]).withColumns(_keys_of_keys())
     return named.selectExpr(*rows.columns, *MATCH_KEYS)
 
 
-def normalize_aliases(aliases: DataFrame) -> DataFrame:
+def normalize_aliases(aliases: DataFrame, words: WordLists = WordLists()) -> DataFrame:
     """Each alias row as `alias_norm` and `canonical_norm`; the latter is null if nothing is left of it."""
-    return aliases.select(*_keys_of_aliases())
+    return aliases.select(*_keys_of_aliases(words.suffixes))
 
 
 def as_master(rows: DataFrame, *extra_columns: str) -> DataFrame:
@@ -104,11 +105,12 @@ def as_records(rows: DataFrame) -> DataFrame:
 
 
 @cache
-def _keys_of_fields() -> dict[str, Column]:
+def _keys_of_fields(words: WordLists) -> dict[str, Column]:
     """Built once, like the expressions below: each takes hundreds of calls into the JVM."""
+    address = F.concat_ws(" ", "address_1", "address_2", "address_3")
     return {
-        "name_norm": normalize.name_key(F.col("company_name")),
-        "address_norm": normalize.address_key(F.concat_ws(" ", "address_1", "address_2", "address_3")),
+        "name_norm": normalize.name_key(F.col("company_name"), words.suffixes),
+        "address_norm": normalize.address_key(address, dict(words.abbreviations)),
         "city_norm": normalize.city_key(F.col("city")),
         "state_norm": normalize.state_key(F.col("state")),
         "zip5": normalize.zip_key(F.col("zip")),
@@ -126,16 +128,16 @@ def _keys_of_keys() -> dict[str, Column]:
 
 
 @cache
-def _keys_of_aliases() -> tuple[Column, Column]:
+def _keys_of_aliases(suffixes: tuple[str, ...]) -> tuple[Column, Column]:
     return (
-        normalize.name_key(F.col("alias")).alias("alias_norm"),
-        normalize.blank_to_null(normalize.name_key(F.col("canonical_name"))).alias("canonical_norm"),
+        normalize.name_key(F.col("alias"), suffixes).alias("alias_norm"),
+        normalize.blank_to_null(normalize.name_key(F.col("canonical_name"), suffixes)).alias("canonical_norm"),
     )
 
 
-def _canonical_names(aliases: DataFrame) -> DataFrame:
+def _canonical_names(aliases: DataFrame, words: WordLists) -> DataFrame:
     """One name per alias. Where spellings of an alias disagree, the smallest canonical name wins."""
-    by_alias = normalize_aliases(aliases).groupBy(F.col("alias_norm").alias("name_norm"))
+    by_alias = normalize_aliases(aliases, words).groupBy(F.col("alias_norm").alias("name_norm"))
     return by_alias.agg(F.min("canonical_norm").alias("canonical_norm"))
 
 

@@ -7,12 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from firmlink.operators import deliverables
+from firmlink.functions.normalize import WordLists
+from firmlink.operators import deliverables, postal
 from firmlink.operators.best_match import MATCH_COLUMNS, best_matches, best_of, with_status
 from firmlink.operators.blocking import sharing_a_block
 from firmlink.operators.checks import CheckReport
-from firmlink.operators.mass_copies import IS_MASS_COPY, around_mass_copies, flag_mass_copies, link_groups
-from firmlink.operators.pairs import HAS_NAME, describe_pairs, duplicate_pairs, duplicate_pairs_of_added
+from firmlink.operators.pairs import HAS_NAME, describe_pairs, duplicate_pairs, pairs_of_added, scored_candidates
 from firmlink.operators.staging import (
     IS_MASTER,
     IS_RECORD,
@@ -21,37 +21,45 @@ from firmlink.operators.staging import (
     as_master,
     as_records,
     from_lists,
+    side_by_side,
     stage,
     with_match_keys,
 )
+from firmlink.operators.summaries import table_counts
 from firmlink.plans import catalog
-from firmlink.plans.published import count_published, listed_tables, register_views, with_linked_pairs
+from firmlink.plans.published import published_tables, register_names, register_views
 from firmlink.plans.runs import Run, append_audit, side_jobs
 from firmlink.plans.suite import run_suite
 from firmlink.rules import DEFAULT_RULE, MatchRule
 from firmlink.schemas import LANDING_COLUMNS
-from firmlink.scratch import materialize, measure
+from firmlink.scratch import materialize, small_frame, store
 from firmlink.sources.warehouse import Update, Warehouse
 
 BLANK_NAME = "the company name has no letter a-z and no digit"
 
 Write = Callable[[str, DataFrame], DataFrame]
 
-_IS_LISTED = f"NOT {IS_MASS_COPY}"
-
 
 @dataclass(frozen=True)
 class BuildOptions:
-    """How a build matches, and what it does about bad input.
+    """How a build matches, what it does about bad input, and what it leaves behind.
 
     `strict` publishes nothing if a check fails. `quarantine` sets records with a blank name aside before
     matching. `full_refresh` replaces the dimension, where an upsert would keep companies that are gone.
+    A `postal_directory` corrects zip, city and state before matching, and with `certify_streets` misspelt streets too.
+    `keep_scored_pairs` also stores the pairs that did not match, and a `namespace` gives the published tables lasting
+    names in the catalog. The warehouse remembers these two, and later builds keep both up to date.
     """
 
     rule: MatchRule = DEFAULT_RULE
     strict: bool = False
     quarantine: bool = False
     full_refresh: bool = False
+    words: WordLists = WordLists()
+    postal_directory: DataFrame | None = None
+    certify_streets: bool = False
+    keep_scored_pairs: bool = False
+    namespace: str | None = None
 
 
 @dataclass(frozen=True)
@@ -69,8 +77,7 @@ def run_build(
     """Match all records and publish every table. A strict build raises `ChecksFailed` instead if a check fails."""
     with warehouse.update("build") as update:
         result = Build(update, options, run or Run()).from_scratch(inputs)
-    register_views(result.tables)
-    return result
+    return announce(warehouse, result)
 
 
 def extend_build(
@@ -80,10 +87,16 @@ def extend_build(
     options: BuildOptions = BuildOptions(),
     run: Run | None = None,
 ) -> BuildResult:
-    """Add further records to a stored build, which must have used the same aliases and rule."""
+    """Add further records to a stored build, which must have used the same aliases and options."""
     with warehouse.update("build") as update:
         result = Build(update, options, run or Run()).extend(records, aliases)
+    return announce(warehouse, result)
+
+
+def announce(warehouse: Warehouse, result: BuildResult) -> BuildResult:
+    """Point the SQL names of the published tables at a build that has just been published."""
     register_views(result.tables)
+    register_names(warehouse)
     return result
 
 
@@ -95,7 +108,10 @@ def without_blank_names(inputs: Inputs) -> Inputs:
 
 @dataclass(frozen=True)
 class Build:
-    """Writes one build into an update. The caller publishes it, together with any tables of its own."""
+    """Writes one build into an update. The caller publishes it, together with any tables of its own.
+
+    Only the pair tables list pairs. Verdicts come from `best_matches`, whose work does not grow with their number.
+    """
 
     update: Update
     options: BuildOptions
@@ -103,92 +119,96 @@ class Build:
 
     def from_scratch(self, inputs: Inputs) -> BuildResult:
         """Match all records. Of an earlier build only the audit and the dimension's leftover rows remain."""
-        rule = self.options.rule
-        admitted = self._admit(materialize(stage(inputs)), self.update.replace)
-        with side_jobs(admitted.sparkSession) as start:
-            master_id = start(deliverables.highest_master_id, admitted)
-            rows = flag_mass_copies(admitted, among=admitted)
-            linked_matches = start(self._link_mass_copies, rows, rows, self.update.has(catalog.COPY_LINKS))
-            listed = rows.where(_IS_LISTED)
-            pairs = materialize(describe_pairs(duplicate_pairs(listed.where(IS_RECORD), listed, rule)))
-            start(self.update.replace, catalog.STAGED_ROWS, self.run.stamp(rows))
-            start(self.update.replace, catalog.DUPLICATE_REPORT, self.run.stamp(deliverables.duplicate_report(pairs)))
-            matches = [pairs, *linked_matches.result()]
-            self._write_outcome(rows, matches, master_id.result(), self.update.replace, self._merge_companies)
+        rule, write = self.options.rule, self.update.replace
+        rows = self._stage(side_by_side(inputs), inputs.aliases, write)
+        records = rows.where(IS_RECORD)
+        with side_jobs(rows.sparkSession) as start:
+            master_id = start(deliverables.highest_master_id, rows)
+            start(self._write_pairs, lambda find: find(records, rows, rule), write)
+            best = best_matches(records, rows, rule)
+            self._write_outcome(rows, best, master_id.result(), write, self._merge_companies)
         return self._check_and_audit(inputs.aliases)
 
     def extend(self, records: DataFrame, aliases: DataFrame) -> BuildResult:
         """Score only the pairs that involve one of the further records. The result equals a build from scratch."""
-        staged = measure(with_match_keys(from_lists(records), aliases))
-        if staged.rows:
-            self._add(self._admit(staged.frame, self.update.append))
+        if self.options.keep_scored_pairs and not self.update.has(catalog.SCORED_PAIRS):
+            raise ValueError("The stored build did not keep its scored pairs, so they cannot be extended.")
+        if not records.isEmpty():
+            stored = self.update.read(catalog.STAGED_ROWS).drop("run_timestamp")
+            self._add(self._stage(from_lists(records), aliases, self.update.append), stored)
         return self._check_and_audit(aliases)
 
-    def _add(self, admitted: DataFrame) -> None:
-        rule = self.options.rule
-        stored = self.update.read(catalog.STAGED_ROWS).drop("run_timestamp")
-        with side_jobs(admitted.sparkSession) as start:
-            frontier = start(_frontier, admitted, stored, self.update)
-            nearby = materialize(sharing_a_block(stored, admitted, rule.search_keys))
-            added = flag_mass_copies(admitted, among=nearby.drop(IS_MASS_COPY).unionByName(admitted))
-            rows = stored.unionByName(added)
-            linked_matches = start(self._link_mass_copies, rows, nearby.unionByName(added))
-            pairs = duplicate_pairs_of_added(added.where(_IS_LISTED), nearby.where(_IS_LISTED), rule)
-            pairs = materialize(describe_pairs(pairs))
-            start(self.update.append, catalog.STAGED_ROWS, self.run.stamp(added))
-            start(self.update.append, catalog.DUPLICATE_REPORT, self.run.stamp(deliverables.duplicate_report(pairs)))
-            matches = [pairs, *linked_matches.result()]
+    def _add(self, added: DataFrame, stored: DataFrame) -> None:
+        rule, append = self.options.rule, self.update.append
+        keys = rule.blocking_keys if self.update.has(catalog.SCORED_PAIRS) else rule.search_keys
+        with side_jobs(added.sparkSession) as start:
+            frontier = start(_frontier, added, stored, self.update)
+            nearby = materialize(sharing_a_block(stored, added, keys))
+            start(self._write_pairs, lambda find: pairs_of_added(find, added, nearby, rule), append)
+            touched = nearby.unionByName(added)
             master_id, last_id, only_appends = frontier.result()
             if only_appends:
-                self._write_outcome(added, matches, last_id, self.update.append, self.update.append)
+                self._write_outcome(added, best_matches(added, touched, rule), last_id, append, append)
             else:
-                matches.append(self.update.read(catalog.BEST_MATCHES))
-                self._write_outcome(rows, matches, master_id, self.update.replace, self._merge_companies)
-
-    def _link_mass_copies(self, rows: DataFrame, touched: DataFrame, is_stale: bool = False) -> list[DataFrame]:
-        """Renew the links of all mass copies if this run touches any, and return the best matches around those."""
-        if touched.where(IS_MASS_COPY).isEmpty() and not is_stale:
-            return []
-        rule = self.options.rule
-        around = around_mass_copies(rows, rule)
-        self.update.replace(catalog.COPY_LINKS, self.run.stamp(link_groups(around, rule)))
-        return [best_matches(around.where(IS_RECORD), around, rule)]
-
-    def _admit(self, rows: DataFrame, write: Write) -> DataFrame:
-        """The rows that take part in the matching."""
-        if not self.options.quarantine:
-            return rows
-        is_rejected = F.expr(f"{IS_RECORD} AND NOT {HAS_NAME}")
-        rejected = as_records(rows.where(is_rejected)).select("record_key", *LANDING_COLUMNS)
-        write(catalog.QUARANTINE, self.run.stamp(rejected.withColumn("reason", F.lit(BLANK_NAME))))
-        return rows.where(~is_rejected)
+                matches = best_matches(touched.where(IS_RECORD), touched, rule), self.update.read(catalog.BEST_MATCHES)
+                rows = stored.unionByName(added)
+                self._write_outcome(rows, best_of(*matches), master_id, self.update.replace, self._merge_companies)
+
+    def _stage(self, rows: DataFrame, aliases: DataFrame, write: Write) -> DataFrame:
+        """Store the rows that take part in the matching, with their match keys, and return them as stored."""
+        options = self.options
+        rows = with_match_keys(rows, aliases, options.words)
+        if options.postal_directory is not None:
+            correct = postal.certify_addresses if options.certify_streets else postal.complete_localities
+            rows = correct(store(rows), options.postal_directory, options.words)
+        if options.quarantine:
+            rows, is_rejected = store(rows), F.expr(f"{IS_RECORD} AND NOT {HAS_NAME}")
+            rejected = as_records(rows.where(is_rejected)).select("record_key", *LANDING_COLUMNS)
+            write(catalog.QUARANTINE, self.run.stamp(rejected.withColumn("reason", F.lit(BLANK_NAME))))
+            rows = rows.where(~is_rejected)
+        return write(catalog.STAGED_ROWS, self.run.stamp(rows)).drop("run_timestamp")
+
+    def _write_pairs(self, pairs_by: Callable[[Callable[..., DataFrame]], DataFrame], write: Write) -> None:
+        """Write every duplicate pair to the report, and every scored pair if those are kept."""
+        if self.options.keep_scored_pairs or self.update.has(catalog.SCORED_PAIRS):
+            scored = store(describe_pairs(pairs_by(scored_candidates)))
+            write(catalog.SCORED_PAIRS, scored.drop("row_num"))
+            duplicates = scored.where("match_class IS NOT NULL")
+        else:
+            duplicates = describe_pairs(pairs_by(duplicate_pairs))
+        write(catalog.DUPLICATE_REPORT, self.run.stamp(deliverables.duplicate_report(duplicates)))
 
     def _write_outcome(
-        self, rows: DataFrame, matches: list[DataFrame], last_id: int, write: Write, write_companies: Write
+        self, rows: DataFrame, best: DataFrame, last_id: int, write: Write, write_companies: Write
     ) -> None:
         """Write the verdicts and the insert set of `rows`, and bring their companies into the dimension."""
-        verdicts = deliverables.in_record_order(with_status(as_records(rows), best_of(*matches)))
-        inserts = deliverables.insert_set(verdicts, last_id)
+        verdicts = deliverables.in_record_order(with_status(as_records(rows), best))
         with side_jobs(rows.sparkSession) as start:
             start(write, catalog.BEST_MATCHES, verdicts.where("matched_id IS NOT NULL").select(*MATCH_COLUMNS))
             start(write, catalog.VERDICTS, self.run.stamp(verdicts.select(*deliverables.VERDICT_COLUMNS)))
+            inserts = deliverables.insert_set(verdicts, last_id)
             start(write, catalog.INSERT_SET, self.run.stamp(inserts))
             write_companies(catalog.DIMENSION, self.run.stamp(deliverables.dimension_rows(as_master(rows), inserts)))
 
     def _merge_companies(self, table: str, companies: DataFrame) -> DataFrame:
         if self.options.full_refresh:
             return self.update.replace(table, companies)
-        return self.update.upsert(table, companies, "company_id")
+        return self.update.merge(table, companies, "company_id")
 
     def _check_and_audit(self, aliases: DataFrame) -> BuildResult:
-        listed = listed_tables(self.update)
+        tables = published_tables(self.update)
         with side_jobs(aliases.sparkSession) as start:
-            checked = start(run_suite, self.update.warehouse, aliases, self.update.read(catalog.STAGED_ROWS), listed)
-            row_counts = count_published(self.update, listed)
+            checked = start(run_suite, self.update.warehouse, aliases, self.update)
+            if self.options.namespace:
+                named = small_frame(aliases.sparkSession, [(self.options.namespace,)], "namespace string")
+                start(self.update.replace, catalog.NAMESPACE, named)
+            # The naive import has one row per staged row, so it need not be worked out to be counted.
+            counted = tables | {catalog.NAIVE_IMPORT: self.update.read(catalog.STAGED_ROWS)}
+            row_counts = dict(table_counts(counted).collect())
             append_audit(self.update, self.run, row_counts)
         if self.options.strict:
             checked.result().raise_on_failure()
-        return BuildResult(with_linked_pairs(self.update, listed), row_counts, checked.result())
+        return BuildResult(tables, row_counts, checked.result())
 
 
 def _frontier(added: DataFrame, stored: DataFrame, update: Update) -> Row:

@@ -8,19 +8,24 @@ INSERT_SET = "dim_purchased_company"
 NAIVE_IMPORT = "dm_naive_import"
 PUBLISHED = (DIMENSION, DUPLICATE_REPORT, VERDICTS, INSERT_SET, NAIVE_IMPORT)
 
-# The part of the duplicate report that involves mass copies, as links between groups. Absent if there are none.
-COPY_LINKS = "copy_links"
-
 # Kept for operators and stewards.
 AUDIT = "audit"
 RUN_HISTORY = "run_history"
 CHECK_RESULTS = "check_results"
 CHECK_FAILURES = "check_failures"
 QUARANTINE = "quarantine"
+SCORED_PAIRS = "trn_scored_pairs"
+
+# Learned from the stewards' labels.
+TUNED_THRESHOLDS = "tuned_thresholds"
+MATCH_MODEL = "match_model"
+MATCH_MODEL_QUALITY = "match_model_quality"
 
 # State that lets the next load do only the new work.
 LEDGER = "ledger"
 LANDING = "landing"
+LANDED_FILES = "landed_files"
 STAGED_ROWS = "staged_rows"
 BEST_MATCHES = "best_matches"
 LOAD_STATE = "load_state"
+NAMESPACE = "namespace"

@@ -1,48 +1,78 @@
-"""Reading the five published tables of a warehouse."""
+"""Reading a published build, and giving its tables names that SQL can use."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from firmlink.functions.display import source_label
 from firmlink.operators import deliverables
-from firmlink.operators.mass_copies import list_linked_pairs
-from firmlink.operators.pairs import describe_pairs
-from firmlink.operators.summaries import table_counts
+from firmlink.operators.explaining import explain_decisions
+from firmlink.operators.staging import as_master
 from firmlink.plans import catalog
+from firmlink.rules import Thresholds
+from firmlink.sources import files
 from firmlink.sources.warehouse import Update, Warehouse
 
 
 def published_tables(source: Warehouse | Update) -> dict[str, DataFrame]:
-    """The five published tables by name, each whole."""
-    return with_linked_pairs(source, listed_tables(source))
-
-
-def listed_tables(source: Warehouse | Update) -> dict[str, DataFrame]:
-    """The published tables, but of the duplicate report only the pairs that are stored one by one."""
+    """The five published tables by name."""
     stored = {name: source.read(name) for name in catalog.PUBLISHED if name != catalog.NAIVE_IMPORT}
     naive = deliverables.naive_import(source.read(catalog.STAGED_ROWS), "run_timestamp")
     return {**stored, catalog.NAIVE_IMPORT: naive}
 
 
-def with_linked_pairs(source: Warehouse | Update, listed: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Complete the duplicate report of `listed_tables` with the pairs of mass copies, if there are any."""
-    if not source.has(catalog.COPY_LINKS):
-        return listed
-    links = source.read(catalog.COPY_LINKS)
-    linked = deliverables.report_rows(describe_pairs(list_linked_pairs(links, source.read(catalog.STAGED_ROWS))))
-    stamped = linked.withColumn("run_timestamp", links.selectExpr("max(run_timestamp)").scalar())
-    return {**listed, catalog.DUPLICATE_REPORT: listed[catalog.DUPLICATE_REPORT].unionByName(stamped)}
+def reconcile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `source`, its rows in each published table. A list's verdicts are its inserted and its duplicate records."""
+    source = source_label(F.col("source_file")).alias("source")
+    per_record = tables[catalog.DUPLICATE_REPORT].groupBy(source, "record_key").count()
+    counts = (
+        tables[catalog.NAIVE_IMPORT].selectExpr("source", "1 AS naive_rows"),
+        tables[catalog.VERDICTS].select(source, F.expr("1 AS verdicts")),
+        per_record.selectExpr("source", "count AS duplicate_pairs", "1 AS duplicate_records"),
+        tables[catalog.INSERT_SET].select(source, F.expr("1 AS inserted")),
+        tables[catalog.DIMENSION].selectExpr("source", "1 AS companies"),
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    return stacked.groupBy("source").agg(*(F.sum(name).alias(name) for name in stacked.columns[1:])).fillna(0)
 
 
-def count_published(source: Warehouse | Update, listed: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The size of each whole table, without listing the pairs of mass copies."""
-    sizes = dict(table_counts(listed).collect())
-    if source.has(catalog.COPY_LINKS):
-        sizes[catalog.DUPLICATE_REPORT] += source.read(catalog.COPY_LINKS).selectExpr("nvl(sum(pairs), 0)").first()[0]
-    return sizes
+def explain(warehouse: Warehouse, questions: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Why records and master companies did or did not match, from a build that kept its scored pairs."""
+    master, verdicts = as_master(warehouse.read(catalog.STAGED_ROWS)), warehouse.read(catalog.VERDICTS)
+    return explain_decisions(questions, master, verdicts, warehouse.read(catalog.SCORED_PAIRS), thresholds)
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Make published tables available to SQL in this session."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
+
+
+def register_names(warehouse: Warehouse) -> None:
+    """Enter the published tables in the catalog, so that any session can query them by name without this library.
+
+    Each name is a lasting view of the table's current Parquet folders. So nothing is copied, a name switches to a new
+    load in one step, and a reader needs no `REFRESH TABLE` to see it. Nothing happens unless a build named a namespace.
+    """
+    if not warehouse.has(catalog.NAMESPACE):
+        return
+    namespace = warehouse.read(catalog.NAMESPACE).first().namespace
+    spark, root = warehouse.spark, files.qualified(warehouse.spark, warehouse.root)
+
+    def stored(table: str) -> str:
+        names = ",".join(folder.rpartition("/")[2] for folder in warehouse.folders(table))
+        return f"parquet.{_quoted(f'{files.escape_glob(root)}/{table}/{{{names}}}')}"
+
+    definitions = {name: f"SELECT * FROM {stored(name)}" for name in catalog.PUBLISHED}
+    definitions[catalog.NAIVE_IMPORT] = deliverables.naive_import_sql(stored(catalog.STAGED_ROWS))
+    prefix = ".".join(map(_quoted, namespace.split(".")))
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix} LOCATION {{folder}}", folder=f"{root}/_namespace")
+    for name, definition in definitions.items():
+        verb = "ALTER" if spark.catalog.tableExists(f"{prefix}.{name}") else "CREATE"
+        spark.sql(f"{verb} VIEW {prefix}.{name} AS {definition}")
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

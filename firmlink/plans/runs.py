@@ -17,6 +17,9 @@ from firmlink.scratch import small_frame
 from firmlink.sources.warehouse import Update, Warehouse
 
 LOAD_NEXT = "load_next"
+LOAD_ALL = "load_all"
+RELOAD = "reload"
+STREAM = "stream"
 RESET = "reset"
 
 HISTORY_LENGTH = 12

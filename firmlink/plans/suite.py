@@ -1,17 +1,17 @@
 """The nineteen data checks of a build."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from firmlink.operators.checks import Check, CheckReport, accepted_values, find_offenders, not_null, primary_key, tally
 from firmlink.operators.staging import as_master, as_records
 from firmlink.plans import catalog
+from firmlink.plans.published import published_tables
 from firmlink.plans.runs import side_jobs
 from firmlink.schemas import STATUSES
 from firmlink.scratch import materialize, small_frame
-from firmlink.sources.warehouse import Warehouse
+from firmlink.sources.warehouse import Update, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -53,19 +53,19 @@ SUITE = (
 _RESULT_SCHEMA = "check_name string, failures bigint, passed boolean"
 
 
-def run_suite(
-    warehouse: Warehouse, aliases: DataFrame, staged_rows: DataFrame, published: Mapping[str, DataFrame]
-) -> CheckReport:
-    """Check a build's tables, and store the results and each check's offenders, in a folder per check.
+def run_suite(warehouse: Warehouse, aliases: DataFrame, pending: Update | None = None) -> CheckReport:
+    """Check the published build, or a `pending` one, and store the results and each check's offenders, a folder each.
 
     Both replace the last run's, even if the build itself is then dropped.
     """
+    build = pending or warehouse
+    staged_rows, published = build.read(catalog.STAGED_ROWS), published_tables(build)
     tables = {
         "company_name_aliases": aliases,
         "staged_rows": staged_rows,
         "stage_master": as_master(staged_rows),
         "stage_incoming": as_records(staged_rows),
-        "pairs": published[catalog.DUPLICATE_REPORT],
+        "pairs": build.read(catalog.SCORED_PAIRS if build.has(catalog.SCORED_PAIRS) else catalog.DUPLICATE_REPORT),
         "record_status": published[catalog.VERDICTS],
         "insert_set": published[catalog.INSERT_SET],
         "dim_company": published[catalog.DIMENSION],

@@ -1,5 +1,7 @@
 """Whole builds from the landed lists, and upserts into the tables that they leave."""
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +9,27 @@ from pyspark.sql import functions as F
 
 from firmlink.operators import deliverables
 from firmlink.operators.checks import ChecksFailed, primary_key, require
+from firmlink.operators.staging import IS_MASTER
 from firmlink.operators.versions import apply_versions, latest_versions
 from firmlink.plans import catalog, suite
-from firmlink.plans.build import BuildOptions, extend_build, run_build, without_blank_names
-from firmlink.plans.export import count_exported, export_report
+from firmlink.plans.build import BuildOptions, BuildResult, extend_build, run_build, without_blank_names
+from firmlink.plans.export import build_relations, count_exported, describe_export, export_relations, export_report
+from firmlink.plans.published import explain, reconcile
 from firmlink.plans.runs import Run
-from firmlink.queries.common import built_warehouse, dimension, new_warehouse, publish, record_outcomes
+from firmlink.queries.common import (
+    built_warehouse,
+    dimension,
+    new_warehouse,
+    publish,
+    record_outcomes,
+    split_off_last_list,
+)
 from firmlink.schemas import MASTER_COLUMNS
 from firmlink.scratch import materialize, new_folder, small_frame
 from firmlink.sources.tables import read_inputs, read_table
+from firmlink.sources.warehouse import Warehouse
+
+STEWARD_TABLES = (catalog.INSERT_SET, "stg_purchased_company", "company_name_aliases")
 
 
 def import_company_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +73,36 @@ def import_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_added_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build without the list that sorts last, import that list on top, and return the companies that it added."""
-    warehouse, inputs = new_warehouse(spark), read_inputs(spark, data_dir)
-    is_last = F.col("source_file") == inputs.records.agg(F.max("source_file")).first()[0]
-    run_build(warehouse, replace(inputs, records=inputs.records.where(~is_last)))
-    before = dimension(warehouse)
-    extend_build(warehouse, inputs.records.where(is_last), inputs.aliases)
+    warehouse = new_warehouse(spark)
+    before = _build_in_two_loads(warehouse, data_dir).tables[catalog.DIMENSION]
     return dimension(warehouse).join(before, "company_id", "left_anti")
 
 
+def import_with_postal_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build with zip, city and state as the postal directory has them. Returns every row's keys and outcome."""
+    options = BuildOptions(postal_directory=read_table(spark, data_dir, "postal_directory"))
+    warehouse = built_warehouse(spark, data_dir, options)
+    outcomes = record_outcomes(warehouse).withColumnRenamed("record_key", "row_id")
+    rows = warehouse.read(catalog.STAGED_ROWS).join(outcomes, "row_id", "left")
+    company_id = f"IF({IS_MASTER}, row_num, company_id) AS company_id"
+    return rows.selectExpr("row_id", "range_id", "zip5", "city_norm", "state_norm", "status", "matched_id", company_id)
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Publish two loads under lasting names, by default in a new namespace, and reconcile them in another session."""
+    namespace = namespace or f"firmlink_{uuid.uuid4().hex}"
+    _build_in_two_loads(new_warehouse(spark), data_dir, BuildOptions(namespace=namespace))
+    reader = spark.newSession()
+    return reconcile({name: reader.table(f"{namespace}.{name}") for name in catalog.PUBLISHED})
+
+
+def explain_pair_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the scored pairs of two loads, and say from them why each reviewed pair did or did not match."""
+    warehouse = new_warehouse(spark)
+    _build_in_two_loads(warehouse, data_dir, BuildOptions(keep_scored_pairs=True))
+    return explain(warehouse, read_table(spark, data_dir, "pair_reviews"))
+
+
 def master_refresh_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, apply the CRM's updates and build again. Flags the dimension rows that only the first build made."""
     warehouse, inputs = built_warehouse(spark, data_dir), read_inputs(spark, data_dir)
@@ -97,3 +133,19 @@ def clean_master_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, export the result as JSON, and count the objects and explicit nulls in the exported files."""
     return count_exported(export_report(built_warehouse(spark, data_dir), new_folder(spark, "export")))
+
+
+def export_configured_tables(spark: SparkSession, data_dir: str, tables: Sequence[str] = STEWARD_TABLES) -> DataFrame:
+    """Build, export the chosen tables whole and a sample of every table as JSON, and describe the written files."""
+    warehouse = built_warehouse(spark, data_dir, BuildOptions(keep_scored_pairs=True))
+    relations = build_relations(warehouse, read_table(spark, data_dir, "company_name_aliases"))
+    return describe_export(export_relations(relations, new_folder(spark, "export"), tables))
+
+
+def _build_in_two_loads(warehouse: Warehouse, data_dir: str, options: BuildOptions = BuildOptions()) -> BuildResult:
+    """Build without the list that sorts last, then import that list on top. Returns the first build."""
+    inputs = read_inputs(warehouse.spark, data_dir)
+    earlier, last = split_off_last_list(inputs.records)
+    first = run_build(warehouse, replace(inputs, records=earlier), options)
+    extend_build(warehouse, last, inputs.aliases, options)
+    return first

@@ -1,6 +1,7 @@
 """Starting points that the queries share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmlink.operators import deliverables
 from firmlink.operators.checks import Check, require
@@ -10,7 +11,7 @@ from firmlink.plans.build import BuildOptions, run_build
 from firmlink.plans.loads import Landing, Loader
 from firmlink.plans.runs import Run
 from firmlink.schemas import MATCH_KEYS
-from firmlink.scratch import materialize, new_folder
+from firmlink.scratch import new_folder, store
 from firmlink.sources.drop_folder import restore_files
 from firmlink.sources.tables import TABLE_SCHEMAS, read_inputs, read_table
 from firmlink.sources.typed_csv import read_csv, write_csv
@@ -20,19 +21,25 @@ MATCHING_COLUMNS = ("row_id", *ROW_ORDER, "company_name", *MATCH_KEYS)
 
 
 def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Master rows and records with all their fields and match keys, materialized."""
-    return materialize(stage(read_inputs(spark, data_dir)))
+    """Master rows and records with all their fields and match keys, as a table that scans can prune."""
+    return store(stage(read_inputs(spark, data_dir)))
 
 
 def staged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `staged_rows`, with only the columns that matching needs."""
-    return materialize(stage(read_inputs(spark, data_dir)).select(*MATCHING_COLUMNS))
+    return store(stage(read_inputs(spark, data_dir)).select(*MATCHING_COLUMNS))
 
 
 def staged_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `staged_keys`, for the master alone."""
     master, aliases = (read_table(spark, data_dir, name) for name in ("crm_company", "company_name_aliases"))
-    return materialize(with_match_keys(from_master(master), aliases).select(*MATCHING_COLUMNS))
+    return store(with_match_keys(from_master(master), aliases).select(*MATCHING_COLUMNS))
+
+
+def split_off_last_list(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of all lists but the one that sorts last, and those of that list."""
+    is_last = F.col("source_file") == records.agg(F.max("source_file")).first()[0]
+    return records.where(~is_last), records.where(is_last)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

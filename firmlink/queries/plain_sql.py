@@ -2,14 +2,15 @@
 
 The statements lie in `sql/`, one file per result. They favour clarity over speed and share no code with the
 Spark jobs. `${name}` stands for the statement in another file, as a subquery. It reads the input tables by
-name, so an enclosing `WITH` can run it on other inputs.
+name, so an enclosing `WITH` can run it on other inputs. `${name part=other}` uses the statement `other`
+wherever `name` includes `part`.
 """
 
 import re
 from importlib.resources import files
 
 _FOLDER = files("firmlink.queries") / "sql"
-_INCLUDE = re.compile(r"\$\{(\w+)\}")
+_INCLUDE = re.compile(r"\$\{(\w+)((?: \w+=\w+)*)\}")
 
 
 def has_statement(name: str) -> bool:
@@ -17,7 +18,12 @@ def has_statement(name: str) -> bool:
     return (_FOLDER / f"{name}.sql").is_file()
 
 
-def statement(name: str) -> str:
-    """The complete statement for a result."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda included: f"(\n{statement(included[1])})", text)
+def statement(name: str, **swaps: str) -> str:
+    """The complete statement for a result, with other statements in place of those that `swaps` names."""
+    text = (_FOLDER / f"{swaps.pop(name, name)}.sql").read_text(encoding="utf-8")
+
+    def subquery(included: re.Match) -> str:
+        further = dict(swap.split("=") for swap in included[2].split())
+        return f"(\n{statement(included[1], **swaps | further)})"
+
+    return _INCLUDE.sub(subquery, text)

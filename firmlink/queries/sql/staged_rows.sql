@@ -3,9 +3,7 @@ SELECT
     sides.*,
     name_norm,
     trim(list_reduce(
-        -- Postal abbreviations, as word:abbreviation.
-        ['northwest:nw', 'northeast:ne', 'southwest:sw', 'southeast:se', 'street:st', 'avenue:ave', 'boulevard:blvd',
-         'road:rd', 'drive:dr', 'lane:ln', 'parkway:pkwy', 'highway:hwy', 'suite:ste'],
+        short_forms,
         lambda line, entry: replace(line, ' ' || split_part(entry, ':', 1) || ' ', ' ' || split_part(entry, ':', 2) || ' '),
         regexp_replace(lower(concat_ws(' ', '', address_1, address_2, address_3, '')), '[^a-z0-9]+', ' ', 'g')
     )) AS address_norm,
@@ -17,5 +15,6 @@ SELECT
     coalesce(chosen_name, name_norm) AS name_match,
     nullif(regexp_extract(address_norm, '^\d*'), '') AS street_num
 FROM ${both_sides} AS sides
+CROSS JOIN ${abbreviations} AS postal(short_forms)
 JOIN ${name_keys} ON name IS NOT DISTINCT FROM company_name
 LEFT JOIN ${alias_keys} ON alias_norm = name_norm

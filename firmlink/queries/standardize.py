@@ -7,7 +7,9 @@ from firmlink.functions import normalize
 from firmlink.functions.display import format_phone
 from firmlink.operators import staging
 from firmlink.operators.checks import require
+from firmlink.operators.postal import certify_addresses
 from firmlink.plans.suite import MASTER_CHECKS, RECORD_CHECKS
+from firmlink.queries.common import staged_keys
 from firmlink.schemas import MATCH_KEYS
 from firmlink.sources.tables import read_inputs, read_table
 
@@ -67,6 +69,12 @@ def stage_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_view(staging.as_records(keyed), "stage_incoming")
 
 
+def certified_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every master row and record with its address keys as the postal directory has them, and how it fared."""
+    certified = certify_addresses(staged_keys(spark, data_dir), read_table(spark, data_dir, "postal_directory"))
+    return certified.select("row_id", "address_norm", "street_num", "city_norm", "state_norm", "zip5", "certification")
+
+
 def _per_row(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
     master = staging.from_master(read_table(spark, data_dir, "crm_company"))
     records = staging.from_lists(read_table(spark, data_dir, "purchased_company"))

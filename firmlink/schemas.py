@@ -44,6 +44,10 @@ FILE_ARCHIVE_SCHEMA = "file_name string, arrived_at timestamp, file_text string"
 REVIEW_SCHEMA = (
     "review_id bigint, source_file string, row_num bigint, company_id bigint, is_same boolean, reviewed_at timestamp"
 )
+# One row per stretch of a street, with the house numbers on it.
+POSTAL_SCHEMA = (
+    "range_id bigint, street string, first_number bigint, last_number bigint, zip string, city string, state string"
+)
 AUDIT_SCHEMA = "model_name string, row_count bigint, invocation_id string, loaded_at timestamp"
 
 MASTER_SOURCE = "crm_company"

@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 
 BLOCK_LIMIT = "spark.firmlink.blockLimit"
 BROADCAST_BYTES = "spark.firmlink.broadcastBytes"
-COPY_LIMIT = "spark.firmlink.copyLimit"
 GRAPH_REMAINDER = "spark.firmlink.graphRemainder"
 
 
@@ -18,11 +17,6 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
-def copy_limit(spark: SparkSession) -> int:
-    """Most copies of one row whose duplicate pairs a build still stores one by one."""
-    return int(spark.conf.get(COPY_LIMIT, "1000"))
-
-
 def graph_remainder(spark: SparkSession) -> int:
     """Most edges that may be left of a contracted graph for one task to finish it."""
     return int(spark.conf.get(GRAPH_REMAINDER, "100000"))

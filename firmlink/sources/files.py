@@ -1,6 +1,8 @@
-"""Folder listings and marker files, on whatever file system the session's Hadoop settings reach."""
+"""Folder listings and small files, on whatever file system the session's Hadoop settings reach."""
 
 import re
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{joined}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]) if joined else []
 
 
+def iterate_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The name, size and modification time in milliseconds of everything in a folder, one at a time."""
+    file_system, path = _resolve(spark, folder)
+    statuses = file_system.listStatusIterator(path)
+    while statuses.hasNext():
+        status = statuses.next()
+        yield status.getPath().getName(), status.getLen(), status.getModificationTime()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is such a file or folder."""
     file_system, path = _resolve(spark, location)
@@ -28,10 +39,27 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def touch(spark: SparkSession, file: str) -> None:
-    """Create an empty file, and its folder if need be."""
+def create_whole(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small file, and its folder if need be. Readers see all of it or nothing."""
+    file_system, path = _resolve(spark, file)
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"Another job has written {file}")
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The text of a small file."""
     file_system, path = _resolve(spark, file)
-    file_system.create(path, False).close()
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def qualified(spark: SparkSession, location: str) -> str:

@@ -11,10 +11,12 @@ TABLE_SCHEMAS = {
     "company_name_aliases": schemas.ALIAS_SCHEMA,
     "list_deliveries": schemas.DELIVERY_SCHEMA,
     "incoming_files": schemas.FILE_ARCHIVE_SCHEMA,
+    "corrected_files": schemas.FILE_ARCHIVE_SCHEMA,
     "load_ledger": schemas.LEDGER_SCHEMA,
     "crm_updates": schemas.UPDATE_SCHEMA,
     "pair_reviews": schemas.REVIEW_SCHEMA,
     "build_audit": schemas.AUDIT_SCHEMA,
+    "postal_directory": schemas.POSTAL_SCHEMA,
 }
 
 

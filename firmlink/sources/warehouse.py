@@ -1,27 +1,41 @@
 """Named tables in a folder, changed all at once or not at all.
 
 Spark cannot overwrite plain files that it is reading, and an overwrite that stops halfway loses the table.
-So every write goes to a new folder, `<root>/<table>/<update id>.<mode>`, which readers ignore until the
-update's marker appears in `<root>/_updates`. Nothing is ever deleted. One job may write at a time.
+So every write goes to a new folder under `<root>/<table>`, which readers ignore until the next numbered state
+file in `<root>/_updates` names it. Nothing is ever deleted. One job may write at a time.
 """
 
+import json
+import string
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlink.scratch import small_frame
 from firmlink.sources import files
 
-_REPLACE, _APPEND = "replace", "append"
+_REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
 
 
 class MissingTable(LookupError):
     """The table has not been published yet."""
 
 
+@dataclass(frozen=True)
+class _State:
+    """What is published after `number` updates: each table's folders and upsert key, and each job's last label."""
+
+    number: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    keys: dict[str, str] = field(default_factory=dict)
+    labels: dict[str, str] = field(default_factory=dict)
+
+
 class Warehouse:
     """The published tables under one root folder."""
 
@@ -32,20 +46,21 @@ class Warehouse:
         self.root = root
         self._format = {"format": file_format, **(options or {})}
         self._known_schemas: dict[str, StructType] = {}
+        self._last_seen = _State()
 
     def has(self, table: str) -> bool:
         """Whether the table has been published."""
-        return bool(self.folders(table))
+        return table in self._state().folders
 
     def read(self, table: str, empty_schema: str | None = None) -> DataFrame:
         """The table as it is now; later updates do not change the result.
 
         A table that was never published is an error, unless `empty_schema` says what it looks like.
         """
-        folders = self.folders(table)
-        if not folders and empty_schema:
+        state = self._state()
+        if table not in state.folders and empty_schema:
             return small_frame(self.spark, [], empty_schema)
-        return self._load(table, folders)
+        return self.read_folders(table, state.folders.get(table, []), state.keys.get(table))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in an update of its own and return it as stored."""
@@ -53,33 +68,37 @@ class Warehouse:
             return update.replace(table, rows)
 
     @contextmanager
-    def update(self, label: str = "update") -> Iterator["Update"]:
-        """Collect changes to any tables and publish them together, unless the block raises."""
-        update = Update(self)
+    def update(self, label: str = "update", start_over: bool = False) -> Iterator["Update"]:
+        """Collect changes to any tables and publish them together, unless the block raises.
+
+        With `start_over`, the tables that the update does not write are no longer published.
+        """
+        update = Update(self, self._state())
         yield update
-        files.touch(self.spark, f"{self.root}/_updates/{len(self._published()) + 1:010d}.{update.id}.{label}")
+        old = self._state()
+        labels = old.labels | {label.rstrip(string.digits): label}
+        folders = update.folders if start_over else old.folders | update.folders
+        new = _State(old.number + 1, folders, old.keys | update.keys, labels)
+        files.create_whole(self.spark, self._state_file(new.number), json.dumps(asdict(new)))
+        self._last_seen = new
 
     def was_applied(self, label: str) -> bool:
-        """Whether an update with this label has been published. This is how a stream skips a replayed batch."""
-        return label in self._published().values()
+        """Whether this is the last published of the labels that differ only in a closing number.
+
+        This is how a stream skips a replayed batch.
+        """
+        return label in self._state().labels.values()
 
     def folders(self, table: str) -> list[str]:
-        """The folders that make up the table: its last replacement and what was appended since."""
-        written = dict(name.partition(".")[::2] for name in files.list_names(self.spark, f"{self.root}/{table}"))
-        current: list[str] = []
-        for update_id in self._published():
-            if update_id in written:
-                if written[update_id] == _REPLACE:
-                    current = []
-                current.append(f"{self.root}/{table}/{update_id}.{written[update_id]}")
-        return current
+        """The folders that make up the table: its last replacement and what was appended or upserted since."""
+        return [f"{self.root}/{table}/{name}" for name in self._state().folders.get(table, [])]
 
     def tables(self) -> list[str]:
         """The names of the published tables."""
-        return [name for name in files.list_names(self.spark, self.root) if name[0].isalnum() and self.has(name)]
+        return sorted(self._state().folders)
 
     def compact(self, most_folders: int = 16) -> None:
-        """Rewrite every table that consists of more folders than this as one."""
+        """Rewrite every table that consists of more folders than this as one, with its upserts folded in."""
         with self.update("compact") as update:
             for table in self.tables():
                 if len(self.folders(table)) > most_folders:
@@ -95,44 +114,66 @@ class Warehouse:
         }
         return sorted(stored.difference(*map(self.folders, tables)))
 
-    def write_folder(self, table: str, name: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
-        """Write one new folder of a table for an `Update`, and return its rows as stored."""
-        folder = f"{self.root}/{table}/{name}"
-        rows.write.save(folder, partitionBy=partition_by, **self._format)
+    def write_folder(self, table: str, name: str, rows: DataFrame, partition_by: str | None) -> None:
+        """Write one new folder of a table for an `Update`."""
+        rows.write.save(f"{self.root}/{table}/{name}", partitionBy=partition_by, **self._format)
         self._known_schemas[table] = rows.schema
-        return self._load(table, [folder])
-
-    def _published(self) -> dict[str, str]:
-        """The label of every published update by its id, oldest first."""
-        return dict(name.split(".", 2)[1:] for name in files.list_names(self.spark, f"{self.root}/_updates"))
 
-    def _load(self, table: str, folders: list[str]) -> DataFrame:
-        if not folders:
+    def read_folders(self, table: str, names: list[str], key: str | None = None) -> DataFrame:
+        """The rows of some folders of a table, without those whose `key` a later upsert among them holds."""
+        if not names:
             raise MissingTable(f"{self.root} has no table {table}")
-        paths = [files.escape_glob(folder) for folder in folders]
+        first_upsert = next((place for place, name in enumerate(names) if name.endswith(_UPSERT)), None)
+        if not first_upsert:
+            return self._scan(table, names)
+        older = self._scan(table, names[:first_upsert])
+        folder = F.expr("split_part(_metadata.file_path, '/', -2)")
+        newer = self._scan(table, names[first_upsert:]).withColumn("_folder", folder)
+        latest = newer.where(F.col("_folder").endswith(_UPSERT)).groupBy(key).agg(F.max("_folder").alias("_latest"))
+        current = newer.join(latest, key, "left").where("(_folder < _latest) IS NOT TRUE")
+        return current.select(*older.columns).unionByName(older.join(latest, key, "left_anti"))
+
+    def _scan(self, table: str, names: list[str]) -> DataFrame:
+        paths = [files.escape_glob(f"{self.root}/{table}/{name}") for name in names]
         rows = self.spark.read.load(paths, schema=self._known_schemas.get(table), **self._format)
         self._known_schemas.setdefault(table, rows.schema)
         return rows
 
+    def _state(self) -> _State:
+        """The newest state. Its file is found by doubling and halving steps, so the old ones are never listed."""
+        state = self._last_seen
+        number, step = state.number, 1
+        while step:
+            if files.exists(self.spark, self._state_file(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number > state.number:
+            state = self._last_seen = _State(**json.loads(files.read_text(self.spark, self._state_file(number))))
+        return state
+
+    def _state_file(self, number: int) -> str:
+        return f"{self.root}/_updates/{number:010d}.json"
+
 
 class Update:
     """Changes that are written but not yet visible to readers of the warehouse. Each table changes at most once."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, before: _State):
         self.warehouse = warehouse
-        self.id = uuid.uuid4().hex
-        self._written: dict[str, tuple[str, DataFrame]] = {}
+        self.folders: dict[str, list[str]] = {}
+        self.keys: dict[str, str] = {}
+        self._before = before
+        self._id = f"{before.number + 1:010d}-{uuid.uuid4().hex}"
 
     def has(self, table: str) -> bool:
         """Whether the table will exist once this update is published."""
-        return table in self._written or self.warehouse.has(table)
+        return table in self.folders or table in self._before.folders
 
     def read(self, table: str) -> DataFrame:
         """The table as it will be once this update is published."""
-        if table not in self._written:
-            return self.warehouse.read(table)
-        mode, rows = self._written[table]
-        return self.warehouse.read(table).unionByName(rows) if mode == _APPEND and self.warehouse.has(table) else rows
+        names = self.folders.get(table) or self._before.folders.get(table, [])
+        return self.warehouse.read_folders(table, names, self.keys.get(table) or self._before.keys.get(table))
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored. Only a table with rows can be partitioned."""
@@ -143,14 +184,24 @@ class Update:
         return self._write(table, rows, _APPEND)
 
     def upsert(self, table: str, rows: DataFrame, key: str) -> DataFrame:
-        """Replace the rows with an equal key, insert the others and delete nothing. Returns the whole table."""
-        if self.warehouse.has(table):
-            rows = rows.unionByName(self.warehouse.read(table).join(rows.select(key), key, "left_anti"))
+        """Replace the rows with an equal key, insert the others and delete nothing. Returns the whole table.
+
+        Only `rows` are written. Readers leave out the rows that they replace, until `compact` folds them in.
+        """
+        self.keys[table] = key
+        self._write(table, rows, _UPSERT if self.has(table) else _REPLACE)
+        return self.read(table)
+
+    def merge(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """An upsert that is folded in at once, for `rows` that replace most of the table anyway."""
+        if self.has(table):
+            rows = rows.unionByName(self.read(table).join(rows.select(key), key, "left_anti"))
         return self.replace(table, rows)
 
     def _write(self, table: str, rows: DataFrame, mode: str, partition_by: str | None = None) -> DataFrame:
-        if table in self._written:
+        if table in self.folders:
             raise ValueError(f"This update has already changed {table}.")
-        stored = self.warehouse.write_folder(table, f"{self.id}.{mode}", rows, partition_by)
-        self._written[table] = (mode, stored)
-        return stored
+        name = f"{self._id}.{mode}"
+        self.warehouse.write_folder(table, name, rows, partition_by)
+        self.folders[table] = [name] if mode == _REPLACE else [*self._before.folders.get(table, []), name]
+        return self.warehouse.read_folders(table, [name])

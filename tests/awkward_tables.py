@@ -122,6 +122,11 @@ def write_awkward_tables(folder, seed=1):
         crm_updates=updates + updates[:9],
         pair_reviews=reviews,
         build_audit=[(draw.choice(models), draw.randrange(3), draw.choice("abc"), moment()) for _ in range(230)],
+        corrected_files=[
+            (name, moment(), text) for name, text in _files(draw, values).items() if name[0] in "_xm"
+        ]
+        + [("gone.csv", moment(), csv_text([values()])), ("z.csv", moment(), csv_text([]))],
+        postal_directory=[(range_id, *_postal_entry(draw)) for range_id in draw.sample(range(1000), 150)],
     )
 
 
@@ -168,6 +173,12 @@ def _relay(draw):
     return records
 
 
+def _postal_entry(draw):
+    street = draw.choice(["Elm Street", "ELM ST", "Elm", "Elm S", "Elm St Suite 4", "Oak Rd", "Quarry", "?", None])
+    ends = (draw.choice(choices) for choices in ([-5, 1, 9, 12, 300, None], [9, 11, 12, 999, 2**62, None]))
+    return street, *ends, *(draw.choice(POOLS[field]) for field in ("zip", "city", "state"))
+
+
 def _files(draw, values):
     files = {"empty.csv": "", "header.csv": csv_text([]), "upper.CSV": csv_text([values()]), "notes.txt": "a,b\n1,2\n"}
     for name in FILE_NAMES:

@@ -8,7 +8,7 @@ import pytest
 from firmlink import settings
 from firmlink.session import open_session
 from firmlink.sources.warehouse import Warehouse
-from tests.awkward_tables import write_awkward_tables, write_respelled_tables
+from tests.awkward_tables import write_awkward_tables, write_respelled_tables, write_tables
 from tests.helpers import session_with
 
 
@@ -31,7 +31,7 @@ def spark():
 @pytest.fixture(scope="session")
 def crowded_spark(spark):
     """A session in which a handful of rows crowd a block, so that small inputs take the paths meant for hot keys."""
-    return session_with(spark, {settings.BLOCK_LIMIT: 6, settings.COPY_LIMIT: 6, settings.GRAPH_REMAINDER: 2})
+    return session_with(spark, {settings.BLOCK_LIMIT: 6, settings.GRAPH_REMAINDER: 2})
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +65,13 @@ def respelled_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))

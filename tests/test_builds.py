@@ -11,6 +11,7 @@ from firmlink.operators.checks import ChecksFailed
 from firmlink.plans import catalog, export
 from firmlink.plans.build import BuildOptions, extend_build, run_build
 from firmlink.plans.runs import Run
+from firmlink.plans.suite import run_suite
 from firmlink.queries.builds import rerun_import
 from firmlink.sources.tables import read_inputs
 from firmlink.sources.warehouse import Warehouse
@@ -91,7 +92,7 @@ def test_a_failed_strict_build_stores_its_offenders_and_changes_nothing_else(spa
     assert sizes == [1, 0, 3]
 
 
-def test_extending_with_early_records_and_mass_copies_equals_one_build(crowded_spark, awkward_dir, tmp_path):
+def test_extending_with_early_records_and_many_copies_equals_one_build(crowded_spark, awkward_dir, tmp_path):
     warehouse, inputs = Warehouse(crowded_spark, str(tmp_path)), read_inputs(crowded_spark, awkward_dir)
     first = "source_file >= 'a-1' AND row_num < 1000"
     run_build(warehouse, replace(inputs, records=inputs.records.where(first)))
@@ -103,9 +104,29 @@ def test_extending_with_early_records_and_mass_copies_equals_one_build(crowded_s
     }
     for table, name in statements.items():
         expected = stated(awkward_dir, name)
-        assert_same_rows(result.tables[table].drop("run_timestamp").toArrow(), expected)
+        assert_same_rows(warehouse.read(table).drop("run_timestamp").toArrow(), expected)
         assert result.row_counts[table] == len(expected)
-    assert warehouse.read(catalog.DUPLICATE_REPORT).count() < result.row_counts[catalog.DUPLICATE_REPORT] / 4
+
+
+def test_every_pair_of_a_thousand_copies_is_stored_audited_named_exported_and_checked(spark, warehouse, tmp_path):
+    def sizes(result):
+        stored = sum(len(pq.read_table(folder, columns=[])) for folder in warehouse.folders(catalog.DUPLICATE_REPORT))
+        named = reader.table(f"copies.{catalog.DUPLICATE_REPORT}").count()
+        return {stored, named, result.row_counts[catalog.DUPLICATE_REPORT]}
+
+    reader = spark.newSession()
+    inputs = inputs_of(spark, records=[record("a", number, "Willow Works") for number in range(1, 1002)])
+    assert sizes(run_build(warehouse, inputs, BuildOptions(namespace="copies"))) == {500_500}
+    late = inputs_of(spark, records=[record("b", 1, "Willow Works")])
+    assert sizes(extend_build(warehouse, late.records, inputs.aliases)) == {501_501}
+    assert {500_500, 501_501} < {entry.row_count for entry in warehouse.read(catalog.AUDIT).collect()}
+    report = {catalog.DUPLICATE_REPORT: warehouse.read(catalog.DUPLICATE_REPORT)}
+    exported_report = export.export_relations(report, str(tmp_path / "export"), report)
+    assert export.count_exported(exported_report, report).first().row_count == 501_501
+
+    with warehouse.update() as update:
+        update.append(catalog.DUPLICATE_REPORT, warehouse.read(catalog.DUPLICATE_REPORT).limit(1))
+    assert list(run_suite(warehouse, inputs.aliases).failed) == ["unique_candidate_pairs"]
 
 
 def test_a_rerun_audits_the_same_counts_again(spark, sample_dir):

@@ -1,8 +1,10 @@
 """The commands that build from tables, look into a warehouse and run queries."""
 
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from firmlink import cli
@@ -19,14 +21,44 @@ def stored(spark, tmp_path_factory):
         folder,
         crm_company=[company(1, "Willow Works"), company(2, "Boxed", "PO Box 7")],
         purchased_company=[record("a", 1, "Willow Worsk"), record("a", 2, "Boxed", "PO Box 7")],
+        pair_reviews=[(1, "a", 1, 1, True, datetime(2024, 1, 1, tzinfo=UTC))],
     )
     tables = {"master": "crm_company", "records": "purchased_company", "aliases": "company_name_aliases"}
     inputs = [f"--{option}={folder}/{table}.parquet" for option, table in tables.items()]
     option = f"--warehouse={folder}/warehouse"
-    assert cli.main(["build", option, *inputs, "--exact-copies", "--thresholds", "0.99", "0.7", "0.99"]) == 0
+    rule = ["--exact-copies", "--thresholds", "0.99", "0.7", "0.99"]
+    assert cli.main(["build", option, *inputs, *rule, "--keep-scored-pairs"]) == 0
     return option
 
 
+def input_option(stored, option, table):
+    return f"--{option}={Path(stored.partition('=')[2]).parent}/{table}.parquet"
+
+
+def test_a_decision_is_explained_from_the_stored_pairs(stored, capsys):
+    cli.main(["explain", stored, "a", "1", "1", "--thresholds", "0.99", "0.7", "0.99"])
+    assert "|name|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_list_is_scored_with_what_an_earlier_command_learned(stored, tmp_path):
+    tables = {"master": "crm_company", "records": "purchased_company", "aliases": "company_name_aliases"}
+    score = ["score", stored, *(input_option(stored, *table) for table in tables.items()), f"--to={tmp_path}/scores"]
+    assert cli.main(score) == 1
+    assert cli.main(["learn", stored, input_option(stored, "reviews", "pair_reviews")]) == cli.main(score) == 0
+    scores = pq.read_table(tmp_path / "scores").to_pylist()
+    assert len(scores) == 4
+    assert [tuple(row.values()) for row in scores if row["tuned_match"]] == [("a-001", 1, 1.0, True, True)]
+
+
+def test_an_export_of_chosen_tables_replaces_the_one_before(stored, capsys, tmp_path):
+    command = ["export-tables", stored, input_option(stored, "aliases", "company_name_aliases"), f"--to={tmp_path}"]
+    for table in ("stg_company", "trn_scored_pairs"):
+        cli.main([*command, table])
+        names = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+        assert len(names) == 12 and [name for name in names if not name.endswith("_sample")] == [table]
+    assert cli.main([*command, "no_such_table"]) == 1
+
+
 def test_the_chosen_rule_decides_what_a_search_finds(stored, capsys):
     cli.main(["search", stored, " WILLOW WORSK "])
     assert "a-001" in capsys.readouterr().out

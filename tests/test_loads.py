@@ -1,13 +1,17 @@
 """The recurring load, driven through the command line as an operator would."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlink import cli
 from firmlink.plans import catalog, runs
-from firmlink.plans.build import Build
+from firmlink.plans.build import Build, BuildOptions
+from firmlink.plans.loads import Landing, Loader
+from firmlink.rules import DEFAULT_RULE, MatchRule
 from firmlink.schemas import MASTER_COLUMNS
 from firmlink.scratch import small_frame
-from tests.helpers import company, csv_text, listed, rows_of
+from firmlink.sources import drop_folder
+from tests.helpers import company, csv_text, inputs_of, listed, rows_of
 
 
 @pytest.fixture
@@ -110,6 +114,48 @@ def test_a_strict_load_fails_until_the_nameless_records_are_quarantined(site, wa
     assert rows_of(warehouse.read(catalog.QUARANTINE), "record_key", "company_name") == [("a-001", "???")]
 
 
+def test_a_strict_load_succeeds_once_the_file_is_corrected_and_counts_all_its_lists(site, warehouse, monkeypatch):
+    monkeypatch.setattr(drop_folder, "_FILES_PER_PAGE", 2)
+    site.drop("a", "?????", "Marlow Fuel")
+    site.drop("b", "Zorva Tools")
+    site.drop("c", "Quill")
+    assert site.run("load-all", "--strict") == 1
+    site.drop("a", "Quill", "Marlow Fuel")
+    assert site.run("load-all", "--strict") == 0
+    assert matches(warehouse) == {"a-001": None, "a-002": None, "b-001": None, "c-001": "a-001"}
+    assert history(warehouse) == [(1, "load_all", "c", 3, 4)]
+
+    published = warehouse.folders(catalog.VERDICTS)
+    site.drop("a", "Quill", "Marlow Fuel")
+    site.drop("d", "Still Pending")
+    site.run("reload", "--strict")
+    assert warehouse.folders(catalog.VERDICTS) == published
+
+
+def test_changed_settings_change_verdicts_although_nothing_is_pending(site, warehouse, tmp_path):
+    site.set_master(company(1, "Ox"), company(2, "Quill"), company(3, "Zorva Tools"))
+    (site.folder / "a.csv").write_text("company_name,address_1,zip\nOx Enterprises,9 Elm St,11111\n")
+    (site.folder / "b.csv").write_text("company_name,address_1,Postcode\nQuill,9 Elm St,11111\n")
+    (site.folder / "c.csv").write_text("company_name,address_1,city,state\nZorva Tools,9 Elm St,Alder,QA\n")
+    # The directory is made up for the test.
+    directory = tmp_path / "directory.csv"
+    directory.write_text("range_id,street,first_number,last_number,zip,city,state\n1,Elm Street,1,99,11111,Alder,QA\n")
+    site.run("load-all")
+    assert matches(warehouse) == {"a-001": None, "b-001": None, "c-001": None}
+    site.run("load-next", "--suffix=Enterprises", "--column=zip=Postcode", "--postal-directory", directory)
+    assert matches(warehouse) == {"a-001": "1", "b-001": "2", "c-001": "3"}
+
+
+def test_another_scorer_of_the_same_name_is_noticed(spark, site, warehouse):
+    site.drop("a", "Quill")
+    inputs, seen = inputs_of(spark, [company(1, "Willow Works")]), []
+    for scorer in (lambda one, other: (one == other).cast("double"), lambda one, other: F.lit(1.0)):
+        options = BuildOptions(MatchRule(DEFAULT_RULE.tiers, scorer))
+        Loader(Landing(warehouse, str(site.folder)), inputs.master, inputs.aliases, options).load_next()
+        seen.append(matches(warehouse))
+    assert seen == [{"a-001": None}, {"a-001": "1"}]
+
+
 def test_the_stream_takes_each_file_once_empty_and_hidden_ones_too(site, warehouse):
     site.drop("b", "Quill")
     site.drop("empty")

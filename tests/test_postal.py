@@ -3,7 +3,8 @@
 import pytest
 
 from firmlink.operators.best_match import verdicts
-from firmlink.operators.postal import DIRECTORY_SCHEMA, certify_addresses
+from firmlink.operators.postal import certify_addresses
+from firmlink.schemas import POSTAL_SCHEMA
 from firmlink.scratch import materialize, small_frame
 from tests.helpers import company, record, rows_of, staged
 
@@ -30,9 +31,11 @@ def certified(spark):
         record("a", 6, "Huge", "9" * 30 + " Elm St", "02134"),
         record("a", 7, "Rural", "5 County Route 58", "02134", **IN_ALDER),
         record("a", 8, "Upstairs", "5 Elm Street #12", "02134", **IN_ALDER),
+        record("a", 9, "Elsewhere", "45 Quarry Hollow Ave SW", "02134"),
     ]
     rows = staged(spark, [company(1, "Zorva", "150 Quarry Hollow Avenue", "02135")], records)
-    return materialize(certify_addresses(rows, small_frame(spark, DIRECTORY, DIRECTORY_SCHEMA)))
+    directory = small_frame(spark, [(range_id, *entry) for range_id, entry in enumerate(DIRECTORY)], POSTAL_SCHEMA)
+    return materialize(certify_addresses(rows, directory))
 
 
 def test_addresses_are_verified_corrected_or_left_alone(certified):
@@ -46,6 +49,7 @@ def test_addresses_are_verified_corrected_or_left_alone(certified):
         ("a-006", "9" * 30 + " elm st", "02134", None, "not_found"),
         ("a-007", "5 county route 58", "02134", "alder", "verified"),
         ("a-008", "5 elm st 12", "02134", "alder", "verified"),
+        ("a-009", "45 quarry hollow ave sw", "02134", None, "not_found"),
     ]
 
 

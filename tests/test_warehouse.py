@@ -1,5 +1,6 @@
 """Replacing, appending and upserting tables, all or nothing."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from firmlink.scratch import small_frame
@@ -55,6 +56,29 @@ def test_an_upsert_replaces_whole_rows_inserts_new_ones_and_deletes_none(warehou
     assert rows_of(warehouse.read("names")) == [(1, "a"), (2, None), (3, "c"), (4, "d")]
 
 
+def test_an_upsert_writes_only_its_own_rows_until_it_is_folded_in(spark, warehouse, table):
+    warehouse.replace("names", spark.range(100_000).selectExpr("id", "'old' AS name"))
+    for name in ("first", "second"):
+        with warehouse.update() as update:
+            update.upsert("names", table((7, name)), "id")
+        assert len(pq.read_table(warehouse.folders("names")[-1])) == 1
+    with warehouse.update() as update:
+        update.append("names", table((-1, "appended")))
+    for _ in ("as upserted", "as compacted"):
+        names = Warehouse(spark, warehouse.root).read("names")
+        assert rows_of(names.groupBy("name").count()) == [("appended", 1), ("old", 99_999), ("second", 1)]
+        warehouse.compact(most_folders=1)
+    assert len(warehouse.folders("names")) == 1
+
+
+def test_a_reopened_warehouse_finds_the_last_of_many_updates(spark, warehouse):
+    for batch in range(21):
+        with warehouse.update(f"job-{batch}"):
+            pass
+        reopened = Warehouse(spark, warehouse.root)
+        assert reopened.was_applied(f"job-{batch}") and not reopened.was_applied(f"job-{batch + 1}")
+
+
 def test_compacting_keeps_the_rows_and_frees_the_old_folders(warehouse, table):
     for number in range(3):
         with warehouse.update() as update:
