@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from firmlink.operators import deliverables
 from firmlink.operators.best_match import verdicts
-from firmlink.operators.copies import duplicate_groups, group_copies
+from firmlink.operators.copies import group_copies, link_variants_of
+from firmlink.operators.counting import Counting
 from firmlink.operators.graph import connected_components, follow_chains
 from firmlink.operators.ranking import sort_rows, with_position
 from firmlink.operators.skew import lookup
@@ -76,7 +77,8 @@ def clusters_to_review(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataF
         F.expr(f"count_if({deliverables.IS_NEW}) AS new_records"),
         F.expr("count(DISTINCT name_match) AS distinct_names"),
     )
-    pairs = duplicate_groups(group_copies(members, (*rule.compared_columns, "cluster_id")), rule)
+    groups = group_copies(members, (*rule.compared_columns, "cluster_id"))
+    pairs = link_variants_of(groups, Counting.of(rule), "cluster_id")
     cohesion = pairs.groupBy("record.cluster_id").agg(
         F.expr("sum(pairs) AS duplicate_pairs"), F.expr("min(name_sim) AS weakest_name_sim")
     )

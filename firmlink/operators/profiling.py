@@ -1,6 +1,7 @@
 """Profiles of the match keys and the blocking: what is filled, what is common and what it costs to compare."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from firmlink.functions.display import source_label
 from firmlink.functions.normalize import blank_to_null
 from firmlink.operators.blocking import agree_on, is_filled
-from firmlink.operators.copies import duplicate_groups, group_copies, pair_groups
+from firmlink.operators.copies import group_copies, link_variants_of, pair_groups
+from firmlink.operators.counting import Counting, key_sets
 from firmlink.operators.pairs import MATCHED_SIDE, with_scores
 from firmlink.operators.ranking import top_per_group
 from firmlink.operators.staging import IS_MASTER, IS_RECORD
-from firmlink.rules import BLOCKING_KEYS, PASSES, SAME_STREET_KEYS
+from firmlink.rules import BLOCKING_KEYS, DEFAULT_RULE, PASSES, SAME_STREET_KEYS
 from firmlink.scratch import materialize, small_frame
 
 PROFILED_KEYS = ("name_match", "address_norm", "street_num", "city_norm", "state_norm", "zip5", "phone10", "web_domain")
@@ -46,6 +48,8 @@ def estimate_distinct_keys(rows: DataFrame) -> DataFrame:
     per_source = _with_source(rows).groupBy("source").agg(F.count("*").alias("total_rows"), *sketches)
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(key)).alias(name) for name, key in COUNTED_KEYS.items())
     with_all = per_source.withColumn("source", F.expr("explode(array(source, 'all'))"))
+    no_rows = small_frame(rows.sparkSession, [("all", 0)], "source string, total_rows bigint")
+    with_all = with_all.unionByName(no_rows, allowMissingColumns=True)
     return with_all.groupBy("source").agg(F.sum("total_rows").alias("total_rows"), *estimates)
 
 
@@ -86,10 +90,8 @@ def pass_yield(rows: DataFrame) -> DataFrame:
     and exclusion over all sets gives the pairs of one pass alone. A set of passes is a bit mask, `passes`.
     """
     groups = group_copies(rows)
-    agreed = _bit_mask(map(agree_on, BLOCKING_KEYS))
-    duplicates = duplicate_groups(groups).selectExpr(f"{agreed} AS passes", "0L AS candidates", "pairs AS duplicates")
     zeros = small_frame(rows.sparkSession, [(_ALL_PASSES, 0, 0)], "passes int, candidates bigint, duplicates bigint")
-    counts = _candidates_per_block(groups).unionByName(duplicates).unionByName(zeros)
+    counts = _candidates_per_block(groups).unionByName(_duplicates_per_set(groups)).unionByName(zeros)
     per_set = counts.groupBy("passes").agg(*(F.sum(name).alias(name) for name in ("candidates", "duplicates")))
 
     named = per_set.select("*", F.posexplode(F.lit(list(PASSES))).alias("bit", "pass_name"))
@@ -150,6 +152,28 @@ def _candidates_per_block(groups: DataFrame) -> DataFrame:
     return sizes.selectExpr("passes", f"{_BLOCK_PAIRS} AS candidates", "0L AS duplicates")
 
 
+def _duplicates_per_set(groups: DataFrame) -> DataFrame:
+    """Signed counts that add up to the duplicate pairs which agree on exactly a set of `passes`.
+
+    Pairs that need no address are counted for each set that they agree on at least. Such a count goes to the subsets
+    with alternating signs. The other pairs are formed, and say for themselves what they agree on.
+    """
+    counting = Counting.of(DEFAULT_RULE)
+    contact_keys = counting.by_name.full_keys
+    sets = tuple(chosen for chosen in key_sets(SAME_STREET_KEYS) if set(chosen) & set(contact_keys))
+    contact_passes = sum(1 << SAME_STREET_KEYS.index(key) for key in contact_keys)
+    links = link_variants_of(groups, replace(counting, key_sets=sets))
+    per_set = links.groupBy(
+        F.expr(f"{_bit_mask(map(agree_on, BLOCKING_KEYS))} AS agreed"),
+        F.expr(f"record.pass_no < {len(sets)} AS at_least"),
+    ).agg(F.expr("sum(abs(pairs)) AS pairs"))
+    subsets = per_set.withColumn("passes", F.expr(f"explode(sequence(1, {_ALL_PASSES}))")).where(
+        f"passes = agreed OR at_least AND passes & agreed = passes AND passes & {contact_passes} > 0"
+    )
+    signed = "IF(bit_count(agreed ^ passes) % 2 = 0, pairs, -pairs)"
+    return subsets.selectExpr("passes", "0L AS candidates", f"{signed} AS duplicates")
+
+
 def _with_source(rows: DataFrame) -> DataFrame:
     return rows.withColumn("source", source_label(F.col("source_file")))
 

@@ -1,17 +1,19 @@
 """Draw pairs for stewards to label, evenly from each band of the name score."""
 
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.copies import distinct_profiles, with_profile
+from firmlink.operators.blocking import found_first
+from firmlink.operators.counting import Counting, distinct_variants
 from firmlink.operators.labels import PAIR, compare_named_pairs, shares_any, with_record_key
-from firmlink.operators.pairs import pair_up, with_scores
+from firmlink.operators.pairs import with_scores
 from firmlink.operators.ranking import top_per_group
 from firmlink.operators.skew import lookup
 from firmlink.operators.staging import IS_MASTER, IS_RECORD
-from firmlink.rules import SAME_STREET_KEYS
+from firmlink.rules import BLOCKING_KEYS, SAME_STREET_KEYS, MatchRule, Tier
 from firmlink.scratch import materialize, measure
 
 BAND_LIMITS = (0.70, 0.80, 0.85, 0.95)
@@ -24,18 +26,19 @@ _OVERSAMPLING = 100
 def review_sample(rows: DataFrame, reviews: DataFrame, per_band: int = PAIRS_PER_BAND, seed: int = 0) -> DataFrame:
     """A repeatable random draw from the unreviewed candidates of a record and a master row at one street number.
 
-    Copies make far more pairs than could be listed, so the draw has two steps. Rows are dealt at random into
+    Chains make far more pairs than could be listed, so the draw has two steps. Rows are dealt at random into
     lots, and only pairs within a lot are formed, which gives every pair of a band the same chance. The sample
     is then drawn from those.
     """
     reviewed = with_record_key(reviews).select(*PAIR).distinct()
-    records, master = (with_profile(rows).where(side) for side in (IS_RECORD, IS_MASTER))
-    scored = with_scores(pair_up(distinct_profiles(records), distinct_profiles(master), SAME_STREET_KEYS, "true"))
+    counting = Counting.of(MatchRule((Tier(BLOCKING_KEYS),)))
+    records, master = (counting.entries(rows.where(side)) for side in (IS_RECORD, IS_MASTER))
+    scored = with_scores(counting.candidates(distinct_variants(records), distinct_variants(master), "true"))
     links = materialize(
         scored.selectExpr(
-            "record.profile",
-            "target.profile AS master_profile",
-            "record.copies * target.copies AS pairs",
+            "record.variant",
+            "target.variant AS master_variant",
+            "sign * record.copies * target.copies AS pairs",
             "name_sim",
             f"{_BAND} AS band",
         )
@@ -57,13 +60,18 @@ def review_sample(rows: DataFrame, reviews: DataFrame, per_band: int = PAIRS_PER
 def _pairs_within_lots(
     records: DataFrame, master: DataFrame, links: DataFrame, lots: Mapping[int, int], seed: int
 ) -> DataFrame:
+    """Each pair of a lot once: under the first single key that it shares."""
     lot = F.expr(f"pmod(xxhash64({seed}, row_id), {_by_band(lots)})")
-    linked = lookup(records.select("profile", "row_id"), links, ["profile"], "inner").withColumn("lot", lot)
-    companies = master.selectExpr("profile AS master_profile", "row_id", "row_num AS company_id")
-    in_bands = lookup(companies, links.select("master_profile", "band").distinct(), ["master_profile"], "inner")
+    has_single_key = f"variant.pass_no < {len(BLOCKING_KEYS)}"
+    records, master, links = (rows.where(has_single_key) for rows in (records, master, links))
+    keys = F.struct("pass_no", *dict.fromkeys(chain(*SAME_STREET_KEYS)))
+    linked = lookup(records.select("variant", "row_id", keys.alias("record")), links, ["variant"], "inner")
+    companies = master.select(F.expr("variant AS master_variant"), "row_id", "row_num", keys.alias("target"))
+    in_bands = lookup(companies, links.select("master_variant", "band").distinct(), ["master_variant"], "inner")
     dealt = in_bands.withColumn("lot", lot).drop("row_id")
-    formed = linked.join(dealt, ["lot", "band", "master_profile"])
-    return formed.selectExpr("row_id AS record_key", "company_id", "name_sim", "band")
+    formed = linked.withColumn("lot", lot).join(dealt, ["lot", "band", "master_variant"])
+    once = formed.where(found_first(SAME_STREET_KEYS))
+    return once.selectExpr("row_id AS record_key", "row_num AS company_id", "name_sim", "band")
 
 
 def _by_band(values: Mapping[int, int]) -> str:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from firmlink.operators.best_match import best_matches, new_records, verdicts
 from firmlink.operators.blocking import is_filled
 from firmlink.operators.contenders import Preference, contending_pairs, highest_first
-from firmlink.operators.copies import distinct_profiles, with_profile
+from firmlink.operators.counting import Counting, distinct_variants
 from firmlink.operators.deliverables import IS_NEW
 from firmlink.operators.pairs import HAS_NAME, PAIR_IDS, duplicate_pairs
 from firmlink.operators.ranking import first_per_group, top_per_group
 from firmlink.operators.skew import lookup, with_group_size
 from firmlink.operators.staging import IS_MASTER, IS_RECORD, as_records
+from firmlink.operators.variants import VARIANT
 from firmlink.rules import BLOCKING_KEYS, DEFAULT_RULE, MatchRule, Thresholds, Tier
 from firmlink.scratch import materialize
 
@@ -49,28 +50,32 @@ def master_duplicates(master_rows: DataFrame, rule: MatchRule = DEFAULT_RULE) ->
 def ambiguous_matches(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """The records that duplicate several master rows, with the number of those, the best and the runner-up.
 
-    Copies are compared once: of equal master rows only the two with the smallest ids can be named.
+    Variants are compared once, and of a variant's master rows only the two with the smallest ids can be named.
     """
-    rows = with_profile(rows, rule)
-    master = rows.where(IS_MASTER)
-    first_two = top_per_group(master, ["profile"], ["row_id"], 2).join(master.groupBy("profile").count(), "profile")
-    pairs = duplicate_pairs(distinct_profiles(rows.where(IS_RECORD)), materialize(first_two), rule, "true")
-    matches = materialize(
-        pairs.selectExpr(
-            "record.profile", "target.row_id", "name_sim", "IF(target.rank = 1, target.count, 0) AS master_rows"
+    counting, order = Counting.of(rule), [F.expr(highest_first("name_sim")), "company"]
+    records, master = (counting.entries(rows.where(side)).select("row_id", *VARIANT) for side in (IS_RECORD, IS_MASTER))
+    first_two = top_per_group(master, VARIANT, ["row_id"], 2).join(master.groupBy(*VARIANT).count(), list(VARIANT))
+    links = materialize(
+        counting.duplicates(distinct_variants(records), materialize(first_two)).selectExpr(
+            "record.variant", "target.row_id company", "name_sim", "IF(target.rank = 1, sign * target.count, 0) AS rows"
         )
     )
-    totals = matches.groupBy("profile").agg(F.expr("sum(master_rows) AS master_matches")).where("master_matches > 1")
-    ranked = top_per_group(matches, ["profile"], [F.expr(highest_first("name_sim")), "row_id"], 2)
-    leading = ranked.groupBy("profile").agg(
-        F.expr("min_by(bigint(row_id), rank) AS best_company_id"),
-        F.expr("min_by(name_sim, rank) AS best_name_sim"),
-        F.expr("max_by(bigint(row_id), rank) AS next_company_id"),
-        F.expr("max_by(name_sim, rank) AS next_name_sim"),
+    shortlists = top_per_group(links, ["variant"], order, 2).select("variant", "company", "name_sim", "rank")
+    totals = links.groupBy("variant").agg(F.sum("rows").alias("rows"))
+    offered = lookup(records, shortlists.join(totals, "variant"), ["variant"], "inner")
+    # A record has at most two offers from each pass.
+    per_record = offered.groupBy(F.col("row_id").alias("record_key")).agg(
+        F.expr("sum(rows) FILTER (WHERE rank = 1) AS master_matches"),
+        F.sort_array(F.collect_set(F.struct(*order, "name_sim"))).alias("ranked"),
+    )
+    return per_record.where("master_matches > 1").selectExpr(
+        "record_key",
+        "master_matches",
+        "bigint(ranked[0].company) AS best_company_id",
+        "ranked[0].name_sim AS best_name_sim",
+        "bigint(ranked[1].company) AS next_company_id",
+        "ranked[1].name_sim AS next_name_sim",
     )
-    records = rows.where(IS_RECORD).select("profile", "row_id")
-    ambiguous = lookup(records, totals.join(leading, "profile"), ["profile"], "inner")
-    return ambiguous.drop("profile").withColumnRenamed("row_id", "record_key")
 
 
 def near_misses(rows: DataFrame, min_name: float = NEAR_MISS_NAME) -> DataFrame:

@@ -9,12 +9,14 @@ from firmlink import settings
 from firmlink.operators.best_match import best_matches, best_of, verdicts
 from firmlink.operators.clusters import spanning_links
 from firmlink.operators.contenders import Preference, contending_pairs
-from firmlink.operators.copies import import_totals
+from firmlink.operators.copies import group_copies, import_totals, link_variants_of
+from firmlink.operators.counting import Counting
 from firmlink.operators.pairs import classify, describe_pairs, duplicate_pairs, pair_up
 from firmlink.operators.ranking import with_position
 from firmlink.operators.skew import lookup, with_group_size
 from firmlink.operators.staging import IS_RECORD
 from firmlink.queries.common import staged_rows
+from firmlink.queries.matching import candidate_pairs
 from firmlink.rules import BLOCKING_KEYS, DEFAULT_RULE, Thresholds, standard_rule
 from firmlink.scratch import small_frame
 from tests.helpers import plan_of, record, rows_of, session_with, staged
@@ -31,8 +33,9 @@ def copies(spark):
 def branches(spark):
     """One name, site and street number, but no two rows alike."""
     records = [
-        record("list", number, "Willow Works", f"9 Road {number}", str(number), website="willow.example")
+        record("list", number, "Willow Works", f"9 Road {number}", str(number), **contact)
         for number in range(1, ROWS + 1)
+        for contact in [{"website": "willow.example", "primary_phone_number": str(number)}]
     ]
     return staged(spark, records=records)
 
@@ -47,9 +50,12 @@ def test_verdicts_and_clusters_form_a_few_pairs_per_row(request, group):
     assert spanning_links(rows).count() < 2 * ROWS
 
 
-def test_pairs_of_copies_are_counted_by_multiplying(copies):
-    totals = import_totals(copies).first()
+@pytest.mark.parametrize("group", ["copies", "branches"])
+def test_pairs_are_counted_by_multiplying(request, group):
+    rows = request.getfixturevalue(group)
+    totals = import_totals(rows).first()
     assert (totals.duplicate_pairs, totals.companies_imported) == (ROWS * (ROWS - 1) // 2, 1)
+    assert link_variants_of(group_copies(rows), Counting.of(DEFAULT_RULE)).count() < 10
 
 
 def test_a_listed_block_is_cut_into_even_tiles(copies):
@@ -75,6 +81,11 @@ def test_the_name_screen_loses_no_duplicate(crowded_spark):
     assert duplicate_pairs(rows, rows, rule).count() == unscreened.count() > 1000
 
 
+def test_pairing_reads_only_the_columns_that_it_needs(spark, sample_dir):
+    scans = [line for line in plan_of(candidate_pairs(spark, sample_dir)).splitlines() if "Scan" in line]
+    assert scans and all("FileScan parquet" in scan and "name_match" not in scan for scan in scans)
+
+
 def test_matching_uses_only_equi_joins_and_partitioned_windows(copies):
     plan = plan_of(verdicts(copies))
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "SinglePartition", "BatchEvalPython"))
