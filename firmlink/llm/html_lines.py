@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # Elements by their part in a page, after the HTML standard.
-_UNSEEN = frozenset("script style title template noscript svg canvas iframe object audio video select textarea button".split())
+_UNSEEN = frozenset(
+    "script style title template noscript svg canvas iframe object audio video select textarea button".split()
+)
 _FURNITURE = frozenset("nav header footer aside form menu dialog search".split())
 _CONTAINERS = _FURNITURE | frozenset("main article section div center td th fieldset".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -101,7 +103,7 @@ class _Parser(HTMLParser):
         if tag in _VOID:
             return
         values = {name: value or "" for name, value in attrs}
-        is_unseen = is_unseen or tag in _UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+        is_unseen |= tag in _UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         if tag in _BLOCKS and not is_unseen:
             self.elements.append(element := _describe(tag, values, element))
         self._open.append((tag, element, is_unseen))
@@ -166,6 +168,6 @@ def _settle(elements: list[_Element]) -> None:
         if parent.is_article or element.tag not in _CONTAINERS:
             element.region = parent.region
         else:
-            has_like_siblings = not element.is_article and (element.classes or element.tag == "section" or element.lines < 2)
-            kind = (parent.region, element.tag, element.classes) if has_like_siblings else element
+            may_recur = element.classes or element.tag == "section" or element.lines < 2
+            kind = (parent.region, element.tag, element.classes) if may_recur and not element.is_article else element
             element.region = regions.setdefault(kind, len(regions) + 1)

@@ -50,7 +50,7 @@ class LanguageModel:
     def logits(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the softmax input from the mean embedding of all the text's subwords."""
         subwords = _Subwords(texts)
-        sums = np.column_stack([subwords.sum_by_text(dimension.take(subwords.buckets)) for dimension in self.embeddings])
+        sums = np.column_stack([subwords.sum_by_text(row.take(subwords.buckets)) for row in self.embeddings])
         return sums / np.maximum(subwords.counts, 1)[:, None] @ self.output
 
 

@@ -121,7 +121,12 @@ def cells_for_recall(
 
 
 def search(
-    index: MultiIndex, queries: DataFrame, neighbours: int, cells: int, shard_rows: int = 16384, tile_queries: int = 2048
+    index: MultiIndex,
+    queries: DataFrame,
+    neighbours: int,
+    cells: int,
+    shard_rows: int = 16384,
+    tile_queries: int = 2048,
 ) -> DataFrame:
     """The `neighbours` best entries in the nearest `cells` filled cells of each query (`vec_id`, `embedding`).
 
@@ -220,7 +225,10 @@ def _rank(queries: pa.Table, entries: pa.Table, dimensions: int, neighbours: int
     found = [pa.table({"query_id": vec_ids[:0], "vec_id": vec_ids[:0], "score": np.empty(0), "cell": cells[:0]})]
     for batch in queries.to_batches(_ROWS_AT_ONCE) if len(entries) else ():
         query_ids, sought = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], dimensions)
-        rough = _in_cells(sought, batch["cells"], vectors, cells) if "cells" in batch.column_names else sought @ vectors.T
+        if "cells" in batch.column_names:
+            rough = _in_cells(sought, batch["cells"], vectors, cells)
+        else:
+            rough = sought @ vectors.T
         rough[query_ids[:, None] == vec_ids] = -np.inf
         last = max(len(entries) - neighbours, 0)
         floors = np.partition(rough, last, axis=1)[:, last] - slack * np.linalg.norm(sought, axis=1)
@@ -236,7 +244,7 @@ def _rank(queries: pa.Table, entries: pa.Table, dimensions: int, neighbours: int
 
 
 def _in_cells(queries: np.ndarray, visited: pa.ListArray, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """The scores of each query with the entries, sorted by cell, of the cells that it visits; minus infinity elsewhere."""
+    """Each query's scores with the entries, sorted by cell, of the cells that it visits; minus infinity elsewhere."""
     scores = np.full((len(queries), len(vectors)), -np.inf)
     visitors = np.repeat(np.arange(len(queries)), visited.value_lengths().to_numpy())
     visits = visited.flatten().to_numpy()

@@ -19,6 +19,7 @@ _ROUNDS = 10
 # The years 1900 to 2099 have 17 * 4297 days.
 _FIRST_DAY, _DAY_GROUPS, _DAYS_PER_GROUP = "1900-01-01", 17, 4297
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_SPACED_ACCOUNT = r" [A-Z\d]{4}(?: (?![A-Z]{4})[A-Z\d]{4}){1,6}(?: \d{1,3})?"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
 
@@ -37,7 +38,8 @@ def date_format(pattern: str, layout: str) -> Format:
     def rewrite(value: Column, permute: Permute) -> Column:
         first_day = F.lit(_FIRST_DAY).cast("date")
         day = F.datediff(F.try_to_date(value, layout), first_day)
-        fields = _field(F.floor(day / _DAYS_PER_GROUP), 0, _DAY_GROUPS), _field(day % _DAYS_PER_GROUP, 0, _DAYS_PER_GROUP)
+        group, within = F.floor(day / _DAYS_PER_GROUP), day % _DAYS_PER_GROUP
+        fields = _field(group, 0, _DAY_GROUPS), _field(within, 0, _DAYS_PER_GROUP)
         new_day = _let(permute(F.array(*fields), F.lit("")), lambda new: new[0] * _DAYS_PER_GROUP + new[1])
         is_valid = day.between(0, _DAY_GROUPS * _DAYS_PER_GROUP - 1)
         return F.when(is_valid, F.date_format(F.date_add(first_day, new_day).cast("timestamp_ntz"), layout))
@@ -49,8 +51,8 @@ def _card(value: Column, permute: Permute) -> Column:
     """Numbers that pass the Luhn check. The first digit, which names the network, stays, and the check digit fits."""
 
     def luhn_sum(digits: Column) -> Column:
-        terms = F.transform(F.reverse(digits), lambda d, i: F.when(i % 2 == 0, d).when(d < 5, 2 * d).otherwise(2 * d - 9))
-        return F.aggregate(terms, F.lit(0), lambda total, term: total + term)
+        terms = F.transform(F.reverse(digits), lambda digit, place: digit * (1 + place % 2))
+        return F.aggregate(terms, F.lit(0), lambda total, term: total + F.when(term < 10, term).otherwise(term - 9))
 
     def completed(body: Column) -> Column:
         return F.array_append(body, F.pmod(-luhn_sum(F.array_append(body, 0)), F.lit(10)))
@@ -132,7 +134,7 @@ def _email(value: Column, permute: Permute) -> Column:
 
 FORMATS = (
     Format("email", r"\p{Alnum}[\w.%+-]{0,63}+@[\p{Alnum}-]{1,63}+(?:\.[\p{Alnum}-]{1,63}+){1,8}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4})(?: (?![A-Z]{4})[A-Z\d]{4}){1,6}(?: \d{1,3})?)", _iban),
+    Format("iban", rf"[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|{_SPACED_ACCOUNT})", _iban),
     Format("card", r"(?<!\d\.)[1-9]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("phone", r"\+1\d{10}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _north_american_phone),

@@ -29,7 +29,7 @@ class _Groups:
 
 @dataclass(frozen=True)
 class _Candidates:
-    """The windows of a block that may repeat, by first word and document, and the order in which their groups are sent."""
+    """A block's windows that may repeat, by first word and document, and the order in which their groups are sent."""
 
     words: Words
     starts: np.ndarray

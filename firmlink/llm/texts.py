@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firmlink.llm.arrays import ODD_MULTIPLIER, byte_grams, hash_spans, offsets_of, pack, portions, ranges, scramble, unpack
+from firmlink.llm.arrays import (
+    ODD_MULTIPLIER,
+    byte_grams,
+    hash_spans,
+    offsets_of,
+    pack,
+    portions,
+    ranges,
+    scramble,
+    unpack,
+)
 
 BATCH_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 256

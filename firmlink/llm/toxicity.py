@@ -47,7 +47,8 @@ def train_toxicity(
 
     def featurize(texts: pa.Array) -> dict:
         found = _features(texts, terms)
-        return {"features": lists(np.searchsorted(found.rows, range(len(texts) + 1)), at=found.columns, value=found.values)}
+        offsets = np.searchsorted(found.rows, np.arange(len(texts) + 1))
+        return {"features": lists(offsets, at=found.columns, value=found.values)}
 
     rows = with_computed(sample, valid_text(), featurize, "features array<struct<at: long, value: double>>")
     table = rows.drop("text").toArrow().sort_by("doc_id")
@@ -107,7 +108,8 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
     all_toxic, all_clean = sample.selectExpr("count_if(label > 0)", "count_if(label <= 0)").first()
     if not all_toxic or not all_clean:
         return []
-    tallies = sample.select(valid_text().alias("text"), "label").mapInArrow(tally, "term string, toxic long, clean long")
+    texts = sample.select(valid_text().alias("text"), "label")
+    tallies = texts.mapInArrow(tally, "term string, toxic long, clean long")
     counts = tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (all_toxic + all_clean)
@@ -134,11 +136,7 @@ def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple:
     """The given terms, or else all that occur; text, term and count wherever one occurs; and the words per text."""
     words = plain_words(texts)
     spellings, codes = words.distinct()
-    letters = pc.utf8_length(spellings)
-    stems = [
-        pc.if_else(pc.less(letters, size), None, pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, size), "", "*"))
-        for size in STEM_LETTERS
-    ]
+    stems = [_stems(spellings, letters) for letters in STEM_LETTERS]
     forms = pa.concat_arrays([spellings, *stems])
     terms = forms.drop_null().unique() if terms is None else terms
     terms_of_spelling = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(len(stems) + 1, -1)
@@ -147,3 +145,9 @@ def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple:
     rows = np.searchsorted(words.offsets, counted, "right") - 1
     pairs, uses = np.unique((rows << 32 | columns)[columns >= 0], return_counts=True)
     return terms, *np.divmod(pairs, 1 << 32), uses, words.counts
+
+
+def _stems(spellings: pa.Array, letters: int) -> pa.Array:
+    """The first letters of each word and an asterisk, or null if the word is shorter."""
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, letters), "", "*")
+    return pc.if_else(pc.less(pc.utf8_length(spellings), letters), None, stems)

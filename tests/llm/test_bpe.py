@@ -53,7 +53,8 @@ def test_the_query_gives_the_digests_of_the_library(spark, sample_dir, library):
     expected = []
     for doc_id, text in table_rows(sample_dir, "documents", "doc_id", "text"):
         ids, decoded = library(text)
-        expected.append((doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
+        digests = (hashlib.sha256(data).hexdigest() for data in (ids, decoded.encode()))
+        expected.append((doc_id, len(ids) // 4, *digests))
     assert rows_of(queries.token_round_trip(spark, sample_dir)) == in_any_order(expected)
 
 

@@ -14,7 +14,7 @@ ITEMS = [(item_id, prose(500 + item_id, 5 + 9 * item_id)) for item_id in range(1
 BENCHMARK = [*ITEMS, ITEMS[3], (40, ITEMS[4][1]), (None, prose(77, 20)), (41, None), (42, ""), (43, "one")]
 TEXTS = [
     *(f"{prose(item_id, 30)} {text} {prose(-item_id, item_id)}" for item_id, text in ITEMS),
-    *(f"{prose(seed, 8)} {edited(ITEMS[seed % 12][1], seed, 1 + seed // 24)} {prose(-seed, 8)}" for seed in range(12, 48)),
+    *(f"{prose(n, 8)} {edited(ITEMS[n % 12][1], n, 1 + n // 24)} {prose(-n, 8)}" for n in range(12, 48)),
     "«" + ITEMS[2][1].upper().replace(" ", ",\n") + "»!! " + ITEMS[1][1] + " " + ITEMS[1][1],
     f"{prose(1, 20_000)} {prose(77, 20)}",
     " ".join(ITEMS[11][1].split()[:40]),
@@ -66,7 +66,8 @@ def test_the_usual_radius_drops_the_leaks_and_keeps_the_rest_without_a_shuffle(s
 
 @pytest.mark.parametrize("items", [[], [(1, None), (2, "too short")]])
 def test_a_benchmark_without_usable_items_leaves_all_clean(spark, items):
-    assert drop_contaminated(documents_of(spark, [(1, "too short"), (2, None)]), benchmark_of(spark, items)).count() == 2
+    documents = documents_of(spark, [(1, "too short"), (2, None)])
+    assert drop_contaminated(documents, benchmark_of(spark, items)).count() == 2
     assert drop_contaminated(documents_of(spark, []), benchmark_of(spark, ITEMS)).count() == 0
 
 
@@ -78,7 +79,8 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, larger_sample_d
     items = plain("benchmark", "item_id")
     quoting = {doc_id for doc_id, text in plain("documents", "doc_id") if any(item in text for _, item in items)}
     assert quoting
-    assert {row.doc_id for row in queries.benchmark_leaks(spark, larger_sample_dir).collect() if row.contaminated} == quoting
+    flagged = queries.benchmark_leaks(spark, larger_sample_dir).where("contaminated")
+    assert {row.doc_id for row in flagged.collect()} == quoting
 
 
 @pytest.mark.parametrize("radius, blocks", [(0, 1), (3, 4), (15, 8), (14, 5)])

@@ -18,7 +18,7 @@ PAGES = {
     "empty": ("", ""),
     "plain text": ("just  a\nnote", "just a note"),
     "only furniture": (f"<nav>{LINKS}</nav><article></article><footer>{OTHER}</footer>", ""),
-    "references": ("<p>a &amp; b&nbsp;&lt;i&gt; &#233;&#x20AC; <b>c</b>d\n\te &amp;amp;</p>", "a & b <i> é€ cd e &amp;"),
+    "entities": ("<p>a &amp; b&nbsp;&lt;i&gt; &#233;&#x20AC; <b>c</b>d\n\te &amp;amp;</p>", "a & b <i> é€ cd e &amp;"),
     "scripts and hidden text": (
         f'<title>T</title><style>p{{}}</style><script>x="</p><p>{OTHER}"</script><!-- <p>{OTHER}</p> -->{BODY}'
         f'<p hidden>{OTHER}</p><div style="display: none"><p>{OTHER}</div>',
@@ -32,7 +32,8 @@ PAGES = {
         f"Title\n{TEXT}\nMore\nEnd.",
     ),
     "unmarked containers": (
-        f'<div class="a"><p>{OTHER}</p></div><div class="b">{LINKS}</div><div class="c"><h1>Title</h1><div class="d">{BODY}'
+        f'<div class="a"><p>{OTHER}</p></div><div class="b">{LINKS}</div>'
+        f'<div class="c"><h1>Title</h1><div class="d">{BODY}'
         f'<div class="e">{LINKS}</div><p>End.</p></div></div><div class="f"><div class="g"><p>{REMARK}</p></div>'
         f'<div class="g"><p>{REMARK}</p></div></div><div class="h">{OTHER}</div>',
         f"Title\n{TEXT}\nEnd.",
@@ -45,13 +46,18 @@ PAGES = {
         f"<table><tr><td>{LINKS}<td>{FIRST}<br><br>Short.<br>{SECOND}<td><p>{THIRD}<p>More<tr><td>Imprint</table>",
         TEXT,
     ),
-    "a block per paragraph": (f"<div><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div></div><div>{OTHER}</div>", TEXT),
+    "a block per paragraph": (
+        f"<div><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div></div><div>{OTHER}</div>",
+        TEXT,
+    ),
     "lists, tables and links in the article": (
-        f"<article>{BODY}<ul><li>one<li>two</ul><table><tr><td>3<td>4</table><p><a href=x>source</a></p><p>End.</article>",
+        f"<article>{BODY}<ul><li>one<li>two</ul><table><tr><td>3<td>4</table>"
+        "<p><a href=x>source</a></p><p>End.</article>",
         f"{TEXT}\none\ntwo\n3\n4\nsource\nEnd.",
     ),
     "wrapped in furniture": (
-        f'<form><div class="sidebar-layout"><nav>{LINKS}</nav><div class="tag-social"><h1>Title</h1>{BODY}</div></div></form>',
+        f'<form><div class="sidebar-layout"><nav>{LINKS}</nav>'
+        f'<div class="tag-social"><h1>Title</h1>{BODY}</div></div></form>',
         f"Title\n{TEXT}",
     ),
     "broken markup": (f"</div><ARTICLE><p title='a>b'><b>{FIRST}<br><p>Short.</i></b><p>{SECOND}", TEXT),

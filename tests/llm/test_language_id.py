@@ -30,11 +30,13 @@ def test_a_rare_language_is_learned_and_whole_texts_decide(spark, model):
     texts = [prose(1000, 30, ALPHABETS[language]) for language in ("aa", "bb", "cc")]
     texts.append(f"{prose(1, 3000, ALPHABETS['aa'])} {prose(2, 90_000, ALPHABETS['bb'])}")
     judged = with_language(documents_of(spark, enumerate(texts)), model)
-    assert [row[1:] for row in rows_of(judged, "doc_id", "lang_pred", "accepted")] == [(name, True) for name in ("aa", "bb", "cc", "bb")]
+    expected = [(0, "aa", True), (1, "bb", True), (2, "cc", True), (3, "bb", True)]
+    assert rows_of(judged, "doc_id", "lang_pred", "accepted") == expected
 
 
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_rejected(spark, model):
-    blank = with_language(documents_of(spark, [(None, text) for text in (None, None, "", " \n", "12 ?! \U0001f600")]), model)
+    texts = (None, None, "", " \n", "12 ?! \U0001f600")
+    blank = with_language(documents_of(spark, [(None, text) for text in texts]), model)
     assert rows_of(blank, "lang_pred", "score", "accepted") == [("und", 0.0, False)] * 5
     foreign = with_language(documents_of(spark, [(1, prose(1, 30, "漢字仮名"))]), model).first()
     assert foreign.lang_pred in model.languages and not foreign.accepted

@@ -9,11 +9,12 @@ from firmlink.scratch import small_frame
 from tests.helpers import rows_of
 from tests.llm.corpora import in_any_order, table_rows
 
-UNUSABLE = [(900, None), (901, []), (902, [0.0, 0.0]), (903, [1.0, None]), (904, [math.nan]), (905, [math.inf]), (None, [1.0])]
+UNUSABLE = [*enumerate([None, [], [0.0, 0.0], [1.0, None], [math.nan], [math.inf]], 900), (None, [1.0])]
 
 
 def vectors_of(spark, rows):
-    return small_frame(spark, [(*row, 0, 0) for row in rows], "vec_id long, embedding array<float>, cell int, shard int")
+    schema = "vec_id long, embedding array<float>, cell int, shard int"
+    return small_frame(spark, [(*row, 0, 0) for row in rows], schema)
 
 
 def brute_force(rows, query_ids, neighbours):

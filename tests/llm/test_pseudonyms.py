@@ -70,7 +70,7 @@ def test_one_value_has_one_pseudonym_however_it_is_written(results):
     assert len({digits(results[iban].text) for iban in VALID["iban"][:2]}) == 1
     assert len({results[email].text.lower() for email in VALID["email"]}) == 1
     layouts = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%B %d, %Y", "%d %B %Y"]
-    assert len({datetime.datetime.strptime(results[date].text, layout) for date, layout in zip(VALID["date"], layouts)}) == 1
+    assert len(set(map(datetime.datetime.strptime, (results[date].text for date in VALID["date"]), layouts))) == 1
     assert [found.pseudonym for found in results[LONG].pseudonyms] == [results[v].text for v in [*VALUES, "1984-02-29"]]
     assert len(results[TEXTS[-1]].pseudonyms) == 3
 

@@ -25,7 +25,7 @@ def every_window(rows, size):
 def test_removal_equals_a_table_of_every_window(spark, size, options):
     passage, article = prose(1, 13), prose(2, 300)
     texts = [f"{prose(seed, seed)}\n{passage}  {prose(-seed, 5)}" for seed in range(10, 40)]
-    texts += [article, edited(article, 1, 9), article.upper(), prose(3, 12), prose(3, 12), f"{prose(4, 20)} {prose(4, 20)}"]
+    texts += [article, edited(article, 1, 9), article.upper(), *[prose(3, 12)] * 2, f"{prose(4, 20)} {prose(4, 20)}"]
     rows = [*enumerate(texts + ODD_TEXTS + ["la " * 30_000] * 2, -5), *[(90, prose(5, 40))] * 2, (None, article)]
     found = remove_repeated_windows(documents_of(spark, rows), size, **options)
     assert rows_of(found) == in_any_order(every_window(rows, size))

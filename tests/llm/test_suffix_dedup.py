@@ -35,7 +35,7 @@ def removed(spark, rows, **options):
 @pytest.mark.parametrize("options", [{}, {"block_bytes": 3000, "group_limit": 4}])
 def test_long_repeats_equal_a_count_of_every_window(spark, options):
     passage, edge, article = prose(1, 110), prose(2, 200), prose(3, 900, "aäöü€")
-    texts = [f"{prose(seed, seed)} {passage[seed % 7 : 600 - seed]} {prose(-seed, 50 - seed)}" for seed in range(10, 50)]
+    texts = [f"{prose(n, n)} {passage[n % 7 : 600 - n]} {prose(-n, 50 - n)}" for n in range(10, 50)]
     texts += [f"<{edge[:399]}>", f"[{edge[:399]}]", f"<{edge[500:900]}>", edge[500:900], edge[:200], edge[200:450]]
     texts += [article, edited(article, 1, 8), f"{prose(4, 90)} | {prose(4, 90)}", "z" * 400, "y" * 401, "ab " * 40_000]
     rows = [*enumerate(texts + ODD_TEXTS), *[(900, prose(5, 100))] * 2, (None, passage), (None, prose(6, 100))]
