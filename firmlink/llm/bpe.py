@@ -16,8 +16,8 @@ from firmlink.llm.bpe_vocabulary import Vocabulary
 from firmlink.llm.texts import split_words, valid_text, with_computed
 
 ID_BYTES = 4
-_BATCH_BYTES = 3 << 20
-_REMEMBERED_WORDS = 300_000
+_BATCH_BYTES = 6 << 20
+_REMEMBERED_WORDS = 500_000
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:

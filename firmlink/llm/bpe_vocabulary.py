@@ -127,7 +127,8 @@ class Vocabulary:
 def _trie(words: Iterable[str]) -> dict:
     """Nested dictionaries by symbol. A branch with a single word is a leaf: its symbols and the word."""
     root: dict = {}
-    for word in words:
+    # In sorted order, neighbouring nodes are made one after another and so lie close together in memory.
+    for word in sorted(words):
         data = word.encode()
         leaf = (data[:-1].decode("latin-1") + chr(data[-1] + _WORD_END), word)
         node = root
