@@ -53,8 +53,9 @@ def drop_near_duplicates(
     rows = store(with_fingerprints(documents.select(identity, "text"), shingle_words).drop("text"))
     grouped = _with_group_minimum(rows, "identity", max_distance, tree_size)
     keepers = grouped.where("identity = minimum").select("identity")
-    kept = documents.select(identity, F.struct("*").alias("document")).join(keepers, "identity", "left_semi")
-    return kept.dropDuplicates(["identity"]).select("document.*")
+    # Repeated rows collapse before the shuffle, and the join reuses its partitions, so the texts move only once.
+    different = documents.select(identity, F.struct("*").alias("document")).dropDuplicates(["identity"])
+    return different.join(keepers, "identity", "left_semi").select("document.*")
 
 
 def with_fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
