@@ -52,10 +52,11 @@ def drop_near_duplicates(
     identity = F.struct(doc_id.isNull().alias("no_id"), doc_id, F.xxhash64("text").alias("text_hash")).alias("identity")
     rows = store(with_fingerprints(documents.select(identity, "text"), shingle_words).drop("text"))
     grouped = _with_group_minimum(rows, "identity", max_distance, tree_size)
-    keepers = grouped.where("identity = minimum").select("identity")
+    keepers = grouped.where("identity = minimum").select(F.col("identity").cast("string").alias("key"))
     # Repeated rows collapse before the shuffle, and the join reuses its partitions, so the texts move only once.
-    different = documents.select(identity, F.struct("*").alias("document")).dropDuplicates(["identity"])
-    return different.join(keepers, "identity", "left_semi").select("document.*")
+    # That takes a flat key: a struct would be cast to its stored, nullable type and shuffled again.
+    keyed = documents.select(identity.cast("string").alias("key"), F.struct("*").alias("document"))
+    return keyed.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("document.*")
 
 
 def with_fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
