@@ -20,13 +20,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def iterate_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
     """The name, size and modification time in milliseconds of everything in a folder, one at a time."""
-    file_system, path = _resolve(spark, folder)
-    statuses = file_system.listStatusIterator(path)
-    while statuses.hasNext():
-        status = statuses.next()
+    for status in _statuses(spark, folder):
         yield status.getPath().getName(), status.getLen(), status.getModificationTime()
 
 
+def iterate_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, one at a time and in no order, for a caller that may not need them all."""
+    return (status.getPath().getName() for status in _statuses(spark, folder))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is such a file or folder."""
     file_system, path = _resolve(spark, location)
@@ -73,6 +75,13 @@ def escape_glob(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
+def _statuses(spark: SparkSession, folder: str) -> Iterator:
+    file_system, path = _resolve(spark, folder)
+    statuses = file_system.listStatusIterator(path)
+    while statuses.hasNext():
+        yield statuses.next()
+
+
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 
