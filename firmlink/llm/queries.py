@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmlink.llm import bpe, nearest_neighbours
 from firmlink.llm.bpe_vocabulary import Vocabulary
 from firmlink.llm.decontamination import with_leaks
+from firmlink.llm.exact_dedup import exact_duplicate_groups
 from firmlink.llm.html_extraction import with_main_text
 from firmlink.llm.language_id import train_languages, with_language
 from firmlink.llm.near_dedup import near_duplicate_groups
@@ -39,6 +40,13 @@ FROM texts LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
 
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`."""
@@ -73,6 +81,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: the last one with exactly its text, how many have that text, and its digest."""
+    return exact_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: its SimHash in hexadecimal, and the first document of its group of near duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
