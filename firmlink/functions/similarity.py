@@ -45,7 +45,14 @@ def letter_bits(text: Column) -> Column:
 
 
 def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Score one Arrow batch of pairs."""
+    """Score one Arrow batch of pairs, each different pair of texts once. A block repeats its few spellings often."""
+    lefts, rights = (side.dictionary_encode(null_encoding="encode") for side in (left, right))
+    pairs = pa.array(lefts.indices.to_numpy().astype(np.int64) << 32 | rights.indices.to_numpy()).dictionary_encode()
+    left_codes, right_codes = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
+    return _score_pairs(lefts.dictionary.take(left_codes), rights.dictionary.take(right_codes)).take(pairs.indices)
+
+
+def _score_pairs(left: pa.Array, right: pa.Array) -> pa.Array:
     missing = pc.or_(left.is_null(), right.is_null()).to_numpy(zero_copy_only=False)
     left, right = (side.fill_null("").cast(pa.large_binary()) for side in (left, right))
     left_len, right_len = pc.binary_length(left).to_numpy(), pc.binary_length(right).to_numpy()
