@@ -10,16 +10,17 @@ from firmlink.functions.normalize import WordLists
 from firmlink.operators import summaries
 from firmlink.operators.checks import ChecksFailed
 from firmlink.operators.staging import Inputs, side_by_side, with_match_keys
-from firmlink.plans import catalog, tuning
+from firmlink.plans import catalog, tuning, upkeep
 from firmlink.plans.build import BuildOptions, BuildResult, run_build
 from firmlink.plans.export import build_relations, export_relations, export_report
-from firmlink.plans.loads import Landing, Loader
-from firmlink.plans.published import explain, published_tables, register_names
+from firmlink.plans.landing import Landing
+from firmlink.plans.loads import Loader, withdraw_list
+from firmlink.plans.published import explain, published_tables
 from firmlink.plans.suite import run_suite
 from firmlink.queries.directory import all_queries
 from firmlink.rules import EXACT_COPY, Thresholds, standard_rule
 from firmlink.schemas import ALIAS_SCHEMA, LANDING_SCHEMA, LIST_FIELDS, MASTER_SCHEMA, POSTAL_SCHEMA, REVIEW_SCHEMA
-from firmlink.scratch import materialize, small_frame, store
+from firmlink.scratch import materialize, small_frame, store, working_copies
 from firmlink.session import open_session
 from firmlink.sources import drop_folder, files
 from firmlink.sources.typed_csv import read_csv
@@ -36,8 +37,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("firmlink").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or open_session()
     try:
-        options.run(SparkSession.getActiveSession() or open_session(), options)
+        with working_copies(spark):
+            options.run(spark, options)
     except ChecksFailed as failure:
         print(f"Failed checks: {failure}")
         return 1
@@ -64,7 +67,20 @@ def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the lists that arrived since the last call, publishing after each batch of files."""
-    import_arrivals(_loader(spark, options), options.files_per_batch)
+    import_arrivals(loader := _loader(spark, options), options.files_per_batch)
+    if options.reclaim:
+        loader.warehouse.remove_superseded()
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take a list back out: its companies go, and the records that had matched it are judged again."""
+    aliases = _read(spark, options.aliases, ALIAS_SCHEMA)
+    _report(withdraw_list(Warehouse(spark, options.warehouse), options.list, aliases))
+
+
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Read every loaded file again and show those that no longer agree with what landed. Changes nothing."""
+    _deliver(_landing(spark, options).reconcile().where("finding <> 'unchanged'").orderBy("source_file"), options.to)
 
 
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -144,10 +160,10 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the tables that consist of many appended folders, and list the folders that may now be removed."""
+    """Rewrite the tables whose files hold superseded rows, and list the folders that may now be removed."""
     warehouse = Warehouse(spark, options.warehouse)
-    warehouse.compact()
-    register_names(warehouse)
+    upkeep.compact(warehouse)
+    upkeep.purge(warehouse)
     print(*warehouse.unused_folders(), sep="\n")
 
 
@@ -164,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     dropped.add_argument("--drop-folder", required=True, help="folder with the vendors' CSV files")
     dropped.add_argument("--column", **repeated, type=_header, metavar="FIELD=HEADER", help="another name of a column")
+    dropped.add_argument("--trust-file-times", action="store_true", help="skip loaded files of equal size and time")
     aliased.add_argument("--aliases", required=True, help="the alias table, as CSV or Parquet")
     keyed.add_argument("--master", required=True, help="the master companies, as CSV or Parquet")
     keyed.add_argument("--suffix", **repeated, type=_word, metavar="WORD", help="a further legal suffix of names")
@@ -173,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     matched.add_argument("--exact-copies", action="store_true", help="also match equal names at equal addresses")
     matched.add_argument("--postal-directory", help="correct zip, city and state by this CSV or Parquet table first")
     matched.add_argument("--certify-streets", action="store_true", help="let the directory correct streets too")
+    matched.add_argument("--reviews", help="let the stewards' labels in this CSV or Parquet table overrule the rule")
     matched.add_argument("--strict", action="store_true", help="publish nothing if a check fails")
     matched.add_argument("--quarantine", action="store_true", help="set records with a blank name aside")
     matched.add_argument("--full-refresh", action="store_true", help="replace the dimension instead of upserting")
@@ -193,7 +211,11 @@ def _parser() -> argparse.ArgumentParser:
 
     for load in (_load_next, _load_all, _reload, _reset):
         command(load, *built, dropped)
-    command(_stream, *built, dropped).add_argument("--files-per-batch", type=int, default=1000)
+    stream = command(_stream, *built, dropped)
+    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--reclaim", action="store_true", help="remove the folders that this run wrote and superseded")
+    command(_withdraw, stored, aliased).add_argument("list", help="the list's name, without '.csv'")
+    command(_reconcile, stored, dropped, written)
     command(_build, *built, landed)
     command(_rebuild_landing, stored, dropped)
     command(_pending, stored, dropped)
@@ -264,6 +286,7 @@ def _build_options(spark: SparkSession, options: argparse.Namespace) -> BuildOpt
         words=_word_lists(options),
         postal_directory=_read(spark, options.postal_directory, POSTAL_SCHEMA) if options.postal_directory else None,
         certify_streets=options.certify_streets,
+        reviews=_read(spark, options.reviews, REVIEW_SCHEMA) if options.reviews else None,
         keep_scored_pairs=options.keep_scored_pairs,
         namespace=options.namespace,
     )
@@ -273,11 +296,12 @@ def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
     column_names: dict[str, list[str]] = {}
     for field, header in options.column:
         column_names.setdefault(field, []).append(header)
-    return Landing(Warehouse(spark, options.warehouse), options.drop_folder, column_names)
+    return Landing(Warehouse(spark, options.warehouse), options.drop_folder, column_names, options.trust_file_times)
 
 
 def _loader(spark: SparkSession, options: argparse.Namespace) -> Loader:
-    return Loader(_landing(spark, options), *_master_and_aliases(spark, options), _build_options(spark, options))
+    tables, stamp = _master_and_aliases(spark, options), files.change_stamp(spark, options.master)
+    return Loader(_landing(spark, options), *tables, _build_options(spark, options), stamp)
 
 
 def _list_folders(export: Warehouse) -> None:

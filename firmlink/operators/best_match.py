@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmlink.operators.contenders import Preference, contending_pairs, highest_first
 from firmlink.operators.pairs import PAIR_IDS
 from firmlink.operators.ranking import first_per_group
-from firmlink.operators.staging import IS_RECORD, as_records
+from firmlink.operators.staging import IS_RECORD, ROW_ORDER, as_records
 from firmlink.rules import DEFAULT_RULE, MatchRule
 from firmlink.schemas import NEW, STATUS_BY_SIDE
 
@@ -26,17 +26,27 @@ def best_of(*matches: DataFrame) -> DataFrame:
     return first_per_group(candidates, ["record_key"], order)
 
 
+def contending_matches(records: DataFrame, targets: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
+    """A few matches of every record that has any, its best among them. Both sides are read several times."""
+    pairs = contending_pairs(records, targets, rule, Preference(scores=("name_sim",)))
+    place = (f"record.{column}" for column in ROW_ORDER)
+    return pairs.selectExpr(*PAIR_IDS, "target.company_name AS matched_name", "name_sim", *place)
+
+
 def best_matches(records: DataFrame, targets: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """The best match of every record that has one. Both sides are staged rows and are read several times."""
-    pairs = contending_pairs(records, targets, rule, Preference(scores=("name_sim",)))
-    return best_of(pairs.selectExpr(*PAIR_IDS, "target.company_name AS matched_name", "name_sim"))
+    return best_of(contending_matches(records, targets, rule))
+
+
+def status_of(side: str) -> str:
+    """SQL: the verdict on a record whose best match lies on this side. A record without a match is new."""
+    cases = " ".join(f"WHEN '{name}' THEN '{status}'" for name, status in STATUS_BY_SIDE.items())
+    return f"CASE {side} {cases} ELSE '{NEW}' END"
 
 
 def with_status(records: DataFrame, best: DataFrame) -> DataFrame:
-    """Add each record's best match and its `status`. A record without a match is new."""
-    cases = " ".join(f"WHEN '{side}' THEN '{status}'" for side, status in STATUS_BY_SIDE.items())
-    status = F.expr(f"CASE matched_side {cases} ELSE '{NEW}' END")
-    return records.join(best, "record_key", "left").withColumn("status", status)
+    """Add each record's best match and its `status`."""
+    return records.join(best, "record_key", "left").withColumn("status", F.expr(status_of("matched_side")))
 
 
 def verdicts(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:

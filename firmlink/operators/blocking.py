@@ -70,14 +70,16 @@ def join_small_blocks(records: DataFrame, targets: DataFrame, condition: str) ->
     return _join_on("block", records, targets, condition)
 
 
-def join_blocks(records: DataFrame, targets: DataFrame, condition: str, screen: str = "true") -> DataFrame:
-    """Join entries of blocks of any size.
+def join_blocks(
+    records: DataFrame, targets: DataFrame, condition: str, screen: str = "true", crowded: Measured | None = None
+) -> DataFrame:
+    """Join entries of blocks of any size. The `crowded` ones are sought first, unless the caller has done that.
 
     A crowded block is cut into a grid of tiles (Okcan and Riedewald 2011). Every pair falls into exactly
     one tile, and no tile is much larger than the block limit allows, so no task is left with a hot key.
     `screen` is a condition that only saves later work; it is worth testing once there are crowded blocks.
     """
-    crowded = crowded_blocks(records, targets)
+    crowded = crowded or crowded_blocks(records, targets)
     if not crowded.rows:
         return join_small_blocks(records, targets, condition)
     records = _spread_over_tiles(records, crowded, "record", "target")

@@ -2,17 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlink.functions.literals import sql_text
+from firmlink.operators.changes import Change
+from firmlink.operators.skew import lookup
+
 
 @dataclass(frozen=True)
 class Check:
     """Among the rows of `table` that meet `condition`, no `offender` may occur more than `tolerated` times.
 
-    Both are SQL. A failure is an offending value, or with `counts_rows` each row that holds one.
+    Both are SQL. A failure is an offending value, or with `counts_rows` each row that holds one. If any are
+    tolerated, rows with the same offender must have the same `column`.
     """
 
     name: str
@@ -66,7 +71,7 @@ def not_null(table: str, column: str, row_id: str = "NULL") -> Check:
 
 def accepted_values(table: str, column: str, values: Sequence[str]) -> Check:
     """Every value is in the list. Null passes."""
-    condition = f"{column} NOT IN ({', '.join(map(_sql_text, values))})"
+    condition = f"{column} NOT IN ({', '.join(map(sql_text, values))})"
     return Check(f"accepted_values:{table}.{column}", table, column, column, condition)
 
 
@@ -82,37 +87,85 @@ def suspect_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
 
 def find_offenders(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check and offender, with the check's labels and the offender's `occurrences`."""
-    counted = _suspects(tables, checks).groupBy("offender", "check_no").agg(F.expr("count(*) AS occurrences"))
-    tolerated = f"array({', '.join(str(check.tolerated) for check in checks)})[check_no]"
-    return _with_labels(counted.where(f"occurrences > {tolerated}"), checks)
+    return _offenders(_suspects(tables, checks), "count(*)", checks)
+
+
+def revise_offenders(earlier: DataFrame, changes: Mapping[str, Change], checks: Sequence[Check]) -> DataFrame:
+    """What `find_offenders` gives after some tables changed, worked out from its `earlier` result and the changes.
+
+    Added rows count up and removed rows count down. Only a check that tolerates some occurrences has to look at the
+    stored rows, since a value may have been within its allowance. It reads those in the range of the added values,
+    and unless very many were added, none but a row that one of them repeats is shuffled.
+    """
+    if not changes:
+        return earlier
+    number = f"array_position(array({', '.join(sql_text(check.name) for check in checks)}), check_name) - 1"
+    counts = [earlier.selectExpr(f"int({number}) AS check_no", "offender", "occurrences AS carried", "0 AS stored")]
+    added = {table: change.added for table, change in changes.items()}
+    counts.append(_suspects(added, checks).withColumn("step", F.lit(1)))
+    if removed := {table: change.removed for table, change in changes.items() if change.removed is not None}:
+        counts.append(_suspects(removed, checks).withColumn("step", F.lit(-1)))
+    if any(check.tolerated and check.table in changes for check in checks):
+        counts.append(_stored_namesakes(changes, checks).withColumn("stored", F.lit(1)))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    return _offenders(stacked, "greatest(sum(carried), sum(stored), 0) + nvl(sum(step), 0)", checks)
+
+
+def failure_counts(checks: Sequence[Check]) -> list[Column]:
+    """One aggregate per check, under its name, that counts its failures in a result of `find_offenders`."""
+    weights = {check.name: "occurrences" if check.counts_rows else "1" for check in checks}
+    return [
+        F.expr(f"nvl(sum(IF(check_name = {sql_text(name)}, {weight}, 0)), 0) AS `{name}`")
+        for name, weight in weights.items()
+    ]
 
 
 def tally(offenders: DataFrame, checks: Sequence[Check]) -> CheckReport:
-    """Count the failures in a result of `find_offenders`. Collects one row per failed check."""
-    totals = offenders.groupBy("check_name").agg(F.count("*"), F.sum("occurrences")).collect()
-    counts_rows = {check.name: check.counts_rows for check in checks}
-    found = {name: rows if counts_rows[name] else values for name, values, rows in totals}
-    return CheckReport({check.name: found.get(check.name, 0) for check in checks})
+    """Count the failures in a result of `find_offenders`."""
+    return CheckReport(offenders.agg(*failure_counts(checks)).first().asDict())
 
 
 def require(rows: DataFrame, *checks: Check) -> DataFrame:
     """Return the rows if they pass the checks, and raise `ChecksFailed` if not."""
-    tally(find_offenders({check.table: rows for check in checks}, checks), checks).raise_on_failure()
+    offenders = find_offenders({check.table: rows for check in checks}, checks)
+    if not offenders.isEmpty():
+        raise ChecksFailed(tally(offenders, checks))
     return rows
 
 
-def _suspects(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def _suspects(tables: Mapping[str, DataFrame], checks: Sequence[Check], least_tolerated: int = 0) -> DataFrame:
     findings: dict[str, list[str]] = {}
     for number, check in enumerate(checks):
-        finding = f"named_struct('check_no', {number}, 'offender', string({check.offender}))"
-        findings.setdefault(check.table, []).append(f"IF({check.condition}, {finding}, NULL)")
+        if check.table in tables and check.tolerated >= least_tolerated:
+            finding = f"named_struct('check_no', {number}, 'offender', string({check.offender}))"
+            findings.setdefault(check.table, []).append(f"IF({check.condition}, {finding}, NULL)")
     scans = (tables[table].selectExpr(f"inline(array({', '.join(found)}))") for table, found in findings.items())
     return reduce(DataFrame.union, scans).where("check_no IS NOT NULL")
 
 
+def _stored_namesakes(changes: Mapping[str, Change], checks: Sequence[Check]) -> DataFrame:
+    """For the checks that tolerate some occurrences, the stored suspects whose offender was added again."""
+    probed = [check for check in checks if check.tolerated and check.table in changes]
+    keys = (changes[check.table].added.selectExpr(f"{check.column} AS key_{at}") for at, check in enumerate(probed))
+    spans = (f"struct(min(key_{at}), max(key_{at}))" for at in range(len(probed)))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keys)
+    in_reach = dict.fromkeys((check.table for check in probed), F.lit(False))
+    for check, (least, greatest) in zip(probed, stacked.selectExpr(*spans).first()):
+        in_reach[check.table] |= F.col(check.column).between(least, greatest)
+    stored = _suspects({table: changes[table].before.where(span) for table, span in in_reach.items()}, checks, 1)
+    added = _suspects({table: changes[table].added for table in in_reach}, checks, 1)
+    return lookup(stored, added, ["check_no", "offender"], "left_semi", spread_by=["offender"])
+
+
+def _offenders(suspects: DataFrame, occurrences: str, checks: Sequence[Check]) -> DataFrame:
+    counted = suspects.groupBy("offender", "check_no").agg(F.expr(f"{occurrences} AS occurrences"))
+    tolerated = f"array({', '.join(str(check.tolerated) for check in checks)})[check_no]"
+    return _with_labels(counted.where(f"occurrences > {tolerated}"), checks)
+
+
 def _with_labels(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     def label(values: Sequence[str], name: str) -> str:
-        return f"array({', '.join(map(_sql_text, values))})[check_no] AS {name}"
+        return f"array({', '.join(map(sql_text, values))})[check_no] AS {name}"
 
     return rows.selectExpr(
         label([check.table for check in checks], "table_name"),
@@ -120,7 +173,3 @@ def _with_labels(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         "* EXCEPT (check_no)",
         label([check.name for check in checks], "check_name"),
     )
-
-
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,31 +1,37 @@
 """The shapes of the five published tables, and of the master-only dimension."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlink import settings
 from firmlink.functions.display import format_phone, join_address_lines, source_label
 from firmlink.functions.normalize import collapse_spaces, trim_spaces, upper_case
-from firmlink.operators.best_match import new_records
-from firmlink.operators.ranking import number_rows, sort_rows, with_position
-from firmlink.operators.skew import with_group_size
+from firmlink.operators.best_match import new_records, status_of
+from firmlink.operators.blocking import block_entries
+from firmlink.operators.contenders import highest_first
+from firmlink.operators.ranking import first_per_group, number_rows
+from firmlink.operators.record_order import RANGE, RecordRanges, numbered_in_order
+from firmlink.operators.skew import lookup, with_repeats_flagged
 from firmlink.operators.staging import IS_MASTER, ROW_ORDER, as_records
-from firmlink.rules import DEFAULT_RULE, MatchRule
+from firmlink.rules import DEFAULT_RULE, Key, MatchRule
 from firmlink.schemas import LANDING_COLUMNS, LIST_FIELDS, LIST_SUFFIX, MASTER_COLUMNS, MASTER_SOURCE, NEW
-from firmlink.scratch import materialize
+from firmlink.scratch import Measured, store
 
 IS_NEW = f"status = '{NEW}'"
-VERDICT_COLUMNS = ("record_key", "source_file", *LIST_FIELDS, "phone10", "status", "matched_id", "matched_name")
 
-_VIEW_SALTS = 4096
+# What a row of the duplicate report must keep besides, for verdicts to be derived from it.
+RANKING_COLUMNS = ("row_num", "matched_side", "name_sim", "confirmed")
 
+_RECORD_COLUMNS = ("record_key", "source_file", *LIST_FIELDS, "phone10")
+_BEST_FIRST = ("NOT confirmed", "matched_side", highest_first("name_sim"), "matched_id")
+_VIEW_SALTS = 4096
 
-def duplicate_report(described_pairs: DataFrame) -> DataFrame:
-    """Duplicate pairs in the columns of the report and in record order, with scores to three decimals.
 
-    A sort reads its input twice, first to find its ranges, so the pairs are materialized rather than scored again.
-    """
-    ordered = materialize(described_pairs).orderBy(*ROW_ORDER, "matched_id")
-    return ordered.selectExpr(
+def duplicate_report(described_pairs: DataFrame, *extra_columns: str) -> DataFrame:
+    """Duplicate pairs in the columns of the report, with scores to three decimals."""
+    return described_pairs.selectExpr(
         "record_key",
         "source_file",
         "company_name",
@@ -41,12 +47,39 @@ def duplicate_report(described_pairs: DataFrame) -> DataFrame:
         "phone_match",
         "domain_match",
         "match_class",
+        *extra_columns,
     )
 
 
-def in_record_order(verdicts: DataFrame) -> DataFrame:
-    """The verdicts sorted and materialized, so that one sort serves the verdict table and the new ids."""
-    return sort_rows(verdicts.select(*VERDICT_COLUMNS, "row_num", "matched_side", "name_sim"), ROW_ORDER)
+def pair_ranges(records: DataFrame, keys: Sequence[Key], crowded: Measured) -> RecordRanges:
+    """Ranges that share out the pairs of staged records evenly before any is formed.
+
+    A record in a crowded block weighs as much as the half of that block that it can expect to be paired with.
+    """
+    if not crowded.rows:
+        return RecordRanges.of(records)
+    weight = f"target_stripes * {settings.block_limit(records.sparkSession)} DIV 2 AS weight"
+    in_crowds = lookup(block_entries(records, keys), crowded, ["block"], "inner")
+    return RecordRanges.of(records, in_crowds.selectExpr(*ROW_ORDER, weight))
+
+
+def best_reported(report: DataFrame) -> DataFrame:
+    """Each record's best row of a duplicate report with its `RANKING_COLUMNS`."""
+    return first_per_group(report, ROW_ORDER, [F.expr(key) for key in _BEST_FIRST])
+
+
+def ordered_verdicts(rows: DataFrame, matches: DataFrame, ranges: RecordRanges) -> DataFrame:
+    """The verdict and `row_num` of every record among the staged rows, in record order.
+
+    `matches` has the `RANKING_COLUMNS` and any number of rows per record, but no crowd. One sort does all the work: it
+    puts each record just before its matches, and the best of those first. A confirmed match outranks all others.
+    """
+    match = f"struct({', '.join(_BEST_FIRST)}, matched_name) AS match"
+    records = as_records(rows).select(*_RECORD_COLUMNS, "row_num")
+    both = ranges.deal(records.unionByName(matches.selectExpr(*ROW_ORDER, match), allowMissingColumns=True))
+    best = F.lead("match").over(Window.partitionBy(RANGE, *ROW_ORDER).orderBy("match"))
+    outcome = (f"{status_of('best.matched_side')} AS status", "best.matched_id", "best.matched_name")
+    return both.withColumn("best", best).where("match IS NULL").selectExpr(*_RECORD_COLUMNS, *outcome, "row_num")
 
 
 def highest_master_id(rows: DataFrame) -> int:
@@ -59,15 +92,15 @@ def with_new_ids(ordered_verdicts: DataFrame, last_id: int) -> DataFrame:
     return number_rows(ordered_verdicts.where(IS_NEW), "company_id", after=last_id)
 
 
-def insert_set(ordered_verdicts: DataFrame, last_id: int) -> DataFrame:
-    """The new records as companies with their new ids."""
-    return as_companies(with_new_ids(ordered_verdicts, last_id))
+def insert_set(verdicts: DataFrame, last_id: int) -> DataFrame:
+    """The new records among stored verdicts as companies, with ids that follow `last_id` in record order."""
+    return as_companies(numbered_in_order(verdicts.where(IS_NEW), "company_id", after=last_id))
 
 
 def new_companies(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """The insert set straight from staged rows, for callers that do not need the verdicts."""
-    records = as_records(new_records(rows, rule)).select("record_key", *LANDING_COLUMNS)
-    return as_companies(with_position(records, ROW_ORDER, "company_id", after=highest_master_id(rows)))
+    records = store(as_records(new_records(rows, rule)).select("record_key", *LANDING_COLUMNS))
+    return as_companies(numbered_in_order(records, "company_id", after=highest_master_id(rows)))
 
 
 def as_companies(records: DataFrame, *extra_columns: str) -> DataFrame:
@@ -94,16 +127,24 @@ def with_company_ids(verdicts: DataFrame, inserts: DataFrame) -> DataFrame:
 
 
 def dimension_rows(master: DataFrame, inserts: DataFrame) -> DataFrame:
-    """Master and imported companies with their source. Only the phone's format differs from the input."""
-    companies = master.unionByName(inserts, allowMissingColumns=True).withColumns(
-        {"phone_number": format_phone(F.col("phone_number")), "source": source_label(F.col("source_file"))}
-    )
-    return companies.select(*MASTER_COLUMNS, "source", "source_record_key")
+    """Master and imported companies as rows of the dimension."""
+    return as_dimension(master.unionByName(inserts, allowMissingColumns=True))
+
+
+def as_dimension(companies: DataFrame) -> DataFrame:
+    """Companies with their source. Only the phone's format differs from the input."""
+    shown = {"phone_number": format_phone(F.col("phone_number")), "source": source_label(F.col("source_file"))}
+    return companies.withColumns(shown).select(*MASTER_COLUMNS, "source", "source_record_key")
 
 
 def naive_import(rows: DataFrame, *extra_columns: str) -> DataFrame:
     """All staged rows as a load without matching would leave them, flagged if another row has their name."""
-    return with_group_size(rows, "name_match", "namesakes").select(
+    return as_naive_rows(with_repeats_flagged(rows, "name_match", "in_cluster"), "in_cluster", *extra_columns)
+
+
+def as_naive_rows(rows: DataFrame, *extra_columns: str) -> DataFrame:
+    """Staged rows in those columns of the naive import that do not depend on other rows."""
+    return rows.select(
         "company_name",
         F.expr("address_1 AS address"),
         "city",
@@ -112,7 +153,6 @@ def naive_import(rows: DataFrame, *extra_columns: str) -> DataFrame:
         F.expr("primary_phone_number AS phone_number"),
         source_label(F.col("source_file")).alias("source"),
         F.expr("name_match AS cluster_key"),
-        F.expr("namesakes > 1 AS in_cluster"),
         *extra_columns,
     )
 

@@ -38,14 +38,17 @@ def with_record_key(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("record_key", record_key(F.col("source_file"), F.col("row_num")))
 
 
-def compare_named_pairs(named: DataFrame, rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
+def compare_named_pairs(
+    named: DataFrame, rows: DataFrame, rule: MatchRule = DEFAULT_RULE, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Classify pairs given by `record_key` and `company_id`, and flag those that blocking finds as `is_candidate`.
 
     The two rows are looked up directly, so nothing else is matched. Pairs whose rows are gone are dropped.
+    `record` and `target` hold the `columns` of the two rows, by default those that the rule compares.
     """
     named = materialize(named.withColumn("master_id", F.col("company_id").cast("string")))
     wanted = named.selectExpr("explode(array(record_key, master_id)) AS row_id").distinct()
-    keys = F.struct(*rule.compared_columns).alias("keys")
+    keys = F.struct(*columns or rule.compared_columns).alias("keys")
     found = measure(lookup(rows, wanted, ["row_id"], "left_semi").select("row_id", "source_file", keys))
     records = found.narrowed(IS_RECORD, "row_id AS record_key", "keys AS record")
     targets = found.narrowed(IS_MASTER, "row_id AS master_id", "keys AS target")

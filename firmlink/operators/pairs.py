@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.blocking import agree_on, block_entries, found_first, join_blocks
+from firmlink.operators.blocking import agree_on, block_entries, crowded_blocks, found_first, join_blocks
 from firmlink.operators.name_screen import names_may_match, with_letter_counts
 from firmlink.rules import DEFAULT_RULE, PASSES, Key, MatchRule, Tier
 from firmlink.schemas import CRM, CROSS_FILE, WITHIN_FILE
+from firmlink.scratch import Measured
 
 HAS_NAME = "name_match <> ''"
 
@@ -36,6 +37,18 @@ EXACT_SIGNALS = {
     "domain": agree_on(PASSES["domain"]),
 }
 
+_SHOWN = ("source_file", "row_num", "company_name", "address_1", "city", "state", "zip")
+
+
+def pair_columns(rule: MatchRule = DEFAULT_RULE) -> tuple[str, ...]:
+    """All that is needed of a staged row to find, classify and describe its pairs."""
+    return tuple(dict.fromkeys(("row_id", *_SHOWN, *DEFAULT_RULE.compared_columns, *rule.compared_columns)))
+
+
+def crowding(records: DataFrame, targets: DataFrame, keys: Sequence[Key]) -> Measured:
+    """The crowded blocks of a search by these keys, for a caller that needs them for more than the search."""
+    return crowded_blocks(block_entries(records, keys), block_entries(targets, keys))
+
 
 def pair_up(
     records: DataFrame,
@@ -43,10 +56,11 @@ def pair_up(
     keys: Sequence[Key],
     condition: str = TARGET_IS_EARLIER,
     screen: str = "true",
+    crowded: Measured | None = None,
 ) -> DataFrame:
     """Every record and target that share one of the keys and meet the condition, once."""
     once = f"({condition}) AND {found_first(keys)}"
-    return join_blocks(block_entries(records, keys), block_entries(targets, keys), once, screen)
+    return join_blocks(block_entries(records, keys), block_entries(targets, keys), once, screen, crowded)
 
 
 def with_scores(pairs: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
@@ -83,18 +97,26 @@ def keep_duplicates(pairs: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFra
 
 
 def duplicate_pairs(
-    records: DataFrame, targets: DataFrame, rule: MatchRule = DEFAULT_RULE, condition: str = TARGET_IS_EARLIER
+    records: DataFrame,
+    targets: DataFrame,
+    rule: MatchRule = DEFAULT_RULE,
+    condition: str = TARGET_IS_EARLIER,
+    crowded: Measured | None = None,
 ) -> DataFrame:
     """Every duplicate pair. Blocks include the street number, so most candidates are never formed."""
     records, targets = (with_letter_counts(side.where(HAS_NAME)) for side in (records, targets))
-    return keep_duplicates(pair_up(records, targets, rule.search_keys, condition, names_may_match(rule)), rule)
+    return keep_duplicates(pair_up(records, targets, rule.search_keys, condition, names_may_match(rule), crowded), rule)
 
 
 def scored_candidates(
-    records: DataFrame, targets: DataFrame, rule: MatchRule = DEFAULT_RULE, condition: str = TARGET_IS_EARLIER
+    records: DataFrame,
+    targets: DataFrame,
+    rule: MatchRule = DEFAULT_RULE,
+    condition: str = TARGET_IS_EARLIER,
+    crowded: Measured | None = None,
 ) -> DataFrame:
     """Every candidate pair, classified, whether it is a duplicate or not."""
-    return classify(pair_up(records, targets, rule.blocking_keys, condition), rule)
+    return classify(pair_up(records, targets, rule.blocking_keys, condition, crowded=crowded), rule)
 
 
 def pairs_of_added(
@@ -111,10 +133,9 @@ def pairs_of_added(
 def describe_pairs(classified: DataFrame) -> DataFrame:
     """Classified pairs as flat rows: both sides as they were written, the scores and the exact signals."""
     record_key, matched_side, matched_id = PAIR_IDS
-    shown = ("source_file", "row_num", "company_name", "address_1", "city", "state", "zip")
     return classified.selectExpr(
         record_key,
-        *(f"record.{column}" for column in shown),
+        *(f"record.{column}" for column in _SHOWN),
         matched_side,
         matched_id,
         "target.company_name AS matched_name",

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from firmlink import settings
 from firmlink.scratch import Measured, measure
 
+_ONE_ROW_IN = 256
+_MOST_HOT_KEYS = 4096
+
 
 def fits_broadcast(table: Measured) -> bool:
     """Whether a table is small enough to be sent to every executor."""
@@ -43,6 +46,20 @@ def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     return salted.join(sizes.hint("merge"), [key, "salt"], "left").drop("salt")
 
 
+def with_repeats_flagged(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add whether another row shares each row's `key`, which must not be null. Shuffles the rows once; runs no job.
+
+    A key that a thinned count sees twice is known to repeat. The commonest of those are broadcast, as digests so that
+    their size has a bound, and their rows may go to any task. One window counts the rows of all other keys.
+    """
+    digest = F.md5(key).alias("hot_key")
+    thinned = rows.where(f"pmod(xxhash64(row_id), {_ONE_ROW_IN}) = 0").groupBy(digest).count().where("count > 1")
+    hot_keys = thinned.orderBy(F.desc("count"), "hot_key").limit(_MOST_HOT_KEYS).selectExpr("hot_key", "true AS is_hot")
+    marked = rows.select("*", digest).join(F.broadcast(hot_keys), "hot_key", "left")
+    namesakes = F.count("*").over(Window.partitionBy(key, F.expr("IF(is_hot, hash(row_id), 0)")))
+    return marked.select(*rows.columns, F.coalesce("is_hot", namesakes > 1).alias(name))
+
+
 def _with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     salts = 4 * settings.shuffle_partitions(rows.sparkSession)
     return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))

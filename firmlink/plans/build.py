@@ -1,39 +1,34 @@
 """The build: from master, landed lists and aliases to the five published tables, checks and audit."""
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.functions.normalize import WordLists
-from firmlink.operators import deliverables, postal
-from firmlink.operators.best_match import MATCH_COLUMNS, best_matches, best_of, with_status
-from firmlink.operators.blocking import sharing_a_block
+from firmlink.operators import deliverables, pairs, postal
+from firmlink.operators.block_index import index_entries
 from firmlink.operators.checks import CheckReport
-from firmlink.operators.pairs import HAS_NAME, describe_pairs, duplicate_pairs, pairs_of_added, scored_candidates
+from firmlink.operators.overruling import overrule
+from firmlink.operators.record_order import RecordRanges
 from firmlink.operators.staging import (
     IS_MASTER,
     IS_RECORD,
-    ROW_ORDER,
     Inputs,
     as_master,
     as_records,
-    from_lists,
     side_by_side,
     stage,
     with_match_keys,
 )
-from firmlink.operators.summaries import table_counts
-from firmlink.plans import catalog
-from firmlink.plans.published import published_tables, register_names, register_views
+from firmlink.plans import catalog, suite
+from firmlink.plans.published import NAMESPACE, announce
 from firmlink.plans.runs import Run, append_audit, side_jobs
-from firmlink.plans.suite import run_suite
-from firmlink.rules import DEFAULT_RULE, MatchRule
+from firmlink.rules import DEFAULT_RULE, Key, MatchRule
 from firmlink.schemas import LANDING_COLUMNS
-from firmlink.scratch import materialize, small_frame, store
-from firmlink.sources.warehouse import Update, Warehouse
+from firmlink.scratch import materialize, store, working_copies
+from firmlink.sources.warehouse import MissingTable, Update, Warehouse
 
 BLANK_NAME = "the company name has no letter a-z and no digit"
 
@@ -45,10 +40,13 @@ class BuildOptions:
     """How a build matches, what it does about bad input, and what it leaves behind.
 
     `strict` publishes nothing if a check fails. `quarantine` sets records with a blank name aside before
-    matching. `full_refresh` replaces the dimension, where an upsert would keep companies that are gone.
-    A `postal_directory` corrects zip, city and state before matching, and with `certify_streets` misspelt streets too.
-    `keep_scored_pairs` also stores the pairs that did not match, and a `namespace` gives the published tables lasting
-    names in the catalog. The warehouse remembers these two, and later builds keep both up to date.
+    matching. `full_refresh` leaves no row in the dimension but the build's own, where an upsert would keep companies
+    that are gone. A `postal_directory` corrects zip, city and state before matching, and with `certify_streets`
+    misspelt streets too. The stewards' `reviews` overrule the rule for the pairs that they decide.
+
+    `keep_scored_pairs` also stores the pairs that did not match, `index_blocks` an index that spares later loads a scan
+    of all stored rows, and a `namespace` gives the published tables lasting names in the catalog. The warehouse
+    remembers these three, and later builds keep them up to date.
     """
 
     rule: MatchRule = DEFAULT_RULE
@@ -58,51 +56,61 @@ class BuildOptions:
     words: WordLists = WordLists()
     postal_directory: DataFrame | None = None
     certify_streets: bool = False
+    reviews: DataFrame | None = None
     keep_scored_pairs: bool = False
+    index_blocks: bool = False
     namespace: str | None = None
 
 
 @dataclass(frozen=True)
 class BuildResult:
-    """The five published tables by name, their sizes and the outcome of the checks."""
+    """The sizes of the five published tables, the outcome of the checks and, once published, the tables by name."""
 
-    tables: dict[str, DataFrame]
     row_counts: dict[str, int]
     checks: CheckReport
+    tables: dict[str, DataFrame] | None = None
+
+    def announced(self, warehouse: Warehouse) -> "BuildResult":
+        """The result with its tables, once their SQL names point at the build that has just been published."""
+        return replace(self, tables=announce(warehouse))
+
+
+@dataclass(frozen=True)
+class Extent:
+    """What a later load must know of a stored build without reading it.
+
+    Imported companies are numbered after `master_id`, no stored list sorts after `last_list`, and pairs were sought
+    by the blocking `keys`.
+    """
+
+    master_id: int
+    last_list: str | None
+    keys: Sequence[Key]
+
+    @classmethod
+    def read(cls, warehouse: Warehouse) -> "Extent":
+        """The extent of the published build."""
+        if not (noted := warehouse.note("extent")):
+            raise MissingTable(f"{warehouse.root} holds no build")
+        return cls(noted["master_id"], noted["last_list"], tuple(map(tuple, noted["keys"])))
+
+    def write(self, update: Update) -> None:
+        """Publish the extent together with the tables that it describes."""
+        update.notes["extent"] = asdict(self)
 
 
 def run_build(
     warehouse: Warehouse, inputs: Inputs, options: BuildOptions = BuildOptions(), run: Run | None = None
 ) -> BuildResult:
     """Match all records and publish every table. A strict build raises `ChecksFailed` instead if a check fails."""
-    with warehouse.update("build") as update:
+    with working_copies(warehouse.spark), warehouse.update("build") as update:
         result = Build(update, options, run or Run()).from_scratch(inputs)
-    return announce(warehouse, result)
-
-
-def extend_build(
-    warehouse: Warehouse,
-    records: DataFrame,
-    aliases: DataFrame,
-    options: BuildOptions = BuildOptions(),
-    run: Run | None = None,
-) -> BuildResult:
-    """Add further records to a stored build, which must have used the same aliases and options."""
-    with warehouse.update("build") as update:
-        result = Build(update, options, run or Run()).extend(records, aliases)
-    return announce(warehouse, result)
-
-
-def announce(warehouse: Warehouse, result: BuildResult) -> BuildResult:
-    """Point the SQL names of the published tables at a build that has just been published."""
-    register_views(result.tables)
-    register_names(warehouse)
-    return result
+    return result.announced(warehouse)
 
 
 def without_blank_names(inputs: Inputs) -> Inputs:
     """The inputs without the master rows and records whose name cleans down to nothing."""
-    named = materialize(stage(inputs).where(HAS_NAME).select(*LANDING_COLUMNS, "primary_contact"))
+    named = materialize(stage(inputs).where(pairs.HAS_NAME).select(*LANDING_COLUMNS, "primary_contact"))
     return replace(inputs, master=as_master(named), records=as_records(named))
 
 
@@ -110,51 +118,46 @@ def without_blank_names(inputs: Inputs) -> Inputs:
 class Build:
     """Writes one build into an update. The caller publishes it, together with any tables of its own.
 
-    Only the pair tables list pairs. Verdicts come from `best_matches`, whose work does not grow with their number.
+    Pairs are scored once. Each table is sorted once, written once, and read back to derive the next: the verdicts from
+    the duplicate report, the insert set from the verdicts and the dimension from the insert set.
     """
 
     update: Update
     options: BuildOptions
     run: Run
 
+    @property
+    def keeps_scored_pairs(self) -> bool:
+        """Whether the pairs that do not match are stored too."""
+        return self.options.keep_scored_pairs or self.update.has(catalog.SCORED_PAIRS)
+
+    @property
+    def keys(self) -> Sequence[Key]:
+        """The blocking keys that find every pair that is stored."""
+        return self.options.rule.blocking_keys if self.keeps_scored_pairs else self.options.rule.search_keys
+
+    @property
+    def find_pairs(self) -> Callable[..., DataFrame]:
+        """The search that goes with `keys`."""
+        return pairs.scored_candidates if self.keeps_scored_pairs else pairs.duplicate_pairs
+
     def from_scratch(self, inputs: Inputs) -> BuildResult:
         """Match all records. Of an earlier build only the audit and the dimension's leftover rows remain."""
-        rule, write = self.options.rule, self.update.replace
-        rows = self._stage(side_by_side(inputs), inputs.aliases, write)
-        records = rows.where(IS_RECORD)
+        update, write = self.update, self._replace
+        rows = self.stage(side_by_side(inputs), inputs.aliases, write)
         with side_jobs(rows.sparkSession) as start:
-            master_id = start(deliverables.highest_master_id, rows)
-            start(self._write_pairs, lambda find: find(records, rows, rule), write)
-            best = best_matches(records, rows, rule)
-            self._write_outcome(rows, best, master_id.result(), write, self._merge_companies)
-        return self._check_and_audit(inputs.aliases)
-
-    def extend(self, records: DataFrame, aliases: DataFrame) -> BuildResult:
-        """Score only the pairs that involve one of the further records. The result equals a build from scratch."""
-        if self.options.keep_scored_pairs and not self.update.has(catalog.SCORED_PAIRS):
-            raise ValueError("The stored build did not keep its scored pairs, so they cannot be extended.")
-        if not records.isEmpty():
-            stored = self.update.read(catalog.STAGED_ROWS).drop("run_timestamp")
-            self._add(self._stage(from_lists(records), aliases, self.update.append), stored)
-        return self._check_and_audit(aliases)
-
-    def _add(self, added: DataFrame, stored: DataFrame) -> None:
-        rule, append = self.options.rule, self.update.append
-        keys = rule.blocking_keys if self.update.has(catalog.SCORED_PAIRS) else rule.search_keys
-        with side_jobs(added.sparkSession) as start:
-            frontier = start(_frontier, added, stored, self.update)
-            nearby = materialize(sharing_a_block(stored, added, keys))
-            start(self._write_pairs, lambda find: pairs_of_added(find, added, nearby, rule), append)
-            touched = nearby.unionByName(added)
-            master_id, last_id, only_appends = frontier.result()
-            if only_appends:
-                self._write_outcome(added, best_matches(added, touched, rule), last_id, append, append)
-            else:
-                matches = best_matches(touched.where(IS_RECORD), touched, rule), self.update.read(catalog.BEST_MATCHES)
-                rows = stored.unionByName(added)
-                self._write_outcome(rows, best_of(*matches), master_id, self.update.replace, self._merge_companies)
-
-    def _stage(self, rows: DataFrame, aliases: DataFrame, write: Write) -> DataFrame:
+            ends = start(rows.selectExpr(f"nvl(max(row_num) FILTER (WHERE {IS_MASTER}), 0)", "max(source_file)").first)
+            if self.options.index_blocks or update.has(catalog.BLOCK_INDEX):
+                indexed = rows.select(*pairs.pair_columns(self.options.rule))
+                start(write, catalog.BLOCK_INDEX, index_entries(indexed, self.keys, update.size(catalog.STAGED_ROWS)))
+            verdicts = self._match(rows)
+            extent = Extent(*ends.result(), self.keys)
+            inserts = write(catalog.INSERT_SET, self.run.stamp(deliverables.insert_set(verdicts, extent.master_id)))
+            self.write_dimension(rows, inserts)
+        extent.write(update)
+        return self.finish(suite.check_all(update, inputs.aliases))
+
+    def stage(self, rows: DataFrame, aliases: DataFrame, write: Write) -> DataFrame:
         """Store the rows that take part in the matching, with their match keys, and return them as stored."""
         options = self.options
         rows = with_match_keys(rows, aliases, options.words)
@@ -162,71 +165,56 @@ class Build:
             correct = postal.certify_addresses if options.certify_streets else postal.complete_localities
             rows = correct(store(rows), options.postal_directory, options.words)
         if options.quarantine:
-            rows, is_rejected = store(rows), F.expr(f"{IS_RECORD} AND NOT {HAS_NAME}")
+            rows, is_rejected = store(rows), F.expr(f"{IS_RECORD} AND NOT {pairs.HAS_NAME}")
             rejected = as_records(rows.where(is_rejected)).select("record_key", *LANDING_COLUMNS)
             write(catalog.QUARANTINE, self.run.stamp(rejected.withColumn("reason", F.lit(BLANK_NAME))))
             rows = rows.where(~is_rejected)
         return write(catalog.STAGED_ROWS, self.run.stamp(rows)).drop("run_timestamp")
 
-    def _write_pairs(self, pairs_by: Callable[[Callable[..., DataFrame]], DataFrame], write: Write) -> None:
-        """Write every duplicate pair to the report, and every scored pair if those are kept."""
-        if self.options.keep_scored_pairs or self.update.has(catalog.SCORED_PAIRS):
-            scored = store(describe_pairs(pairs_by(scored_candidates)))
-            write(catalog.SCORED_PAIRS, scored.drop("row_num"))
-            duplicates = scored.where("match_class IS NOT NULL")
+    def report_rows(self, described: DataFrame, records: DataFrame) -> DataFrame:
+        """The rows of the duplicate report for the described pairs of some records, after the stewards' decisions."""
+        duplicates = described.where("match_class IS NOT NULL").withColumn("confirmed", F.lit(False))
+        if self.options.reviews is not None:
+            master = self.update.read(catalog.STAGED_ROWS).where(IS_MASTER)
+            duplicates = overrule(duplicates, self.options.reviews, records, master, self.options.rule)
+        return self.run.stamp(deliverables.duplicate_report(duplicates, *deliverables.RANKING_COLUMNS))
+
+    def write_dimension(self, rows: DataFrame, inserts: DataFrame) -> None:
+        """Upsert the whole master and the whole insert set, or for a full refresh make them the dimension."""
+        companies = self.run.stamp(deliverables.dimension_rows(as_master(rows), inserts))
+        if self.options.full_refresh:
+            self.update.replace(catalog.DIMENSION, companies)
         else:
-            duplicates = describe_pairs(pairs_by(duplicate_pairs))
-        write(catalog.DUPLICATE_REPORT, self.run.stamp(deliverables.duplicate_report(duplicates)))
-
-    def _write_outcome(
-        self, rows: DataFrame, best: DataFrame, last_id: int, write: Write, write_companies: Write
-    ) -> None:
-        """Write the verdicts and the insert set of `rows`, and bring their companies into the dimension."""
-        verdicts = deliverables.in_record_order(with_status(as_records(rows), best))
+            self.update.merge(catalog.DIMENSION, companies, "company_id")
+
+    def finish(self, checks: CheckReport) -> BuildResult:
+        """Store the results of the checks and audit the tables. A strict build that failed keeps only the former."""
+        update = self.update
+        if self.options.strict and checks.failed:
+            suite.keep_findings(update, checks)
+            checks.raise_on_failure()
+        if self.options.namespace:
+            update.notes[NAMESPACE] = self.options.namespace
+        # The naive import has one row per staged row, so it need not be worked out to be counted.
+        row_counts = dict(zip(catalog.PUBLISHED, map(update.size, (*catalog.PUBLISHED_TABLES, catalog.STAGED_ROWS))))
+        with side_jobs(update.warehouse.spark) as start:
+            start(suite.write_results, update, checks)
+            append_audit(update, self.run, row_counts)
+        return BuildResult(row_counts, checks)
+
+    def _match(self, rows: DataFrame) -> DataFrame:
+        """Write the pair tables and the verdicts of all staged rows, and return the verdicts."""
+        records, write = rows.where(IS_RECORD), self._replace
         with side_jobs(rows.sparkSession) as start:
-            start(write, catalog.BEST_MATCHES, verdicts.where("matched_id IS NOT NULL").select(*MATCH_COLUMNS))
-            start(write, catalog.VERDICTS, self.run.stamp(verdicts.select(*deliverables.VERDICT_COLUMNS)))
-            inserts = deliverables.insert_set(verdicts, last_id)
-            start(write, catalog.INSERT_SET, self.run.stamp(inserts))
-            write_companies(catalog.DIMENSION, self.run.stamp(deliverables.dimension_rows(as_master(rows), inserts)))
-
-    def _merge_companies(self, table: str, companies: DataFrame) -> DataFrame:
-        if self.options.full_refresh:
-            return self.update.replace(table, companies)
-        return self.update.merge(table, companies, "company_id")
-
-    def _check_and_audit(self, aliases: DataFrame) -> BuildResult:
-        tables = published_tables(self.update)
-        with side_jobs(aliases.sparkSession) as start:
-            checked = start(run_suite, self.update.warehouse, aliases, self.update)
-            if self.options.namespace:
-                named = small_frame(aliases.sparkSession, [(self.options.namespace,)], "namespace string")
-                start(self.update.replace, catalog.NAMESPACE, named)
-            # The naive import has one row per staged row, so it need not be worked out to be counted.
-            counted = tables | {catalog.NAIVE_IMPORT: self.update.read(catalog.STAGED_ROWS)}
-            row_counts = dict(table_counts(counted).collect())
-            append_audit(self.update, self.run, row_counts)
-        if self.options.strict:
-            checked.result().raise_on_failure()
-        return BuildResult(tables, row_counts, checked.result())
-
-
-def _frontier(added: DataFrame, stored: DataFrame, update: Update) -> Row:
-    """The highest master id, the last id given out, and whether the added records leave every stored row as it is.
-
-    Records that sort early can overturn stored verdicts and shift every later id. And leftover rows of an
-    earlier build may sit on the ids that come next.
-    """
-    place = f"struct({', '.join(ROW_ORDER)})"
-    marks = (
-        added.selectExpr(f"{place} AS added_place"),
-        stored.selectExpr(f"{place} AS stored_place", f"IF({IS_MASTER}, row_num, NULL) AS master_id"),
-        update.read(catalog.INSERT_SET).selectExpr("company_id AS imported_id"),
-        update.read(catalog.DIMENSION).selectExpr("company_id AS held_id"),
-    )
-    last_id = "coalesce(max(imported_id), max(master_id), 0)"
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marks).selectExpr(
-        "coalesce(max(master_id), 0)",
-        last_id,
-        f"(min(added_place) < max(stored_place) OR max(held_id) > {last_id}) IS NOT TRUE",
-    ).first()
+            even = start(RecordRanges.of, records)
+            crowded = pairs.crowding(records, rows, self.keys)
+            found = pairs.describe_pairs(self.find_pairs(records, rows, self.options.rule, crowded=crowded))
+        if self.keeps_scored_pairs:
+            found = write(catalog.SCORED_PAIRS, found)
+        ranges = deliverables.pair_ranges(records, self.keys, crowded) if crowded.rows else even.result()
+        report = write(catalog.DUPLICATE_REPORT, ranges.sort(self.report_rows(found, records), "matched_id"))
+        matches = deliverables.best_reported(report) if crowded.rows else report
+        return write(catalog.VERDICTS, self.run.stamp(deliverables.ordered_verdicts(rows, matches, even.result())))
+
+    def _replace(self, table: str, rows: DataFrame) -> DataFrame:
+        return self.update.replace(table, rows, catalog.layout(table))

@@ -1,4 +1,8 @@
-"""The names of the tables in a warehouse."""
+"""The names of the tables in a warehouse, and how they are stored."""
+
+from firmlink.operators import block_index
+from firmlink.operators.deliverables import RANKING_COLUMNS
+from firmlink.sources.warehouse import Layout
 
 # Published for users. The naive import is a view over the staged rows.
 DIMENSION = "dim_company"
@@ -6,7 +10,8 @@ DUPLICATE_REPORT = "dim_company_duplicates"
 VERDICTS = "dim_record_status"
 INSERT_SET = "dim_purchased_company"
 NAIVE_IMPORT = "dm_naive_import"
-PUBLISHED = (DIMENSION, DUPLICATE_REPORT, VERDICTS, INSERT_SET, NAIVE_IMPORT)
+PUBLISHED_TABLES = (DIMENSION, DUPLICATE_REPORT, VERDICTS, INSERT_SET)
+PUBLISHED = (*PUBLISHED_TABLES, NAIVE_IMPORT)
 
 # Kept for operators and stewards.
 AUDIT = "audit"
@@ -25,7 +30,19 @@ MATCH_MODEL_QUALITY = "match_model_quality"
 LEDGER = "ledger"
 LANDING = "landing"
 LANDED_FILES = "landed_files"
+WITHDRAWN_LISTS = "withdrawn_lists"
 STAGED_ROWS = "staged_rows"
-BEST_MATCHES = "best_matches"
-LOAD_STATE = "load_state"
-NAMESPACE = "namespace"
+BLOCK_INDEX = "block_index"
+
+_LAYOUTS = {
+    DUPLICATE_REPORT: Layout(working_columns=RANKING_COLUMNS),
+    VERDICTS: Layout(working_columns=("row_num",)),
+    SCORED_PAIRS: Layout(working_columns=("row_num",)),
+    CHECK_FAILURES: Layout(writer={"partitionBy": "check_name"}),
+    BLOCK_INDEX: Layout(writer=block_index.WRITER_OPTIONS),
+}
+
+
+def layout(table: str) -> Layout:
+    """How a table is stored."""
+    return _LAYOUTS.get(table, Layout())

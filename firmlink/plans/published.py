@@ -9,18 +9,29 @@ from pyspark.sql import functions as F
 from firmlink.functions.display import source_label
 from firmlink.operators import deliverables
 from firmlink.operators.explaining import explain_decisions
+from firmlink.operators.overruling import review_effects
 from firmlink.operators.staging import as_master
 from firmlink.plans import catalog
-from firmlink.rules import Thresholds
+from firmlink.rules import DEFAULT_RULE, MatchRule, Thresholds
 from firmlink.sources import files
-from firmlink.sources.warehouse import Update, Warehouse
+from firmlink.sources.warehouse import Warehouse
 
+NAMESPACE = "namespace"
 
-def published_tables(source: Warehouse | Update) -> dict[str, DataFrame]:
+
+def published_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The five published tables by name."""
-    stored = {name: source.read(name) for name in catalog.PUBLISHED if name != catalog.NAIVE_IMPORT}
-    naive = deliverables.naive_import(source.read(catalog.STAGED_ROWS), "run_timestamp")
-    return {**stored, catalog.NAIVE_IMPORT: naive}
+    naive = deliverables.naive_import(warehouse.read(catalog.STAGED_ROWS), "run_timestamp")
+    return {name: warehouse.read(name) for name in catalog.PUBLISHED_TABLES} | {catalog.NAIVE_IMPORT: naive}
+
+
+def announce(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Point the SQL names of the published tables at their newest folders, and return the tables."""
+    tables = published_tables(warehouse)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    register_names(warehouse)
+    return tables
 
 
 def reconcile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,10 +55,12 @@ def explain(warehouse: Warehouse, questions: DataFrame, thresholds: Thresholds =
     return explain_decisions(questions, master, verdicts, warehouse.read(catalog.SCORED_PAIRS), thresholds)
 
 
-def register_views(tables: Mapping[str, DataFrame]) -> None:
-    """Make published tables available to SQL in this session."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+def with_review_effects(
+    warehouse: Warehouse, verdicts: DataFrame, reviews: DataFrame, rule: MatchRule = DEFAULT_RULE
+) -> DataFrame:
+    """Add to verdicts of a build that applied these reviews whether they are `confirmed`, and the `rule_status`."""
+    report = warehouse.read_parts(catalog.DUPLICATE_REPORT, warehouse.describe(catalog.DUPLICATE_REPORT))
+    return review_effects(verdicts, report, reviews, warehouse.read(catalog.STAGED_ROWS), rule)
 
 
 def register_names(warehouse: Warehouse) -> None:
@@ -56,16 +69,19 @@ def register_names(warehouse: Warehouse) -> None:
     Each name is a lasting view of the table's current Parquet folders. So nothing is copied, a name switches to a new
     load in one step, and a reader needs no `REFRESH TABLE` to see it. Nothing happens unless a build named a namespace.
     """
-    if not warehouse.has(catalog.NAMESPACE):
+    if not (namespace := warehouse.note(NAMESPACE)):
         return
-    namespace = warehouse.read(catalog.NAMESPACE).first().namespace
     spark, root = warehouse.spark, files.qualified(warehouse.spark, warehouse.root)
 
     def stored(table: str) -> str:
-        names = ",".join(folder.rpartition("/")[2] for folder in warehouse.folders(table))
-        return f"parquet.{_quoted(f'{files.escape_glob(root)}/{table}/{{{names}}}')}"
-
-    definitions = {name: f"SELECT * FROM {stored(name)}" for name in catalog.PUBLISHED}
+        columns, layers, selects = ", ".join(warehouse.read(table).columns), warehouse.describe(table).layers(), []
+        for number, layer in enumerate(layers, start=1):
+            folders = _quoted(f"{files.escape_glob(root)}/{table}/{{{','.join(part.name for part in layer)}}}")
+            replaced = " OR ".join(later[0].replaces for later in layers[number:]) or "false"
+            selects.append(f"SELECT {columns} FROM parquet.{folders} WHERE ({replaced}) IS NOT TRUE")
+        return f"({' UNION ALL '.join(selects)})"
+
+    definitions = {name: f"SELECT * FROM {stored(name)}" for name in catalog.PUBLISHED_TABLES}
     definitions[catalog.NAIVE_IMPORT] = deliverables.naive_import_sql(stored(catalog.STAGED_ROWS))
     prefix = ".".join(map(_quoted, namespace.split(".")))
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix} LOCATION {{folder}}", folder=f"{root}/_namespace")

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -21,6 +22,7 @@ LOAD_ALL = "load_all"
 RELOAD = "reload"
 STREAM = "stream"
 RESET = "reset"
+WITHDRAW = "withdraw"
 
 HISTORY_LENGTH = 12
 HISTORY_SCHEMA = (
@@ -67,7 +69,7 @@ def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     with ThreadPoolExecutor() as pool:
 
         def start(action: Callable, *arguments) -> Future:
-            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments))
             return started[-1]
 
         yield start

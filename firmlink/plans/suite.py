@@ -1,16 +1,27 @@
 """The nineteen data checks of a build."""
 
 import logging
+from collections.abc import Callable
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from firmlink.operators.checks import Check, CheckReport, accepted_values, find_offenders, not_null, primary_key, tally
+from firmlink.operators.changes import Change
+from firmlink.operators.checks import (
+    Check,
+    CheckReport,
+    accepted_values,
+    failure_counts,
+    find_offenders,
+    not_null,
+    primary_key,
+    revise_offenders,
+)
+from firmlink.operators.deliverables import as_naive_rows
 from firmlink.operators.staging import as_master, as_records
 from firmlink.plans import catalog
-from firmlink.plans.published import published_tables
-from firmlink.plans.runs import side_jobs
 from firmlink.schemas import STATUSES
-from firmlink.scratch import materialize, small_frame
+from firmlink.scratch import small_frame
 from firmlink.sources.warehouse import Update, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -22,7 +33,7 @@ MATCH_KEYS_PRESENT = Check(
 
 # A pair that shares a zip, a city, a phone and a domain is one collision, not four.
 UNIQUE_PAIRS = Check(
-    "unique_candidate_pairs", "pairs", "matched_id", "concat(record_key, ' / ', matched_id)", "true", tolerated=1
+    "unique_candidate_pairs", "pairs", "record_key", "concat(record_key, ' / ', matched_id)", "true", tolerated=1
 )
 
 MASTER_CHECKS = primary_key("stage_master", "company_id", "company_name")
@@ -51,32 +62,74 @@ SUITE = (
 )
 
 _RESULT_SCHEMA = "check_name string, failures bigint, passed boolean"
+_DESCRIBE_PUBLISHED_BUILD = "offenders are current"
+
+
+def run_suite(warehouse: Warehouse, aliases: DataFrame) -> CheckReport:
+    """Check every row of the published build, and store the results and offenders in place of the last run's."""
+    with warehouse.update("checks") as update:
+        write_results(update, report := check_all(update, aliases))
+    return report
+
 
+def check_all(update: Update, aliases: DataFrame) -> CheckReport:
+    """Check every row of a build and store each check's offenders, a folder each."""
+    read = cache(update.read)
+    tables = {name: view(read(table)) for name, (table, view) in _relations(update).items()}
+    return _store_offenders(update, find_offenders(tables | {"company_name_aliases": aliases}, SUITE))
 
-def run_suite(warehouse: Warehouse, aliases: DataFrame, pending: Update | None = None) -> CheckReport:
-    """Check the published build, or a `pending` one, and store the results and each check's offenders, a folder each.
-
-    Both replace the last run's, even if the build itself is then dropped.
-    """
-    build = pending or warehouse
-    staged_rows, published = build.read(catalog.STAGED_ROWS), published_tables(build)
-    tables = {
-        "company_name_aliases": aliases,
-        "staged_rows": staged_rows,
-        "stage_master": as_master(staged_rows),
-        "stage_incoming": as_records(staged_rows),
-        "pairs": build.read(catalog.SCORED_PAIRS if build.has(catalog.SCORED_PAIRS) else catalog.DUPLICATE_REPORT),
-        "record_status": published[catalog.VERDICTS],
-        "insert_set": published[catalog.INSERT_SET],
-        "dim_company": published[catalog.DIMENSION],
-        "naive_import": published[catalog.NAIVE_IMPORT],
+
+def check_changes(update: Update, aliases: DataFrame) -> CheckReport:
+    """The result of `check_all` for an amended build, from the last offenders and the rows that the update changed."""
+    if not update.warehouse.note(_DESCRIBE_PUBLISHED_BUILD):
+        return check_all(update, aliases)
+    change = cache(update.change)
+    changes = {
+        name: Change(*(None if rows is None else view(rows) for rows in change(table)))
+        for name, (table, view) in _relations(update).items()
+        if change(table)
     }
-    offenders = materialize(find_offenders(tables, SUITE))
-    report = tally(offenders, SUITE)
+    return _store_offenders(update, revise_offenders(update.read(catalog.CHECK_FAILURES), changes, SUITE))
+
+
+def write_results(update: Update, report: CheckReport) -> None:
+    """Store one row per check, and log how many passed."""
     results = [(name, count, count == 0) for name, count in report.failures.items()]
-    with warehouse.update("checks") as update, side_jobs(warehouse.spark) as start:
-        start(update.replace, catalog.CHECK_RESULTS, small_frame(warehouse.spark, results, _RESULT_SCHEMA).coalesce(1))
-        update.replace(catalog.CHECK_FAILURES, offenders, partition_by="check_name" if report.failed else None)
+    update.replace(catalog.CHECK_RESULTS, small_frame(update.warehouse.spark, results, _RESULT_SCHEMA).coalesce(1))
     level = logging.WARNING if report.failed else logging.INFO
     logger.log(level, "%d checks passed, %d failed: %s", len(report.passed), len(report.failed), report.failed)
-    return report
+
+
+def keep_findings(dropped: Update, report: CheckReport) -> None:
+    """Publish the results and offenders of a build that is itself dropped. The next build then checks every row."""
+    with dropped.warehouse.update("checks") as update:
+        update.tables[catalog.CHECK_FAILURES] = dropped.tables[catalog.CHECK_FAILURES]
+        update.notes[_DESCRIBE_PUBLISHED_BUILD] = False
+        write_results(update, report)
+
+
+def _relations(update: Update) -> dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]:
+    """What the checks call each relation, with its stored table and the row-by-row view of it."""
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows
+
+    return {
+        "staged_rows": (catalog.STAGED_ROWS, whole),
+        "stage_master": (catalog.STAGED_ROWS, as_master),
+        "stage_incoming": (catalog.STAGED_ROWS, as_records),
+        "naive_import": (catalog.STAGED_ROWS, as_naive_rows),
+        "pairs": (catalog.SCORED_PAIRS if update.has(catalog.SCORED_PAIRS) else catalog.DUPLICATE_REPORT, whole),
+        "record_status": (catalog.VERDICTS, whole),
+        "insert_set": (catalog.INSERT_SET, whole),
+        "dim_company": (catalog.DIMENSION, whole),
+    }
+
+
+def _store_offenders(update: Update, offenders: DataFrame) -> CheckReport:
+    failures = Observation()
+    counted = offenders.observe(failures, *failure_counts(SUITE))
+    update.replace(catalog.CHECK_FAILURES, counted, catalog.layout(catalog.CHECK_FAILURES))
+    update.notes[_DESCRIBE_PUBLISHED_BUILD] = True
+    found = failures.get
+    return CheckReport({check.name: found[check.name] for check in SUITE})

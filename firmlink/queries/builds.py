@@ -11,10 +11,11 @@ from firmlink.operators import deliverables
 from firmlink.operators.checks import ChecksFailed, primary_key, require
 from firmlink.operators.staging import IS_MASTER
 from firmlink.operators.versions import apply_versions, latest_versions
-from firmlink.plans import catalog, suite
-from firmlink.plans.build import BuildOptions, BuildResult, extend_build, run_build, without_blank_names
+from firmlink.plans import catalog, loads, suite, upkeep
+from firmlink.plans.amend import extend_build
+from firmlink.plans.build import BuildOptions, BuildResult, run_build, without_blank_names
 from firmlink.plans.export import build_relations, count_exported, describe_export, export_relations, export_report
-from firmlink.plans.published import explain, reconcile
+from firmlink.plans.published import explain, reconcile, with_review_effects
 from firmlink.plans.runs import Run
 from firmlink.queries.common import (
     built_warehouse,
@@ -25,7 +26,7 @@ from firmlink.queries.common import (
     split_off_last_list,
 )
 from firmlink.schemas import MASTER_COLUMNS
-from firmlink.scratch import materialize, new_folder, small_frame
+from firmlink.scratch import new_folder, small_frame
 from firmlink.sources.tables import read_inputs, read_table
 from firmlink.sources.warehouse import Warehouse
 
@@ -103,22 +104,50 @@ def explain_pair_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain(warehouse, read_table(spark, data_dir, "pair_reviews"))
 
 
+def reviewed_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build with the stewards' decisions overruling the rule. Returns each record's outcome beside the rule's own."""
+    reviews = read_table(spark, data_dir, "pair_reviews")
+    warehouse = built_warehouse(spark, data_dir, BuildOptions(reviews=reviews))
+    outcomes = with_review_effects(warehouse, record_outcomes(warehouse), reviews)
+    return outcomes.select("record_key", "status", "matched_id", "confirmed", "company_id", "rule_status")
+
+
+def withdraw_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, take the longest list back out, and return every record's verdict and company id before and after."""
+
+    def outcomes() -> DataFrame:
+        return deliverables.with_company_ids(warehouse.read(catalog.VERDICTS), warehouse.read(catalog.DIMENSION))
+
+    warehouse, inputs = built_warehouse(spark, data_dir), read_inputs(spark, data_dir)
+    before = outcomes().selectExpr("record_key", "status AS old_status", "company_id AS old_company_id")
+    if longest := inputs.records.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").first():
+        loads.withdraw_list(warehouse, longest.source_file, inputs.aliases)
+    after = ("nvl(status, 'withdrawn') AS status", "matched_id", "old_company_id", "company_id")
+    return before.join(outcomes(), "record_key", "left").selectExpr("record_key", "old_status", *after)
+
+
 def master_refresh_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, apply the CRM's updates and build again. Flags the dimension rows that only the first build made."""
-    warehouse, inputs = built_warehouse(spark, data_dir), read_inputs(spark, data_dir)
-    changed_master, rerun = apply_versions(inputs.master, read_table(spark, data_dir, "crm_updates")), Run()
-    run_build(warehouse, replace(inputs, master=changed_master), run=rerun)
+    warehouse, rerun = _rebuilt_on_changed_master(spark, data_dir)
     flagged = warehouse.read(catalog.DIMENSION).withColumn("is_stale", F.col("run_timestamp") != rerun.started_at)
     return flagged.drop("run_timestamp")
 
 
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build twice, free all that was superseded, and count per table and source the rows seen and the rows stored."""
+    warehouse, _ = _rebuilt_on_changed_master(spark, data_dir)
+    upkeep.reclaim(warehouse)
+    return upkeep.storage_report(warehouse)
+
+
 def upsert_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the master, upsert each company's last version into it, and tell what happened to every row."""
     warehouse = new_warehouse(spark)
     before = warehouse.replace("companies", read_table(spark, data_dir, "crm_company"))
-    versions = materialize(latest_versions(read_table(spark, data_dir, "crm_updates")).select(*MASTER_COLUMNS))
+    winners = latest_versions(read_table(spark, data_dir, "crm_updates")).select(*MASTER_COLUMNS)
     with warehouse.update() as update:
-        after = require(update.upsert("companies", versions, "company_id"), *primary_key("companies", "company_id"))
+        versions = update.upsert("companies", winners, "company_id")
+        after = require(update.read("companies"), *primary_key("companies", "company_id"))
     was_stored = before.selectExpr("company_id", "'replaced' AS outcome")
     outcomes = versions.select("company_id").join(was_stored, "company_id", "left").fillna("inserted", ["outcome"])
     return after.join(outcomes, "company_id", "left").fillna("kept", ["outcome"])
@@ -142,6 +171,14 @@ def export_configured_tables(spark: SparkSession, data_dir: str, tables: Sequenc
     return describe_export(export_relations(relations, new_folder(spark, "export"), tables))
 
 
+def _rebuilt_on_changed_master(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Run]:
+    """A warehouse after one build and a second on the master with the CRM's updates applied, and that second run."""
+    warehouse, inputs = built_warehouse(spark, data_dir), read_inputs(spark, data_dir)
+    changed_master, rerun = apply_versions(inputs.master, read_table(spark, data_dir, "crm_updates")), Run()
+    run_build(warehouse, replace(inputs, master=changed_master), run=rerun)
+    return warehouse, rerun
+
+
 def _build_in_two_loads(warehouse: Warehouse, data_dir: str, options: BuildOptions = BuildOptions()) -> BuildResult:
     """Build without the list that sorts last, then import that list on top. Returns the first build."""
     inputs = read_inputs(warehouse.spark, data_dir)

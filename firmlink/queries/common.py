@@ -1,5 +1,7 @@
 """Starting points that the queries share."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,12 @@ from firmlink.operators.checks import Check, require
 from firmlink.operators.staging import ROW_ORDER, from_master, stage, with_match_keys
 from firmlink.plans import catalog
 from firmlink.plans.build import BuildOptions, run_build
-from firmlink.plans.loads import Landing, Loader
+from firmlink.plans.landing import Landing
+from firmlink.plans.loads import Loader
 from firmlink.plans.runs import Run
 from firmlink.schemas import MATCH_KEYS
 from firmlink.scratch import new_folder, store
+from firmlink.sources import files
 from firmlink.sources.drop_folder import restore_files
 from firmlink.sources.tables import TABLE_SCHEMAS, read_inputs, read_table
 from firmlink.sources.typed_csv import read_csv, write_csv
@@ -19,6 +23,8 @@ from firmlink.sources.warehouse import Warehouse
 
 MATCHING_COLUMNS = ("row_id", *ROW_ORDER, "company_name", *MATCH_KEYS)
 
+_MOST_FILES_CHAINED = 64
+
 
 def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows and records with all their fields and match keys, as a table that scans can prune."""
@@ -57,12 +63,26 @@ def restored_drop_folder(spark: SparkSession, data_dir: str) -> str:
 def publish(table: str, rows: DataFrame, *checks: Check, warehouse: Warehouse | None = None) -> DataFrame:
     """Write a table with the run timestamp, publish it if it passes the checks, and return it without the stamp."""
     with (warehouse or new_warehouse(rows.sparkSession)).update() as update:
-        stored = update.replace(table, Run().stamp(rows))
+        stored = update.replace(table, Run().stamp(rows), catalog.layout(table))
         if checks:
             require(stored, *checks)
     return stored.select(*rows.columns)
 
 
+def publish_in_order(table: str, ordered: DataFrame, then_by: list[str], *checks: Check) -> DataFrame:
+    """Like `publish`, for rows that are in record order. They are returned in it too, without their `row_num`.
+
+    A scan takes a table's files by size. So a few are read one after the other, and only many are sorted again.
+    """
+    spark, warehouse = ordered.sparkSession, new_warehouse(ordered.sparkSession)
+    stored = publish(table, ordered, *checks, warehouse=warehouse)
+    (folder,) = warehouse.folders(table)
+    paths = [f"{folder}/{name}" for name in files.list_names(spark, folder) if name.startswith("part-")]
+    if not 0 < len(paths) <= _MOST_FILES_CHAINED:
+        return stored.orderBy(*ROW_ORDER, *then_by).drop("row_num")
+    return reduce(DataFrame.union, map(spark.read.schema(stored.drop("row_num").schema).parquet, paths))
+
+
 def landed_ledger(spark: SparkSession, data_dir: str) -> Landing:
     """A new warehouse that holds the table `load_ledger` and the records of the lists that it names."""
     landing = Landing(new_warehouse(spark), restored_drop_folder(spark, data_dir))
@@ -80,7 +100,8 @@ def through_csv(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def loader_for(landing: Landing, data_dir: str) -> Loader:
     """A loader that matches against the master and aliases in `data_dir`."""
     master, aliases = (read_table(landing.spark, data_dir, table) for table in ("crm_company", "company_name_aliases"))
-    return Loader(landing, master, aliases)
+    stamp = files.change_stamp(landing.spark, f"{data_dir}/crm_company.parquet")
+    return Loader(landing, master, aliases, master_stamp=stamp)
 
 
 def built_warehouse(spark: SparkSession, data_dir: str, options: BuildOptions = BuildOptions()) -> Warehouse:

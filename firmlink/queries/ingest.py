@@ -40,3 +40,10 @@ def rebuild_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = landed_ledger(spark, data_dir)
     landing.rebuild()
     return landing.records()
+
+
+def reconcile_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loaded list, how its file differs from what landed, after corrections came in under the old file times."""
+    landing = landed_ledger(spark, data_dir)
+    drop_folder.restore_files(read_table(spark, data_dir, "corrected_files"), landing.folder, keep_times=True)
+    return landing.reconcile()

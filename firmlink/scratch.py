@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -12,9 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from firmlink.session import is_local
+from firmlink.sources.files import OwnFolders
 
 _BYTES_PER_CELL = 16
 
+_working_copies: ContextVar[OwnFolders] = ContextVar("working_copies")
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -40,15 +44,27 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def working_copies(spark: SparkSession) -> Iterator[None]:
+    """Free, on leaving the block, the intermediate results that were made in it. Nothing may read them afterwards."""
+    folders = OwnFolders(spark)
+    token = _working_copies.set(folders)
+    try:
+        yield
+    finally:
+        _working_copies.reset(token)
+        folders.remove()
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return _working_copies.get(OwnFolders(spark)).new(f"{checkpoint_folder(spark)}/{purpose}")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a result once and cut its lineage. Partitions and the order within them are kept."""
     checkpoint_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return _working_copies.get(OwnFolders(frame.sparkSession)).checkpoint(frame)
 
 
 def store(frame: DataFrame) -> DataFrame:
@@ -82,8 +98,8 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
     """A few values that the job already holds, such as file names or settings, as a table of known size."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
     return spark.createDataFrame(table, fields)

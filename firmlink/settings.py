@@ -4,7 +4,9 @@ from pyspark.sql import SparkSession
 
 BLOCK_LIMIT = "spark.firmlink.blockLimit"
 BROADCAST_BYTES = "spark.firmlink.broadcastBytes"
+BUCKET_ENTRIES = "spark.firmlink.bucketEntries"
 GRAPH_REMAINDER = "spark.firmlink.graphRemainder"
+NAMED_LISTS = "spark.firmlink.namedLists"
 
 
 def block_limit(spark: SparkSession) -> int:
@@ -17,6 +19,22 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def bucket_entries(spark: SparkSession) -> int:
+    """About the most entries that one partition of the block index gets from one write."""
+    return int(spark.conf.get(BUCKET_ENTRIES, "65536"))
+
+
+def named_lists(spark: SparkSession) -> int:
+    """Most lists that a job fetches the names of. More are handled as a table."""
+    return int(spark.conf.get(NAMED_LISTS, "1000"))
+
+
+def shortest_split(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark never cuts a file into splits."""
+    conf = spark._jsparkSession.sessionState().conf()
+    return min(conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes())
+
+
 def graph_remainder(spark: SparkSession) -> int:
     """Most edges that may be left of a contracted graph for one task to finish it."""
     return int(spark.conf.get(GRAPH_REMAINDER, "100000"))

@@ -1,14 +1,45 @@
-"""Folder listings and small files, on whatever file system the session's Hadoop settings reach."""
+"""Folders and small files, on whatever file system the session's Hadoop settings reach."""
 
+import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+class OwnFolders:
+    """Folders that this object has made itself, under names that nothing else uses. It can remove no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def new(self, prefix: str) -> str:
+        """The path of a new folder: the prefix and a random ending."""
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(folder)
+        return folder
+
+    def checkpoint(self, frame: DataFrame) -> DataFrame:
+        """Checkpoint a result into a new folder."""
+        kept = frame.checkpoint()
+        self._made.add(kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+        return kept
+
+    def remove(self, but: Collection[str] = ()) -> list[str]:
+        """Remove the folders made so far but some, one by one, and return their paths."""
+        removed = sorted(self._made.difference(but))
+        for folder in removed:
+            file_system, path = _resolve(self._spark, folder)
+            file_system.delete(path, True)
+            self._made.remove(folder)
+        return removed
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, empty and hidden files included; none if the folder is missing."""
+    """The sorted names in the folder of one table; none if the folder is missing."""
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
@@ -19,14 +50,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def iterate_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
-    """The name, size and modification time in milliseconds of everything in a folder, one at a time."""
-    for status in _statuses(spark, folder):
-        yield status.getPath().getName(), status.getLen(), status.getModificationTime()
+    """The name, size and modification time in milliseconds of every file in a folder, one at a time."""
+    file_system, path = _resolve(spark, folder)
+    statuses = file_system.listStatusIterator(path)
+    while statuses.hasNext():
+        if (status := statuses.next()).isFile():
+            yield status.getPath().getName(), status.getLen(), status.getModificationTime()
+
 
+def change_stamp(spark: SparkSession, location: str) -> str | None:
+    """A text that differs after any write to a file, or to the files of a table; None if there is no telling.
 
-def iterate_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder, one at a time and in no order, for a caller that may not need them all."""
-    return (status.getPath().getName() for status in _statuses(spark, folder))
+    Tools can put a modification time back. They cannot do that to the time at which a mounted file system last
+    changed the file's entry, so only such a file system gives a stamp.
+    """
+    if (mounted := mounted_path(qualified(spark, location))) is None:
+        return None
+    digest = hashlib.sha256()
+    for path in sorted([Path(mounted), *Path(mounted).rglob("*")]):
+        status = path.stat()
+        digest.update(repr((str(path), status.st_size, status.st_mtime_ns, status.st_ctime_ns)).encode())
+    return digest.hexdigest()
+
+
+def set_modified(spark: SparkSession, file: str, modified_at: int) -> None:
+    """Give a file a modification time, in milliseconds."""
+    file_system, path = _resolve(spark, file)
+    # A file system that keeps checksum files would look for one, which fails on a name with a colon.
+    is_wrapped = mounted_path(qualified(spark, file)) is not None
+    (file_system.getRaw() if is_wrapped else file_system).setTimes(path, modified_at, -1)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -70,18 +122,16 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def mounted_path(location: str) -> str | None:
+    """The operating system's path for a `qualified` location, if it has one."""
+    return location.removeprefix("file:") if location.startswith("file:") else None
+
+
 def escape_glob(location: str) -> str:
     """A path in the form that Spark's readers take literally."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
-def _statuses(spark: SparkSession, folder: str) -> Iterator:
-    file_system, path = _resolve(spark, folder)
-    statuses = file_system.listStatusIterator(path)
-    while statuses.hasNext():
-        yield statuses.next()
-
-
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 

@@ -2,38 +2,68 @@
 
 Spark cannot overwrite plain files that it is reading, and an overwrite that stops halfway loses the table.
 So every write goes to a new folder under `<root>/<table>`, which readers ignore until the next numbered state
-file in `<root>/_updates` names it. Nothing is ever deleted. One job may write at a time.
+file in `<root>/_updates` names it. One job may write at a time.
 """
 
 import json
 import string
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from itertools import pairwise, takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmlink.operators.changes import Change
 from firmlink.scratch import small_frame
 from firmlink.sources import files
 
-_REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
-
 
 class MissingTable(LookupError):
     """The table has not been published yet."""
 
 
+class Layout(NamedTuple):
+    """The `working_columns` that only the library's own jobs read, and the options of Spark's `writer`."""
+
+    working_columns: Sequence[str] = ()
+    writer: Mapping[str, str] = {}
+
+
+class Part(NamedTuple):
+    """A folder of a table. It supersedes the earlier rows that meet the SQL `replaces` or share a `key` with it."""
+
+    name: str
+    rows: int
+    replaces: str | None = None
+    key: str | None = None
+
+
+@dataclass(frozen=True)
+class Table:
+    """How a table is stored. Its `size` in rows is unknown after an upsert."""
+
+    schema: dict
+    layout: Layout
+    parts: list[Part]
+    size: int | None
+
+    def layers(self) -> list[list[Part]]:
+        """The parts in runs, each of which begins where a condition replaces earlier rows."""
+        starts = [place for place, part in enumerate(self.parts) if part.replaces or not place]
+        return [self.parts[start:stop] for start, stop in pairwise([*starts, None])]
+
+
 @dataclass(frozen=True)
 class _State:
-    """What is published after `number` updates: each table's folders and upsert key, and each job's last label."""
+    """What is published after `number` updates: the tables, and the small `notes` that jobs keep about them."""
 
     number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    keys: dict[str, str] = field(default_factory=dict)
-    labels: dict[str, str] = field(default_factory=dict)
+    tables: dict[str, Table] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
 
 class Warehouse:
@@ -45,22 +75,36 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self._format = {"format": file_format, **(options or {})}
-        self._known_schemas: dict[str, StructType] = {}
         self._last_seen = _State()
+        self._written = files.OwnFolders(spark)
 
     def has(self, table: str) -> bool:
         """Whether the table has been published."""
-        return table in self._state().folders
+        return table in self._state().tables
+
+    def tables(self) -> list[str]:
+        """The names of the published tables."""
+        return sorted(self._state().tables)
+
+    def describe(self, table: str) -> Table:
+        """How a published table is stored."""
+        if not (stored := self._state().tables.get(table)):
+            raise MissingTable(f"{self.root} has no table {table}")
+        return stored
 
     def read(self, table: str, empty_schema: str | None = None) -> DataFrame:
-        """The table as it is now; later updates do not change the result.
+        """The table as it is now, without its working columns; later updates do not change the result.
 
         A table that was never published is an error, unless `empty_schema` says what it looks like.
         """
-        state = self._state()
-        if table not in state.folders and empty_schema:
+        if empty_schema and not self.has(table):
             return small_frame(self.spark, [], empty_schema)
-        return self.read_folders(table, state.folders.get(table, []), state.keys.get(table))
+        stored = self.describe(table)
+        return self.read_parts(table, stored).drop(*stored.layout.working_columns)
+
+    def note(self, name: str, default=None):
+        """The value that was last published under this name with `Update.notes`."""
+        return self._state().notes.get(name, default)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in an update of its own and return it as stored."""
@@ -76,9 +120,8 @@ class Warehouse:
         update = Update(self, self._state())
         yield update
         old = self._state()
-        labels = old.labels | {label.rstrip(string.digits): label}
-        folders = update.folders if start_over else old.folders | update.folders
-        new = _State(old.number + 1, folders, old.keys | update.keys, labels)
+        tables = update.tables if start_over else old.tables | update.tables
+        new = _State(old.number + 1, tables, old.notes | update.notes | {_last_of(label): label})
         files.create_whole(self.spark, self._state_file(new.number), json.dumps(asdict(new)))
         self._last_seen = new
 
@@ -87,22 +130,11 @@ class Warehouse:
 
         This is how a stream skips a replayed batch.
         """
-        return label in self._state().labels.values()
+        return self.note(_last_of(label)) == label
 
     def folders(self, table: str) -> list[str]:
-        """The folders that make up the table: its last replacement and what was appended or upserted since."""
-        return [f"{self.root}/{table}/{name}" for name in self._state().folders.get(table, [])]
-
-    def tables(self) -> list[str]:
-        """The names of the published tables."""
-        return sorted(self._state().folders)
-
-    def compact(self, most_folders: int = 16) -> None:
-        """Rewrite every table that consists of more folders than this as one, with its upserts folded in."""
-        with self.update("compact") as update:
-            for table in self.tables():
-                if len(self.folders(table)) > most_folders:
-                    update.replace(table, self.read(table))
+        """The folders that make up the table: its last replacement and what was written since."""
+        return [f"{self.root}/{table}/{part.name}" for part in self.describe(table).parts]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and abandoned updates. They may be removed while no job is running."""
@@ -114,29 +146,31 @@ class Warehouse:
         }
         return sorted(stored.difference(*map(self.folders, tables)))
 
-    def write_folder(self, table: str, name: str, rows: DataFrame, partition_by: str | None) -> None:
-        """Write one new folder of a table for an `Update`."""
-        rows.write.save(f"{self.root}/{table}/{name}", partitionBy=partition_by, **self._format)
-        self._known_schemas[table] = rows.schema
-
-    def read_folders(self, table: str, names: list[str], key: str | None = None) -> DataFrame:
-        """The rows of some folders of a table, without those whose `key` a later upsert among them holds."""
-        if not names:
-            raise MissingTable(f"{self.root} has no table {table}")
-        first_upsert = next((place for place, name in enumerate(names) if name.endswith(_UPSERT)), None)
-        if not first_upsert:
-            return self._scan(table, names)
-        older = self._scan(table, names[:first_upsert])
-        folder = F.expr("split_part(_metadata.file_path, '/', -2)")
-        newer = self._scan(table, names[first_upsert:]).withColumn("_folder", folder)
-        latest = newer.where(F.col("_folder").endswith(_UPSERT)).groupBy(key).agg(F.max("_folder").alias("_latest"))
-        current = newer.join(latest, key, "left").where("(_folder < _latest) IS NOT TRUE")
-        return current.select(*older.columns).unionByName(older.join(latest, key, "left_anti"))
-
-    def _scan(self, table: str, names: list[str]) -> DataFrame:
-        paths = [files.escape_glob(f"{self.root}/{table}/{name}") for name in names]
-        rows = self.spark.read.load(paths, schema=self._known_schemas.get(table), **self._format)
-        self._known_schemas.setdefault(table, rows.schema)
+    def remove_superseded(self) -> list[str]:
+        """Remove the unused folders that this very object wrote. No update may be open, nor an old table in use."""
+        return self._written.remove(but={folder for table in self.tables() for folder in self.folders(table)})
+
+    def write_part(self, table: str, number: int, rows: DataFrame, layout: Layout) -> Part:
+        """Write one new folder of a table for the update of this number."""
+        folder, written = self._written.new(f"{self.root}/{table}/{number:010d}"), Observation()
+        rows.observe(written, F.expr("count(*) AS rows")).write.save(folder, **layout.writer, **self._format)
+        return Part(folder.rpartition("/")[2], written.get["rows"])
+
+    def read_parts(self, table: str, stored: Table) -> DataFrame:
+        """The rows of some folders of a table, without those that a later one among them supersedes."""
+
+        def scan(parts: Sequence[Part]) -> DataFrame:
+            paths = [files.escape_glob(f"{self.root}/{table}/{part.name}") for part in parts]
+            schema = StructType.fromJson(stored.schema)
+            return self.spark.read.load(paths, schema=schema, ignoreInvalidPartitionPaths=True, **self._format)
+
+        rows = None
+        for first, *later in stored.layers():
+            appended = list(takewhile(lambda part: not part.key, later))
+            layer = scan([first, *appended])
+            rows = layer if rows is None else rows.where(f"({first.replaces}) IS NOT TRUE").unionByName(layer)
+            if rest := later[len(appended) :]:
+                rows = _upserted(rows, scan(rest), rest)
         return rows
 
     def _state(self) -> _State:
@@ -149,7 +183,12 @@ class Warehouse:
             else:
                 step //= 2
         if number > state.number:
-            state = self._last_seen = _State(**json.loads(files.read_text(self.spark, self._state_file(number))))
+            saved = json.loads(files.read_text(self.spark, self._state_file(number)))
+            tables = {
+                name: Table(own["schema"], Layout(*own["layout"]), [Part(*part) for part in own["parts"]], own["size"])
+                for name, own in saved["tables"].items()
+            }
+            state = self._last_seen = _State(number, tables, saved["notes"])
         return state
 
     def _state_file(self, number: int) -> str:
@@ -157,40 +196,61 @@ class Warehouse:
 
 
 class Update:
-    """Changes that are written but not yet visible to readers of the warehouse. Each table changes at most once."""
+    """Changes that are written but not yet visible to readers of the warehouse. Each table changes at most once.
+
+    Every write returns its rows as stored. `notes` are published with the tables, and must be small and plain JSON.
+    """
 
     def __init__(self, warehouse: Warehouse, before: _State):
         self.warehouse = warehouse
-        self.folders: dict[str, list[str]] = {}
-        self.keys: dict[str, str] = {}
+        self.tables: dict[str, Table] = {}
+        self.notes: dict = {}
         self._before = before
-        self._id = f"{before.number + 1:010d}-{uuid.uuid4().hex}"
 
     def has(self, table: str) -> bool:
         """Whether the table will exist once this update is published."""
-        return table in self.folders or table in self._before.folders
+        return table in self.tables or table in self._before.tables
 
     def read(self, table: str) -> DataFrame:
-        """The table as it will be once this update is published."""
-        names = self.folders.get(table) or self._before.folders.get(table, [])
-        return self.warehouse.read_folders(table, names, self.keys.get(table) or self._before.keys.get(table))
-
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored. Only a table with rows can be partitioned."""
-        return self._write(table, rows, _REPLACE, partition_by)
+        """The table as it will be once this update is published, working columns included."""
+        return self.warehouse.read_parts(table, self._describe(table))
+
+    def size(self, table: str) -> int:
+        """The number of rows that the table will have."""
+        size = self._describe(table).size
+        return self.read(table).count() if size is None else size
+
+    def change(self, table: str) -> Change | None:
+        """What this update has done, other than by an upsert, to a table that existed before; None if nothing."""
+        if table not in self.tables:
+            return None
+        *earlier, part = self.tables[table].parts
+        before = self.warehouse.read_parts(table, self._before.tables[table])
+        removed = part.replaces if earlier else "true"
+        return Change(before, self._written(table), before.where(removed) if removed else None)
+
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Make `rows` the whole table. Later writes keep the layout."""
+        part = self.warehouse.write_part(table, self._before.number + 1, rows, layout)
+        return self._set(table, Table(rows.schema.jsonValue(), layout, [part], part.rows))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, creating it if it is absent, and return them as stored."""
-        return self._write(table, rows, _APPEND)
+        """Add `rows` to the table, creating it if it is absent."""
+        return self._add(table, rows)
 
-    def upsert(self, table: str, rows: DataFrame, key: str) -> DataFrame:
-        """Replace the rows with an equal key, insert the others and delete nothing. Returns the whole table.
+    def overwrite(self, table: str, rows: DataFrame, condition: str) -> DataFrame:
+        """Put `rows` in place of those that meet an SQL condition. The table's files stay as they are."""
+        replaced = self.read(table).where(condition).count() if self.has(table) else 0
+        return self._add(table, rows, replaced, replaces=condition if replaced else None)
 
-        Only `rows` are written. Readers leave out the rows that they replace, until `compact` folds them in.
-        """
-        self.keys[table] = key
-        self._write(table, rows, _UPSERT if self.has(table) else _REPLACE)
-        return self.read(table)
+    def delete(self, table: str, condition: str) -> None:
+        """Take out the rows that meet an SQL condition, if there are any."""
+        if self.has(table) and not (doomed := self.read(table).where(condition)).isEmpty():
+            self.overwrite(table, doomed.limit(0), condition)
+
+    def upsert(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Replace the rows with an equal key, insert the others and delete nothing. The table is not read for that."""
+        return self._add(table, rows, None, key=key)
 
     def merge(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """An upsert that is folded in at once, for `rows` that replace most of the table anyway."""
@@ -198,10 +258,47 @@ class Update:
             rows = rows.unionByName(self.read(table).join(rows.select(key), key, "left_anti"))
         return self.replace(table, rows)
 
-    def _write(self, table: str, rows: DataFrame, mode: str, partition_by: str | None = None) -> DataFrame:
-        if table in self.folders:
+    def fold(self, table: str, kept: int, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the folders after the first `kept` as one. If any is kept, all or none of those must be upserts."""
+        old = self._describe(table)
+        folded = old.parts[kept:]
+        rows = arrange(self.warehouse.read_parts(table, replace(old, parts=folded)))
+        part = self.warehouse.write_part(table, self._before.number + 1, rows, old.layout)
+        if kept:
+            conditions = " OR ".join(each.replaces for each in folded if each.replaces)
+            part = part._replace(replaces=conditions or None, key=folded[0].key)
+        self._set(table, replace(old, parts=[*old.parts[:kept], part], size=old.size if kept else part.rows))
+
+    def _add(self, table: str, rows: DataFrame, replaced: int | None = 0, **supersedes: str | None) -> DataFrame:
+        if not self.has(table):
+            return self.replace(table, rows)
+        old = self._describe(table)
+        part = self.warehouse.write_part(table, self._before.number + 1, rows, old.layout)._replace(**supersedes)
+        size = None if None in (old.size, replaced) else old.size - replaced + part.rows
+        return self._set(table, replace(old, parts=[*old.parts, part], size=size))
+
+    def _set(self, table: str, stored: Table) -> DataFrame:
+        if self.tables.setdefault(table, stored) is not stored:
             raise ValueError(f"This update has already changed {table}.")
-        name = f"{self._id}.{mode}"
-        self.warehouse.write_folder(table, name, rows, partition_by)
-        self.folders[table] = [name] if mode == _REPLACE else [*self._before.folders.get(table, []), name]
-        return self.warehouse.read_folders(table, [name])
+        return self._written(table)
+
+    def _written(self, table: str) -> DataFrame:
+        return self.warehouse.read_parts(table, replace(self.tables[table], parts=self.tables[table].parts[-1:]))
+
+    def _describe(self, table: str) -> Table:
+        return self.tables.get(table) or self._before.tables.get(table) or self.warehouse.describe(table)
+
+
+def _last_of(label: str) -> str:
+    return f"last {label.rstrip(string.digits)}"
+
+
+def _upserted(older: DataFrame, newer: DataFrame, parts: Sequence[Part]) -> DataFrame:
+    """The older rows and a scan of later folders, the first an upsert, without the rows that an upsert supersedes."""
+    key, upserts = parts[0].key, [part.name for part in parts if part.key]
+    if len(parts) == 1:
+        return newer.unionByName(older.join(newer, key, "left_anti"))
+    newer = newer.withColumn("_folder", F.expr("split_part(_metadata.file_path, '/', -2)"))
+    latest = newer.where(F.col("_folder").isin(upserts)).groupBy(key).agg(F.max("_folder").alias("_latest"))
+    current = newer.join(latest, key, "left").where("(_folder < _latest) IS NOT TRUE")
+    return current.select(*older.columns).unionByName(older.join(latest, key, "left_anti"))

@@ -1,10 +1,10 @@
 """Keep a company table current from a stream of row versions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from firmlink.operators.versions import latest_versions
-from firmlink.scratch import materialize
-from firmlink.sources.warehouse import Update, Warehouse
+from firmlink.schemas import MASTER_FIELDS
+from firmlink.sources.warehouse import Warehouse
 from firmlink.streaming.batches import drain_once
 
 LIVE_COMPANIES = "live_companies"
@@ -13,16 +13,14 @@ LIVE_COMPANIES = "live_companies"
 def keep_companies(updates: DataFrame, master: DataFrame, warehouse: Warehouse) -> None:
     """Upsert versions into `LIVE_COMPANIES`, which starts as the master.
 
-    Each row keeps the `change_id` and `updated_at` of its version, so one that comes late or twice changes nothing.
+    Spark's state store holds the newest version of each updated company, by `updated_at` and then `change_id`, so one
+    that comes late or twice changes nothing. A batch writes the winners of its own companies and never reads the
+    table. No version is too late to count, so the state does not expire.
     """
     if not warehouse.has(LIVE_COMPANIES):
         warehouse.replace(
             LIVE_COMPANIES, master.selectExpr("*", "bigint(NULL) AS change_id", "timestamp(NULL) AS updated_at")
         )
-
-    def apply(update: Update, batch: DataFrame) -> None:
-        offered = materialize(latest_versions(batch))
-        stored = warehouse.read(LIVE_COMPANIES).join(offered, "company_id", "left_semi")
-        update.upsert(LIVE_COMPANIES, materialize(latest_versions(stored.unionByName(offered))), "company_id")
-
-    drain_once(updates, warehouse, "companies", apply)
+    newest = F.max(F.struct("updated_at", "change_id", *MASTER_FIELDS)).alias("newest")
+    winners = updates.where("company_id IS NOT NULL").groupBy("company_id").agg(newest).select("company_id", "newest.*")
+    drain_once(winners, warehouse, "companies", lambda update, rows: update.upsert(LIVE_COMPANIES, rows, "company_id"))

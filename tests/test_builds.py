@@ -9,7 +9,8 @@ import pytest
 
 from firmlink.operators.checks import ChecksFailed
 from firmlink.plans import catalog, export
-from firmlink.plans.build import BuildOptions, extend_build, run_build
+from firmlink.plans.amend import extend_build
+from firmlink.plans.build import BuildOptions, run_build
 from firmlink.plans.runs import Run
 from firmlink.plans.suite import run_suite
 from firmlink.queries.builds import rerun_import

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from firmlink import cli
 from firmlink.plans import catalog, runs
 from firmlink.plans.build import Build, BuildOptions
-from firmlink.plans.loads import Landing, Loader
+from firmlink.plans.landing import Landing
+from firmlink.plans.loads import Loader
 from firmlink.rules import DEFAULT_RULE, MatchRule
 from firmlink.schemas import MASTER_COLUMNS
 from firmlink.scratch import small_frame
@@ -93,7 +94,7 @@ def test_a_load_that_crashed_is_finished_before_another_list_is_taken(site, ware
     site.run("load-next")
     site.drop("c", "Quill")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Build, "_check_and_audit", crash)
+        patch.setattr(Build, "finish", crash)
         site.run("load-next")
     assert companies(warehouse) == [(1, None), (2, "b-001")]
 

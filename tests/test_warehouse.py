@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from firmlink.plans import upkeep
 from firmlink.scratch import small_frame
 from firmlink.sources.warehouse import MissingTable, Warehouse
 from tests.helpers import rows_of
@@ -67,7 +68,7 @@ def test_an_upsert_writes_only_its_own_rows_until_it_is_folded_in(spark, warehou
     for _ in ("as upserted", "as compacted"):
         names = Warehouse(spark, warehouse.root).read("names")
         assert rows_of(names.groupBy("name").count()) == [("appended", 1), ("old", 99_999), ("second", 1)]
-        warehouse.compact(most_folders=1)
+        upkeep.compact(warehouse, most_folders=1)
     assert len(warehouse.folders("names")) == 1
 
 
@@ -85,6 +86,6 @@ def test_compacting_keeps_the_rows_and_frees_the_old_folders(warehouse, table):
             update.append("names", table((number, "a")))
     appended = warehouse.folders("names")
     assert warehouse.unused_folders() == []
-    warehouse.compact(most_folders=2)
+    upkeep.compact(warehouse, most_folders=2)
     assert warehouse.unused_folders() == sorted(appended)
     assert warehouse.read("names").count() == 3
