@@ -86,7 +86,8 @@ def exact_duplicate_groups(documents: DataFrame, chunking: Chunking = Chunking()
     """
     salts = 4 * settings.shuffle_partitions(documents.sparkSession)
     rows = chunk_corpus(documents, chunking).recipes.withColumn("salt", F.pmod(F.xxhash64("row_no"), F.lit(salts)))
-    shares = rows.groupBy("recipe", "salt").agg(F.count("*").alias("rows"), F.expr("max(struct(doc_id, row_no)) AS last"))
+    last = F.max(F.struct("doc_id", "row_no")).alias("last")
+    shares = rows.groupBy("recipe", "salt").agg(F.count("*").alias("rows"), last)
     group = Window.partitionBy("recipe")
     totals = (F.sum("rows").over(group).alias("group_size"), F.max("last").over(group).alias("keep"))
     return rows.join(shares.select("recipe", "salt", *totals).hint("merge"), ["recipe", "salt"]).selectExpr(

@@ -73,8 +73,9 @@ def mine_hard_negatives(
     def share(percent: int) -> str:
         return f"greatest(least(CAST(positive_score AS decimal(19)) * {percent} * 0.01, {_NO_LIMIT}), -{_NO_LIMIT})"
 
-    limits = f"'floor', bigint(ceil({share(mining.min_percent)})), 'ceiling', bigint(floor({share(mining.max_percent)}))"
-    windows = positives.groupBy("anchor_id").agg(F.expr(f"collect_list(named_struct('name', positive_id, {limits})) windows"))
+    floor, ceiling = f"bigint(ceil({share(mining.min_percent)}))", f"bigint(floor({share(mining.max_percent)}))"
+    window = F.expr(f"struct(positive_id AS name, {floor} AS floor, {ceiling} AS ceiling)")
+    windows = positives.groupBy("anchor_id").agg(F.collect_list(window).alias("windows"))
     found = search(anchors.join(windows.hint("merge"), "anchor_id"), ["curve"], False, mining.negatives)
     triples = found.withColumnRenamed("name", "positive_id").join(positives.hint("merge"), ["anchor_id", "positive_id"])
     return triples.selectExpr(
@@ -112,10 +113,10 @@ def integer_vectors(embeddings: DataFrame, is_anchor: Column, scale: int) -> tup
 
 
 def in_batches(anchors: DataFrame, order: Sequence[str], tiling: Tiling) -> DataFrame:
-    """Store anchors with their `batch` and their `seat` in it. Neighbours share a batch, and so skip the same blocks."""
+    """Store anchors with their `batch`. Neighbours share a batch, and so skip the same blocks."""
     numbered = with_position(anchors, [*order, "anchor_id"], "seat", after=-1)
     columns = ("anchor_id", "label", "vector", "windows")
-    return store(numbered.selectExpr(f"seat DIV {tiling.batch_anchors} AS batch", "seat", *columns))
+    return store(numbered.selectExpr(f"seat DIV {tiling.batch_anchors} AS batch", *columns))
 
 
 @dataclass(frozen=True)
@@ -142,12 +143,11 @@ class WindowSearch:
     def reads(self, anchors: DataFrame, blocks: DataFrame) -> DataFrame:
         """From the zone maps alone: each `block` that a `batch` must read, and for how many of its `anchors`."""
         pages, last_batch = blocks.count() // _ZONES_PER_TASK + 1, anchors.agg(F.max("batch")).first()[0] or 0
-        zones = blocks.selectExpr(
-            f"explode(sequence(0L, {last_batch}L)) AS batch", f"pmod(xxhash64(block), {pages}) AS page", "block", *ZONE_MAP
-        )
+        tile = (f"explode(sequence(0L, {last_batch}L)) AS batch", f"pmod(xxhash64(block), {pages}) AS page")
+        zones, schema = blocks.selectExpr(*tile, "block", *ZONE_MAP), "batch long, block long, anchors long"
         paged = anchors.withColumn("page", F.expr(f"explode(sequence(0L, {pages - 1}L))"))
         together = paged.groupBy("batch", "page").cogroup(zones.groupBy("batch", "page"))
-        return together.applyInArrow(lambda batch, page: self._choose(batch, page), "batch long, block long, anchors long")
+        return together.applyInArrow(lambda batch, page: self._choose(batch, page), schema)
 
     def _choose(self, batch: pa.Table, zones: pa.Table) -> pa.Table:
         counts = [len(readers) for readers in _Windows(self, batch).readers(zones)] if len(batch) else [0] * len(zones)
@@ -189,13 +189,15 @@ class _Windows:
                     has_label = (first <= self._labels) & (self._labels <= last)
                 else:
                     has_label = (first != self._labels) | (self._labels != last)
-                in_reach = np.maximum(least[self._owners], self._floors) <= np.minimum(greatest[self._owners], self._ceilings)
+                floors = np.maximum(least[self._owners], self._floors)
+                in_reach = floors <= np.minimum(greatest[self._owners], self._ceilings)
                 yield np.flatnonzero(has_label & (np.bincount(self._owners[in_reach], minlength=len(has_label)) > 0))
 
     def offer(self, readers: np.ndarray, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> None:
         """Score the rows of a block for its readers, and keep those that are among the best of a window."""
         scores = (self._vectors[readers] @ vectors.T).astype(np.int64)
-        is_eligible = ((self._labels[readers, None] == labels) == self._search.same_label) & (self._ids[readers, None] != ids)
+        has_label = (self._labels[readers, None] == labels) == self._search.same_label
+        is_eligible = has_label & (self._ids[readers, None] != ids)
         reader, windows = ranges(np.searchsorted(self._owners, readers), self._per_anchor[readers])
         scores, floors = scores[reader], self._floors[windows, None]
         beats_last = (scores > floors) | (scores == floors) & (ids <= self._last_ids[windows, None])

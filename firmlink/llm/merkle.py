@@ -60,8 +60,8 @@ class Manifest:
 
 def leaf_digest(fields: Sequence[str]) -> Column:
     """The SHA-256 of a row. A field is `-` if null, else its length in bytes, a colon and its text."""
-    values = (F.col(f"`{name}`").cast("string") for name in fields)
-    framed = (F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-")) for value in values)
+    values = (f"string(`{name}`)" for name in fields)
+    framed = (F.expr(f"coalesce(concat(string(octet_length({value})), ':', {value}), '-')") for value in values)
     return F.sha2(F.concat(*framed), 256)
 
 
@@ -113,10 +113,11 @@ def verify(manifest: Manifest, documents: DataFrame) -> DataFrame:
     A leaf is verified only if its id is present and every row with that id is the original. If it is gone,
     `folded_root` is null. Null counts as an id. Rows under other ids are found by `unlisted_rows`.
     """
-    digests = documents.select(F.col("doc_id").alias("present_id"), leaf_digest(manifest.layout.fields).alias("present"))
+    digests = documents.select("doc_id", leaf_digest(manifest.layout.fields)).toDF("present_id", "present")
     present = digests.groupBy("present_id").agg(F.min("present").alias("least"), F.max("present").alias("greatest"))
     leaves = manifest.level(_ROWS, 0).join(present.hint("merge"), F.expr("doc_id <=> present_id"), "left")
-    proven = _prove(manifest, leaves.withColumn("offered", F.expr("IF(least = digest, greatest, least)")), "doc_id", "offered")
+    leaves = leaves.withColumn("offered", F.expr("IF(least = digest, greatest, least)"))
+    proven = _prove(manifest, leaves, "doc_id", "offered")
     folded = proven.withColumn("folded_root", F.when(F.isnotnull("offered"), fold(F.col("offered"), F.col("proof"))))
     return folded.withColumn("verified", F.expr("folded_root <=> root")).drop("offered")
 
@@ -164,7 +165,8 @@ def _subtrees(nodes: DataFrame, layout: Layout, *carried: str) -> DataFrame:
     run = layout.fan_out
     for step in range(layout.stride):
         below = f"level_{step}"
-        parents = f"transform(sequence(1, size({below}), {run}), i -> sha2(array_join(slice({below}, i, {run}), ''), 256))"
+        parent = f"sha2(array_join(slice({below}, first, {run}), ''), 256)"
+        parents = f"transform(sequence(1, size({below}), {run}), first -> {parent})"
         subtrees = subtrees.withColumn(f"level_{step + 1}", F.expr(f"IF(width > {run**step}, {parents}, {below})"))
     return subtrees
 
