@@ -1,6 +1,6 @@
 """Grade how toxic documents are, by ordinal regression on their words and word stems."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sized
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,13 +29,13 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    documents: DataFrame, grades: DataFrame, sample_rows: int = 12000, max_terms: int = 1024, penalty: float = 1.0
+    documents: DataFrame, grades: DataFrame, sample_rows: int = 12000, penalty: float = 1.0
 ) -> ToxicityModel:
     """Learn from `grades` (`doc_id`, `grade`: 0 for clean, higher for worse) and the texts of those documents.
 
     At most `sample_rows` graded documents are used, evenly over the grades and weighted back to their true shares.
-    Spark picks the `max_terms` terms that mark toxic texts best, and only their features leave the executors.
-    Weights are never negative, so harmless text cannot offset an insult.
+    Spark finds every term that marks toxic texts, and only the counts of those leave the executors. The `penalty` then
+    chooses among them. Weights are never negative, so harmless text cannot offset an insult.
 
     If the grades only tell clean (0) from toxic (1), the toxic documents are told apart further: those that a first
     fit scores above their median become severe (2), and the model is fitted again on the three grades.
@@ -43,18 +43,18 @@ def train_toxicity(
     Null ids, grades and texts are left out. With no graded document at all, the model calls everything clean.
     """
     sample = labelled_sample(documents, grades.selectExpr("doc_id", "CAST(grade AS long) AS label"), sample_rows)
-    terms = _telling_terms(sample, max_terms)
-
-    def featurize(texts: pa.Array) -> dict:
-        found = _features(texts, terms)
-        offsets = np.searchsorted(found.rows, np.arange(len(texts) + 1))
-        return {"features": lists(offsets, at=found.columns, value=found.values)}
-
-    rows = with_computed(sample, valid_text(), featurize, "features array<struct<at: long, value: double>>")
-    table = rows.drop("text").toArrow().sort_by("doc_id")
-    listed, labels = table["features"].combine_chunks(), table["label"].to_numpy()
-    columns, values = (field.to_numpy() for field in listed.flatten().flatten())
-    features = SparseRows(listed.value_parent_indices().to_numpy(), columns, values, _shape(len(table), terms))
+    terms = _telling_terms(sample)
+
+    def count(texts: pa.Array) -> dict:
+        _, rows, columns, uses, words = _count_terms(texts, pa.array(terms, pa.string()))
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+        return {"found": lists(offsets, term=columns.astype(np.int32), uses=uses.astype(np.int32)), "words": words}
+
+    counted = with_computed(sample, valid_text(), count, "found array<struct<term: int, uses: int>>, words long")
+    table = counted.drop("text").toArrow().sort_by("doc_id")
+    found, labels = table["found"].combine_chunks(), table["label"].to_numpy()
+    entries = (column.to_numpy() for column in (found.value_parent_indices(), *found.flatten().flatten()))
+    features = _features(terms, *entries, table["words"].to_numpy())
     _, label_of, drawn = np.unique(labels, return_inverse=True, return_counts=True)
     importance = table["label_rows"].to_numpy() / drawn[label_of]
     importance /= importance.min(initial=np.inf)
@@ -71,11 +71,13 @@ def with_severity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the expected grade `severity`, the median `grade`, and `toxic_probability`, the chance of a grade above 0.
 
     `toxic` says whether that chance exceeds one half. Null and empty texts have no features and get the model's base
-    rate. Every row is judged alone and in full, without a shuffle. Columns with these names are replaced.
+    rate. Every row is judged alone and in full, however long, without a shuffle, so repeated rows stay and an empty
+    table stays empty. Columns with these names are replaced.
     """
 
     def judge(texts: pa.Array) -> dict:
-        grades, chances = model.regression.grades, model.regression.probabilities(_features(texts, model.terms))
+        features = _features(*_count_terms(texts, pa.array(model.terms, pa.string())))
+        grades, chances = model.regression.grades, model.regression.probabilities(features)
         median = grades[np.argmax(np.cumsum(chances, axis=1) >= 0.5, axis=1)]
         return {
             "severity": chances @ grades,
@@ -94,7 +96,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return judged.where("NOT toxic").select("row.*")
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
+def _telling_terms(sample: DataFrame) -> list[str]:
     """The terms that toxic documents hold more often than clean ones, by the G statistic of the two-by-two table."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,19 +119,15 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
     cells += [(clean, all_clean * share), (all_clean - clean, all_clean * (1 - share))]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0) for seen, due in cells)
     telling = counts.where((toxic * all_clean > clean * all_toxic) & (evidence >= _MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(limit).collect()]
+    return [term for _, term in sorted(telling.select(-evidence, "term").collect())]
 
 
-def _features(texts: pa.Array, terms: list[str]) -> SparseRows:
+def _features(terms: Sized, rows: np.ndarray, columns: np.ndarray, uses: np.ndarray, words: np.ndarray) -> SparseRows:
     """Two features per term: how often it occurs, on a log scale, and the root of its uses per hundred words."""
-    _, rows, columns, uses, word_counts = _count_terms(texts, pa.array(terms, pa.string()))
-    values = np.column_stack([1 + np.log(uses), np.sqrt(100 * uses / word_counts[rows])])
+    values = np.column_stack([1 + np.log(uses), np.sqrt(100.0 * uses / words[rows])])
     places = _FEATURES_PER_TERM * columns[:, None] + np.arange(_FEATURES_PER_TERM)
-    return SparseRows(rows.repeat(_FEATURES_PER_TERM), places.ravel(), values.ravel(), _shape(len(texts), terms))
-
-
-def _shape(rows: int, terms: list[str]) -> tuple[int, int]:
-    return rows, _FEATURES_PER_TERM * len(terms)
+    shape = len(words), _FEATURES_PER_TERM * len(terms)
+    return SparseRows(rows.repeat(_FEATURES_PER_TERM), places.ravel(), values.ravel(), shape)
 
 
 def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple:

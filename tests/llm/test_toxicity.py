@@ -1,4 +1,7 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -50,6 +53,29 @@ def test_odd_rows_stay_and_an_insult_is_found_at_the_end_of_a_long_text(spark, m
     assert drop_toxic(documents_of(spark, []), model).collect() == []
 
 
+def test_severities_equal_those_of_a_plain_scorer(spark, model):
+    def severity(text):
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        uses = Counter(words + [f"{word[:size]}*" for word in words for size in (4, 5, 6) if len(word) >= size])
+        score = sum(
+            by_count * (1 + math.log(uses[term])) + by_share * math.sqrt(100 * uses[term] / len(words))
+            for term, (by_count, by_share) in zip(model.terms, model.regression.weights.reshape(-1, 2))
+            if uses[term]
+        )
+        return sum(1 / (1 + math.exp(threshold - score)) for threshold in model.regression.thresholds)
+
+    texts = [*map(text_of, range(500, 540)), "Zork! zork, ZORKY", *ODD_TEXTS]
+    judged = with_severity(documents_of(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [row.severity for row in judged] == pytest.approx(list(map(severity, texts)))
+
+
+def test_no_telling_term_is_left_out_however_many_there_are(spark):
+    insults = set(prose(1, 2000, "pqrstuvw").split())
+    rows = [(doc_id, " ".join(insults) if doc_id % 2 else prose(doc_id, 50)) for doc_id in range(20)]
+    grades = grades_of(spark, [(doc_id, doc_id % 2) for doc_id in range(20)])
+    assert set(train_toxicity(documents_of(spark, rows), grades).terms) > insults
+
+
 @pytest.mark.parametrize("grades", [[], [(0, 0), (4, 0)]])
 def test_without_toxic_examples_everything_is_clean(spark, documents, grades):
     judged = with_severity(documents, train_toxicity(documents, grades_of(spark, grades)))
