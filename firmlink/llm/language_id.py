@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.llm.arrays import ODD_MULTIPLIER, byte_grams, offsets_of, pack, unpack
+from firmlink.llm.arrays import ODD_MULTIPLIER, byte_grams, offsets_of, pack, ranges, unpack
 from firmlink.llm.groups import labelled_sample
 from firmlink.llm.texts import plain_words, valid_text, with_computed
 
@@ -17,6 +17,7 @@ SUBWORD_BYTES = (2, 3, 4)
 _BUCKET_BITS = 17
 _BATCH_ROWS = 16
 _MIN_STEPS = 1500
+_EPOCHS_PER_WHOLE_PASS = 4
 _TEMPERATURES = np.geomspace(0.5, 8, 33)
 
 
@@ -25,12 +26,11 @@ class Training:
     """How a language model is fitted.
 
     The sample has at most `sample_rows` labelled documents, evenly over the languages. Every fifth is set aside to
-    calibrate the model, so that `precision` of the accepted predictions are right. Each other one is represented by
-    `subwords_per_row` subwords drawn from its whole text, which bounds the sample's size in bytes.
+    calibrate the model, so that `precision` of the accepted predictions are right. Each other one counts whole,
+    as the number of its subwords in each hash bucket, so its size has a bound however long its text is.
     """
 
-    sample_rows: int = 10000
-    subwords_per_row: int = 512
+    sample_rows: int = 4000
     dimensions: int = 16
     epochs: int = 8
     learning_rate: float = 1.0
@@ -62,19 +62,19 @@ def train_languages(documents: DataFrame, training: Training = Training()) -> La
     sample = labelled_sample(documents, documents.selectExpr("doc_id", "lang AS label"), training.sample_rows)
     sample = sample.where(F.col("text").rlike(r"\p{L}"))
 
-    def draw(texts: pa.Array) -> dict:
-        return {"drawn": pack(_Subwords(texts).draw(training.subwords_per_row), np.arange(len(texts) + 1))}
+    def count(texts: pa.Array) -> dict:
+        return {"bag": pack(*_Subwords(texts).bags())}
 
-    is_set_aside = (F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(5)) == 0).alias("is_set_aside")
-    drawn = with_computed(sample, valid_text(), draw, "drawn binary").select("doc_id", "label", "drawn", is_set_aside)
-    table = drawn.toArrow().sort_by("doc_id")
+    is_set_aside = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(5)) == 0
     # A language is never set aside as a whole.
-    taught = table.filter(pc.invert(table["is_set_aside"]))["label"].unique()
-    table = table.filter(pc.invert(pc.and_(table["is_set_aside"], pc.is_in(table["label"], taught))))
-    languages, labels = np.unique(table["label"].to_numpy(), return_inverse=True)
-    subwords = unpack(table["drawn"].combine_chunks())[0].view(np.int32).reshape(-1, training.subwords_per_row)
-    model = LanguageModel(languages.tolist(), *_descend(subwords, labels, len(languages), training))
-    return _calibrated(model, sample.where(is_set_aside & F.col("label").isin(taught.to_pylist())), training.precision)
+    taught = [row.label for row in sample.where(~is_set_aside).select("label").distinct().collect()]
+    is_set_aside &= F.col("label").isin(taught)
+    table = with_computed(sample.where(~is_set_aside), valid_text(), count, "bag binary").drop("text").toArrow()
+    order = pc.sort_indices(table["doc_id"]).to_numpy()
+    languages, labels = np.unique(table["label"].to_numpy()[order], return_inverse=True)
+    bags = [np.frombuffer(table["bag"][row].as_buffer(), np.uint32).reshape(-1, 2) for row in order]
+    model = LanguageModel(languages.tolist(), *_descend(bags, labels, len(languages), training))
+    return _calibrated(model, sample.where(is_set_aside), training.precision)
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -82,7 +82,8 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A prediction is rejected if its score is below the model's `min_score`. A text that is null or has no letter is
     `und` with score 0, as is every text if the model knows no language. Equally likely languages go to the first by
-    name. Every row is judged alone, by its whole text, without a shuffle. Columns with these names are replaced.
+    name. Every row is judged alone, by its whole text, without a shuffle, so repeated rows stay and an empty table
+    stays empty. Columns with these names are replaced.
     """
 
     def predict(texts: pa.Array) -> dict:
@@ -109,8 +110,7 @@ class _Subwords:
         self.buckets = (grams * ODD_MULTIPLIER >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
         self._sizes = np.maximum(np.diff(offsets)[:, None] + 1 - SUBWORD_BYTES, 0).sum(axis=1)
         self._firsts = offsets_of(self._sizes)[:-1]
-        self._before_word = offsets_of(self._sizes[self._codes])
-        self.counts = np.diff(self._before_word[self._words.offsets])
+        self.counts = np.diff(offsets_of(self._sizes[self._codes])[self._words.offsets])
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         """Given a value for each of `buckets`: their sum over every use in each text."""
@@ -119,37 +119,56 @@ class _Subwords:
         sums[has_words] = np.add.reduceat(by_word, self._words.offsets[:-1][has_words], dtype=np.float64)
         return sums
 
-    def draw(self, size: int) -> np.ndarray:
-        """For each text, `size` of its subwords at even steps from start to end."""
-        drawn, has_words = np.zeros((len(self.counts), size), np.int32), self.counts > 0
-        steps = np.arange(size) * self.counts[has_words, None] // size
-        places = self._before_word[self._words.offsets[:-1][has_words], None] + steps
-        words = np.searchsorted(self._before_word, places, "right") - 1
-        drawn[has_words] = self.buckets[self._firsts[self._codes[words]] + places - self._before_word[words]]
-        return drawn
+    def bags(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's buckets with the number of all its subwords in them, end to end, and where each text's begin."""
+        owners = np.repeat(np.arange(len(self.counts)), self._words.counts)
+        spelled, uses = np.unique(owners << 32 | self._codes, return_counts=True)
+        owners, spellings = np.divmod(spelled, 1 << 32)
+        of_word, places = ranges(self._firsts[spellings], self._sizes[spellings])
+        filled, entries = np.unique(owners[of_word] << 32 | self.buckets[places], return_inverse=True)
+        bags = np.column_stack([filled & 0xFFFFFFFF, np.bincount(entries, uses[of_word])]).astype(np.uint32)
+        return bags, np.searchsorted(filled >> 32, np.arange(len(self.counts) + 1))
 
 
-def _descend(subwords: np.ndarray, labels: np.ndarray, languages: int, training: Training) -> tuple:
+def _descend(bags: list[np.ndarray], labels: np.ndarray, languages: int, training: Training) -> tuple:
     """Stochastic gradient descent on the cross entropy, with a rate that falls to zero.
 
-    Each step sees a random number of each row's subwords, so that the model also learns to judge short texts.
+    Every fourth epoch, the last among them, takes each text whole. The others take a few subwords drawn afresh from all
+    of it, so that the model also learns to judge short texts.
     """
     random = np.random.default_rng(0)
     embeddings = np.zeros((training.dimensions, 1 << _BUCKET_BITS), np.float32)
     output = random.normal(0, 1, (training.dimensions, languages))
-    steps = max(training.epochs * len(labels) // _BATCH_ROWS, _MIN_STEPS) if len(labels) else 0
-    for rate in np.linspace(training.learning_rate, 0, steps, endpoint=False):
-        rows = random.integers(len(labels), size=_BATCH_ROWS)
-        seen = subwords[rows][:, random.integers(subwords.shape[1], size=16 << random.integers(4))]
-        hidden = embeddings[:, seen].mean(axis=2)
-        errors = _softmax(hidden.T @ output) - np.eye(languages)[labels[rows]]
-        changes = (output @ errors.T * (-rate / seen.shape[1])).astype(np.float32)
-        for dimension, change in zip(embeddings, changes):
-            np.add.at(dimension, seen.ravel(), change.repeat(seen.shape[1]))
-        output -= rate / _BATCH_ROWS * hidden @ errors
+    batches = -(-len(labels) // _BATCH_ROWS)
+    epochs = max(training.epochs, -(-_MIN_STEPS // batches)) if batches else 0
+    rates = iter(np.linspace(training.learning_rate, 0, epochs * batches, endpoint=False))
+    for epochs_left in reversed(range(epochs)):
+        for rows in np.array_split(random.permutation(len(labels)), batches):
+            seen = [bags[row] for row in rows]
+            if epochs_left % _EPOCHS_PER_WHOLE_PASS:
+                seen = [_excerpt(bag, 16 << random.integers(4), random) for bag in seen]
+            _step(embeddings, output, seen, np.eye(languages)[labels[rows]], next(rates))
     return embeddings, output
 
 
+def _excerpt(bag: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+    running = np.cumsum(bag[:, 1], dtype=np.int64)
+    drawn = bag[np.searchsorted(running, random.integers(running[-1], size=size), "right")]
+    drawn[:, 1] = 1
+    return drawn
+
+
+def _step(embeddings: np.ndarray, output: np.ndarray, bags: list[np.ndarray], truth: np.ndarray, rate: float) -> None:
+    sizes, (buckets, counts) = [len(bag) for bag in bags], np.concatenate(bags).T.astype(np.int64, order="C")
+    starts = offsets_of(sizes)[:-1]
+    shares = (counts / np.add.reduceat(counts, starts).repeat(sizes)).astype(np.float32)
+    hidden = np.add.reduceat(embeddings.take(buckets, axis=1) * shares, starts, axis=1)
+    errors = _softmax(hidden.T @ output) - truth
+    for dimension, change in zip(embeddings, (output @ errors.T * -rate).astype(np.float32)):
+        np.add.at(dimension, buckets, change.repeat(sizes) * shares)
+    output -= rate / len(bags) * hidden @ errors
+
+
 def _calibrated(model: LanguageModel, held_out: DataFrame, precision: float) -> LanguageModel:
     """Scale the logits to fit unseen texts best, and accept only the scores down to which the precision holds."""
 

@@ -1,4 +1,6 @@
+import re
 import zlib
+from dataclasses import replace
 from itertools import cycle
 
 import numpy as np
@@ -34,6 +36,31 @@ def test_a_rare_language_is_learned_and_whole_texts_decide(spark, model):
     assert rows_of(judged, "doc_id", "lang_pred", "accepted") == expected
 
 
+def plain_buckets(text):
+    marked = [f"<{word}>".encode() for word in re.findall(r"[^\W_]+", text.lower())]
+    grams = (word[at : at + size] for word in marked for size in (2, 3, 4) for at in range(len(word) - size + 1))
+    return [int.from_bytes(gram, "little") * 0x9E3779B97F4A7C15 % 2**64 >> 47 for gram in grams]
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark, model):
+    texts = [f"{prose(seed, 1 + seed, 'abcdefghij')}, A1!" for seed in range(30)] + [prose(1, 3, ALPHABETS["cc"])]
+    for row in with_language(documents_of(spark, enumerate(texts)), model).collect():
+        odds = np.exp(model.embeddings[:, plain_buckets(row.text)].mean(axis=1) @ model.output / model.temperature)
+        assert row.lang_pred == model.languages[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), abs=1e-4)
+
+
+def test_training_sees_every_subword_of_a_long_text(spark):
+    rows = [(1, f"{'abc ' * 100_000} xyzzy", "aa"), (2, "def", "bb")]
+    learned = train_languages(small_frame(spark, rows, "doc_id long, text string, lang string"))
+    assert learned.embeddings[:, plain_buckets("xyzzy")].any(axis=0).all()
+
+
+def test_equally_likely_languages_go_to_the_first_by_name(spark, model):
+    judged = with_language(documents_of(spark, [(1, "αβγ")]), replace(model, output=0 * model.output)).first()
+    assert (judged.lang_pred, judged.score) == ("aa", 1 / 3)
+
+
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_rejected(spark, model):
     texts = (None, None, "", " \n", "12 ?! \U0001f600")
     blank = with_language(documents_of(spark, [(None, text) for text in texts]), model)
