@@ -1,16 +1,17 @@
 """Find benchmark items inside documents, by SimHash over windows of the items' sizes."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import combinations
+from dataclasses import dataclass, replace
+from itertools import chain, combinations, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.llm.arrays import offsets_of, portions, ranges, scramble
-from firmlink.llm.texts import plain_words, valid_text, with_computed
+from firmlink.llm.texts import Words, plain_words, valid_text, with_computed
 from firmlink.scratch import store
 
 _LEAKS = "array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
@@ -18,6 +19,8 @@ _ITEM_OVERHEAD_BYTES = 128
 _BATCH_BYTES = 4 << 20
 _SHINGLES_AT_ONCE = 1 << 16
 _FILTER_CELLS_PER_SHINGLE = 8
+# Scripts that are written without spaces between words.
+_UNSPACED_SIGN = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 @dataclass(frozen=True)
@@ -41,19 +44,20 @@ def with_leaks(
     """Add `leaks`: the items of `benchmark` (`item_id`, `text`) that a document's `text` holds, in order of id.
 
     Each has its best window, as `first_word` (from 0) and `n_words`, and that window's `similarity`; of equally good
-    windows the first counts. Words are runs of letters and digits, so case and punctuation do not matter.
+    windows the first counts. Words are runs of letters and digits, so case and punctuation do not matter; in a script
+    without spaces each character is a word. An item shorter than a shingle is one shingle, and must occur exactly.
 
     The documents are not shuffled. An index over at most `index_bytes` of benchmark text goes to every task, and a
     larger benchmark takes one pass for each such share, with the same result.
 
-    Null and empty texts hold nothing. An item that is null or shorter than one shingle matches nothing, and a
-    repeated item is listed once. Every row is judged alone, whatever its `doc_id`. A column named `leaks` is
-    replaced, and all others are kept. An empty benchmark leaves every document clean.
+    Null and empty texts hold nothing. An item without a word matches nothing, and a repeated item is listed once. Every
+    row is judged alone and in full, however long and whatever its `doc_id`. A column named `leaks` is replaced, and all
+    others are kept. An empty benchmark leaves every document clean, and an empty table stays empty.
     """
     rows = documents.select(F.struct("*").alias("document"), F.array().cast(_LEAKS).alias("leaks"))
     for number, items in enumerate(_shares(benchmark, index_bytes)):
         rows = (store(rows) if number else rows).withColumn("text", F.col("document.text"))
-        rows = with_computed(rows, valid_text(), _Items(items, likeness).search, f"found {_LEAKS}", _BATCH_BYTES)
+        rows = with_computed(rows, valid_text(), _Share(items, likeness).search, f"found {_LEAKS}", _BATCH_BYTES)
         rows = rows.select("document", F.sort_array(F.array_union("leaks", "found")).alias("leaks"))
     return rows.select(F.col("document").withField("leaks", F.col("leaks")).alias("document")).select("document.*")
 
@@ -102,8 +106,7 @@ class HammingIndex:
 class _Shingles:
     """The shingles of several texts, end to end: their hashes, and their weights, which are their lengths in bytes."""
 
-    def __init__(self, texts: pa.Array, shingle_words: int):
-        words = plain_words(texts)
+    def __init__(self, words: Words, shingle_words: int):
         firsts = words.windows(shingle_words)[1]
         self.hashes = words.window_hashes(shingle_words)
         self.weights = words.starts[firsts + shingle_words] - words.starts[firsts] - shingle_words
@@ -120,13 +123,30 @@ class _Shingles:
         return np.packbits(running[first + sizes] > running[first]).view(np.uint64)
 
 
+class _Share:
+    """Some benchmark items, in one index for each length of shingle that they need."""
+
+    def __init__(self, items: list[tuple], likeness: Likeness):
+        lengths = np.minimum(_words(pa.array([text for _, text in items], pa.string())).counts, likeness.shingle_words)
+        self._indexes = [
+            _Items(list(compress(items, lengths == length)), replace(likeness, shingle_words=length))
+            for length in np.unique(lengths[lengths > 0]).tolist()
+        ]
+
+    def search(self, texts: pa.Array) -> dict:
+        """For each text, the best window of every item that it holds."""
+        words = _words(texts)
+        found = [index.search(words) for index in self._indexes]
+        return {"found": [list(chain.from_iterable(own[row] for own in found)) for row in range(len(texts))]}
+
+
 class _Items:
-    """Some benchmark items, indexed by size and fingerprint."""
+    """Benchmark items of at least one shingle, indexed by size and fingerprint."""
 
     def __init__(self, items: list[tuple], likeness: Likeness):
         self._likeness = likeness
         self._ids, texts = zip(*items)
-        self._shingles = own = _Shingles(pa.array(texts, pa.string()), likeness.shingle_words)
+        self._shingles = own = _Shingles(_words(pa.array(texts, pa.string())), likeness.shingle_words)
         parts = portions(own.counts, _SHINGLES_AT_ONCE)
         fingerprints = np.concatenate([own.fingerprints(own.starts[part], own.counts[part]) for part in parts])
         self._index = HammingIndex(fingerprints, own.counts, likeness.radius, likeness.hamming_blocks)
@@ -134,13 +154,12 @@ class _Items:
         self._may_be_known[self._filter_cells(own)] = True
         self._lightest: dict[int, int] = {}
         for size, weight in zip(own.counts.tolist(), _window_sums(offsets_of(own.weights), own.starts, own.counts)):
-            if size:
-                self._lightest[size] = min(weight, self._lightest.get(size, weight))
+            self._lightest[size] = min(weight, self._lightest.get(size, weight))
 
-    def search(self, texts: pa.Array) -> dict:
+    def search(self, words: Words) -> list[list[tuple]]:
         """For each text, the best window of every item that it holds."""
-        shingles = _Shingles(texts, self._likeness.shingle_words)
-        best: list[dict] = [{} for _ in range(len(texts))]
+        shingles = _Shingles(words, self._likeness.shingle_words)
+        best: list[dict] = [{} for _ in shingles.counts]
         for rows, starts, sizes in self._promising_windows(shingles):
             windows, items = self._index.within_radius(shingles.fingerprints(starts, sizes), sizes)
             for part in portions(sizes[windows], _SHINGLES_AT_ONCE):
@@ -151,7 +170,7 @@ class _Items:
                         first_word = starts[window] - shingles.starts[rows[window]]
                         n_words = sizes[window] + self._likeness.shingle_words - 1
                         found[item] = (self._ids[item], first_word, n_words, similarity)
-        return {"found": [list(found.values()) for found in best]}
+        return [list(found.values()) for found in best]
 
     def _promising_windows(self, shingles: _Shingles) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Text, first shingle and size of the windows of every item size at every place, in portions.
@@ -189,6 +208,10 @@ class _Items:
         return (total - unshared) / (total + unshared)
 
 
+def _words(texts: pa.Array) -> Words:
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED_SIGN, r" \0 "))
+
+
 def _window_sums(running: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
     return running[starts + sizes] - running[starts]
 

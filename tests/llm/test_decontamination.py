@@ -12,12 +12,15 @@ from tests.llm.corpora import ODD_TEXTS, documents_of, edited, prose, table_rows
 
 ITEMS = [(item_id, prose(500 + item_id, 5 + 9 * item_id)) for item_id in range(12)]
 BENCHMARK = [*ITEMS, ITEMS[3], (40, ITEMS[4][1]), (None, prose(77, 20)), (41, None), (42, ""), (43, "one")]
+BENCHMARK += [(44, "who wrote this play"), (45, "two words"), (46, "?!")]
 TEXTS = [
     *(f"{prose(item_id, 30)} {text} {prose(-item_id, item_id)}" for item_id, text in ITEMS),
     *(f"{prose(n, 8)} {edited(ITEMS[n % 12][1], n, 1 + n // 24)} {prose(-n, 8)}" for n in range(12, 48)),
     "«" + ITEMS[2][1].upper().replace(" ", ",\n") + "»!! " + ITEMS[1][1] + " " + ITEMS[1][1],
     f"{prose(1, 20_000)} {prose(77, 20)}",
     " ".join(ITEMS[11][1].split()[:40]),
+    f"{prose(2, 30)} Who wrote this play? In two, words: who wrote this book",
+    "wrote this play",
     *ODD_TEXTS,
 ]
 
@@ -26,16 +29,16 @@ def benchmark_of(spark, rows):
     return small_frame(spark, rows, "item_id long, text string")
 
 
-def weighted_shingles(words):
+def weighted_shingles(words, length=5):
     weights = Counter()
-    for shingle in zip(*(words[step:] for step in range(5))):
+    for shingle in zip(*(words[step:] for step in range(min(length, len(words))))):
         weights[shingle] += len("".join(shingle).encode())
     return weights
 
 
 def every_window(text):
     words = re.findall(r"\w+", (text or "").lower())
-    everywhere = weighted_shingles(words)
+    everywhere = sum((weighted_shingles(words, length) for length in range(1, 6)), Counter())
     for item_id, item in set(BENCHMARK):
         item_words = (item or "").split()
         wanted, size, scores = weighted_shingles(item_words), len(item_words), []
@@ -64,13 +67,20 @@ def test_the_usual_radius_drops_the_leaks_and_keeps_the_rest_without_a_shuffle(s
     assert plan_of(kept).count("ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("items", [[], [(1, None), (2, "too short")]])
+@pytest.mark.parametrize("items", [[], [(1, None), (2, "?")]])
 def test_a_benchmark_without_usable_items_leaves_all_clean(spark, items):
-    documents = documents_of(spark, [(1, "too short"), (2, None)])
+    documents = documents_of(spark, [(1, "really?"), (2, None)])
     assert drop_contaminated(documents, benchmark_of(spark, items)).count() == 2
     assert drop_contaminated(documents_of(spark, []), benchmark_of(spark, ITEMS)).count() == 0
 
 
+def test_an_item_in_a_script_without_spaces_is_found_in_running_text(spark):
+    # Made-up runs of Chinese characters.
+    item, before, after = (prose(seed, 10, "山水木火土金日月").replace(" ", "") for seed in range(3))
+    documents = documents_of(spark, [(1, before + item + after), (2, before + after)])
+    assert rows_of(drop_contaminated(documents, benchmark_of(spark, [(1, item)])), "doc_id") == [(2,)]
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark, larger_sample_dir):
     def plain(table, key):
         rows = table_rows(larger_sample_dir, table, key, "text")
