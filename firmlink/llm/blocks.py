@@ -28,6 +28,7 @@ class Blocks:
     """The `doc_id` and `text` of all documents, dealt by hash into blocks of about `block_bytes`."""
 
     def __init__(self, documents: DataFrame, block_bytes: int):
+        self.spark = documents.sparkSession
         rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
         self.total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0

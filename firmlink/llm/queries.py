@@ -1,6 +1,7 @@
 """Each corpus operator applied to its whole table. A query takes a session and the folder of input tables."""
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +61,11 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms. Without one, a trial key is used that anyone can read here."""
-    return spark.conf.get(PSEUDONYM_SECRET, "trial key, not secret")
+    """The session's key for pseudonyms. Without one, it warns and gives a trial key that anyone can read here."""
+    if secret := spark.conf.get(PSEUDONYM_SECRET, None):
+        return secret
+    warnings.warn(f"{PSEUDONYM_SECRET} is not set, so anyone can undo these pseudonyms.")
+    return "trial key, not secret"
 
 
 def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -101,13 +105,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document: how much lies in strings of 400 bytes that occur twice, and a digest of the rest."""
-    return remove_repeated_strings(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).selectExpr(
+    """For each document: how much lies in strings of 400 bytes that occur twice, and a digest of the rest.
+
+    A passage of fifty words is often shorter than that and stays. `n_repeated` shows those too: it counts the bytes in
+    repeated strings of half that length.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeated_strings(documents, min_bytes=400, report_bytes=200).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "CAST(size(spans) AS long) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_repeated",
     )
 
 

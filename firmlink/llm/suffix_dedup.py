@@ -8,6 +8,7 @@ Consecutive windows with one anchor travel together as a segment, and segments m
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from firmlink.llm.arrays import ODD_MULTIPLIER, byte_grams, covered, hash_spans,
 from firmlink.llm.blocks import BLOCK_BYTES, Block, Blocks
 from firmlink.llm.deep_shallow import suffix_array
 from firmlink.llm.groups import crowded_groups, with_parts
-from firmlink.scratch import store
+from firmlink.scratch import new_folder, store, working_copies
 
 # A row with a `core` is a segment still to be compared. One without is a span known to repeat.
 _FINDINGS = "block long, start long, stop long, anchor long, text binary, core long"
@@ -61,7 +62,11 @@ class _Segment(NamedTuple):
 
 
 def remove_repeated_strings(
-    documents: DataFrame, min_bytes: int = 400, block_bytes: int = BLOCK_BYTES, group_limit: int = 2048
+    documents: DataFrame,
+    min_bytes: int = 400,
+    report_bytes: int | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    group_limit: int = 2048,
 ) -> DataFrame:
     """Remove every byte that a string of `min_bytes` covers which also starts anywhere else, in any document.
 
@@ -69,24 +74,44 @@ def remove_repeated_strings(
     `start` and `stop`, and the remaining bytes as `kept`. That is binary, because a span may end inside a character.
     All occurrences go, the first too. Bytes are compared, so no hash decides a result.
 
+    `n_repeated` counts the bytes in repeated strings of `report_bytes`, by default `min_bytes`. A smaller value takes a
+    second search, and shows the passages that repeat although they are too short to be removed.
+
     Segments whose core occurs once are never shuffled. Where more than `group_limit` share a core, they are dealt
     into parts, rid of copies and cut into segments with longer cores, until no group is crowded. That limit and
-    `block_bytes` bound a task's memory and never change the result.
+    `block_bytes` never change the result. They bound a task's memory, except that a longer text is held whole.
 
     A null text is empty, and a text shorter than `min_bytes` is kept. Every row is a document of its own, so repeated
-    rows remove each other and `doc_id` may be null. Other columns are ignored; an empty table gives an empty result.
+    rows remove each other, though they share a block, and `doc_id` may be null. Other columns are ignored; an empty
+    table gives an empty result.
     """
-    if min_bytes < 2 or group_limit < 2:
-        raise ValueError("min_bytes and group_limit must be at least 2.")
-    windows = _Windows(min_bytes, reach=1 << (2 * min_bytes // 3).bit_length() - 1)
+    report_bytes = min_bytes if report_bytes is None else report_bytes
+    if min(min_bytes, report_bytes, group_limit) < 2:
+        raise ValueError("min_bytes, report_bytes and group_limit must be at least 2.")
     blocks = Blocks(documents, block_bytes)
-    findings = store(_cut_segments(blocks, windows))
-    spans = findings.where("core IS NULL")
-    while count := (segments := findings.where("core IS NOT NULL")).count():
-        findings = store(_compare_segments(segments, count, windows, group_limit))
-        spans, windows = spans.union(findings.where("core IS NULL")), windows.narrowed()
-    result = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
-    return blocks.apply_with(spans.select("block", "start", "stop"), _remove_spans, result)
+    spans = reduce(DataFrame.union, (_search(blocks, length, group_limit) for length in {min_bytes, report_bytes}))
+
+    def remove(block: Block, found: pa.Table) -> pa.Table:
+        removed, reported = (found.filter(pc.equal(found["length"], length)) for length in (min_bytes, report_bytes))
+        return _remove_spans(block, removed).append_column("n_repeated", _bytes_in_spans(block, reported))
+
+    result = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary, n_repeated long"
+    return blocks.apply_with(spans, remove, result)
+
+
+def _search(blocks: Blocks, length: int, group_limit: int) -> DataFrame:
+    """Spans, by `block`, that together cover exactly the repeated strings of this `length`."""
+    windows = _Windows(length, reach=1 << (2 * length // 3).bit_length() - 1)
+    spark = blocks.spark
+    table = new_folder(spark, "spans")
+    with working_copies(spark):
+        findings = store(_cut_segments(blocks, windows))
+        spans = findings.where("core IS NULL")
+        while count := (segments := findings.where("core IS NOT NULL")).count():
+            findings = store(_compare_segments(segments, count, windows, group_limit))
+            spans, windows = spans.union(findings.where("core IS NULL")), windows.narrowed()
+        spans.select("block", "start", "stop", F.lit(length).alias("length")).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def _cut_segments(blocks: Blocks, windows: _Windows) -> DataFrame:
@@ -207,6 +232,12 @@ def _findings(spans: list[tuple], segments: list[_Segment], windows: _Windows) -
     return pa.table(list(zip(*rows)), schema=_FINDING_FIELDS) if rows else _FINDING_FIELDS.empty_table()
 
 
+def _bytes_in_spans(block: Block, spans: pa.Table) -> pa.Array:
+    data, bounds = unpack(block.texts)
+    is_covered = covered(spans["start"].to_numpy(), spans["stop"].to_numpy(), len(data))
+    return pa.array(np.diff(np.searchsorted(np.flatnonzero(is_covered), bounds)))
+
+
 def _remove_spans(block: Block, spans: pa.Table) -> pa.Table:
     data, bounds = unpack(block.texts)
     is_removed = covered(spans["start"].to_numpy(), spans["stop"].to_numpy(), len(data))

@@ -48,13 +48,23 @@ def test_dense_chance_repeats_equal_a_count_of_every_window(spark):
     assert removed(spark, rows, min_bytes=17, block_bytes=2000, group_limit=12) == in_any_order(every_window(rows, 17))
 
 
+def test_a_passage_too_short_to_remove_is_reported(spark):
+    passage = prose(1, 55)
+    documents = documents_of(spark, enumerate([f"<{passage}>", f"[{passage}]", prose(2, 55), None]))
+    result = remove_repeated_strings(documents, report_bytes=200).orderBy("doc_id").collect()
+    assert [(row.spans, row.n_repeated) for row in result] == [([], len(passage))] * 2 + [([], 0)] * 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert removed(spark, []) == []
 
 
 def test_the_query_equals_a_count_of_every_window(spark, sample_dir):
-    expected = every_window(table_rows(sample_dir, "documents", "doc_id", "text"), 400)
-    digests = [(i, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for i, n, spans, kept in expected]
+    rows = table_rows(sample_dir, "documents", "doc_id", "text")
+    digests = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), size - len(unrepeated))
+        for (doc_id, size, spans, kept), (*_, unrepeated) in zip(every_window(rows, 400), every_window(rows, 200))
+    ]
     assert rows_of(queries.repeated_strings(spark, sample_dir)) == in_any_order(digests)
 
 
