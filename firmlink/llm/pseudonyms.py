@@ -5,9 +5,13 @@ address. A Feistel network over those ranges (Black and Rogaway 2002), keyed thr
 valid value becomes a valid one, equal values stay equal everywhere, and different values never merge.
 """
 
-from collections.abc import Callable, Sequence
+import calendar
+import hmac
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +20,59 @@ from pyspark.sql import functions as F
 Permute = Callable[[Column, Column], Column]
 
 _ROUNDS = 10
-# The years 1900 to 2099 have 17 * 4297 days.
-_FIRST_DAY, _DAY_GROUPS, _DAYS_PER_GROUP = "1900-01-01", 17, 4297
+_FIRST_YEAR, _YEARS = 1900, 200
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_SPACED_ACCOUNT = r" [A-Z\d]{4}(?: (?![A-Z]{4})[A-Z\d]{4}){1,6}(?: \d{1,3})?"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+
+# Layouts of Spark's `date_format` with their patterns. The first that fits counts, so the month comes first if it can.
+DATE_LAYOUTS = {
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+    "MM/dd/yyyy": r"(?:0\d|1[0-2])/\d\d/\d{4}",
+    "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
+    "M/d/yyyy": r"(?:[1-9]|1[0-2])/[1-9]\d?/\d{4}",
+    "d/M/yyyy": r"[1-3]\d/[1-9]/\d{4}",
+    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+    "d.M.yyyy": r"(?<!\d\.)[1-9]\d?\.[1-9]\d?\.\d{4}",
+    "MMMM d, yyyy": rf"{_MONTH} [1-9]\d?, \d{{4}}",
+    "MMM d, yyyy": rf"{_SHORT_MONTH} [1-9]\d?, \d{{4}}",
+    "d MMMM yyyy": rf"[1-9]\d? {_MONTH} \d{{4}}",
+    "d MMM yyyy": rf"[1-9]\d? {_SHORT_MONTH} \d{{4}}",
+}
+
+# The days of a year, as 100 * month + day, in groups that every layout writes alike: by their numbers of digits, by
+# whether the day could be a month, and by whether the month has a short name. Leap days are a group of their own.
+_LEAP_DAY = 229
+_DAY_GROUPS = [[_LEAP_DAY]] + [
+    [100 * month + day for month in months for day in days if day <= calendar.monthrange(_FIRST_YEAR, month)[1]]
+    for months in ([1, 2, 3, 4, 6, 7, 8, 9], [5], [10, 11, 12])
+    for days in (range(1, 10), range(10, 13), range(13, 32))
+]
+
+# The lengths of international account numbers, with the countries that use them (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
+
+# The runs within which a mailbox's characters are permuted: digits, and small Latin, Greek and Cyrillic letters.
+_ALPHABETS = ("09", "az", "àö", "øþ", "αρ", "σω", "ая")
+_LETTER = r"\p{Alnum}À-ɏͰ-ԯ"
 
 
 @dataclass(frozen=True)
@@ -32,34 +84,88 @@ class Format:
     rewrite: Callable[[Column, Permute], Column]
 
 
-def date_format(pattern: str, layout: str) -> Format:
-    """Dates from 1900 to 2099 in a layout of Spark's `date_format`. A day has one pseudonym in all layouts."""
+def date_format(layouts: Mapping[str, str] = DATE_LAYOUTS) -> Format:
+    """Dates from 1900 to 2099. A day has one pseudonym in all layouts, and that is read in the same layout again."""
+
+    def moved(day: Column, permute: Permute) -> Column:
+        year, in_year = F.year(day), 100 * F.month(day) + F.dayofmonth(day)
+        groups = F.from_json(F.lit(json.dumps(_DAY_GROUPS)), "array<array<int>>")
+
+        def within(group: Column) -> Column:
+            # The 49 leap days are numbered by two digits of base seven.
+            is_leap_day, leap_no = in_year == _LEAP_DAY, F.floor((year - _FIRST_YEAR) / 4) - 1
+            place = F.array_position(group, in_year)
+            usual = F.array(_field(year, _FIRST_YEAR, _YEARS), _field(place, 1, F.size(group)))
+            fields = F.when(is_leap_day, F.array(_field(leap_no / 7, 0, 7), _field(leap_no % 7, 0, 7))).otherwise(usual)
+
+            def as_day(new: Column) -> Column:
+                new_year = F.when(is_leap_day, _FIRST_YEAR + 4 * (7 * new[0] + new[1] + 1)).otherwise(new[0])
+                new_day = F.when(is_leap_day, _LEAP_DAY).otherwise(F.get(group, new[1] - 1))
+                return F.make_date(new_year, (new_day / 100).cast("int"), new_day % 100)
+
+            return _let(permute(fields, group[0].cast("string")), as_day)
+
+        own_group = F.get(F.filter(groups, lambda group: F.array_contains(group, in_year)), 0)
+        return F.when(year.between(_FIRST_YEAR, _FIRST_YEAR + _YEARS - 1), _let(own_group, within))
 
     def rewrite(value: Column, permute: Permute) -> Column:
-        first_day = F.lit(_FIRST_DAY).cast("date")
-        day = F.datediff(F.try_to_date(value, layout), first_day)
-        group, within = F.floor(day / _DAYS_PER_GROUP), day % _DAYS_PER_GROUP
-        fields = _field(group, 0, _DAY_GROUPS), _field(within, 0, _DAYS_PER_GROUP)
-        new_day = _let(permute(F.array(*fields), F.lit("")), lambda new: new[0] * _DAYS_PER_GROUP + new[1])
-        is_valid = day.between(0, _DAY_GROUPS * _DAYS_PER_GROUP - 1)
-        return F.when(is_valid, F.date_format(F.date_add(first_day, new_day).cast("timestamp_ntz"), layout))
+        def in_layout(layout: Column) -> Column:
+            new_day = _let(F.call_function("try_to_date", value, layout), lambda day: moved(day, permute))
+            return F.call_function("date_format", new_day.cast("timestamp_ntz"), layout)
+
+        fitting = (F.when(value.rlike(rf"^{pattern}\z"), layout) for layout, pattern in layouts.items())
+        return _let(F.coalesce(*fitting), in_layout)
 
-    return Format("date", pattern, rewrite)
+    return Format("date", "|".join(layouts.values()), rewrite)
 
 
 def _card(value: Column, permute: Permute) -> Column:
-    """Numbers that pass the Luhn check. The first digit, which names the network, stays, and the check digit fits."""
+    """Numbers that pass the Luhn check. The first digit, which names the network, stays.
+
+    Every four digits keep their share of the check sum. So a number that overlaps the card, such as a year and three
+    of its groups, passes or fails the check just as before, and the card is found in the same place again.
+    """
 
     def luhn_sum(digits: Column) -> Column:
         terms = F.transform(F.reverse(digits), lambda digit, place: digit * (1 + place % 2))
         return F.aggregate(terms, F.lit(0), lambda total, term: total + F.when(term < 10, term).otherwise(term - 9))
 
-    def completed(body: Column) -> Column:
-        return F.array_append(body, F.pmod(-luhn_sum(F.array_append(body, 0)), F.lit(10)))
+    def permuted(digits: Column) -> Column:
+        def ends_group(place: Column) -> Column:
+            return (F.size(digits) - place) % 4 == 1
+
+        def field(digit: Column, place: Column) -> Column:
+            fixed = F.when(place == 0, _field(digit, digit, 1)).when(ends_group(place), _field(F.lit(0), 0, 1))
+            return fixed.otherwise(_field(digit, 0, 10))
+
+        def share(number: Column, place: Column) -> Column:
+            return luhn_sum(F.slice(number, F.greatest(place - 2, F.lit(1)), F.least(place + 1, F.lit(4))))
+
+        def completed(new: Column) -> Column:
+            return F.transform(
+                new,
+                lambda digit, place: F.when(
+                    ends_group(place), F.pmod(digit + share(digits, place) - share(new, place), F.lit(10))
+                ).otherwise(digit),
+            )
+
+        shares = F.transform(digits, lambda _, place: F.when(ends_group(place), share(digits, place) % 10))
+        body = permute(F.transform(digits, field), F.array_join(shares.cast("array<string>"), ""))
+        return F.when(luhn_sum(digits) % 10 == 0, _refill(value, r"\d", _let(body, completed)))
+
+    return _let(_digits(value), permuted)
 
-    digits = _digits(value)
-    body = permute(_digit_fields(F.slice(digits, 1, F.size(digits) - 1), fixed=1), F.lit(""))
-    return F.when(luhn_sum(digits) % 10 == 0, _refill(value, r"\d", _let(body, completed)))
+
+def _iban_pattern() -> str:
+    """A spaced number ends where its country says, so a number after it is left alone. Others take all they can."""
+
+    def spaced(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last_group = rf" [A-Z\d]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z\d]{{4}}){{{groups}}}{last_group}"
+
+    elsewhere = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?![A-Z]{4})[A-Z\d]{4}){1,6}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(starmap(spaced, _IBAN_COUNTRIES.items()))}|{elsewhere})"
 
 
 def _iban(value: Column, permute: Permute) -> Column:
@@ -121,41 +227,44 @@ def _email(value: Column, permute: Permute) -> Column:
 
     def field(sign: Column) -> Column:
         code = F.ascii(F.lower(sign))
-        return F.when(code < ord("a"), _field(code, ord("0"), 10)).otherwise(_field(code, ord("a"), 26))
+        spans = ((ord(first), ord(last)) for first, last in _ALPHABETS)
+        return F.coalesce(*(F.when(code <= last, _field(code, first, last - first + 1)) for first, last in spans))
 
     def cased(sign: Column, code: Column) -> Column:
-        return F.char(code + F.ascii(sign) - F.ascii(F.lower(sign)))
+        return F.decode(F.unhex(F.lpad(F.hex(code + F.ascii(sign) - F.ascii(F.lower(sign))), 4, "0")), "UTF-16BE")
 
+    spans = "".join(map("-".join, _ALPHABETS))
+    any_sign = f"[{spans}{spans.upper()}]"
     mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    signs = F.regexp_extract_all(mailbox, F.lit(r"\p{Alnum}"), 0)
+    signs = F.regexp_extract_all(mailbox, F.lit(any_sign), 0)
     new_signs = F.zip_with(signs, permute(F.transform(signs, field), F.lower(domain)), cased)
-    return F.concat_ws("@", _refill(mailbox, r"\p{Alnum}", new_signs), domain)
+    return F.concat_ws("@", _refill(mailbox, any_sign, new_signs), domain)
+
 
+_HOST_LABEL = f"[{_LETTER}-]{{1,63}}+"
 
 FORMATS = (
-    Format("email", r"\p{Alnum}[\w.%+-]{0,63}+@[\p{Alnum}-]{1,63}+(?:\.[\p{Alnum}-]{1,63}+){1,8}", _email),
-    Format("iban", rf"[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|{_SPACED_ACCOUNT})", _iban),
+    Format("email", rf"[{_LETTER}][{_LETTER}_.%+-]{{0,63}}+@{_HOST_LABEL}(?:\.{_HOST_LABEL}){{1,8}}", _email),
+    Format("iban", _iban_pattern(), _iban),
     Format("card", r"(?<!\d\.)[1-9]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("phone", r"\+1\d{10}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _north_american_phone),
     Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
     Format("ip_address", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _ip_address),
-    date_format(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
-    date_format(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
-    date_format(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
-    date_format(rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
-    date_format(rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
+    date_format(),
 )
 
 
 def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Replace the personal data in `text`, and add `pseudonyms`: the `kind` and `pseudonym` of each, in text order.
 
-    Whoever holds `key` can undo the replacement. It is part of the query plan, so guard plans and event logs like it.
+    Whoever holds `key` can undo the replacement. The query plan holds only keys derived from it, but those undo it too,
+    so guard plans and event logs.
 
-    Matches that fail their format's validation stay as they are. A null text stays null, and like an empty one has
-    no pseudonyms. Rows are rewritten one by one, without a shuffle, so repeated rows stay alike. A column named
-    `pseudonyms` is replaced, and all others are kept.
+    A match that fails its format's validation stays as it is, and hides no valid one that overlaps it. Of two valid
+    ones that overlap, the first counts. A null text stays null, and like an empty one has no pseudonyms. Texts are
+    searched whole and one by one, without a shuffle, so repeated rows stay alike and an empty table stays empty. A
+    column named `pseudonyms` is replaced, and all others are kept.
     """
     rewritten = _rewritten(F.col("text"), partial(_feistel, key, 1), formats)
     rows = documents.select(F.struct("*").alias("document"), F.inline(F.array(rewritten)))
@@ -169,13 +278,18 @@ def pseudonymized(text: Column, key: str, formats: Sequence[Format] = FORMATS) -
 
 
 def restored(text: Column, key: str, formats: Sequence[Format] = FORMATS) -> Column:
-    """The original of a text that was pseudonymized with this key."""
+    """The original of a text that was pseudonymized with this key.
+
+    This can fail only where an invalid match of another format overlapped a value, and the pseudonym made it valid.
+    """
     return _rewritten(text, partial(_feistel, key, -1), formats)["text"]
 
 
 def _rewritten(text: Column, cipher: Callable[[str, Column, Column], Column], formats: Sequence[Format]) -> Column:
+    """Cut the text wherever a match begins, even inside another, and go through the pieces from left to right."""
     # A value stands apart from letters and digits, except that a time may follow a date.
-    anywhere = rf"(?<!\p{{Alnum}})(?:{'|'.join(each.pattern for each in formats)})(?:(?!\p{{Alnum}})|(?=T\d\d:))"
+    match = rf"({'|'.join(each.pattern for each in formats)})(?:(?!\p{{Alnum}})|(?=T\d\d:))"
+    any_start = rf"(?<!\p{{Alnum}})(?={match})"
 
     def replacement(value: Column) -> Column:
         cases = F
@@ -185,15 +299,41 @@ def _rewritten(text: Column, cipher: Callable[[str, Column, Column], Column], fo
             cases = cases.when(value.rlike(rf"^(?:{each.pattern})\z"), found)
         return cases
 
-    def assemble(values: Column, replacements: Column) -> Column:
-        written = F.zip_with(replacements, values, lambda new, old: F.coalesce(new["pseudonym"], old))
-        return F.struct(
-            F.when(F.size(values) > 0, _refill(text, anywhere, written)).otherwise(text).alias("text"),
-            F.filter(replacements, lambda new: new["pseudonym"].isNotNull()).alias("pseudonyms"),
-        )
+    def described(value: Column, piece: Column) -> Column:
+        return F.struct(replacement(value).alias("new"), F.length(value).alias("length"), piece.alias("piece"))
+
+    def is_taken(start: Column, covered: Column) -> Column:
+        return (covered == 0) & start["new"]["pseudonym"].isNotNull()
+
+    def passed(so_far: Column, start: Column) -> Column:
+        """How much of the next piece the last value taken still covers. A text holds the log, as it grows fastest."""
+        reach = F.when(is_taken(start, so_far["covered"]), start["length"]).otherwise(so_far["covered"])
+        covered = F.greatest(reach - F.length(start["piece"]), F.lit(0))
+        return F.struct(covered.alias("covered"), F.concat_ws(",", so_far["log"], covered).alias("log"))
+
+    def settled(start: Column, covered: Column) -> Column:
+        new, rest = F.when(is_taken(start, covered), start["new"]), F.substr(start["piece"], start["length"] + 1)
+        written = F.coalesce(F.concat(new["pseudonym"], rest), F.substr(start["piece"], covered + 1))
+        return F.struct(new.alias("new"), written.alias("written"))
+
+    def scan(starts: Column) -> Column:
+        log = F.aggregate(starts, F.struct(F.lit(0).alias("covered"), F.lit("0").alias("log")), passed)["log"]
+        return F.zip_with(starts, F.slice(F.split(log, ",").cast("array<int>"), 1, F.size(starts)), settled)
+
+    def assemble(values: Column, pieces: Column) -> Column:
+        def result(parts: Column) -> Column:
+            written = F.concat(F.substr(pieces[0], F.lit(2)), F.array_join(parts["written"], ""))
+            return F.struct(written.alias("text"), F.array_compact(parts["new"]).alias("pseudonyms"))
+
+        return _let(_let(F.zip_with(values, F.slice(pieces, 2, F.size(values)), described), scan), result)
+
+    def with_pieces(values: Column) -> Column:
+        # The added space makes sure that a piece precedes the first match.
+        spaced = F.concat(F.lit(" "), text)
+        pieces = F.when(F.size(values) > 0, F.split(spaced, any_start)).otherwise(F.array(spaced))
+        return _let(pieces, lambda bound: assemble(values, bound))
 
-    matches = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(anywhere), 0)
-    return _let(matches, lambda values: _let(F.transform(values, replacement), lambda new: assemble(values, new)))
+    return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(any_start), 1), with_pieces)
 
 
 def _feistel(key: str, direction: int, kind: str, fields: Column, context: Column) -> Column:
@@ -202,13 +342,14 @@ def _feistel(key: str, direction: int, kind: str, fields: Column, context: Colum
     The two halves are the fields in even and in odd places. Each round shifts one half, within the fields' ranges,
     by a keyed hash of the other.
     """
+    derived_key = F.lit(hmac.new(key.encode(), kind.encode(), "sha256").hexdigest())
 
-    def permuted(bound: Column) -> Column:
+    def permuted(bound: Column, tweak: Column) -> Column:
         def one_round(values: Column, number: Column) -> Column:
             other_half = F.filter(values, lambda _, place: (place + number) % 2 == 1).cast("array<string>")
 
             def shifted(value: Column, place: Column) -> Column:
-                message = F.concat_ws("|", F.sha2(F.lit(key), 256), F.lit(kind), context, number, place, other_half)
+                message = F.concat_ws("|", derived_key, tweak, number, place, other_half)
                 shift = F.conv(F.left(F.sha2(message, 256), F.lit(14)), 16, 10).cast("long") * direction
                 low, size = bound[place]["low"], bound[place]["size"]
                 moved = (low + F.pmod(value - low + shift, size)).cast("int")
@@ -218,7 +359,7 @@ def _feistel(key: str, direction: int, kind: str, fields: Column, context: Colum
 
         return F.aggregate(F.lit(list(range(_ROUNDS))[::direction]), bound["value"], one_round)
 
-    return _let(fields, permuted)
+    return _let(fields, lambda bound: _let(context, lambda tweak: permuted(bound, tweak)))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -226,7 +367,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _field(value: Column, low: Column | int, size: int) -> Column:
+def _field(value: Column, low: Column | int, size: Column | int) -> Column:
     return F.struct(value.cast("int").alias("value"), F.lit(low).alias("low"), F.lit(size).alias("size"))
 
 

@@ -1,4 +1,6 @@
 import datetime
+import hashlib
+import hmac
 import re
 
 import pytest
@@ -20,6 +22,16 @@ VALID = {
     "email": ["pat.doe42@example.com", "PAT.DOE42@EXAMPLE.COM"],
     "date": ["1984-02-29", "02/29/1984", "29.02.1984", "February 29, 1984", "29 February 1984"],
 }
+DATES = ["25/12/1984", "12/25/1984", "Dec 25, 1984", "25 Dec 1984", "1/2/1984", "2.1.1984", "25/3/1984", "May 5, 2001"]
+MAILBOXES = ["jürgen.müller@example.de", "Иван.Петров@example.com"]
+BESIDE_OTHER_NUMBERS = [
+    *(f"order {year} 4111 1111 1111 1111" for year in range(2020, 2040)),
+    "BE68 5390 0754 7034 100 euros",
+    "XY12 4111 1111 1111 1111",
+    "4111 1111 1111 1111 4111 1111 1111 1111",
+]
+DAYS = [datetime.date(1999, 1, 1) + datetime.timedelta(days) for days in range(731)]
+CALENDARS = [" ; ".join(day.strftime(layout) for day in DAYS) for layout in ("%d/%m/%Y", "%-m/%-d/%Y", "%b %-d, %Y")]
 INVALID = [
     *("4111111111111112", "x4111111111111111", "0.4111111111111111", "666-45-6789", "123-00-6789", "256.1.1.1"),
     *("1.2.3.4.5", "DE88370400440532013000", "1983-02-29", "1899-12-31", "13/13/2000", "version 4.0", "12345"),
@@ -28,6 +40,7 @@ VALUES = [value for values in VALID.values() for value in values]
 OCTETS = [f"7.7.{third}.{fourth}" for third in range(10) for fourth in range(10)]
 LONG = f"{prose(1, 60_000)} {' and '.join(VALUES)}, 1984-02-29T10:00 {'a' * 100_000}"
 TEXTS = [*VALUES, *INVALID, *OCTETS, *ODD_TEXTS, LONG, VALUES[0], f"{VALUES[4]} {VALUES[0]} {VALUES[0]}!!"]
+TEXTS = [*DATES, *MAILBOXES, *BESIDE_OTHER_NUMBERS, *CALENDARS, *TEXTS]
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +88,50 @@ def test_one_value_has_one_pseudonym_however_it_is_written(results):
     assert len(results[TEXTS[-1]].pseudonyms) == 3
 
 
+def test_a_value_is_found_although_an_invalid_match_overlaps_it(results):
+    card = results["4111 1111 1111 1111"].text
+    assert results["order 2024 4111 1111 1111 1111"].text == f"order 2024 {card}"
+    assert results["XY12 4111 1111 1111 1111"].text == f"XY12 {card}"
+    assert results[BESIDE_OTHER_NUMBERS[-1]].text == f"{card} {card}"
+    assert not any("1111 1111" in results[text].text for text in BESIDE_OTHER_NUMBERS)
+    assert re.fullmatch(r"BE\d\d(?! 5390)( \d{4}){3} 100 euros", results["BE68 5390 0754 7034 100 euros"].text)
+
+
+def test_short_dates_and_mailboxes_in_other_alphabets_change(results):
+    assert all(results[text].pseudonyms == [("date", results[text].text)] != [("date", text)] for text in DATES)
+    layouts = ["%d/%m/%Y", "%m/%d/%Y", "%b %d, %Y", "%d %b %Y"]
+    assert len(set(map(datetime.datetime.strptime, (results[date].text for date in DATES), layouts))) == 1
+    assert all(len(results[text].pseudonyms) == len(DAYS) for text in CALENDARS)
+    for address in MAILBOXES:
+        old, new = (re.split("[.@]", text, maxsplit=2) for text in (address, results[address].text))
+        assert [one[:3] == other[:3] for one, other in zip(old, new)] == [False, False, True]
+        assert list(map(len, old)) == list(map(len, new))
+
+
+def test_pseudonyms_equal_those_of_a_plain_feistel_network(results):
+    def feistel(kind, tweak, values, spans):
+        key = hmac.new(KEY.encode(), kind.encode(), "sha256").hexdigest()
+        for number in range(10):
+            for place in range(number % 2, len(values), 2):
+                message = "|".join(map(str, [key, tweak, number, place, *values[1 - number % 2 :: 2]]))
+                shift = int(hashlib.sha256(message.encode()).hexdigest()[:14], 16)
+                values[place] = spans[place][(spans[place].index(values[place]) + shift) % len(spans[place])]
+        return values
+
+    for address in VALID["ip_address"] + OCTETS:
+        spans = [(range(10), range(10, 100), range(100, 256))[len(octet) - 1] for octet in address.split(".")]
+        octets = feistel("ip_address", "", list(map(int, address.split("."))), spans)
+        assert results[address].text == ".".join(map(str, octets))
+    number = feistel("phone", "", [2, 1, 2, 5, 5, 5, 0, 1, 4, 2], [range(2 * (at in (0, 3)), 10) for at in range(10)])
+    assert digits(results["212-555-0142"].text) == "".join(map(str, number))
+    mailbox = feistel("email", "example.com", list(b"patdoe42"), [range(97, 123)] * 6 + [range(48, 58)] * 2)
+    assert results["pat.doe42@example.com"].text == "{}{}{}.{}{}{}{}{}@example.com".format(*map(chr, mailbox))
+
+
+def test_the_key_itself_is_not_in_the_plan(spark):
+    assert KEY not in pseudonymize(documents_of(spark, []), KEY)._jdf.queryExecution().analyzed().toString()
+
+
 def test_everything_else_stays_as_it_is(results):
     assert all((results[text].text, results[text].pseudonyms) == (text, []) for text in INVALID + ODD_TEXTS)
 
