@@ -1,9 +1,10 @@
 """Extract the article of a web page from the distribution of text over its lines (Chen 2010).
 
-Without markup, a page is a column of lines, with blank ones where there was only structure, links or furniture. The
-text in a sliding window of lines surges where prose begins and dives to nothing where it ends.
+Without markup, a page is a column of lines, with blank ones where there was only structure. The text in a sliding
+window of lines surges where prose begins and dives to nothing where it ends.
 """
 
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
@@ -14,80 +15,89 @@ from pyspark.sql import functions as F
 from firmlink.llm.html_lines import Line, text_lines
 from firmlink.llm.texts import with_computed
 
-# How many times more a stretch counts for having the headline, and again for lying in a marked article.
-_MARK_BONUS = 4
+# How many times more a stretch counts for each hint that it is the article.
+_HINT_BONUS = 4
 
 
-def with_main_text(pages: DataFrame, window_lines: int = 3, surge_chars: int = 80) -> DataFrame:
-    """Add `text`: the article in each page's `html`, one block per line, without markup or what surrounds it.
+@dataclass(frozen=True)
+class Extraction:
+    """A window of `window_lines` surges if it holds `surge_chars` characters, or as many as any on a sparser page.
+
+    With `use_hints`, tags and class names adjust the lines' weights and the blank lines between them.
+    """
+
+    window_lines: int = 3
+    surge_chars: int = 80
+    use_hints: bool = True
+
+
+@dataclass(frozen=True)
+class _Stretch:
+    """The lines from one dive to the next, and the first line of the first window among them that surges, if any."""
+
+    start: int
+    surge: int | None
+    dive: int
+
 
-    A window of `window_lines` lines surges if it holds `surge_chars` characters, or as many as any on a sparser page.
+def with_main_text(pages: DataFrame, extraction: Extraction = Extraction()) -> DataFrame:
+    """Add `text`: the article in each page's `html`, one block per line, without markup or what surrounds it.
 
-    A null page, and one without an article, gives an empty text. Broken markup is read as a browser would. Of equally
-    strong stretches the first is the article. Every row is read alone and in full, without a shuffle. A column named
-    `text` is replaced, and all others are kept.
+    A null page, and one without an article, gives an empty text. Broken markup is read as a browser would, and a
+    numeric reference to no character gives U+FFFD. Of equally strong stretches the first is the article. Every row is
+    read alone and in full, however long, without a shuffle, so repeated rows stay and an empty table stays empty. A
+    column named `text` is replaced, and all others are kept.
     """
 
     def extract(htmls: pa.Array) -> dict:
-        return {"text": [_main_text(text_lines(html or ""), window_lines, surge_chars) for html in htmls.to_pylist()]}
+        return {"text": [main_text(html or "", extraction) for html in htmls.to_pylist()]}
 
     return with_computed(pages, F.make_valid_utf8("html"), extract, "text string")
 
 
-def _main_text(lines: list[Line], window_lines: int, surge_chars: int) -> str:
-    """The text from the surge to the dive of the strongest stretch, and of the stretches that resume it."""
-    stretches = _stretches(lines, window_lines)
-    if not stretches:
-        return ""
+def main_text(html: str, extraction: Extraction = Extraction()) -> str:
+    """The text from the surge to the dive of a page's strongest stretch, and of the stretches that resume it."""
+    lines = text_lines(html, extraction.use_hints)
+    stretches = _stretches(lines, extraction)
+
+    def strength(stretch: _Stretch) -> tuple[bool, int]:
+        own = lines[stretch.surge : stretch.dive]
+        hints = (any(line.is_headline or line.in_home for line in own), own[0].is_marked)
+        return all(hints), sum(line.weight for line in own) * _HINT_BONUS ** sum(hints)
+
+    def boxes(stretch: _Stretch) -> set[int]:
+        return {line.box for line in lines[stretch.start : stretch.dive] if line.weight}
 
-    def strength(stretch: tuple[range, int]) -> tuple[bool, bool, int]:
-        places, peak = stretch
-        own = lines[places.start : places.stop]
-        has_headline = any(line.is_headline for line in _headline_above(lines, places.start, window_lines) + own)
-        in_article = own[0].in_article
-        weight = sum(line.weight for line in own) * _MARK_BONUS ** (has_headline + in_article)
-        return has_headline and in_article, peak >= surge, weight
-
-    surge = min(surge_chars, max(peak for _, peak in stretches))
-    strongest, _ = max(stretches, key=strength)
-    region = lines[strongest[0]].region
-    # After an advert or a list of links the article resumes in its own container, or on a bare page with a new surge.
-    article = [
-        places
-        for places, peak in stretches
-        if lines[places[0]].region == region and (region or peak >= surge or places == strongest)
-    ]
-    first, stop = article[0].start, article[-1].stop
-    kept = [line for line in lines[first:stop] if not line.is_furniture and (line.weight or line.region == region)]
-    if not any(line.is_headline for line in kept):
-        kept = _headline_above(lines, first, window_lines) + kept
+    if not (strongest := max((each for each in stretches if each.surge is not None), key=strength, default=None)):
+        return ""
+    kept, own_boxes = [], boxes(strongest)
+    headline = next((place for place, line in enumerate(lines) if line.is_headline and line.in_home), len(lines))
+    for stretch in stretches:
+        # After an advert or a list of links the article resumes in its own box, or on a bare page with a new surge.
+        shared = boxes(stretch) & own_boxes
+        leads_in = headline < stretch.dive <= strongest.start and lines[strongest.start].in_home
+        if stretch is not strongest and any(shared):
+            kept += lines[stretch.start : stretch.dive]
+        elif stretch.surge is not None and (shared or leads_in):
+            kept += lines[stretch.surge : stretch.dive]
     return "\n".join(line.text for line in kept)
 
 
-def _stretches(lines: list[Line], window_lines: int) -> list[tuple[range, int]]:
-    """The lines between each two dives of the window sums, with the highest sum among them."""
-    if not lines:
+def _stretches(lines: list[Line], extraction: Extraction) -> list[_Stretch]:
+    """Sum the weights over sliding windows. A headline or a line of a marked article makes its window surge."""
+    window, threshold = extraction.window_lines, extraction.surge_chars
+    filled = [place for place, line in enumerate(lines) if line.weight]
+    if not filled:
         return []
-    weights = np.array([line.weight for line in lines])
-    regions = np.array([line.region for line in lines])
-    # Leaving a region takes as many blank lines as make a dive.
-    rows = np.cumsum(1 + window_lines * (np.diff(regions, prepend=regions[0]) != 0)) - 1
+    rows = np.cumsum([1 + min(line.gap, window) for line in lines]) - 1
     column = np.zeros(rows[-1] + 1, np.int64)
-    column[rows] = weights
-    sums = np.convolve(column, np.ones(window_lines, np.int64))
-    dives_above = np.cumsum(sums == 0)[rows].tolist()
+    column[rows] = [line.weight + threshold * (line.is_marked or line.is_headline) for line in lines]
+    sums = np.convolve(column, np.ones(window, np.int64))
+    surges, dives_above = sums >= min(threshold, sums.max()), np.cumsum(sums == 0)[rows].tolist()
+
     stretches = []
-    for _, (first, *others) in groupby(np.flatnonzero(weights).tolist(), dives_above.__getitem__):
-        last = others[-1] if others else first
-        stretches.append((range(first, last + 1), int(sums[rows[first] : rows[last] + 1].max())))
+    for _, (*own,) in groupby(filled, dives_above.__getitem__):
+        peak = next((place for place in own if surges[rows[place]]), None)
+        surge = None if peak is None else next(place for place in own if rows[place] > rows[peak] - window)
+        stretches.append(_Stretch(own[0], surge, own[-1] + 1))
     return stretches
-
-
-def _headline_above(lines: list[Line], first: int, window_lines: int) -> list[Line]:
-    """A headline that stands within one window above the article, with only prose between."""
-    for line in reversed(lines[max(first - window_lines, 0) : first]):
-        if not line.weight:
-            break
-        if line.is_headline:
-            return [line]
-    return []

@@ -1,173 +1,234 @@
-"""Strip the markup from a web page, leaving one line per block of text and where on the page it stood."""
+"""Strip the markup from a web page, leaving one line per block of text and blank lines where there was structure."""
 
 import re
 from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from dataclasses import dataclass, field
+from html import unescape
+
+from firmlink.llm import html_hints
+
+# More blank lines than any window spans.
+WALL = 1 << 30
 
 # Elements by their part in a page, after the HTML standard.
-_UNSEEN = frozenset(
-    "script style title template noscript svg canvas iframe object audio video select textarea button".split()
-)
-_FURNITURE = frozenset("nav header footer aside form menu dialog search".split())
-_CONTAINERS = _FURNITURE | frozenset("main article section div center td th fieldset".split())
+_RAW_TEXT = frozenset("script style title textarea iframe".split())
+_UNSEEN = frozenset("template noscript svg canvas object audio video select button".split())
+_CELLS = frozenset("td th".split())
+_BOXES = html_hints.FURNITURE_TAGS | _CELLS | frozenset("main article div center fieldset".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
-    "p pre blockquote address ul ol li dl dt dd table caption tr figure figcaption details summary hgroup".split()
+_BLOCKS = _BOXES | _HEADINGS | frozenset(
+    "section p pre blockquote address ul ol li dl dt dd table caption tr figure figcaption details summary".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
 # The open elements that a start tag ends although their end tag is missing.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"tr", "td", "th"}
 
-# Roles, and words in class names and ids, by which sites mark what is not their article.
-_FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search menu dialog alertdialog alert".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead header footer copyright
-    sidebar aside widget related recommended share sharing social newsletter subscribe signup login
-    cookie cookies consent gdpr notice alert popup modal comment comments reply replies disqus""".split()
+# A comment, a tag, or anything else that a browser takes for a comment. What is left open runs to the end of the page.
+_MARKUP = re.compile(
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+           | (/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.DOTALL | re.VERBOSE,
 )
-# Class names such as "has-sidebar" or "tag-social" describe the article; they do not name furniture.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:tag|category)-\S*|(?<![a-z])(?:has|with|no)-\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{8})0*([0-9]+)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SENTENCE_ENDS = tuple(".!?…。")
+_PARAGRAPH_CHARS = 80
+
+
+@dataclass(frozen=True)
+class Line:
+    """A block of text, after `gap` blank lines. Its `weight` is its length, or zero for links and furniture.
+
+    `box` names the innermost article or container with several lines, or is 0 for the page itself. A line `is_marked`
+    if it lies in an element that says it is an article, and `in_home` in the container of a headline and its story.
+    """
+
+    text: str
+    gap: int
+    weight: int
+    box: int
+    is_headline: bool
+    is_marked: bool
+    in_home: bool
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class _Element:
     tag: str
     parent: "_Element | None" = None
-    classes: str = ""
-    is_furniture: bool = False
-    is_header: bool = False
-    is_article: bool = False
-    holds_headline: bool = False
+    attributes: dict[str, str] = field(default_factory=dict)
     chars: int = 0
     lines: int = 0
-    region: int = 0
+    paragraphs: int = 0
+    inner_boxes: int = 0
+    holds_headline: bool = False
+    is_furniture: bool = False
+    in_header: bool = False
+    in_article: bool = False
+    in_main: bool = False
+    in_home: bool = False
+    blank_lines: int = 0
+    box: int = 0
 
 
-@dataclass(frozen=True)
-class Line:
-    """A block of text. `weight` is its length, or zero if it is furniture or mostly links.
+def text_lines(html: str, use_hints: bool = True) -> list[Line]:
+    """The page's blocks in order, with character references decoded and white space collapsed.
 
-    Lines have one `region` if they lie in the same container, or in sibling containers of one kind. Region 0 is the
-    page itself, and a marked article is one region with all that it holds.
+    Each tag of a container leaves a blank line, or two if it holds several containers. Hints change only that count and
+    the weights: they wall off the article and the furniture, and leave no trace of furniture within the article.
     """
-
-    text: str
-    weight: int
-    region: int
-    is_furniture: bool
-    is_headline: bool
-    in_article: bool
-
-
-def text_lines(html: str) -> list[Line]:
-    """The page's blocks in order, with character references decoded and white space collapsed."""
-    parser = _Parser()
-    parser.feed(html)
-    parser.close()
-    parser.end_line()
-    _settle(parser.elements)
-    lines = []
-    for text, link_chars, element in parser.blocks:
-        is_furniture = element.is_furniture or element.is_header and element.tag not in _HEADINGS
-        is_headline = element.tag == "h1" and not is_furniture
-        is_prose = not is_furniture and (2 * link_chars <= len(text) or is_headline and element.is_article)
-        lines.append(Line(text, len(text) * is_prose, element.region, is_furniture, is_headline, element.is_article))
+    page = _Page(html, use_hints)
+    _measure(page.elements)
+    if use_hints:
+        _apply_hints(page.elements)
+    for number, element in enumerate(page.elements[1:], start=1):
+        is_box = element.tag in _BOXES and element.lines > 1 or element.in_article and not element.parent.in_article
+        element.box = number if is_box else element.parent.box
+    lines, gap = [], 0
+    for text, link_chars, element, crossed in page.blocks:
+        gap += sum(border.blank_lines for border in crossed)
+        is_heading, is_sentence = element.tag in _HEADINGS, text.endswith(_SENTENCE_ENDS)
+        is_label = element.in_header and not (is_heading or is_sentence or len(text) >= _PARAGRAPH_CHARS)
+        if element.in_article and element.is_furniture or is_label:
+            continue
+        is_prose = element.in_article or 2 * link_chars <= len(text) or is_sentence and link_chars < len(text)
+        weight = len(text) if is_prose and not element.is_furniture else 0
+        is_headline = use_hints and element.tag == "h1" and weight > 0
+        lines.append(Line(text, gap, weight, element.box, is_headline, element.in_article, element.in_home))
+        gap = 0
     return lines
 
 
-class _Parser(HTMLParser):
-    """Collects the block elements and the text in them. Like a browser, it closes what the page leaves open."""
+class _Page:
+    """The block elements of a page and the text in them. Like a browser, it closes what the page leaves open."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, html: str, use_hints: bool):
         self.elements = [_Element("body")]
-        self.blocks: list[tuple[str, int, _Element]] = []
+        self.blocks: list[tuple[str, int, _Element, list[_Element]]] = []
+        self._use_hints = use_hints
         self._open = [("", self.elements[0], False)]
         self._open_tags: Counter[str] = Counter()
+        self._crossed: list[_Element] = []
         self._pieces: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        place = 0
+        while found := _MARKUP.search(html, place):
+            self._add_text(html[place : found.start()])
+            place, tag = found.end(), (found[2] or "").lower()
+            if found[1]:
+                self._end(tag)
+            elif tag in _RAW_TEXT and not found[3].endswith("/"):
+                place = _RAW_TEXT_END[tag].search(html, place).start()
+            elif tag:
+                self._start(tag, found[3])
+                if found[3].endswith("/"):
+                    self._end(tag)
+        self._add_text(html[place:])
+        self._end_line()
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
-            self.handle_endtag("p")
+            self._end("p")
             while self._open[-1][0] in _ENDED_BY.get(tag, ()):
-                self.handle_endtag(self._open[-1][0])
+                self._end(self._open[-1][0])
         _, element, is_unseen = self._open[-1]
         if not is_unseen and (tag in _BLOCKS or tag in ("br", "hr")):
-            self.end_line()
+            self._end_line()
         if tag in _VOID:
             return
-        values = {name: value or "" for name, value in attrs}
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         is_unseen |= tag in _UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-        if tag in _BLOCKS and not is_unseen:
-            self.elements.append(element := _describe(tag, values, element))
+        if tag not in _BLOCKS:
+            is_unseen |= self._use_hints and html_hints.is_advert(values)
+        elif not is_unseen:
+            self.elements.append(element := _Element(tag, element, values))
+            self._crossed.append(element)
         self._open.append((tag, element, is_unseen))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         while self._open_tags[tag]:
-            closed, _, is_unseen = self._open[-1]
+            closed, element, is_unseen = self._open[-1]
             if closed in _BLOCKS and not is_unseen:
                 if tag not in _BLOCKS and tag != "a":
                     return
-                self.end_line()
+                self._end_line()
+                self._crossed.append(element)
             self._open.pop()
             self._open_tags[closed] -= 1
             if closed == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+    def _add_text(self, text: str) -> None:
+        if text and not self._open[-1][2]:
+            # Eight digits are already no character, and Python refuses to read thousands.
+            self._pieces.append(text := unescape(_LONG_REFERENCE.sub(lambda found: f"&#{found[1][:8]}", text)))
+            self._link_chars += len(text.strip()) if self._open_tags["a"] else 0
 
-    def end_line(self) -> None:
+    def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append((text, self._link_chars, element := self._open[-1][1]))
+            element = self._open[-1][1]
+            self.blocks.append((text, self._link_chars, element, self._crossed))
+            self._crossed = []
             element.chars += len(text)
             element.lines += 1
+            element.paragraphs += element.tag not in _HEADINGS and len(text) - self._link_chars >= _PARAGRAPH_CHARS
         self._pieces, self._link_chars = [], 0
 
 
-def _describe(tag: str, values: dict[str, str], parent: _Element) -> _Element:
-    classes, role = values.get("class", ""), values.get("role")
-    words = set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", f"{classes} {values.get('id', '')}"))))
-    signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE | {role} & _FURNITURE_ROLES
-    return _Element(
-        tag,
-        parent,
-        classes,
-        is_furniture=bool(signs) and tag not in _HEADINGS,
-        is_header=signs == {"header"},
-        is_article=tag == "article" or role == "article" or values.get("itemprop") == "articleBody",
-        holds_headline=tag in ("h1", "main"),
-    )
+def _measure(elements: list[_Element]) -> None:
+    """Add up what each element holds, and from that settle its blank lines."""
+    for element in reversed(elements[1:]):
+        parent = element.parent
+        parent.chars += element.chars
+        parent.lines += element.lines
+        is_box = element.tag in _BOXES and element.tag not in _CELLS
+        parent.inner_boxes += element.lines > 0 if is_box else element.inner_boxes
+        element.holds_headline |= element.tag in ("h1", "main")
+        parent.holds_headline |= element.holds_headline
+    for element in elements[1:]:
+        if element.tag in _CELLS:
+            # A cell of several lines lays out the page. Other cells are data.
+            element.blank_lines = WALL * (element.lines > 1)
+        elif element.tag in _BOXES and element.lines:
+            element.blank_lines = 1 + (element.inner_boxes > 1)
 
 
-def _settle(elements: list[_Element]) -> None:
-    """Add up what each element holds, then hand down what is furniture or article, and number the regions."""
+def _apply_hints(elements: list[_Element]) -> None:
+    for element in elements[1:]:
+        parent, tag = element.parent, element.tag
+        in_content = parent.in_article or parent.in_main
+        is_article = html_hints.is_article(tag, element.attributes)
+        signs = set() if tag in _HEADINGS else html_hints.furniture_signs(tag, element.attributes, in_content)
+        is_own_header = signs == {"header"} and in_content
+        wraps_article = element.holds_headline and signs != {"header"} and 2 * element.chars > elements[0].chars
+        is_comment = tag == "article" and parent.in_article and not element.holds_headline
+        is_furniture = bool(signs) and not wraps_article and not is_own_header or is_comment
+        element.is_furniture = parent.is_furniture or is_furniture
+        element.in_header = parent.in_header or is_own_header
+        element.in_article = parent.in_article or is_article and not element.is_furniture
+        element.in_main = parent.in_main or tag == "main"
+        if parent.in_article or is_own_header:
+            element.blank_lines = 0
+        elif is_furniture or is_article or tag == "main":
+            element.blank_lines = WALL
+
     for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.lines += element.lines
-        element.parent.holds_headline |= element.holds_headline
-    regions: dict[object, int] = {}
+        element.parent.paragraphs += 0 if element.is_furniture else element.paragraphs
+    if headline := next((element for element in elements if element.tag == "h1" and not element.is_furniture), None):
+        if home := _home(headline, paragraphs=2) or _home(headline, paragraphs=1):
+            home.in_home, home.blank_lines = True, home.blank_lines if home.in_article else WALL
     for element in elements[1:]:
-        parent = element.parent
-        wraps_article = element.holds_headline and not element.is_header and 2 * element.chars > elements[0].chars
-        is_comment = element.tag == "article" and parent.is_article and not element.holds_headline
-        is_own_header = element.is_header and (parent.is_article or parent.tag == "main")
-        is_furniture = element.is_furniture and not wraps_article and not is_own_header
-        element.is_furniture = parent.is_furniture or is_furniture or is_comment
-        element.is_header = parent.is_header or is_own_header
-        element.is_article |= parent.is_article
-        if parent.is_article or element.tag not in _CONTAINERS:
-            element.region = parent.region
-        else:
-            may_recur = element.classes or element.tag == "section" or element.lines < 2
-            kind = (parent.region, element.tag, element.classes) if may_recur and not element.is_article else element
-            element.region = regions.setdefault(kind, len(regions) + 1)
+        element.in_home |= element.parent.in_home
+
+
+def _home(element: _Element, paragraphs: int) -> _Element | None:
+    """The innermost container around a headline that also holds some paragraphs."""
+    while element and (element.tag not in _BOXES or element.paragraphs < paragraphs):
+        element = element.parent
+    return element

@@ -2,9 +2,11 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from firmlink.llm import queries
-from firmlink.llm.html_extraction import with_main_text
+from firmlink.llm.html_extraction import Extraction, main_text, with_main_text
 from firmlink.scratch import small_frame
 from tests.llm.corpora import prose, table_rows
 
@@ -61,6 +63,38 @@ PAGES = {
         f"Title\n{TEXT}",
     ),
     "broken markup": (f"</div><ARTICLE><p title='a>b'><b>{FIRST}<br><p>Short.</i></b><p>{SECOND}", TEXT),
+    "marked sections and huge references": (
+        f"<![foo]><?pi?><p>a &#{'9' * 5000}; &#{'0' * 5000}66; &#x110000;</p><![ x",
+        "a \ufffd B \ufffd",
+    ),
+    "sections of different classes": (
+        f'<main><section class="intro"><p>{THIRD}</p></section><section class="body">{BODY}</section>'
+        f'<section class="end"><p>End.</p></section></main><div>{OTHER}</div>',
+        f"{THIRD}\n{TEXT}\nEnd.",
+    ),
+    "a lead beside the text": (
+        f'<nav>{LINKS}</nav><div class="lead">{THIRD}</div><div class="text">{BODY}</div>',
+        f"{THIRD}\n{TEXT}",
+    ),
+    "a headline and lead far above the text": (
+        f"<div>{OTHER}</div><div><div><div><h1>Title</h1><p>{THIRD}</p></div></div><div><div>{BODY}</div></div></div>",
+        f"Title\n{THIRD}\n{TEXT}",
+    ),
+    "ids made from headings": (
+        f'<article class="post comments-open"><h2>Title</h2><section id="social-impact">{BODY}</section>'
+        f'<section id="related-work">{THIRD}</section><div id="related-posts">{OTHER}</div></article>',
+        f"Title\n{TEXT}\n{THIRD}",
+    ),
+    "a lead in the header and an inline advert": (
+        f'<article><header><h1>Title</h1><p>{THIRD}</p></header><ins class="adsbygoogle">{OTHER}</ins>{BODY}</article>',
+        f"Title\n{THIRD}\n{TEXT}",
+    ),
+    "a closing sentence that is mostly a link": (
+        f'<div>{BODY}<p>See <a href="/">the whole report</a>.</p></div>{LINKS}',
+        f"{TEXT}\nSee the whole report.",
+    ),
+    "an advert in an unmarked article": (f'<div>{BODY}<p class="ad">{OTHER}</p><p>End.</p></div>', f"{TEXT}\nEnd."),
+    "a tie": (f"<article>{FIRST}</article><article>{FIRST[::-1]}</article>", FIRST),
     "very long and deep": ("<div>" * 5000 + BODY * 3000, "\n".join([TEXT] * 3000)),
 }
 
@@ -78,6 +112,41 @@ def test_the_article_and_nothing_else(extracted, name):
     assert extracted[name] == PAGES[name][1]
 
 
+PIECES = ["<", ">", "</", "<!", "<![", "<!--", "-->", "<?", "&", "&#", "&#x", "9" * 4400, *";\"'= /x"]
+PIECES += [f"<{slash}{tag}>" for slash in ("", "/") for tag in "a p li td tr h1 div nav main article script".split()]
+
+
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=40))
+def test_any_markup_gives_trimmed_blocks(pieces):
+    text = main_text("".join(pieces))
+    assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from([0, 0, 0, 4, 15, 40, 200]), max_size=30), st.integers(1, 5), st.sampled_from([30, 80]))
+def test_a_bare_page_is_cut_where_plain_window_sums_surge_and_dive(lengths, window, threshold):
+    blocks = [str(place).ljust(length, "x") for place, length in enumerate(lengths)]
+    page = "".join(f"<p>{block}" if length else f"<p><a>{block}</a>" for block, length in zip(blocks, lengths))
+    sums = {start: sum(lengths[max(start, 0) : start + window]) for start in range(1 - window, len(lengths) + 1)}
+    kept, surge = [], None
+    for start, total in sums.items():
+        if surge is None and total and total >= min(threshold, max(sums.values())):
+            surge = next(place for place in range(max(start, 0), len(lengths)) if lengths[place])
+        elif surge is not None and not total:
+            kept, surge = kept + blocks[surge:start], None
+    assert main_text(page, Extraction(window, threshold)) == "\n".join(kept)
+
+
+def test_the_windows_alone_find_an_article_between_unmarked_furniture():
+    def boxed(*parts):
+        return "".join(f"<div><div>{part}</div></div>" for part in parts)
+
+    page = boxed(LINKS, OTHER, f"<h1>Title</h1>{BODY}", boxed(THIRD, OTHER), "Imprint")
+    assert main_text(page, Extraction(use_hints=False)) == f"Title\n{TEXT}"
+    assert OTHER in main_text(page, Extraction(window_lines=50, use_hints=False))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert with_main_text(small_frame(spark, [], "html string")).collect() == []
 
