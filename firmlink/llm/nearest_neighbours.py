@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlink import settings
 from firmlink.llm.arrays import offsets_of, ranges, scramble
 from firmlink.llm.groups import crowded_groups, with_parts
 from firmlink.scratch import store
@@ -159,7 +160,8 @@ def search(
     def rerank(own_queries: pa.Table, entries: pa.Table) -> pa.Table:
         return _rank(own_queries, entries.sort_by("cell"), quantiser.dimensions, neighbours)
 
-    usable = _usable(queries)
+    # A fixed number of partitions: queries are few bytes but much work, so Spark must not merge them.
+    usable = _usable(queries).repartition(settings.shuffle_partitions(queries.sparkSession), F.xxhash64("vec_id"))
     visits = store(usable.mapInArrow(route, f"{usable.schema.toDDL()}, shard long, cells array<int>"))
     busy = crowded_groups(visits, ["shard"], tile_queries)
     entries = with_parts(index.entries.withColumn("shard", shard_of("vec_id", "cell")), busy, ["vec_id"])
