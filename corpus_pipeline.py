@@ -1,13 +1,15 @@
 """Turn raw documents into training tokens: drop what is toxic, repeated or from a benchmark, and hide personal data.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return the columns that they were given. Null and empty texts pass the two filters, and are near duplicates of
-each other; an empty table stays empty.
+last return exactly the columns that they were given, whatever their names; the last replaces any that are named like
+its own. Every stage reads whole texts, however long. Repeated rows fare alike, until the near-duplicate stage keeps one
+of them. Null and empty texts pass the two filters, and are near duplicates of each other; an empty table stays empty.
 
-    python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
+    spark-submit --conf spark.firmlink.pseudonymSecret=SECRET corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,11 @@ from firmlink.llm import bpe
 from firmlink.llm.decontamination import drop_contaminated
 from firmlink.llm.near_dedup import drop_near_duplicates
 from firmlink.llm.pseudonyms import pseudonymized
-from firmlink.llm.queries import pseudonym_key, read_corpus_table, toxicity_model, word_vocabulary
+from firmlink.llm.queries import PSEUDONYM_SECRET, pseudonym_key, read_corpus_table, toxicity_model, word_vocabulary
 from firmlink.llm.toxicity import drop_toxic
-from firmlink.scratch import store
+from firmlink.scratch import checkpoint_folder, working_copies
 from firmlink.session import open_session
+from firmlink.sources.files import OwnFolders
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,19 +41,22 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data, and count `n_chars` anew."""
+    """Put pseudonyms in place of personal data, and count `n_chars` anew if there is such a column."""
     hidden = docs.withColumn("text", pseudonymized(F.col("text"), pseudonym_key(spark)))
-    return hidden.withColumn("n_chars", F.length("text").cast("long"))
+    return hidden.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else hidden
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the packed `token_ids`, their number, and digests of them and of the text that they decode to."""
-    summary = {
+    added = {
+        "token_ids": F.col("token_ids"),
         "n_tokens": F.expr(f"length(token_ids) DIV {bpe.ID_BYTES}"),
         "ids_sha256": F.sha2("token_ids", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return bpe.round_trip(docs, word_vocabulary()).withColumns(summary).drop("decoded")
+    encoded = bpe.round_trip(docs.select(F.struct("*").alias("row"), "text"), word_vocabulary())
+    row = reduce(lambda extended, column: extended.withField(*column), added.items(), F.col("row"))
+    return encoded.select(row.alias("row")).select("row.*")
 
 
 STAGES = [
@@ -63,14 +69,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read from there."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read from there.
+
+    A stage's files are freed once the next has been written, or has failed, so no copy with personal data is left.
+    """
+    docs, results, last = read_corpus_table(spark, sf_dir, "documents"), OwnFolders(spark), []
+    try:
+        for name, stage in STAGES:
+            folder = results.new(f"{checkpoint_folder(spark)}/{name}")
+            with working_copies(spark):
+                stage(spark, docs, sf_dir).write.parquet(folder)
+            results.remove(but=[folder])
+            docs = spark.read.parquet(folder)
+        last = [folder]
+    finally:
+        results.remove(but=last)
     return docs
 
 
 if __name__ == "__main__":
-    if len(sys.argv) != 3:
+    if len(sys.argv) != 3 or not (session := open_session()).conf.get(PSEUDONYM_SECRET, None):
         sys.exit(__doc__)
-    run(open_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    run(session, sys.argv[1]).write.parquet(sys.argv[2])

@@ -21,7 +21,11 @@ _REMEMBERED_WORDS = 500_000
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the `token_ids` of `text`. No special token is added, and a null text is empty."""
+    """Add the `token_ids` of `text`. No special token is added, and a null text is empty.
+
+    Every row is encoded alone and in full, however long, so repeated rows stay and an empty table stays empty. A column
+    named `token_ids` is replaced, and all others are kept.
+    """
     encoder = _Encoder(vocabulary)
     return with_computed(
         documents, valid_text(), lambda texts: {"token_ids": encoder.encode(texts)}, "token_ids binary", _BATCH_BYTES

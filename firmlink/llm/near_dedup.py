@@ -33,7 +33,8 @@ def near_duplicate_groups(
     one BK-tree and never changes the result.
 
     Null and empty texts have fingerprint zero and link like any other. Repeated rows each get their row. A null
-    `doc_id` links its neighbours but names no group. Other columns are ignored; an empty table gives no rows.
+    `doc_id` links its neighbours but names no group. Every shingle of a text counts, however long it is. Other columns
+    are ignored; an empty table gives no rows.
     """
     rows = store(with_fingerprints(documents.select("doc_id", "text"), shingle_words).drop("text"))
     grouped = _with_group_minimum(rows, "doc_id", max_distance, tree_size)

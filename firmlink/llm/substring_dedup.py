@@ -52,7 +52,8 @@ def remove_repeated_windows(
     A first pass sketches the windows of each block, and the merged sketch overestimates how often each occurs.
     A second pass groups only the windows estimated to repeat, by the 128-bit digest of their words, to find their
     first document. A block sends a window once however often it holds it, so frequent passages crowd no task.
-    `block_bytes` and `shard_windows` bound a task's memory and never change the result.
+    `block_bytes` and `shard_windows` never change the result. They bound a task's memory, except that a longer text is
+    held whole, and that rows which repeat both id and text share a block.
 
     A null or empty text has no words, and a text shorter than a window is kept. Rows with the same `doc_id` remove
     nothing from each other, nor does a text from itself. A null `doc_id` counts as the largest. Other columns are

@@ -9,6 +9,7 @@ from firmlink.scratch import small_frame
 
 # Names that the operators use inside or return, and one that needs quoting.
 CLASHING_NAMES = ("block", "count", "document", "fingerprint", "identity", "label", "leaks", "row", "toxic", "a.b")
+CLASHING_NAMES += ("decoded", "token_ids", "score", "lang_pred", "severity", "grade", "recipe", "salt", "bytes", "kept")
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "ÄÖ İ ΟΔΟΣ a b c d \U0001f600 \x00 é"]
 
 

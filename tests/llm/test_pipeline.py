@@ -1,11 +1,12 @@
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from firmlink.llm.queries import read_corpus_table
-from firmlink.scratch import small_frame, store
+from firmlink.scratch import checkpoint_folder, small_frame, store
 from tests.llm.corpora import CLASHING_NAMES, prose, table_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -41,7 +42,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, larger_sampl
     final = {row.doc_id: row for row in docs.collect()}
     assert final[1].text == texts[1] and final[6].n_tokens == 0
     assert "sam.42@" not in final[5].text and final[5].n_chars == len(texts[5])
-    assert all(row[name] == "mine" for row in final.values() for name in CLASHING_NAMES)
+    assert all(row[name] == "mine" for row in final.values() for name in CLASHING_NAMES if name != "token_ids")
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
@@ -49,9 +50,17 @@ def test_an_empty_table_passes_every_stage(spark, sample_dir, name, stage):
     assert stage(spark, small_frame(spark, [], DOCUMENTS), sample_dir).collect() == []
 
 
+def test_hiding_personal_data_adds_no_column(spark, sample_dir):
+    docs = small_frame(spark, [("text",)], "text string")
+    assert corpus_pipeline.hide_personal_data(spark, docs, sample_dir).columns == ["text"]
+
+
 def test_a_run_leaves_no_copy_item_or_address(spark, sample_dir):
     before = read_corpus_table(spark, sample_dir, "documents").collect()
+    shared = Path(checkpoint_folder(spark).removeprefix("file:"))
+    earlier = set(shared.iterdir())
     after = corpus_pipeline.run(spark, sample_dir).collect()
+    assert [folder.name.partition("-")[0] for folder in set(shared.iterdir()) - earlier] == ["tokenization"]
     assert len(before) / 2 < len({row.text for row in after}) == len(after) < len(before)
     unwanted = [item for (item,) in table_rows(sample_dir, "benchmark", "text")]
     unwanted += [address for row in before for address in re.findall(r"\S+@\S+", row.text)]
