@@ -116,7 +116,7 @@ def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _rebuild_landing(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Read the ledger's lists afresh, dropping those whose files are gone. The next load matches everything again."""
+    """Read the ledger's lists afresh, dropping those whose files are gone. The next load takes in the changes."""
     _landing(spark, options).rebuild()
 
 

@@ -71,13 +71,13 @@ def best_reported(report: DataFrame) -> DataFrame:
 def ordered_verdicts(rows: DataFrame, matches: DataFrame, ranges: RecordRanges) -> DataFrame:
     """The verdict and `row_num` of every record among the staged rows, in record order.
 
-    `matches` has the `RANKING_COLUMNS` and any number of rows per record, but no crowd. One sort does all the work: it
-    puts each record just before its matches, and the best of those first. A confirmed match outranks all others.
+    `matches` has the `RANKING_COLUMNS` and any number of rows per record, but no crowd. The sort that orders the records
+    also brings each together with its matches, so no join is needed. A confirmed match outranks all others.
     """
     match = f"struct({', '.join(_BEST_FIRST)}, matched_name) AS match"
     records = as_records(rows).select(*_RECORD_COLUMNS, "row_num")
     both = ranges.deal(records.unionByName(matches.selectExpr(*ROW_ORDER, match), allowMissingColumns=True))
-    best = F.lead("match").over(Window.partitionBy(RANGE, *ROW_ORDER).orderBy("match"))
+    best = F.min("match").over(Window.partitionBy(RANGE, *ROW_ORDER))
     outcome = (f"{status_of('best.matched_side')} AS status", "best.matched_id", "best.matched_name")
     return both.withColumn("best", best).where("match IS NULL").selectExpr(*_RECORD_COLUMNS, *outcome, "row_num")
 

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,9 +12,12 @@ from firmlink.operators.checks import ChecksFailed
 from firmlink.plans import catalog, export
 from firmlink.plans.amend import extend_build
 from firmlink.plans.build import BuildOptions, run_build
+from firmlink.plans.published import explain, with_review_effects
 from firmlink.plans.runs import Run
 from firmlink.plans.suite import run_suite
 from firmlink.queries.builds import rerun_import
+from firmlink.schemas import REVIEW_SCHEMA
+from firmlink.scratch import small_frame
 from firmlink.sources.tables import read_inputs
 from firmlink.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, company, inputs_of, record, rows_of, stated
@@ -85,6 +89,50 @@ def test_the_export_keeps_nulls_types_and_odd_text(built, tmp_path):
     assert summary["row_counts"][catalog.NAIVE_IMPORT] == 4
 
 
+def test_a_preview_ends_with_the_120th_row_counting_numbers_as_numbers_and_nulls_last(spark, tmp_path):
+    relations = {"numbers": spark.range(200), "few": spark.range(3).selectExpr("nullif(id, 1) AS id")}
+    relations |= {"texts": spark.range(200).selectExpr("string(id) AS id"), "none": spark.range(0)}
+    described = export.describe_export(export.export_relations(relations, str(tmp_path), ["few"]))
+    assert rows_of(described) == [
+        ("few", 3, 1, 3, 1, None),
+        ("none", None, None, 0, 0, None),
+        ("numbers", None, None, 120, 0, "119"),
+        ("texts", None, None, 120, 0, "26"),
+    ]
+
+
+def test_every_reason_for_a_decision(spark, warehouse):
+    master = [company(1, "Quill"), company(2, "Quill", zip="2"), company(3, "Quill", "8 Elm St")]
+    master += [company(4, "Zorva"), company(5, "Quill", "9 Quarry Hollow Parkway")]
+    run_build(warehouse, inputs_of(spark, master, [record("a", 1, "Quill")]), BuildOptions(keep_scored_pairs=True))
+    asked = [*(("a", 1, company_id) for company_id in range(1, 7)), ("a", 2, 1)]
+    answers = explain(warehouse, small_frame(spark, asked, "source_file string, row_num bigint, company_id bigint"))
+    reasons = ["duplicate", "no_shared_key", "street_number", "name", "address", "unknown_row"]
+    assert [(row.reason, row.status, row.compared) for row in sorted(answers.collect())] == [
+        *((reason, "duplicate_of_crm", 4) for reason in reasons),
+        ("unknown_row", None, None),
+    ]
+
+
+def test_the_last_decided_review_overrules_the_rule_and_a_confirmed_match_comes_first(spark, warehouse):
+    master = [company(1, "Quill"), company(2, "The Old Mill", "PO Box 7", None)]
+    records = [record("a", number, "Quill") for number in range(1, 5)] + [record("b", 1, None, None, None)]
+    # Reviews made up for the test: list, row, company, answer and day.
+    decisions = [("a", 1, 1, True, 1), ("a", 1, 1, False, 2), ("a", 1, 1, None, 3), ("a", 2, 1, False, 1)]
+    decisions += [("a", 3, 2, True, 1), ("a", 4, 99, True, 1), ("b", 1, 2, True, 1)]
+    rows = [(number, *row, datetime(2024, 1, day, tzinfo=UTC)) for number, (*row, day) in enumerate(decisions)]
+    reviews = small_frame(spark, rows, REVIEW_SCHEMA)
+    result = run_build(warehouse, inputs_of(spark, master, records), BuildOptions(reviews=reviews))
+    outcomes = with_review_effects(warehouse, result.tables[catalog.VERDICTS], reviews)
+    assert rows_of(outcomes, "record_key", "matched_id", "confirmed", "rule_status") == [
+        ("a-001", None, False, "duplicate_of_crm"),
+        ("a-002", "a-001", False, "duplicate_of_crm"),
+        ("a-003", "2", True, "duplicate_of_crm"),
+        ("a-004", "1", False, "duplicate_of_crm"),
+        ("b-001", "2", True, "new"),
+    ]
+
+
 def test_a_failed_strict_build_stores_its_offenders_and_changes_nothing_else(spark, warehouse):
     run_build(warehouse, inputs_of(spark, MASTER), BuildOptions(strict=True))
     with pytest.raises(ChecksFailed, match="match_keys_present"):

@@ -1,8 +1,11 @@
 """Each kind of check finds a planted fault and nothing else."""
 
+import random
+
 import pytest
 
 from firmlink.operators import checks
+from firmlink.operators.changes import Change
 from firmlink.plans import suite
 from firmlink.scratch import small_frame
 from tests.helpers import rows_of
@@ -37,6 +40,19 @@ def test_offenders_and_their_tally(things):
     assert report.passed == ["not_null:things.id"]
 
 
+@pytest.mark.parametrize("seed, removed, added", [(1, 0, 8), (2, 9, 0), (3, 6, 6), (4, 20, 20)])
+def test_revised_offenders_are_those_of_checking_everything_again(spark, seed, removed, added):
+    def table(rows):
+        return small_frame(spark, rows, "id int, code string")
+
+    draw = random.Random(seed)
+    rows = [(draw.choice([None, *range(16)]), draw.choice([None, "a", "it's", *"BCDEFGH"])) for _ in range(20 + added)]
+    change = Change(table(rows[:20]), table(rows[20:]), table(rows[:removed]) if removed else None)
+    earlier = checks.find_offenders({"things": change.before}, CHECKS)
+    revised = checks.revise_offenders(earlier, {"things": change}, CHECKS)
+    assert rows_of(revised) == rows_of(checks.find_offenders({"things": table(rows[removed:])}, CHECKS))
+
+
 def test_require_names_the_failed_checks(things):
     assert checks.require(things, checks.not_null("things", "id")) is things
     with pytest.raises(checks.ChecksFailed, match=r"unique:things.id \(1\)"):

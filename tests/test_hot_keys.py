@@ -13,7 +13,7 @@ from firmlink.operators.copies import group_copies, import_totals, link_variants
 from firmlink.operators.counting import Counting
 from firmlink.operators.pairs import classify, describe_pairs, duplicate_pairs, pair_up
 from firmlink.operators.ranking import with_position
-from firmlink.operators.skew import lookup, with_group_size
+from firmlink.operators.skew import lookup, with_group_size, with_repeats_flagged
 from firmlink.operators.staging import IS_RECORD
 from firmlink.queries.common import staged_rows
 from firmlink.queries.matching import candidate_pairs
@@ -106,6 +106,16 @@ def test_group_sizes(spark):
     assert rows_of(with_group_size(rows, "key", "size").groupBy("size").count()) == [(2, 600), (300, 300)]
 
 
+def test_repeats_are_flagged_with_one_shuffle_that_spreads_a_hot_key(spark):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    key = "CASE WHEN id < 10000 THEN 'hot' WHEN id < 20000 THEN string(id DIV 2) ELSE string(id) END AS key"
+    flagged = with_repeats_flagged(session.range(30_000).selectExpr("id AS row_id", key), "key", "repeats")
+    rows = flagged.selectExpr("repeats = (row_id < 20000) AS is_right", "spark_partition_id() AS task")
+    per_task = rows.groupBy("is_right", "task").count().collect()
+    assert all(is_right and count < 30_000 / 6 for is_right, _, count in per_task)
+    assert "SortMergeJoin" not in plan_of(flagged)
+
+
 def test_positions_have_no_gaps_across_partitions(spark):
     session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = with_position(session.range(5000).repartition(5), [F.desc("id")], "position", after=2**40)

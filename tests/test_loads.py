@@ -1,18 +1,22 @@
 """The recurring load, driven through the command line as an operator would."""
 
+import csv
+import os
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from firmlink import cli
-from firmlink.plans import catalog, runs
+from firmlink import cli, settings
+from firmlink.plans import catalog, runs, upkeep
 from firmlink.plans.build import Build, BuildOptions
 from firmlink.plans.landing import Landing
 from firmlink.plans.loads import Loader
 from firmlink.rules import DEFAULT_RULE, MatchRule
 from firmlink.schemas import MASTER_COLUMNS
 from firmlink.scratch import small_frame
-from firmlink.sources import drop_folder
-from tests.helpers import company, csv_text, inputs_of, listed, rows_of
+from firmlink.sources import drop_folder, files
+from tests.helpers import company, csv_text, inputs_of, listed, rows_of, session_with
 
 
 @pytest.fixture
@@ -133,6 +137,65 @@ def test_a_strict_load_succeeds_once_the_file_is_corrected_and_counts_all_its_li
     assert warehouse.folders(catalog.VERDICTS) == published
 
 
+def test_a_withdrawn_list_stays_out_although_its_file_changes(site, warehouse, tmp_path, capsys):
+    site.drop("a", "Quill")
+    site.drop("b", "Quill")
+    site.run("load-all")
+    assert cli.main(["withdraw", "--warehouse", warehouse.root, "--aliases", str(tmp_path / "aliases.csv"), "a"]) == 0
+    site.drop("a", "Quill", "Marlow Fuel")
+    site.run("load-all", "--full-refresh")
+    assert (matches(warehouse), companies(warehouse)) == ({"b-001": None}, [(1, None), (2, "b-001")])
+    assert history(warehouse)[1] == (2, "withdraw", "a", 0, 2)
+    capsys.readouterr()
+    cli.main(["reconcile", "--warehouse", warehouse.root, "--drop-folder", str(site.folder)])
+    assert "|a|withdrawn|0|2|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_new_reviews_take_effect_although_nothing_is_pending(site, warehouse, tmp_path):
+    site.drop("a", "Willow Works", "The Old Mill")
+    site.run("load-all")
+    assert matches(warehouse) == {"a-001": "1", "a-002": None}
+    # The reviews are made up for the test.
+    header = ("review_id", "source_file", "row_num", "company_id", "is_same", "reviewed_at")
+    reviews = [(1, "a", 1, 1, False, "2024-01-01"), (2, "a", 2, 1, True, "2024-01-01")]
+    (tmp_path / "reviews.csv").write_text(csv_text(reviews, header))
+    site.run("load-next", "--reviews", tmp_path / "reviews.csv")
+    assert matches(warehouse) == {"a-001": None, "a-002": "1"}
+    assert rows_of(warehouse.read(catalog.DUPLICATE_REPORT), "record_key", "match_class") == [("a-002", "duplicate")]
+
+
+@pytest.mark.parametrize("trust_file_times, expected", [(False, "Zorva"), (True, "Quill")])
+def test_a_store_that_proves_nothing_is_read_again_unless_its_times_are_trusted(
+    spark, site, warehouse, monkeypatch, trust_file_times, expected
+):
+    monkeypatch.setattr(files, "mounted_path", lambda _: None)
+    warehouse.spark = session_with(spark, {settings.NAMED_LISTS: 1})
+    landing = Landing(warehouse, str(site.folder), trust_file_times=trust_file_times)
+    for name in "abc":
+        site.drop(name, "Quill")
+    landing.land(landing.listing())
+    for name in "ac":
+        status = (site.folder / f"{name}.csv").stat()
+        site.drop(name, "Zorva")
+        os.utime(site.folder / f"{name}.csv", ns=(status.st_atime_ns, status.st_mtime_ns))
+    (site.folder / "b.csv").write_text(csv_text([listed("Quill")], quoting=csv.QUOTE_ALL))
+    landing.take_corrections(landing.listing())
+    assert [row.company_name for row in sorted(landing.records().collect())] == [expected, "Quill", expected]
+    assert rows_of(landing.ledger()) == [("a", 1), ("b", 2), ("c", 3)]
+    assert landing.changes(after_revision=1)[0].count() == 2 * (expected == "Zorva")
+
+
+def test_a_rebuilt_landing_drops_a_list_that_is_gone_and_restages_no_other(site, warehouse):
+    for name in "abc":
+        site.drop(name, "Quill")
+    site.run("load-all")
+    (site.folder / "a.csv").unlink()
+    cli.main(["rebuild-landing", "--warehouse", warehouse.root, "--drop-folder", str(site.folder)])
+    site.run("reload")
+    assert matches(warehouse) == {"b-001": None, "c-001": "b-001"}
+    assert [part.rows for part in warehouse.describe(catalog.STAGED_ROWS).parts] == [4, 0]
+
+
 def test_changed_settings_change_verdicts_although_nothing_is_pending(site, warehouse, tmp_path):
     site.set_master(company(1, "Ox"), company(2, "Quill"), company(3, "Zorva Tools"))
     (site.folder / "a.csv").write_text("company_name,address_1,zip\nOx Enterprises,9 Elm St,11111\n")
@@ -169,6 +232,15 @@ def test_the_stream_takes_each_file_once_empty_and_hidden_ones_too(site, warehou
     assert warehouse.read(catalog.AUDIT).count() == 10
 
 
+def test_the_stream_compacts_as_it_goes_and_can_free_what_it_superseded(site, warehouse, monkeypatch):
+    monkeypatch.setattr(upkeep, "compact", partial(upkeep.compact, most_folders=2))
+    for name in "abcd":
+        site.drop(name, "Quill", f"{name * 5} Fuel")
+    site.run("stream", "--files-per-batch=1", "--reclaim")
+    assert max(len(warehouse.folders(table)) for table in warehouse.tables()) == 2 and not warehouse.unused_folders()
+    assert [matches(warehouse)[f"{name}-001"] for name in "ad"] == [None, "a-001"] and len(companies(warehouse)) == 6
+
+
 def test_the_history_keeps_the_last_twelve_runs(spark, warehouse):
     for numbers in (range(10), range(10, 15)):
         with warehouse.update() as update:

@@ -3,7 +3,7 @@
 import pytest
 
 from firmlink.operators.best_match import verdicts
-from firmlink.operators.postal import certify_addresses
+from firmlink.operators.postal import certify_addresses, complete_localities
 from firmlink.schemas import POSTAL_SCHEMA
 from firmlink.scratch import materialize, small_frame
 from tests.helpers import company, record, rows_of, staged
@@ -55,3 +55,17 @@ def test_addresses_are_verified_corrected_or_left_alone(certified):
 
 def test_rows_that_shared_no_key_match_once_certified(certified):
     assert rows_of(verdicts(certified).where("status <> 'new'"), "record_key", "matched_id") == [("a-002", "1")]
+
+
+def test_the_longest_fitting_street_wins_and_then_the_smallest_id(spark):
+    directory = [
+        (1, "Elm", 1, 99, "1", "Alder", "QA"),
+        (9, "Elm Street", 1, 99, "9", "Alder", "QA"),
+        (8, "ELM ST", 9, 9, None, "Alder", "QA"),
+        (2, "Elm St North", 10, 99, "2", "Alder", "QA"),
+    ]
+    addresses = ["9 Elm St North", "10 Elm St North", "10 Elm St", "10 Elm Rd", "10 Elmer St", "100 Elm St"]
+    records = [record("a", row, "Quill", address, "7", **IN_ALDER) for row, address in enumerate(addresses, start=1)]
+    completed = complete_localities(staged(spark, records=records), small_frame(spark, directory, POSTAL_SCHEMA))
+    found = [row[1:] for row in rows_of(completed, "row_id", "range_id", "zip5")]
+    assert found == [(8, "7"), (2, "2"), (9, "9"), (1, "1"), (None, "7"), (None, "7")]

@@ -1,10 +1,12 @@
 """Where intermediate results go, and how they are measured."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from firmlink.scratch import checkpoint_folder, materialize, measure, small_frame, store
+from firmlink.plans.runs import side_jobs
+from firmlink.scratch import checkpoint_folder, materialize, measure, small_frame, store, working_copies
 
 
 def cluster_session(configured):
@@ -33,3 +35,15 @@ def test_long_values_count_towards_the_measured_size(spark, keep):
     assert measured.rows == measured.frame.count() == 2
     assert 5000 < measured.size_bytes < 5200
     assert measure(rows.where("id > 2"), keep).rows == 0
+
+
+def test_a_block_frees_its_own_working_copies_even_if_it_fails(spark):
+    kept, shared = store(spark.range(3)), Path(checkpoint_folder(spark).removeprefix("file:"))
+    earlier = set(shared.iterdir())
+    with pytest.raises(ConnectionError), working_copies(spark):
+        with side_jobs(spark) as start:
+            start(store, kept)
+            materialize(kept)
+        assert len(set(shared.iterdir()) - earlier) == 2
+        raise ConnectionError
+    assert set(shared.iterdir()) <= earlier and kept.count() == 3

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from firmlink.functions import similarity
 from firmlink.functions.similarity import jaro_winkler, score_batch
 from firmlink.scratch import small_frame
 from tests.helpers import plan_of
@@ -59,6 +60,18 @@ def test_batches_equal_the_textbook_bit_for_bit_in_both_directions(pairs):
     assert score_batch(right, left).to_pylist() == expected
 
 
+def test_a_repeated_pair_of_texts_is_scored_once(monkeypatch):
+    def counting(left, right):
+        scored.append(len(left))
+        return score_pairs(left, right)
+
+    scored, score_pairs = [], similarity._score_pairs
+    monkeypatch.setattr(similarity, "_score_pairs", counting)
+    left, right, expected = zip(*KNOWN * 50)
+    assert score_batch(pa.array(left), pa.array(right)).to_pylist() == pytest.approx(expected, abs=1e-12)
+    assert scored == [len(KNOWN)]
+
+
 def test_long_texts_count_to_their_end():
     start = "willow works " * 100
     (score,) = score_batch(pa.array([start + "x" * 400]), pa.array([start + "y" * 400])).to_pylist()

@@ -72,6 +72,18 @@ def test_an_upsert_writes_only_its_own_rows_until_it_is_folded_in(spark, warehou
     assert len(warehouse.folders("names")) == 1
 
 
+def test_an_overwrite_replaces_only_earlier_rows_that_meet_its_condition(spark, warehouse, table):
+    warehouse.replace("names", table((1, "a"), (2, "b"), (None, "c")))
+    with warehouse.update() as update:
+        update.overwrite("names", table((1, "d"), (1, "e")), "id < 2")
+        assert (rows_of(update.change("names").removed), update.size("names")) == ([(1, "a")], 4)
+    with warehouse.update() as update:
+        update.append("names", table((0, "f")))
+    with warehouse.update() as update:
+        update.delete("names", "name = 'e'")
+    assert rows_of(Warehouse(spark, warehouse.root).read("names"), "name") == [("b",), ("c",), ("d",), ("f",)]
+
+
 def test_a_reopened_warehouse_finds_the_last_of_many_updates(spark, warehouse):
     for batch in range(21):
         with warehouse.update(f"job-{batch}"):
