@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlink.scratch import store
+
 BLOCK_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 64
 
@@ -31,9 +33,15 @@ class Blocks:
         self.spark = documents.sparkSession
         rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
-        self.total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
-        count = self.total_bytes // block_bytes + 1
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
+        content = F.xxhash64("doc_id", "text")
+        alike = rows.groupBy(content).agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("copies"))
+        self.total_bytes, repeated = alike.selectExpr("nvl(sum(bytes), 0)", "max(IF(copies > 1, bytes, 0))").first()
+        count = F.lit(self.total_bytes // block_bytes + 1)
+        if (repeated or 0) <= block_bytes:
+            self._rows = rows.withColumn("block", F.pmod(content, count))
+        else:
+            # Only their place tells the copies of a row apart, and that stays the same only once it is stored.
+            self._rows = store(rows.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), count)))
 
     def apply(self, function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """Run a function on every block."""

@@ -11,12 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from firmlink.llm.arrays import offsets_of, pack, unpack
 from firmlink.llm.blocks import Block, Blocks
+from firmlink.llm.routing import ENVELOPE, Shards, answered_bits, received
 
 SHARD_ITEMS = 1 << 21
-ADDRESS = "block long, shard long, entries long"
-ANSWERS = f"{ADDRESS}, bits binary"
 
 # One odd multiplier for each row of counters.
 _ROW_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -24,20 +22,18 @@ _COUNTERS_PER_ENTRY = 4
 _REPEATED = 2
 
 
-def estimate_repeats(blocks: Blocks, hashes_of: Callable[[Block], np.ndarray], shards: int) -> DataFrame:
+def estimate_repeats(blocks: Blocks, hashes_of: Callable[[Block], np.ndarray], shards: Shards) -> DataFrame:
     """Answers that tell each block which of its 64-bit hashes may occur twice in the corpus; see `may_repeat`."""
 
     def sketch_block(block: Block) -> pa.Table:
         hashes, counts = np.unique(hashes_of(block), return_counts=True)
         saturated = np.minimum(counts, _REPEATED).astype(np.uint8)
-        return to_shards(block, hashes, shards, codes=hashes.astype(np.uint32), counts=saturated)
+        return shards.messages(block.number, hashes, codes=hashes.astype(np.uint32), counts=saturated)
 
-    def merge_shard(parts: pa.Table) -> pa.Table:
-        estimates = merged_estimates(received(parts, "codes", np.uint32), received(parts, "counts", np.uint8))
-        return answer(parts, estimates >= _REPEATED)
+    def merge_shard(parts: pa.Table) -> np.ndarray:
+        return merged_estimates(received(parts, "codes", np.uint32), received(parts, "counts", np.uint8)) >= _REPEATED
 
-    sketches = blocks.apply(sketch_block, f"{ADDRESS}, codes binary, counts binary")
-    return sketches.groupBy("shard").applyInArrow(merge_shard, ANSWERS)
+    return shards.ask(blocks.apply(sketch_block, f"{ENVELOPE}, codes binary, counts binary"), merge_shard)
 
 
 def may_repeat(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
@@ -58,29 +54,3 @@ def merged_estimates(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         np.add.at(counters, cells, counts.astype(np.uint32))
         np.minimum(estimates, counters[cells], out=estimates)
     return estimates
-
-
-def to_shards(block: Block, sorted_hashes: np.ndarray, shards: int, **contents: np.ndarray) -> pa.Table:
-    """One row for each shard that owns some of a block's hashes, with its share of each array packed into bytes."""
-    owners = (sorted_hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    shard, entries = np.unique(owners.astype(np.int64), return_counts=True)
-    address = {"block": np.full(len(shard), block.number), "shard": shard, "entries": entries}
-    return pa.table(address | {name: pack(items, offsets_of(entries)) for name, items in contents.items()})
-
-
-def received(parts: pa.Table, column: str, dtype: type) -> np.ndarray:
-    """What all blocks sent to one shard in a column, end to end."""
-    return unpack(parts[column].combine_chunks())[0].view(dtype)
-
-
-def answer(parts: pa.Table, bits: np.ndarray) -> pa.Table:
-    """Send one bit for every received entry back to its block."""
-    packed = [np.packbits(own).tobytes() for own in np.split(bits, offsets_of(parts["entries"].to_numpy())[1:-1])]
-    return parts.select(["block", "shard", "entries"]).append_column("bits", pa.array(packed, pa.binary()))
-
-
-def answered_bits(answers: pa.Table) -> np.ndarray:
-    """The bits that one block got back, in the order of the hashes that it sent."""
-    rows = answers.sort_by("shard").to_pylist()
-    bits = [np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=row["entries"]) for row in rows]
-    return np.concatenate([np.empty(0, np.uint8), *bits]).view(bool)

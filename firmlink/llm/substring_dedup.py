@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from firmlink.llm import count_min
 from firmlink.llm.arrays import covered, hash_spans, offsets_of, pack, unpack
 from firmlink.llm.blocks import BLOCK_BYTES, Block, Blocks
+from firmlink.llm.routing import ENVELOPE, Shards, answered_bits, received
 from firmlink.llm.texts import Words, split_words
 
 _BYTES_PER_WORD = 5
@@ -43,6 +44,7 @@ def remove_repeated_windows(
     window_words: int = 13,
     block_bytes: int = BLOCK_BYTES,
     shard_windows: int = count_min.SHARD_ITEMS,
+    fan_out: int = 4096,
 ) -> DataFrame:
     """Remove every word in a window of `window_words` words that a document with a smaller `doc_id` also holds.
 
@@ -52,15 +54,15 @@ def remove_repeated_windows(
     A first pass sketches the windows of each block, and the merged sketch overestimates how often each occurs.
     A second pass groups only the windows estimated to repeat, by the 128-bit digest of their words, to find their
     first document. A block sends a window once however often it holds it, so frequent passages crowd no task.
-    `block_bytes` and `shard_windows` never change the result. They bound a task's memory, except that a longer text is
-    held whole, and that rows which repeat both id and text share a block.
+    `block_bytes` and `shard_windows` bound a task's memory, except that a longer text is held whole, and `fan_out` the
+    messages that it sends. None of them changes the result.
 
     A null or empty text has no words, and a text shorter than a window is kept. Rows with the same `doc_id` remove
     nothing from each other, nor does a text from itself. A null `doc_id` counts as the largest. Other columns are
     ignored, and an empty table gives an empty result.
     """
     blocks = Blocks(documents, block_bytes)
-    shards = blocks.total_bytes // (_BYTES_PER_WORD * shard_windows) + 1
+    shards = Shards(blocks.total_bytes // (_BYTES_PER_WORD * shard_windows) + 1, fan_out)
 
     def window_hashes(block: Block) -> np.ndarray:
         return split_words(block.texts).window_hashes(window_words)
@@ -68,18 +70,18 @@ def remove_repeated_windows(
     def send_candidates(block: Block, estimates: pa.Table) -> pa.Table:
         found = _candidates(block, estimates, window_words)
         digests, first_ids = found.groups.digests[found.sent], found.groups.first_ids[found.sent]
-        return count_min.to_shards(block, digests[:, 0], shards, digests=digests, ids=first_ids)
+        return shards.messages(block.number, digests[:, 0], digests=digests, ids=first_ids)
 
     def remove(block: Block, answers: pa.Table) -> pa.Table:
         found = _candidates(block, answers.filter(pc.invert(answers["is_exact"])), window_words)
         earlier_elsewhere = np.empty(len(found.sent), bool)
-        earlier_elsewhere[found.sent] = count_min.answered_bits(answers.filter(answers["is_exact"]))
+        earlier_elsewhere[found.sent] = answered_bits(answers.filter(answers["is_exact"]))
         starts = found.starts[earlier_elsewhere[found.groups.of_window] | _comes_later(found.doc_ids, found.groups)]
         return _without(block, found.words, covered(starts, starts + window_words, len(found.words)))
 
     estimates = count_min.estimate_repeats(blocks, window_hashes, shards).withColumn("is_exact", F.lit(False))
-    candidates = blocks.apply_with(estimates, send_candidates, f"{count_min.ADDRESS}, digests binary, ids binary")
-    exact = candidates.groupBy("shard").applyInArrow(_answer_exactly, count_min.ANSWERS)
+    candidates = blocks.apply_with(estimates, send_candidates, f"{ENVELOPE}, digests binary, ids binary")
+    exact = shards.ask(candidates, _decide_exactly)
     answers = estimates.union(exact.withColumn("is_exact", F.lit(True)))
     return blocks.apply_with(answers, remove, "doc_id long, text string, n_words long, n_removed long")
 
@@ -106,10 +108,10 @@ def _comes_later(doc_ids: np.ndarray, groups: _Groups) -> np.ndarray:
     return doc_ids > groups.first_ids[groups.of_window]
 
 
-def _answer_exactly(parts: pa.Table) -> pa.Table:
-    doc_ids = count_min.received(parts, "ids", np.int64)
-    groups = _group(count_min.received(parts, "digests", np.uint64), doc_ids)
-    return count_min.answer(parts, _comes_later(doc_ids, groups))
+def _decide_exactly(parts: pa.Table) -> np.ndarray:
+    doc_ids = received(parts, "ids", np.int64)
+    groups = _group(received(parts, "digests", np.uint64), doc_ids)
+    return _comes_later(doc_ids, groups)
 
 
 def _without(block: Block, words: Words, is_removed: np.ndarray) -> pa.Table:

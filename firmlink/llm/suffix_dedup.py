@@ -24,6 +24,7 @@ from firmlink.llm.arrays import ODD_MULTIPLIER, byte_grams, covered, hash_spans,
 from firmlink.llm.blocks import BLOCK_BYTES, Block, Blocks
 from firmlink.llm.deep_shallow import suffix_array
 from firmlink.llm.groups import crowded_groups, with_parts
+from firmlink.llm.routing import Shards
 from firmlink.scratch import new_folder, store, working_copies
 
 # A row with a `core` is a segment still to be compared. One without is a span known to repeat.
@@ -32,6 +33,7 @@ _FINDING_FIELDS = pa.schema(
     {**dict.fromkeys(["block", "start", "stop", "anchor"], pa.int64()), "text": pa.binary(), "core": pa.int64()}
 )
 _NARROWING = 16
+_FAN_OUT = 256
 _WINDOWS_AT_ONCE = 1 << 16
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
@@ -82,8 +84,7 @@ def remove_repeated_strings(
     `block_bytes` never change the result. They bound a task's memory, except that a longer text is held whole.
 
     A null text is empty, and a text shorter than `min_bytes` is kept. Every row is a document of its own, so repeated
-    rows remove each other, though they share a block, and `doc_id` may be null. Other columns are ignored; an empty
-    table gives an empty result.
+    rows remove each other and `doc_id` may be null. Other columns are ignored; an empty table gives an empty result.
     """
     report_bytes = min_bytes if report_bytes is None else report_bytes
     if min(min_bytes, report_bytes, group_limit) < 2:
@@ -127,8 +128,8 @@ def _cut_segments(blocks: Blocks, windows: _Windows) -> DataFrame:
         return _findings(*_settle_copies(segments), windows)
 
     expected_anchors = 2 * blocks.total_bytes // windows.reach
-    estimates = count_min.estimate_repeats(blocks, cores_of, expected_anchors // count_min.SHARD_ITEMS + 1)
-    return blocks.apply_with(estimates, cut, _FINDINGS)
+    shards = Shards(expected_anchors // count_min.SHARD_ITEMS + 1, _FAN_OUT)
+    return blocks.apply_with(count_min.estimate_repeats(blocks, cores_of, shards), cut, _FINDINGS)
 
 
 def _compare_segments(segments: DataFrame, count: int, windows: _Windows, group_limit: int) -> DataFrame:

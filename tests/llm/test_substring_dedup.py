@@ -1,12 +1,17 @@
+import hashlib
+
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from firmlink.llm import queries
+from firmlink.llm.blocks import Blocks
 from firmlink.llm.count_min import merged_estimates
+from firmlink.llm.routing import ENVELOPE, Shards, answered_bits, received
 from firmlink.llm.substring_dedup import remove_repeated_windows
 from tests.helpers import assert_same_rows, plan_of, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents_of, edited, in_any_order, prose
+from tests.llm.corpora import ODD_TEXTS, documents_of, edited, in_any_order, prose, table_rows
 
 
 def every_window(rows, size):
@@ -21,7 +26,10 @@ def every_window(rows, size):
         yield doc_id, b" ".join(word for at, word in enumerate(words) if at not in gone).decode(), len(words), len(gone)
 
 
-@pytest.mark.parametrize("size, options", [(13, {}), (13, {"block_bytes": 900, "shard_windows": 3000}), (1, {})])
+SMALL_PARTS = {"block_bytes": 900, "shard_windows": 3000}
+
+
+@pytest.mark.parametrize("size, options", [(13, {}), (13, SMALL_PARTS), (13, SMALL_PARTS | {"fan_out": 4}), (1, {})])
 def test_removal_equals_a_table_of_every_window(spark, size, options):
     passage, article = prose(1, 13), prose(2, 300)
     texts = [f"{prose(seed, seed)}\n{passage}  {prose(-seed, 5)}" for seed in range(10, 40)]
@@ -44,6 +52,12 @@ def test_the_query_equals_its_plain_sql_and_shuffles_the_text_once(spark, sample
     assert plan_of(result).split("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+def test_the_query_equals_a_table_of_every_window(spark, sample_dir):
+    expected = every_window(table_rows(sample_dir, "documents", "doc_id", "text"), 13)
+    digests = [(doc_id, *counts, hashlib.sha256(kept.encode()).hexdigest()) for doc_id, kept, *counts in expected]
+    assert rows_of(queries.repeated_windows(spark, sample_dir)) == in_any_order(digests)
+
+
 def test_the_sketch_never_underestimates_and_seldom_overestimates():
     codes = np.random.default_rng(0).integers(2**32, size=50_000).astype(np.uint32)
     codes = np.concatenate([codes, codes[:5000]])
@@ -51,3 +65,25 @@ def test_the_sketch_never_underestimates_and_seldom_overestimates():
     estimates = merged_estimates(codes, np.ones(len(codes), np.uint8))
     assert (estimates >= counts[code_of]).all()
     assert (estimates > counts[code_of]).mean() < 0.02
+
+
+def test_relays_bring_equal_hashes_together_and_each_answer_back(spark):
+    def repeats(parts):
+        _, places, counts = np.unique(received(parts, "hashes", np.uint64), return_inverse=True, return_counts=True)
+        return counts[places] > 1
+
+    rng, shards = np.random.default_rng(0), Shards(count=25, fan_out=3)
+    hashes = np.sort(rng.choice(rng.integers(2**64, size=2000, dtype=np.uint64), size=(20, 100)))
+    sent = [shards.messages(block, own, hashes=own) for block, own in enumerate(hashes)]
+    assert max(map(len, sent)) == shards.fan_out
+    answers = shards.ask(spark.createDataFrame(pa.concat_tables(sent), f"{ENVELOPE}, hashes binary"), repeats).toArrow()
+    for block, own in enumerate(hashes):
+        expected = [np.count_nonzero(hashes == value) > 1 for value in own]
+        assert answered_bits(answers.filter(answers["block"].to_numpy() == block)).tolist() == expected
+
+
+def test_many_copies_of_one_row_spread_over_the_blocks(spark):
+    blocks = Blocks(documents_of(spark, [(None, prose(1, 20))] * 600), block_bytes=10_000)
+    counted = blocks.apply(lambda block: pa.table({"size": [len(block.texts)]}), "size long")
+    sizes = [row.size for row in counted.collect()]
+    assert sum(sizes) == 600 and max(sizes) < 100
