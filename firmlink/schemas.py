@@ -50,6 +50,11 @@ POSTAL_SCHEMA = (
 )
 AUDIT_SCHEMA = "model_name string, row_count bigint, invocation_id string, loaded_at timestamp"
 
+# Names, addresses, keys and ids hardly repeat, and trying a dictionary on them doubles the cost of writing them.
+_FEW_VALUES = ("source_file", "source", "state", "state_norm", "status", "matched_side", "match_class", "run_timestamp")
+PARQUET_OPTIONS = {"parquet.enable.dictionary": "false"}
+PARQUET_OPTIONS |= {f"parquet.enable.dictionary#{column}": "true" for column in _FEW_VALUES}
+
 MASTER_SOURCE = "crm_company"
 LIST_SUFFIX = ".csv"
 

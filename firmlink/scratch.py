@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
+from firmlink.schemas import PARQUET_OPTIONS
 from firmlink.session import is_local
 from firmlink.sources.files import OwnFolders
 
@@ -74,7 +75,7 @@ def store(frame: DataFrame) -> DataFrame:
     multiply by itself until planning stalls.
     """
     folder = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(folder)
+    frame.write.options(**PARQUET_OPTIONS).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

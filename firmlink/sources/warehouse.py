@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlink.operators.changes import Change
+from firmlink.schemas import PARQUET_OPTIONS
 from firmlink.scratch import small_frame
 from firmlink.sources import files
 
@@ -153,7 +154,8 @@ class Warehouse:
     def write_part(self, table: str, number: int, rows: DataFrame, layout: Layout) -> Part:
         """Write one new folder of a table for the update of this number."""
         folder, written = self._written.new(f"{self.root}/{table}/{number:010d}"), Observation()
-        rows.observe(written, F.expr("count(*) AS rows")).write.save(folder, **layout.writer, **self._format)
+        counted = rows.observe(written, F.expr("count(*) AS rows"))
+        counted.write.save(folder, **PARQUET_OPTIONS, **layout.writer, **self._format)
         return Part(folder.rpartition("/")[2], written.get["rows"])
 
     def read_parts(self, table: str, stored: Table) -> DataFrame:
@@ -238,9 +240,13 @@ class Update:
         """Add `rows` to the table, creating it if it is absent."""
         return self._add(table, rows)
 
-    def overwrite(self, table: str, rows: DataFrame, condition: str) -> DataFrame:
-        """Put `rows` in place of those that meet an SQL condition. The table's files stay as they are."""
-        replaced = self.read(table).where(condition).count() if self.has(table) else 0
+    def overwrite(self, table: str, rows: DataFrame, condition: str, replaced: int | None = None) -> DataFrame:
+        """Put `rows` in place of those that meet an SQL condition. The table's files stay as they are.
+
+        The rows that are `replaced` are counted, unless the caller knows their number.
+        """
+        if replaced is None:
+            replaced = self.read(table).where(condition).count() if self.has(table) else 0
         return self._add(table, rows, replaced, replaces=condition if replaced else None)
 
     def delete(self, table: str, condition: str) -> None:
