@@ -1,6 +1,6 @@
 """An index of staged rows by block, so that a load reads only the stored rows that it could pair with.
 
-The index holds one entry per row and filled key, with all that a pair needs of the row. It is partitioned by the low
+The index holds one entry per row and filled key, with all that a pair needs of the row. It is partitioned by the first
 bits of the block's hash and sorted by that hash within. A search prunes the partitions, and for a few blocks
 Parquet's own page index then skips all pages but theirs.
 """
@@ -8,7 +8,7 @@ Parquet's own page index then skips all pages but theirs.
 from collections.abc import Iterable, Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink import settings
@@ -20,6 +20,7 @@ from firmlink.scratch import measure
 WRITER_OPTIONS = {"partitionBy": "bucket", "parquet.page.row.count.limit": "128"}
 
 _MOST_BITS = 16
+_HASH_PREFIX = f"shiftrightunsigned(block, {64 - _MOST_BITS})"
 _MOST_BLOCKS_NAMED = 500
 # Spark hands Parquet the values of a longer list only as a set, which its page index treats as a range.
 _VALUES_PER_LIST = 10
@@ -33,31 +34,44 @@ def index_entries(rows: DataFrame, keys: Sequence[Key], row_count: int) -> DataF
 def in_buckets(entries: DataFrame, count: int) -> DataFrame:
     """Deal about `count` entries into as many buckets as that number needs, a power of two.
 
-    A `bucket` is that power plus the hash's remainder, so writes of any size fit into one table. A bucket with a hot
+    A `bucket` is that power plus the hash's first bits, so writes of any size fit into one table. A bucket with a hot
     block is written by several tasks.
     """
-    bits = min((count // settings.bucket_entries(entries.sparkSession)).bit_length(), _MOST_BITS)
-    dealt = entries.withColumn("bucket", F.expr(f"int({1 << bits} + pmod(block, {1 << bits}))"))
+    dropped_bits = _MOST_BITS - _bits_for(count, entries.sparkSession)
+    dealt = entries.withColumn("bucket", F.expr(f"int(shiftright({1 << _MOST_BITS} + {_HASH_PREFIX}, {dropped_bits}))"))
     return dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket", "block")
 
 
 def rows_near(index: DataFrame, rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """The indexed rows that share a block with any of `rows`, once each."""
     blocks = block_entries(rows, keys).select("block").distinct()
-    few = [block for (block,) in blocks.limit(_MOST_BLOCKS_NAMED + 1).collect()]
+    few = blocks.selectExpr("block", f"{_HASH_PREFIX} AS prefix").limit(_MOST_BLOCKS_NAMED + 1).collect()
     if len(few) <= _MOST_BLOCKS_NAMED:
-        named = " OR ".join(_is_among("block", some) for some in batched(few, _VALUES_PER_LIST))
+        named = " OR ".join(_is_among("block", some) for some in batched((row.block for row in few), _VALUES_PER_LIST))
         entries = index.where(f"{_in_bucket_of(few)} AND ({named})" if few else "false")
     else:
         wanted = measure(blocks)
-        remainders = wanted.frame.selectExpr(f"pmod(block, {1 << _MOST_BITS})").distinct().collect()
-        entries = lookup(index.where(_in_bucket_of(row[0] for row in remainders)), wanted, ["block"], "left_semi")
+        prefixes = wanted.frame.selectExpr(f"{_HASH_PREFIX} AS prefix").distinct().collect()
+        entries = lookup(index.where(_in_bucket_of(prefixes)), wanted, ["block"], "left_semi")
     return entries.drop("block", "bucket").distinct()
 
 
-def _in_bucket_of(hashes: Iterable[int]) -> str:
-    powers = [1 << bits for bits in range(_MOST_BITS + 1)]
-    return _is_among("bucket", sorted({power + value % power for value in hashes for power in powers}))
+def pays_off(spark: SparkSession, entries: int, rows: int, keys: Sequence[Key]) -> bool:
+    """Whether seeking the neighbours of so many rows in an index of this size reads less than a scan of its rows.
+
+    The index holds each row once per key, so it must spare all but that share of its buckets.
+    """
+    blocks = rows * len(keys)
+    return blocks <= _MOST_BLOCKS_NAMED or blocks * len(keys) < 1 << _bits_for(entries, spark)
+
+
+def _bits_for(entries: int, spark: SparkSession) -> int:
+    return min((entries // settings.bucket_entries(spark)).bit_length(), _MOST_BITS)
+
+
+def _in_bucket_of(blocks: Iterable[Row]) -> str:
+    buckets = {(1 << _MOST_BITS | block.prefix) >> dropped for block in blocks for dropped in range(_MOST_BITS + 1)}
+    return _is_among("bucket", sorted(buckets))
 
 
 def _is_among(column: str, numbers: Iterable[int]) -> str:

@@ -1,7 +1,7 @@
 """Data checks. Any number of them run together, with one scan per table and one shuffle in all."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,11 @@ class Check:
     condition: str
     tolerated: int = 0
     counts_rows: bool = False
+    label: str | None = None
+
+    def within(self, table: str, condition: str = "true") -> "Check":
+        """This check on the rows of a wider table that meet a condition, so that it shares that table's scan."""
+        return replace(self, table=table, condition=f"{condition} AND {self.condition}", label=self.table)
 
 
 class ChecksFailed(Exception):
@@ -107,8 +112,7 @@ def revise_offenders(earlier: DataFrame, changes: Mapping[str, Change], checks:
         counts.append(_suspects(removed, checks).withColumn("step", F.lit(-1)))
     if any(check.tolerated and check.table in changes for check in checks):
         counts.append(_stored_namesakes(changes, checks).withColumn("stored", F.lit(1)))
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
-    return _offenders(stacked, "greatest(sum(carried), sum(stored), 0) + nvl(sum(step), 0)", checks)
+    return _offenders(_stack(counts), "greatest(sum(carried), sum(stored), 0) + nvl(sum(step), 0)", checks)
 
 
 def failure_counts(checks: Sequence[Check]) -> list[Column]:
@@ -146,10 +150,12 @@ def _suspects(tables: Mapping[str, DataFrame], checks: Sequence[Check], least_to
 def _stored_namesakes(changes: Mapping[str, Change], checks: Sequence[Check]) -> DataFrame:
     """For the checks that tolerate some occurrences, the stored suspects whose offender was added again."""
     probed = [check for check in checks if check.tolerated and check.table in changes]
-    keys = (changes[check.table].added.selectExpr(f"{check.column} AS key_{at}") for at, check in enumerate(probed))
-    spans = (f"struct(min(key_{at}), max(key_{at}))" for at in range(len(probed)))
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keys)
-    in_reach = dict.fromkeys((check.table for check in probed), F.lit(False))
+    keys: dict[str, list[str]] = {}
+    for number, check in enumerate(probed):
+        keys.setdefault(check.table, []).append(f"IF({check.condition}, {check.column}, NULL) AS key_{number}")
+    stacked = _stack(changes[table].added.selectExpr(*own) for table, own in keys.items())
+    spans = (f"struct(min(key_{number}), max(key_{number}))" for number in range(len(probed)))
+    in_reach = dict.fromkeys(keys, F.lit(False))
     for check, (least, greatest) in zip(probed, stacked.selectExpr(*spans).first()):
         in_reach[check.table] |= F.col(check.column).between(least, greatest)
     stored = _suspects({table: changes[table].before.where(span) for table, span in in_reach.items()}, checks, 1)
@@ -157,6 +163,10 @@ def _stored_namesakes(changes: Mapping[str, Change], checks: Sequence[Check]) ->
     return lookup(stored, added, ["check_no", "offender"], "left_semi", spread_by=["offender"])
 
 
+def _stack(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def _offenders(suspects: DataFrame, occurrences: str, checks: Sequence[Check]) -> DataFrame:
     counted = suspects.groupBy("offender", "check_no").agg(F.expr(f"{occurrences} AS occurrences"))
     tolerated = f"array({', '.join(str(check.tolerated) for check in checks)})[check_no]"
@@ -168,7 +178,7 @@ def _with_labels(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         return f"array({', '.join(map(sql_text, values))})[check_no] AS {name}"
 
     return rows.selectExpr(
-        label([check.table for check in checks], "table_name"),
+        label([check.label or check.table for check in checks], "table_name"),
         label([check.column for check in checks], "column_name"),
         "* EXCEPT (check_no)",
         label([check.name for check in checks], "check_name"),

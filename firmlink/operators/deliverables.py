@@ -139,12 +139,7 @@ def as_dimension(companies: DataFrame) -> DataFrame:
 
 def naive_import(rows: DataFrame, *extra_columns: str) -> DataFrame:
     """All staged rows as a load without matching would leave them, flagged if another row has their name."""
-    return as_naive_rows(with_repeats_flagged(rows, "name_match", "in_cluster"), "in_cluster", *extra_columns)
-
-
-def as_naive_rows(rows: DataFrame, *extra_columns: str) -> DataFrame:
-    """Staged rows in those columns of the naive import that do not depend on other rows."""
-    return rows.select(
+    return with_repeats_flagged(rows, "name_match", "in_cluster").select(
         "company_name",
         F.expr("address_1 AS address"),
         "city",
@@ -153,6 +148,7 @@ def as_naive_rows(rows: DataFrame, *extra_columns: str) -> DataFrame:
         F.expr("primary_phone_number AS phone_number"),
         source_label(F.col("source_file")).alias("source"),
         F.expr("name_match AS cluster_key"),
+        "in_cluster",
         *extra_columns,
     )
 

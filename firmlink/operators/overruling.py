@@ -26,8 +26,9 @@ def overrule(
     if not labels.rows:
         return duplicates
     decided = labels.narrowed("true", "record_key", "string(company_id) AS matched_id")
-    rows = records.select(*pair_columns(rule)).union(master.select(*pair_columns(rule)))
-    confirmed = describe_pairs(compare_named_pairs(labels.frame.where("is_same"), rows, rule, rows.columns))
+    columns = pair_columns(rule.search_keys)
+    rows = records.select(*columns).union(master.select(*columns))
+    confirmed = describe_pairs(compare_named_pairs(labels.frame.where("is_same"), rows, rule, columns))
     confirmed = confirmed.withColumns({"match_class": F.lit("duplicate"), "confirmed": F.lit(True)})
     return lookup(duplicates, decided, _PAIR, "left_anti", spread_by=_PAIR).unionByName(confirmed)
 

@@ -6,6 +6,7 @@ counts of pairs see `copies`.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +41,9 @@ EXACT_SIGNALS = {
 _SHOWN = ("source_file", "row_num", "company_name", "address_1", "city", "state", "zip")
 
 
-def pair_columns(rule: MatchRule = DEFAULT_RULE) -> tuple[str, ...]:
-    """All that is needed of a staged row to find, classify and describe its pairs."""
-    return tuple(dict.fromkeys(("row_id", *_SHOWN, *DEFAULT_RULE.compared_columns, *rule.compared_columns)))
+def pair_columns(keys: Sequence[Key]) -> tuple[str, ...]:
+    """All that is needed of a staged row to find its pairs by these keys, classify them and describe them."""
+    return tuple(dict.fromkeys(("row_id", *_SHOWN, *DEFAULT_RULE.compared_columns, *chain(*keys))))
 
 
 def crowding(records: DataFrame, targets: DataFrame, keys: Sequence[Key]) -> Measured:

@@ -148,7 +148,7 @@ class Build:
         with side_jobs(rows.sparkSession) as start:
             ends = start(rows.selectExpr(f"nvl(max(row_num) FILTER (WHERE {IS_MASTER}), 0)", "max(source_file)").first)
             if self.options.index_blocks or update.has(catalog.BLOCK_INDEX):
-                indexed = rows.select(*pairs.pair_columns(self.options.rule))
+                indexed = rows.select(*pairs.pair_columns(self.keys))
                 start(write, catalog.BLOCK_INDEX, index_entries(indexed, self.keys, update.size(catalog.STAGED_ROWS)))
             verdicts = self._match(rows)
             extent = Extent(*ends.result(), self.keys)

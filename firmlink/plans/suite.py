@@ -1,11 +1,11 @@
 """The nineteen data checks of a build."""
 
 import logging
-from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from firmlink.functions.display import source_label
 from firmlink.operators.changes import Change
 from firmlink.operators.checks import (
     Check,
@@ -17,8 +17,7 @@ from firmlink.operators.checks import (
     primary_key,
     revise_offenders,
 )
-from firmlink.operators.deliverables import as_naive_rows
-from firmlink.operators.staging import as_master, as_records
+from firmlink.operators.staging import IS_MASTER, IS_RECORD
 from firmlink.plans import catalog
 from firmlink.schemas import STATUSES
 from firmlink.scratch import small_frame
@@ -49,16 +48,16 @@ DIMENSION_CHECKS = primary_key("dim_company", "company_id")
 
 SUITE = (
     *primary_key("company_name_aliases", "alias", "canonical_name"),
-    *MASTER_CHECKS,
-    *RECORD_CHECKS,
+    *(check.within("staged_rows", IS_MASTER) for check in MASTER_CHECKS),
+    *(check.within("staged_rows", IS_RECORD) for check in RECORD_CHECKS),
     MATCH_KEYS_PRESENT,
     UNIQUE_PAIRS,
     *VERDICT_CHECKS,
     *INSERT_ID_CHECKS,
     INSERT_NAME_CHECK,
     *DIMENSION_CHECKS,
-    not_null("naive_import", "company_name", "concat_ws(': ', source, address)"),
-    not_null("naive_import", "source", "company_name"),
+    not_null("naive_import", "company_name", "concat_ws(': ', source, address_1)").within("staged_rows"),
+    not_null("naive_import", "source", "company_name").within("staged_rows"),
 )
 
 _RESULT_SCHEMA = "check_name string, failures bigint, passed boolean"
@@ -74,8 +73,7 @@ def run_suite(warehouse: Warehouse, aliases: DataFrame) -> CheckReport:
 
 def check_all(update: Update, aliases: DataFrame) -> CheckReport:
     """Check every row of a build and store each check's offenders, a folder each."""
-    read = cache(update.read)
-    tables = {name: view(read(table)) for name, (table, view) in _relations(update).items()}
+    tables = {name: _as_checked(table, update.read(table)) for name, table in _relations(update).items()}
     return _store_offenders(update, find_offenders(tables | {"company_name_aliases": aliases}, SUITE))
 
 
@@ -83,11 +81,10 @@ def check_changes(update: Update, aliases: DataFrame) -> CheckReport:
     """The result of `check_all` for an amended build, from the last offenders and the rows that the update changed."""
     if not update.warehouse.note(_DESCRIBE_PUBLISHED_BUILD):
         return check_all(update, aliases)
-    change = cache(update.change)
     changes = {
-        name: Change(*(None if rows is None else view(rows) for rows in change(table)))
-        for name, (table, view) in _relations(update).items()
-        if change(table)
+        name: Change(*(None if rows is None else _as_checked(table, rows) for rows in change))
+        for name, table in _relations(update).items()
+        if (change := update.change(table))
     }
     return _store_offenders(update, revise_offenders(update.read(catalog.CHECK_FAILURES), changes, SUITE))
 
@@ -108,24 +105,25 @@ def keep_findings(dropped: Update, report: CheckReport) -> None:
         write_results(update, report)
 
 
-def _relations(update: Update) -> dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]:
-    """What the checks call each relation, with its stored table and the row-by-row view of it."""
-
-    def whole(rows: DataFrame) -> DataFrame:
-        return rows
-
+def _relations(update: Update) -> dict[str, str]:
+    """What the checks call each stored table."""
     return {
-        "staged_rows": (catalog.STAGED_ROWS, whole),
-        "stage_master": (catalog.STAGED_ROWS, as_master),
-        "stage_incoming": (catalog.STAGED_ROWS, as_records),
-        "naive_import": (catalog.STAGED_ROWS, as_naive_rows),
-        "pairs": (catalog.SCORED_PAIRS if update.has(catalog.SCORED_PAIRS) else catalog.DUPLICATE_REPORT, whole),
-        "record_status": (catalog.VERDICTS, whole),
-        "insert_set": (catalog.INSERT_SET, whole),
-        "dim_company": (catalog.DIMENSION, whole),
+        "staged_rows": catalog.STAGED_ROWS,
+        "pairs": catalog.SCORED_PAIRS if update.has(catalog.SCORED_PAIRS) else catalog.DUPLICATE_REPORT,
+        "record_status": catalog.VERDICTS,
+        "insert_set": catalog.INSERT_SET,
+        "dim_company": catalog.DIMENSION,
     }
 
 
+def _as_checked(table: str, rows: DataFrame) -> DataFrame:
+    """Staged rows get the names that they have as master rows, as records and in the naive import."""
+    if table != catalog.STAGED_ROWS:
+        return rows
+    source = source_label(F.col("source_file"))
+    return rows.withColumns({"company_id": F.col("row_num"), "record_key": F.col("row_id"), "source": source})
+
+
 def _store_offenders(update: Update, offenders: DataFrame) -> CheckReport:
     failures = Observation()
     counted = offenders.observe(failures, *failure_counts(SUITE))
