@@ -65,24 +65,30 @@ def main_text(html: str, extraction: Extraction = Extraction()) -> str:
         hints = (any(line.is_headline or line.in_home for line in own), own[0].is_marked)
         return all(hints), sum(line.weight for line in own) * _HINT_BONUS ** sum(hints)
 
-    def boxes(stretch: _Stretch) -> set[int]:
-        return {line.box for line in lines[stretch.start : stretch.dive] if line.weight}
-
     if not (strongest := max((each for each in stretches if each.surge is not None), key=strength, default=None)):
         return ""
-    kept, own_boxes = [], boxes(strongest)
-    headline = next((place for place, line in enumerate(lines) if line.is_headline and line.in_home), len(lines))
+    boxes = {line.box for line in lines[strongest.surge : strongest.dive] if line.weight}
+    headline, kept = _headline(lines, strongest.start, extraction.window_lines), []
     for stretch in stretches:
-        # After an advert or a list of links the article resumes in its own box, or on a bare page with a new surge.
-        shared = boxes(stretch) & own_boxes
-        leads_in = headline < stretch.dive <= strongest.start and lines[strongest.start].in_home
-        if stretch is not strongest and any(shared):
-            kept += lines[stretch.start : stretch.dive]
-        elif stretch.surge is not None and (shared or leads_in):
-            kept += lines[stretch.surge : stretch.dive]
+        # The article goes on in its own box, even after an advert. Anywhere else it takes a surge.
+        shared = [at for at in range(stretch.start, stretch.dive) if lines[at].weight and lines[at].box in boxes]
+        starts = [place for place in shared if lines[place].box]
+        if stretch.surge is not None and (shared or headline < stretch.dive <= strongest.start):
+            starts.append(stretch.surge)
+        kept += lines[min(starts, default=stretch.dive) : stretch.dive]
     return "\n".join(line.text for line in kept)
 
 
+def _headline(lines: list[Line], start: int, window_lines: int) -> int:
+    """Where the headline of a text stands, if that is in its container or just above it; otherwise its `start`."""
+    for place, line in enumerate(lines[:start]):
+        is_just_above = start - place <= window_lines and all(between.weight for between in lines[place:start])
+        is_at_home = line.in_home and lines[start].in_home
+        if line.is_headline and not lines[start].is_headline and (is_at_home or is_just_above):
+            return place
+    return start
+
+
 def _stretches(lines: list[Line], extraction: Extraction) -> list[_Stretch]:
     """Sum the weights over sliding windows. A headline or a line of a marked article makes its window surge."""
     window, threshold = extraction.window_lines, extraction.surge_chars

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import chain
 
 from firmlink.llm import html_hints
 
@@ -14,9 +15,9 @@ WALL = 1 << 30
 _RAW_TEXT = frozenset("script style title textarea iframe".split())
 _UNSEEN = frozenset("template noscript svg canvas object audio video select button".split())
 _CELLS = frozenset("td th".split())
-_BOXES = html_hints.FURNITURE_TAGS | _CELLS | frozenset("main article div center fieldset".split())
+_CONTAINERS = html_hints.FURNITURE_TAGS | _CELLS | frozenset("main article div center fieldset".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _BOXES | _HEADINGS | frozenset(
+_BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
     "section p pre blockquote address ul ol li dl dt dd table caption tr figure figcaption details summary".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
@@ -64,8 +65,10 @@ class _Element:
     chars: int = 0
     lines: int = 0
     paragraphs: int = 0
-    inner_boxes: int = 0
+    inner_containers: int = 0
     holds_headline: bool = False
+    holds_prose: bool = False
+    holds_run: bool = False
     is_furniture: bool = False
     in_header: bool = False
     in_article: bool = False
@@ -74,6 +77,10 @@ class _Element:
     blank_lines: int = 0
     box: int = 0
 
+    @property
+    def is_box(self) -> bool:
+        return self.tag in _CONTAINERS and self.lines > 1 or self.in_article and not self.parent.in_article
+
 
 def text_lines(html: str, use_hints: bool = True) -> list[Line]:
     """The page's blocks in order, with character references decoded and white space collapsed.
@@ -86,8 +93,7 @@ def text_lines(html: str, use_hints: bool = True) -> list[Line]:
     if use_hints:
         _apply_hints(page.elements)
     for number, element in enumerate(page.elements[1:], start=1):
-        is_box = element.tag in _BOXES and element.lines > 1 or element.in_article and not element.parent.in_article
-        element.box = number if is_box else element.parent.box
+        element.box = number if element.is_box else element.parent.box
     lines, gap = [], 0
     for text, link_chars, element, crossed in page.blocks:
         gap += sum(border.blank_lines for border in crossed)
@@ -177,7 +183,9 @@ class _Page:
             self._crossed = []
             element.chars += len(text)
             element.lines += 1
-            element.paragraphs += element.tag not in _HEADINGS and len(text) - self._link_chars >= _PARAGRAPH_CHARS
+            if element.tag not in _HEADINGS:
+                element.paragraphs += len(text) - self._link_chars >= _PARAGRAPH_CHARS
+                element.holds_prose |= element.paragraphs > 0 or text.endswith(_SENTENCE_ENDS)
         self._pieces, self._link_chars = [], 0
 
 
@@ -187,16 +195,16 @@ def _measure(elements: list[_Element]) -> None:
         parent = element.parent
         parent.chars += element.chars
         parent.lines += element.lines
-        is_box = element.tag in _BOXES and element.tag not in _CELLS
-        parent.inner_boxes += element.lines > 0 if is_box else element.inner_boxes
+        is_container = element.tag in _CONTAINERS and element.tag not in _CELLS
+        parent.inner_containers += element.lines > 0 if is_container else element.inner_containers
         element.holds_headline |= element.tag in ("h1", "main")
         parent.holds_headline |= element.holds_headline
     for element in elements[1:]:
         if element.tag in _CELLS:
             # A cell of several lines lays out the page. Other cells are data.
             element.blank_lines = WALL * (element.lines > 1)
-        elif element.tag in _BOXES and element.lines:
-            element.blank_lines = 1 + (element.inner_boxes > 1)
+        elif element.tag in _CONTAINERS and element.lines:
+            element.blank_lines = 1 + (element.inner_containers > 1)
 
 
 def _apply_hints(elements: list[_Element]) -> None:
@@ -218,17 +226,23 @@ def _apply_hints(elements: list[_Element]) -> None:
         elif is_furniture or is_article or tag == "main":
             element.blank_lines = WALL
 
-    for element in reversed(elements[1:]):
-        element.parent.paragraphs += 0 if element.is_furniture else element.paragraphs
-    if headline := next((element for element in elements if element.tag == "h1" and not element.is_furniture), None):
-        if home := _home(headline, paragraphs=2) or _home(headline, paragraphs=1):
-            home.in_home, home.blank_lines = True, home.blank_lines if home.in_article else WALL
+    if home := _home(elements):
+        home.in_home, home.blank_lines = True, home.blank_lines if home.in_article else WALL
     for element in elements[1:]:
         element.in_home |= element.parent.in_home
 
 
-def _home(element: _Element, paragraphs: int) -> _Element | None:
-    """The innermost container around a headline that also holds some paragraphs."""
-    while element and (element.tag not in _BOXES or element.paragraphs < paragraphs):
-        element = element.parent
-    return element
+def _home(elements: list[_Element]) -> _Element | None:
+    """The innermost container of the first headline that also holds a run of paragraphs, or failing that a sentence.
+
+    Reader comments make no such run, because each has a box of its own.
+    """
+    for element in reversed(elements[1:]):
+        if not element.is_furniture:
+            element.parent.paragraphs += 0 if element.is_box else element.paragraphs
+            element.parent.holds_run |= element.holds_run or element.parent.paragraphs > 1
+            element.parent.holds_prose |= element.holds_prose
+    around, element = [], next((each for each in elements if each.tag == "h1" and not each.is_furniture), None)
+    while element := element and element.parent:
+        around += [element] if element.is_box else []
+    return next(chain((box for box in around if box.holds_run), (box for box in around if box.holds_prose)), None)

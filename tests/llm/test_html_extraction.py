@@ -94,6 +94,12 @@ PAGES = {
         f"{TEXT}\nSee the whole report.",
     ),
     "an advert in an unmarked article": (f'<div>{BODY}<p class="ad">{OTHER}</p><p>End.</p></div>', f"{TEXT}\nEnd."),
+    "one paragraph above long unmarked comments": (
+        f"<div><div><h1>Title</h1><p>{FIRST}</p></div><div>{f'<div><p>Pat</p><p>{REMARK}</p></div>' * 3}</div></div>",
+        f"Title\n{FIRST}",
+    ),
+    "a headline above the article": (f"<h1>Title</h1><article>{BODY}</article>", f"Title\n{TEXT}"),
+    "short lines before the surge": (f"<div>{'<p>Short.</p>' * 4}{BODY}</div>", "Short.\n" * 4 + TEXT),
     "a tie": (f"<article>{FIRST}</article><article>{FIRST[::-1]}</article>", FIRST),
     "very long and deep": ("<div>" * 5000 + BODY * 3000, "\n".join([TEXT] * 3000)),
 }
