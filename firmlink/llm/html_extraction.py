@@ -62,8 +62,9 @@ def main_text(html: str, extraction: Extraction = Extraction()) -> str:
 
     def strength(stretch: _Stretch) -> tuple[bool, int]:
         own = lines[stretch.surge : stretch.dive]
-        hints = (any(line.is_headline or line.in_home for line in own), own[0].is_marked)
-        return all(hints), sum(line.weight for line in own) * _HINT_BONUS ** sum(hints)
+        has_headline, is_marked = any(line.is_headline for line in own), own[0].is_marked
+        bonus = _HINT_BONUS ** (has_headline + is_marked + own[0].in_home)
+        return has_headline and is_marked, sum(line.weight for line in own) * bonus
 
     if not (strongest := max((each for each in stretches if each.surge is not None), key=strength, default=None)):
         return ""
