@@ -57,7 +57,9 @@ def chunk_corpus(documents: DataFrame, chunking: Chunking = Chunking()) -> Chunk
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes"))
     cut = with_computed(texts, F.col("bytes"), lambda batch: {"cuts": _cuts(batch, chunking)}, "cuts array<int>")
-    between_cuts = "transform(slice(cuts, 2, size(cuts)), (stop, i) -> substring(bytes, cuts[i] + 1, stop - cuts[i]))"
+    # The text is bound to a variable because Spark copies a binary column each time that it is read.
+    pieces = "transform(slice(cuts, 2, size(cuts)), (stop, i) -> substring(whole, cuts[i] + 1, stop - cuts[i]))"
+    between_cuts = f"flatten(transform(array(bytes), whole -> {pieces}))"
     different = cut.selectExpr(f"explode({between_cuts}) AS chunk").distinct()
 
     id_bytes = chunking.id_bytes
