@@ -64,7 +64,7 @@ def change_stamp(spark: SparkSession, location: str) -> str | None:
     Tools can put a modification time back. They cannot do that to the time at which a mounted file system last
     changed the file's entry, so only such a file system gives a stamp.
     """
-    if (mounted := mounted_path(qualified(spark, location))) is None:
+    if (mounted := mounted_path(qualified(spark, location))) is None or not Path(mounted).exists():
         return None
     digest = hashlib.sha256()
     for path in sorted([Path(mounted), *Path(mounted).rglob("*")]):
@@ -76,9 +76,7 @@ def change_stamp(spark: SparkSession, location: str) -> str | None:
 def set_modified(spark: SparkSession, file: str, modified_at: int) -> None:
     """Give a file a modification time, in milliseconds."""
     file_system, path = _resolve(spark, file)
-    # A file system that keeps checksum files would look for one, which fails on a name with a colon.
-    is_wrapped = mounted_path(qualified(spark, file)) is not None
-    (file_system.getRaw() if is_wrapped else file_system).setTimes(path, modified_at, -1)
+    file_system.setTimes(path, modified_at, -1)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
