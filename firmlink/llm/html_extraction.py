@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from firmlink.llm.html_lines import Line, text_lines
 from firmlink.llm.texts import with_computed
 
-# How many times more a stretch counts for each hint that it is the article.
+# How many times more a stretch counts for each hint that it is the article. Its headline's container counts as two.
 _HINT_BONUS = 4
 
 
@@ -63,7 +63,7 @@ def main_text(html: str, extraction: Extraction = Extraction()) -> str:
     def strength(stretch: _Stretch) -> tuple[bool, int]:
         own = lines[stretch.surge : stretch.dive]
         has_headline, is_marked = any(line.is_headline for line in own), own[0].is_marked
-        bonus = _HINT_BONUS ** (has_headline + is_marked + own[0].in_home)
+        bonus = _HINT_BONUS ** (is_marked + (2 if own[0].in_home else has_headline))
         return has_headline and is_marked, sum(line.weight for line in own) * bonus
 
     if not (strongest := max((each for each in stretches if each.surge is not None), key=strength, default=None)):

@@ -306,7 +306,7 @@ def _rewritten(text: Column, cipher: Callable[[str, Column, Column], Column], fo
         return (covered == 0) & start["new"]["pseudonym"].isNotNull()
 
     def passed(so_far: Column, start: Column) -> Column:
-        """How much of the next piece the last value taken still covers. A text holds the log, as it grows fastest."""
+        """How much of the next piece the last value taken still covers. The log is a text, which is cheap to extend."""
         reach = F.when(is_taken(start, so_far["covered"]), start["length"]).otherwise(so_far["covered"])
         covered = F.greatest(reach - F.length(start["piece"]), F.lit(0))
         return F.struct(covered.alias("covered"), F.concat_ws(",", so_far["log"], covered).alias("log"))
