@@ -71,8 +71,8 @@ def best_reported(report: DataFrame) -> DataFrame:
 def ordered_verdicts(rows: DataFrame, matches: DataFrame, ranges: RecordRanges) -> DataFrame:
     """The verdict and `row_num` of every record among the staged rows, in record order.
 
-    `matches` has the `RANKING_COLUMNS` and any number of rows per record, but no crowd. The sort that orders the records
-    also brings each together with its matches, so no join is needed. A confirmed match outranks all others.
+    `matches` has the `RANKING_COLUMNS` and any number of rows per record, but no crowd. The sort that orders the
+    records also brings each together with its matches, so no join is needed. A confirmed match outranks all others.
     """
     match = f"struct({', '.join(_BEST_FIRST)}, matched_name) AS match"
     records = as_records(rows).select(*_RECORD_COLUMNS, "row_num")

@@ -137,6 +137,8 @@ def _keys_of_aliases(suffixes: tuple[str, ...]) -> tuple[Column, Column]:
 
 def _canonical_names(aliases: DataFrame, words: WordLists) -> DataFrame:
     """One name per alias. Where spellings of an alias disagree, the smallest canonical name wins."""
+    if estimated_bytes(aliases) < _WORTH_A_TASK:
+        aliases = aliases.coalesce(1)
     by_alias = normalize_aliases(aliases, words).groupBy(F.col("alias_norm").alias("name_norm"))
     return by_alias.agg(F.min("canonical_norm").alias("canonical_norm"))
 

@@ -77,7 +77,8 @@ def publish_in_order(table: str, ordered: DataFrame, then_by: list[str], *checks
     spark, warehouse = ordered.sparkSession, new_warehouse(ordered.sparkSession)
     stored = publish(table, ordered, *checks, warehouse=warehouse)
     (folder,) = warehouse.folders(table)
-    paths = [f"{folder}/{name}" for name in files.list_names(spark, folder) if name.startswith("part-")]
+    names = (name for name in files.list_names(spark, folder) if name.startswith("part-"))
+    paths = [files.escape_glob(f"{folder}/{name}") for name in names]
     if not 0 < len(paths) <= _MOST_FILES_CHAINED:
         return stored.orderBy(*ROW_ORDER, *then_by).drop("row_num")
     return reduce(DataFrame.union, map(spark.read.schema(stored.drop("row_num").schema).parquet, paths))
