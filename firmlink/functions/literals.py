@@ -1,8 +1,15 @@
 """Values as SQL text, for conditions that are stored or that name many values."""
 
 import re
+from collections.abc import Collection
 
 
 def sql_text(value: str) -> str:
     """SQL for a text. One with odd characters is given as bytes, which no parser setting reads differently."""
     return f"'{value}'" if re.fullmatch(r"[\w .:+-]*", value) else f"string(X'{value.encode().hex()}')"
+
+
+def is_among(column: str, values: Collection[int] | Collection[str]) -> str:
+    """SQL: a column has one of some numbers or texts, of which there may be none."""
+    listed = (sql_text(value) if isinstance(value, str) else str(value) for value in sorted(values))
+    return f"{column} IN ({', '.join(listed)})" if values else "false"

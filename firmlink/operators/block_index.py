@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink import settings
+from firmlink.functions.literals import is_among
 from firmlink.operators.blocking import block_entries
 from firmlink.operators.skew import lookup
 from firmlink.rules import Key
@@ -47,7 +48,7 @@ def rows_near(index: DataFrame, rows: DataFrame, keys: Sequence[Key]) -> DataFra
     blocks = block_entries(rows, keys).select("block").distinct()
     few = blocks.selectExpr("block", f"{_HASH_PREFIX} AS prefix").limit(_MOST_BLOCKS_NAMED + 1).collect()
     if len(few) <= _MOST_BLOCKS_NAMED:
-        named = " OR ".join(_is_among("block", some) for some in batched((row.block for row in few), _VALUES_PER_LIST))
+        named = " OR ".join(is_among("block", some) for some in batched((row.block for row in few), _VALUES_PER_LIST))
         entries = index.where(f"{_in_bucket_of(few)} AND ({named})" if few else "false")
     else:
         wanted = measure(blocks)
@@ -71,8 +72,4 @@ def _bits_for(entries: int, spark: SparkSession) -> int:
 
 def _in_bucket_of(blocks: Iterable[Row]) -> str:
     buckets = {(1 << _MOST_BITS | block.prefix) >> dropped for block in blocks for dropped in range(_MOST_BITS + 1)}
-    return _is_among("bucket", sorted(buckets))
-
-
-def _is_among(column: str, numbers: Iterable[int]) -> str:
-    return f"{column} IN ({', '.join(map(str, numbers))})"
+    return is_among("bucket", buckets)

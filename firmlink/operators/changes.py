@@ -1,5 +1,6 @@
 """What distinguishes one version of a table from the next."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     return signed.groupBy(*new.columns).agg(F.expr("sum(sign) AS net")).where("net <> 0")
 
 
-def row_hash(columns: list[str]) -> Column:
+def row_hash(columns: Sequence[str]) -> Column:
     """A 64-bit hash of a row that, unlike Spark's own, also depends on which of its values are null."""
     return F.expr(f"xxhash64({', '.join(f'`{name}`, `{name}` IS NULL' for name in columns)})")
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlink import settings
-from firmlink.functions.literals import sql_text
+from firmlink.functions.literals import is_among, sql_text
 from firmlink.operators.ranking import with_position
 from firmlink.operators.skew import lookup
 from firmlink.scratch import small_frame, store
@@ -48,8 +48,7 @@ class Lists:
 
     @classmethod
     def _few(cls, table: DataFrame, names: Sequence[str]) -> "Lists":
-        condition = f"source_file IN ({', '.join(map(sql_text, names))})" if names else "false"
-        return cls(table.coalesce(1), len(names), names, condition, max(names, default=None))
+        return cls(table.coalesce(1), len(names), names, is_among("source_file", names), max(names, default=None))
 
     def rows_of(self, rows: DataFrame, spread_by: str = "row_num") -> DataFrame:
         """The rows that belong to one of the lists."""

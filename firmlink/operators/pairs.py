@@ -123,12 +123,13 @@ def scored_candidates(
 def pairs_of_added(
     find: Callable[..., DataFrame], added: DataFrame, stored: DataFrame, rule: MatchRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The pairs that further records bring: among themselves, and with stored rows before or after them.
+    """The pairs that further rows bring: among themselves, and with stored rows before or after them.
 
     `find` is `duplicate_pairs` or `scored_candidates`.
     """
     added, stored = added.withColumn("is_stored", F.lit(False)), stored.withColumn("is_stored", F.lit(True))
-    return _later_as_record(find(added, added.unionByName(stored), rule, f"target.is_stored OR {TARGET_IS_EARLIER}"))
+    once = f"(target.is_stored OR {TARGET_IS_EARLIER}) AND nvl(record.source_file, target.source_file) IS NOT NULL"
+    return _later_as_record(find(added, added.unionByName(stored), rule, once))
 
 
 def describe_pairs(classified: DataFrame) -> DataFrame:
