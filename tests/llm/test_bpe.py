@@ -38,7 +38,7 @@ def test_odd_texts_are_coded_as_the_tokenizers_library_does(spark, vocabulary, l
     documents = documents_of(spark, [(None, text) for text in texts + texts[:6]])
     expected = in_any_order((text, *library(text)) for text in texts + texts[:6])
     for coded in bpe.round_trip(documents, vocabulary), bpe.decode(bpe.encode(documents, vocabulary), vocabulary):
-        assert coded.columns == [*documents.columns, "token_ids", "decoded"]
+        assert coded.columns == documents.columns
         assert rows_of(coded, "text", "token_ids", "decoded") == expected
 
 
