@@ -1,6 +1,8 @@
 """Holding a stored build against the plain SQL of a build from scratch."""
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 from firmlink.plans import catalog
@@ -23,17 +25,20 @@ STATEMENTS = {
 def assert_equals_a_fresh_build(warehouse, tmp_path, earlier_companies=(), **inputs):
     """Tables, audit and offenders are those of a fresh build, whose companies were upserted into the earlier ones."""
     write_tables(folder := Path(tempfile.mkdtemp(dir=tmp_path)), **inputs)
-    published = published_tables(warehouse)
-    for table, name in STATEMENTS.items():
-        if table in published or warehouse.has(table):
-            rows = published[table] if table in published else warehouse.read(table)
-            assert_same_rows(rows.drop("run_timestamp").toArrow(), stated(folder, name))
-
-    fresh = [tuple(row.values()) for row in stated(folder, "import_company_lists").to_pylist()]
+    stored = {table: warehouse.read(table) for table in STATEMENTS if warehouse.has(table)}
+    stored |= published_tables(warehouse)
+    statements = {table: name for table, name in STATEMENTS.items() if table in stored}
+    with ThreadPoolExecutor() as pool:
+        names = ["import_company_lists", "published_counts", *statements.values()]
+        dimension, sizes, *expected = pool.map(partial(stated, folder), names)
+    for table, rows in zip(statements, expected):
+        assert_same_rows(stored[table].drop("run_timestamp").toArrow(), rows)
+
+    fresh = [tuple(row.values()) for row in dimension.to_pylist()]
     companies = {row[0]: row for row in [*earlier_companies, *fresh]}
     assert stored_companies(warehouse) == sorted(companies.values(), key=repr)
 
-    counts = {row["table_name"]: row["row_count"] for row in stated(folder, "published_counts").to_pylist()}
+    counts = {row["table_name"]: row["row_count"] for row in sizes.to_pylist()}
     newest = sorted(warehouse.read(catalog.AUDIT).collect(), key=lambda entry: entry.loaded_at)[-5:]
     assert {entry.model_name: entry.row_count for entry in newest} == counts | {catalog.DIMENSION: len(companies)}
 
