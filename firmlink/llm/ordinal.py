@@ -4,11 +4,13 @@ The chance that a row's grade exceeds `k` is `sigmoid(features · weights - thre
 weights, and the thresholds rise with the grade.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+_ENTRIES_AT_ONCE = 1 << 16
 _MAX_STEPS = 200
 _NEW_FEATURES_PER_STEP = 8
 _RIDGE = 0.01
@@ -25,19 +27,27 @@ class SparseRows(NamedTuple):
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector."""
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        product = np.zeros(self.shape[0])
+        for rows, columns, values in self._portions():
+            product += np.bincount(rows, values * weights.take(columns), self.shape[0])
+        return product
 
     def transposed(self) -> "SparseRows":
         """Rows as columns."""
         return SparseRows(self.columns, self.rows, self.values, self.shape[::-1])
 
-    def dense(self, columns: np.ndarray) -> np.ndarray:
+    def dense(self, wanted: np.ndarray) -> np.ndarray:
         """Some columns, given in ascending order, in full."""
-        chosen = np.isin(self.columns, columns)
-        matrix = np.zeros((self.shape[0], len(columns)))
-        matrix[self.rows[chosen], np.searchsorted(columns, self.columns[chosen])] = self.values[chosen]
+        is_wanted, matrix = np.isin(np.arange(self.shape[1]), wanted), np.zeros((self.shape[0], len(wanted)))
+        for rows, columns, values in self._portions():
+            chosen = np.flatnonzero(is_wanted.take(columns))
+            matrix[rows[chosen], np.searchsorted(wanted, columns[chosen])] = values[chosen]
         return matrix
 
+    def _portions(self) -> Iterator[list[np.ndarray]]:
+        for start in range(0, len(self.values), _ENTRIES_AT_ONCE):
+            yield [array[start : start + _ENTRIES_AT_ONCE] for array in (self.rows, self.columns, self.values)]
+
 
 @dataclass(frozen=True)
 class OrdinalModel:

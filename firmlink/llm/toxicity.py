@@ -125,7 +125,7 @@ def _telling_terms(sample: DataFrame) -> list[str]:
 def _features(terms: Sized, rows: np.ndarray, columns: np.ndarray, uses: np.ndarray, words: np.ndarray) -> SparseRows:
     """Two features per term: how often it occurs, on a log scale, and the root of its uses per hundred words."""
     values = np.column_stack([1 + np.log(uses), np.sqrt(100.0 * uses / words[rows])])
-    places = _FEATURES_PER_TERM * columns[:, None] + np.arange(_FEATURES_PER_TERM)
+    places = _FEATURES_PER_TERM * columns[:, None] + np.arange(_FEATURES_PER_TERM, dtype=columns.dtype)
     shape = len(words), _FEATURES_PER_TERM * len(terms)
     return SparseRows(rows.repeat(_FEATURES_PER_TERM), places.ravel(), values.ravel(), shape)
 
