@@ -12,7 +12,9 @@ from firmlink.operators.skew import lookup
 from firmlink.rules import PASSES
 from firmlink.scratch import materialize
 
+# A street that replaces a match key must be more alike than one that is only shown beside it.
 MIN_STREET_SIMILARITY = 0.92
+MIN_PROPOSAL_SIMILARITY = 0.85
 
 _LOCALITY_KEYS = (PASSES["zip"], PASSES["city"])
 _LOCALITY = (*PASSES["zip"], *PASSES["city"])
@@ -39,6 +41,30 @@ def complete_localities(rows: DataFrame, directory: DataFrame, words: WordLists
     return lookup(placed, best, ["place"]).withColumns(_locality_of_entry()).select(*rows.columns, "entry.range_id")
 
 
+def propose_addresses(rows: DataFrame, directory: DataFrame, words: WordLists = WordLists()) -> DataFrame:
+    """Staged rows with their likeliest directory entry: its `range_id`, `certified_address`, zip, city and state.
+
+    Among the entries of a row's zip or city that hold its house number, the street is compared with as many words of
+    the address as it has. The highest score wins, then the longest street, then the smallest id. The `verdict` is
+    'verified' for an equal street, 'corrected' for a similar one, and otherwise 'not_found' or 'no_number'.
+    """
+    placed = rows.withColumn("place", _place(F.regexp_extract("address_norm", " (.*)", 1)))
+    written = F.expr("substring_index(record.street, ' ', size(split(target.street, ' ')))")
+    score = F.round(jaro_winkler(written, F.col("target.street")), 9)
+    scored = _entries_around(placed, directory, words).withColumn("score", score)
+    entry = F.struct("score", *(f"target.{column}" for column in ("range_id", "street", *_LOCALITY)))
+    best = scored.where(F.col("score") >= MIN_PROPOSAL_SIMILARITY).groupBy("record.place").agg(
+        F.min_by(entry, F.struct(-F.col("score"), -F.length("target.street"), "target.range_id")).alias("entry")
+    )
+    verdict = """CASE WHEN street_num IS NULL THEN 'no_number'
+                      WHEN entry IS NULL THEN 'not_found'
+                      WHEN entry.score = 1 THEN 'verified'
+                      ELSE 'corrected' END AS verdict"""
+    address = "concat(substring_index(address_norm, ' ', 1), ' ', entry.street) AS certified_address"
+    proposed = lookup(placed, best, ["place"]).withColumns(_locality_of_entry())
+    return proposed.selectExpr(*rows.columns, verdict, "entry.range_id", address)
+
+
 def certify_addresses(rows: DataFrame, directory: DataFrame, words: WordLists = WordLists()) -> DataFrame:
     """Staged rows with the directory's street, zip, city and state as their keys, and a `certification`.
 

@@ -1,19 +1,8 @@
 -- Staged rows with the zip, city and state of the postal directory's entry that fits them best.
-WITH staged AS MATERIALIZED ${staged_rows}, entry_keys AS (
-    WITH crm_company AS (
-        SELECT range_id AS company_id, '' AS company_name, street AS address, city, state, zip,
-            '' AS phone_number, '' AS website, '' AS primary_contact
-        FROM postal_directory
-    )
-    FROM ${staged_rows} WHERE source_file IS NULL
-), fits AS (
-    SELECT DISTINCT ON (staged.row_id) staged.row_id, range_id, entry.zip5, entry.city_norm, entry.state_norm
-    FROM staged, entry_keys AS entry JOIN postal_directory ON range_id = entry.row_num
-    WHERE (staged.zip5 = entry.zip5 OR staged.city_norm = entry.city_norm AND staged.state_norm = entry.state_norm)
-        AND try_cast(staged.street_num AS BIGINT) BETWEEN first_number AND last_number
-        AND entry.address_norm <> ''
-        AND starts_with(regexp_extract(staged.address_norm, ' (.*)', 1) || ' ', entry.address_norm || ' ')
-    ORDER BY staged.row_id, length(entry.address_norm) DESC, range_id
+WITH staged AS MATERIALIZED ${staged_rows}, fits AS (
+    SELECT DISTINCT ON (row_id) * FROM ${postal_candidates}
+    WHERE starts_with(written || ' ', street || ' ')
+    ORDER BY row_id, length(street) DESC, range_id
 )
 SELECT
     staged.* REPLACE (

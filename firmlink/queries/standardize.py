@@ -7,7 +7,8 @@ from firmlink.functions import normalize
 from firmlink.functions.display import format_phone
 from firmlink.operators import staging
 from firmlink.operators.checks import require
-from firmlink.operators.postal import certify_addresses
+from firmlink.operators.postal import propose_addresses
+from firmlink.plans.runs import side_jobs
 from firmlink.plans.suite import MASTER_CHECKS, RECORD_CHECKS
 from firmlink.queries.common import staged_keys
 from firmlink.schemas import MATCH_KEYS
@@ -56,23 +57,26 @@ def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master with its nine match keys, checked and published as the view `stage_master`."""
     rows = staging.from_master(read_table(spark, data_dir, "crm_company"))
-    require(staging.as_master(rows), *MASTER_CHECKS)
-    keyed = staging.with_match_keys(rows, read_table(spark, data_dir, "company_name_aliases"))
+    with side_jobs(spark) as start:
+        start(require, staging.as_master(rows), *MASTER_CHECKS)
+        keyed = staging.with_match_keys(rows, read_table(spark, data_dir, "company_name_aliases"))
     return _as_view(staging.as_master(keyed, *MATCH_KEYS), "stage_master")
 
 
 def stage_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list records with their record key and match keys, checked and published as the view `stage_incoming`."""
     rows = staging.from_lists(read_table(spark, data_dir, "purchased_company"))
-    require(staging.as_records(rows), *RECORD_CHECKS)
-    keyed = staging.with_match_keys(rows, read_table(spark, data_dir, "company_name_aliases"))
+    with side_jobs(spark) as start:
+        start(require, staging.as_records(rows), *RECORD_CHECKS)
+        keyed = staging.with_match_keys(rows, read_table(spark, data_dir, "company_name_aliases"))
     return _as_view(staging.as_records(keyed), "stage_incoming")
 
 
 def certified_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every master row and record with its address keys as the postal directory has them, and how it fared."""
-    certified = certify_addresses(staged_keys(spark, data_dir), read_table(spark, data_dir, "postal_directory"))
-    return certified.select("row_id", "address_norm", "street_num", "city_norm", "state_norm", "zip5", "certification")
+    """Every master row and record with its address and locality as the postal directory has them, and how it fared."""
+    proposed = propose_addresses(staged_keys(spark, data_dir), read_table(spark, data_dir, "postal_directory"))
+    finding = ("verdict", "range_id", "certified_address")
+    return proposed.select("row_id", "address_norm", *finding, "zip5", "city_norm", "state_norm")
 
 
 def _per_row(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from firmlink.operators.best_match import verdicts
-from firmlink.operators.postal import certify_addresses, complete_localities
+from firmlink.operators.postal import certify_addresses, complete_localities, propose_addresses
 from firmlink.schemas import POSTAL_SCHEMA
 from firmlink.scratch import materialize, small_frame
 from tests.helpers import company, record, rows_of, staged
@@ -69,3 +69,17 @@ def test_the_longest_fitting_street_wins_and_then_the_smallest_id(spark):
     completed = complete_localities(staged(spark, records=records), small_frame(spark, directory, POSTAL_SCHEMA))
     found = [row[1:] for row in rows_of(completed, "row_id", "range_id", "zip5")]
     assert found == [(8, "7"), (2, "2"), (9, "9"), (1, "1"), (None, "7"), (None, "7")]
+
+
+def test_the_most_similar_street_is_proposed(spark):
+    addresses = ["9b Quary Hollow Ave, Suite 4", "9 Elm Street Floor 2", "9 Oak Rd", "9", "PO Box 7"]
+    records = [record("a", row, "Quill", address, "7", **IN_ALDER) for row, address in enumerate(addresses, start=1)]
+    directory = small_frame(spark, [(range_id, *entry) for range_id, entry in enumerate(DIRECTORY)], POSTAL_SCHEMA)
+    proposed = propose_addresses(staged(spark, records=records), directory)
+    assert rows_of(proposed, "row_id", "verdict", "range_id", "certified_address", "zip5") == [
+        ("a-001", "corrected", 0, "9b quarry hollow ave", "02134"),
+        ("a-002", "verified", 3, "9 elm st", "02134"),
+        ("a-003", "not_found", None, None, "7"),
+        ("a-004", "not_found", None, None, "7"),
+        ("a-005", "no_number", None, None, "7"),
+    ]
