@@ -75,7 +75,7 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, importance: np.ndarray
         return OrdinalModel(known if len(known) else np.zeros(1, np.int64), np.empty(0), weights)
     below = np.cumsum(np.bincount(ranks, importance))[:-1] / importance.sum()
     thresholds = np.log(below / (1 - below))
-    upper_threshold, lower_threshold = np.eye(len(known))[ranks, :-1], np.eye(len(known))[ranks, 1:]
+    above, under = np.eye(len(known))[ranks, :-1], np.eye(len(known))[ranks, 1:]
 
     def bounds(cuts: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chances of each row's own grade or a lower one, and of a lower one."""
@@ -97,17 +97,17 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, importance: np.ndarray
         active = np.union1d(np.flatnonzero(weights), waiting[np.argsort(slopes[waiting])[:_NEW_FEATURES_PER_STEP]])
 
         matrix = features.dense(active)
-        above, under = np.hstack([upper_threshold, -matrix]), np.hstack([lower_threshold, -matrix])
-        scores = up[:, None] * above - low[:, None] * under
         point = np.concatenate([thresholds, weights[active]])
         floor = np.concatenate([np.full(len(thresholds), -np.inf), np.zeros(len(active))])
-        gradient = -importance @ scores + penalty * (floor == 0) + _RIDGE * point
-        hessian = (
-            scores.T * importance @ scores
-            - above.T * (importance * up * (1 - 2 * upper)) @ above
-            + under.T * (importance * low * (1 - 2 * lower)) @ under
-            + _RIDGE * np.eye(len(point))
-        )
+        by_threshold = up * above.T - low * under.T
+        gradient = np.concatenate([-by_threshold @ importance, slopes[active]]) + _RIDGE * point
+        # The Hessian is put together from its blocks, so that the wide matrix of features is copied only once.
+        bend_up, bend_low = up * (1 - 2 * upper), low * (1 - 2 * lower)
+        of_thresholds = by_threshold * importance @ by_threshold.T
+        of_thresholds += np.diag((bend_low * under.T - bend_up * above.T) @ importance)
+        mixed = (bend_up * above.T - bend_low * under.T - (up - low) * by_threshold) * importance @ matrix
+        of_weights = matrix.T * (importance * ((up - low) ** 2 - bend_up + bend_low)) @ matrix
+        hessian = np.block([[of_thresholds, mixed], [mixed.T, of_weights]]) + _RIDGE * np.eye(len(point))
         step, before = _bounded_step(hessian, gradient, floor - point), loss(point, matrix)
         while (after := loss(point + step, matrix)) > before:
             step /= 2
