@@ -1,5 +1,6 @@
 """Starting points that the queries share."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,9 @@ def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(stage(read_inputs(spark, data_dir)))
 
 
-def staged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `staged_rows`, with only the columns that matching needs."""
-    return store(stage(read_inputs(spark, data_dir)).select(*MATCHING_COLUMNS))
+def staged_keys(spark: SparkSession, data_dir: str, columns: Sequence[str] = MATCHING_COLUMNS) -> DataFrame:
+    """Like `staged_rows`, with only some columns: by default those that matching needs."""
+    return store(stage(read_inputs(spark, data_dir)).select(*columns))
 
 
 def staged_master(spark: SparkSession, data_dir: str) -> DataFrame:
