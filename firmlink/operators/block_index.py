@@ -1,11 +1,12 @@
 """An index of staged rows by block, so that a load reads only the stored rows that it could pair with.
 
 The index holds one entry per row and filled key, with all that a pair needs of the row. It is partitioned by the first
-bits of the block's hash and sorted by that hash within. A search prunes the partitions, and for a few blocks
-Parquet's own page index then skips all pages but theirs.
+bits of the block's hash and sorted by that hash within. A search prunes the partitions, and for up to some thousand
+blocks Parquet's own page index then skips all pages but theirs. Its cost then does not depend on the size of the index.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,11 +19,13 @@ from firmlink.operators.skew import lookup
 from firmlink.rules import Key
 from firmlink.scratch import measure
 
-WRITER_OPTIONS = {"partitionBy": "bucket", "parquet.page.row.count.limit": "128"}
+_PAGE_ENTRIES = 128
+WRITER_OPTIONS = {"partitionBy": "bucket", "parquet.page.row.count.limit": str(_PAGE_ENTRIES)}
 
 _MOST_BITS = 16
 _HASH_PREFIX = f"shiftrightunsigned(block, {64 - _MOST_BITS})"
-_MOST_BLOCKS_NAMED = 500
+_BLOCKS_PER_SCAN = 500
+_MOST_BLOCKS_NAMED = 32 * _BLOCKS_PER_SCAN
 # Spark hands Parquet the values of a longer list only as a set, which its page index treats as a range.
 _VALUES_PER_LIST = 10
 
@@ -46,10 +49,11 @@ def in_buckets(entries: DataFrame, count: int) -> DataFrame:
 def rows_near(index: DataFrame, rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """The indexed rows that share a block with any of `rows`, once each."""
     blocks = block_entries(rows, keys).select("block").distinct()
-    few = blocks.selectExpr("block", f"{_HASH_PREFIX} AS prefix").limit(_MOST_BLOCKS_NAMED + 1).collect()
+    few = blocks.selectExpr(f"{_HASH_PREFIX} AS prefix", "block").limit(_MOST_BLOCKS_NAMED + 1).collect()
     if len(few) <= _MOST_BLOCKS_NAMED:
-        named = " OR ".join(is_among("block", some) for some in batched((row.block for row in few), _VALUES_PER_LIST))
-        entries = index.where(f"{_in_bucket_of(few)} AND ({named})" if few else "false")
+        # Neighbouring hashes share a scan, so that each scan has a short filter and buckets of its own.
+        scans = (index.where(_is_one_of(some)) for some in batched(sorted(few), _BLOCKS_PER_SCAN))
+        entries = reduce(DataFrame.union, scans, index.limit(0))
     else:
         wanted = measure(blocks)
         prefixes = wanted.frame.selectExpr(f"{_HASH_PREFIX} AS prefix").distinct().collect()
@@ -60,16 +64,23 @@ def rows_near(index: DataFrame, rows: DataFrame, keys: Sequence[Key]) -> DataFra
 def pays_off(spark: SparkSession, entries: int, rows: int, keys: Sequence[Key]) -> bool:
     """Whether seeking the neighbours of so many rows in an index of this size reads less than a scan of its rows.
 
-    The index holds each row once per key, so it must spare all but that share of its buckets.
+    A block costs a page if it is sought by name, and else a bucket. The index holds each row once per key, so it must
+    spare all but that share of those.
     """
-    blocks = rows * len(keys)
-    return blocks <= _MOST_BLOCKS_NAMED or blocks * len(keys) < 1 << _bits_for(entries, spark)
+    blocks, buckets = rows * len(keys), 1 << _bits_for(entries, spark)
+    units = max(entries // _PAGE_ENTRIES, buckets) if blocks <= _MOST_BLOCKS_NAMED else buckets
+    return blocks <= _BLOCKS_PER_SCAN or blocks * len(keys) < units
 
 
 def _bits_for(entries: int, spark: SparkSession) -> int:
     return min((entries // settings.bucket_entries(spark)).bit_length(), _MOST_BITS)
 
 
+def _is_one_of(blocks: Sequence[Row]) -> str:
+    named = " OR ".join(is_among("block", some) for some in batched((row.block for row in blocks), _VALUES_PER_LIST))
+    return f"{_in_bucket_of(blocks)} AND ({named})"
+
+
 def _in_bucket_of(blocks: Iterable[Row]) -> str:
     buckets = {(1 << _MOST_BITS | block.prefix) >> dropped for block in blocks for dropped in range(_MOST_BITS + 1)}
     return is_among("bucket", buckets)

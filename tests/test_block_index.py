@@ -10,6 +10,7 @@ from firmlink.queries.common import staged_keys
 from firmlink.rules import BLOCKING_KEYS
 from firmlink.sources.warehouse import Warehouse
 from tests.helpers import rows_of, session_with
+from tests.work import recorded
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +36,26 @@ def test_the_rows_near_any_number_of_others(indexed, sought):
     rows, index = indexed
     found = block_index.rows_near(index, rows.where(sought), BLOCKING_KEYS)
     assert rows_of(found) == rows_of(sharing_a_block(rows, rows.where(sought), BLOCKING_KEYS))
+
+
+def test_blocks_too_many_to_name_are_joined(indexed, monkeypatch):
+    monkeypatch.setattr(block_index, "_MOST_BLOCKS_NAMED", 20)
+    rows, index = indexed
+    sought = rows.where("row_num % 3 = 0")
+    found = block_index.rows_near(index, sought, BLOCKING_KEYS)
+    assert rows_of(found) == rows_of(sharing_a_block(rows, sought, BLOCKING_KEYS))
+
+
+def test_over_a_thousand_blocks_cost_about_a_page_each(spark, warehouse, tmp_path):
+    keys, stored, asked = [("phone10",)], 1_000_000, 1250
+    rows = spark.range(stored).selectExpr("id AS row_id", "string(id DIV 2) AS phone10")
+    with warehouse.update() as update:
+        entries = block_index.index_entries(rows, keys, stored)
+        index = update.replace(catalog.BLOCK_INDEX, entries, catalog.layout(catalog.BLOCK_INDEX))
+    sought = spark.range(asked).selectExpr("string(id) AS phone10")
+    with recorded(spark, tmp_path) as work:
+        found = block_index.rows_near(index, sought, keys).collect()
+    assert sorted(row.row_id for row in found) == list(range(2 * asked))
+    assert work.rows_read < 130 * asked
+    assert block_index.pays_off(spark, stored, asked, keys)
+    assert not block_index.pays_off(spark, stored, 8 * asked, keys)
