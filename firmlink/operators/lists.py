@@ -58,6 +58,10 @@ class Lists:
         """The rows that meet the condition although they belong to another list."""
         return self._join(rows, "left_anti", spread_by) if self.names is None else rows.limit(0)
 
+    def rows_outside(self, rows: DataFrame, spread_by: str = "row_num") -> DataFrame:
+        """The rows that belong to another list or to none."""
+        return rows.where(f"({self.condition}) IS NOT TRUE").union(self.rows_between(rows, spread_by))
+
     def numbered(self, name: str, after: int) -> DataFrame:
         """Each `source_file` with its place in byte order, counted on from `after`."""
         if self.names is None:

@@ -22,6 +22,9 @@ ROW_ORDER = ("source_file", "row_num")
 IS_MASTER = "source_file IS NULL"
 IS_RECORD = "source_file IS NOT NULL"
 
+# The name by which a row is matched, once it has been joined to the `canonical_names`.
+MATCH_NAME = "coalesce(canonical_norm, name_norm)"
+
 # Bytes of compressed input.
 _WORTH_A_TASK = 256 * 1024
 _FILLS_A_TASK = 4 * 1024 * 1024
@@ -74,7 +77,7 @@ def stage(inputs: Inputs) -> DataFrame:
 def with_match_keys(rows: DataFrame, aliases: DataFrame, words: WordLists = WordLists()) -> DataFrame:
     """Add the nine match keys to rows in the shared shape. No row is dropped or multiplied."""
     keyed = _use_all_cores(rows).withColumns(_keys_of_fields(words))
-    named = lookup(keyed, _canonical_names(aliases, words), ["name_norm"]).withColumns(_keys_of_keys())
+    named = lookup(keyed, canonical_names(aliases, words), ["name_norm"]).withColumns(_keys_of_keys())
     return named.selectExpr(*rows.columns, *MATCH_KEYS)
 
 
@@ -83,6 +86,14 @@ def normalize_aliases(aliases: DataFrame, words: WordLists = WordLists()) -> Dat
     return aliases.select(*_keys_of_aliases(words.suffixes))
 
 
+def canonical_names(aliases: DataFrame, words: WordLists) -> DataFrame:
+    """One name per alias. Where spellings of an alias disagree, the smallest canonical name wins."""
+    if estimated_bytes(aliases) < _WORTH_A_TASK:
+        aliases = aliases.coalesce(1)
+    by_alias = normalize_aliases(aliases, words).groupBy(F.col("alias_norm").alias("name_norm"))
+    return by_alias.agg(F.min("canonical_norm").alias("canonical_norm"))
+
+
 def as_master(rows: DataFrame, *extra_columns: str) -> DataFrame:
     """The staged master rows under the master's own column names."""
     return rows.where(IS_MASTER).selectExpr(
@@ -122,7 +133,7 @@ def _keys_of_fields(words: WordLists) -> dict[str, Column]:
 @cache
 def _keys_of_keys() -> dict[str, Column]:
     return {
-        "name_match": F.coalesce("canonical_norm", "name_norm"),
+        "name_match": F.expr(MATCH_NAME),
         "street_num": normalize.street_number_key(F.col("address_norm")),
     }
 
@@ -135,14 +146,6 @@ def _keys_of_aliases(suffixes: tuple[str, ...]) -> tuple[Column, Column]:
     )
 
 
-def _canonical_names(aliases: DataFrame, words: WordLists) -> DataFrame:
-    """One name per alias. Where spellings of an alias disagree, the smallest canonical name wins."""
-    if estimated_bytes(aliases) < _WORTH_A_TASK:
-        aliases = aliases.coalesce(1)
-    by_alias = normalize_aliases(aliases, words).groupBy(F.col("alias_norm").alias("name_norm"))
-    return by_alias.agg(F.min("canonical_norm").alias("canonical_norm"))
-
-
 def _use_all_cores(rows: DataFrame) -> DataFrame:
     """Normalizing is heavy on the CPU, so an input that Spark would read in a few tasks is spread out first."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)

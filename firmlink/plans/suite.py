@@ -25,6 +25,8 @@ from firmlink.sources.warehouse import Update, Warehouse
 
 logger = logging.getLogger(__name__)
 
+_ALIASES = "company_name_aliases"
+
 # A row without a name matches nothing, so it would be imported however often it recurs.
 MATCH_KEYS_PRESENT = Check(
     "match_keys_present", "staged_rows", "name_match", "row_id", "coalesce(name_match, '') = ''", counts_rows=True
@@ -47,7 +49,7 @@ INSERT_NAME_CHECK = not_null("insert_set", "company_name", "source_record_key")
 DIMENSION_CHECKS = primary_key("dim_company", "company_id")
 
 SUITE = (
-    *primary_key("company_name_aliases", "alias", "canonical_name"),
+    *primary_key(_ALIASES, "alias", "canonical_name"),
     *(check.within("staged_rows", IS_MASTER) for check in MASTER_CHECKS),
     *(check.within("staged_rows", IS_RECORD) for check in RECORD_CHECKS),
     MATCH_KEYS_PRESENT,
@@ -74,10 +76,10 @@ def run_suite(warehouse: Warehouse, aliases: DataFrame) -> CheckReport:
 def check_all(update: Update, aliases: DataFrame) -> CheckReport:
     """Check every row of a build and store each check's offenders, a folder each."""
     tables = {name: _as_checked(table, update.read(table)) for name, table in _relations(update).items()}
-    return _store_offenders(update, find_offenders(tables | {"company_name_aliases": aliases}, SUITE))
+    return _store_offenders(update, find_offenders(tables | {_ALIASES: aliases}, SUITE))
 
 
-def check_changes(update: Update, aliases: DataFrame) -> CheckReport:
+def check_changes(update: Update, aliases: DataFrame, aliases_changed: bool = False) -> CheckReport:
     """The result of `check_all` for an amended build, from the last offenders and the rows that the update changed."""
     if not update.warehouse.note(_DESCRIBE_PUBLISHED_BUILD):
         return check_all(update, aliases)
@@ -86,7 +88,11 @@ def check_changes(update: Update, aliases: DataFrame) -> CheckReport:
         for name, table in _relations(update).items()
         if (change := update.change(table))
     }
-    return _store_offenders(update, revise_offenders(update.read(catalog.CHECK_FAILURES), changes, SUITE))
+    offenders = revise_offenders(update.read(catalog.CHECK_FAILURES), changes, SUITE)
+    if aliases_changed:
+        of_aliases = find_offenders({_ALIASES: aliases}, SUITE)
+        offenders = offenders.where(F.col("table_name") != _ALIASES).unionByName(of_aliases)
+    return _store_offenders(update, offenders)
 
 
 def write_results(update: Update, report: CheckReport) -> None:
