@@ -9,9 +9,11 @@ import json
 import math
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from pathlib import Path
 
 import regex
+import tokenizers
 
 # Bytes that a byte-level vocabulary spells as themselves. The others take the code points from 256 on, in order.
 _PRINTABLE = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
@@ -24,6 +26,7 @@ _WORD_END = 256
 _SYMBOLS = 512
 _NO_TOKEN = -1
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+_LINE = regex.compile(r"[^\n]*\n?")
 
 
 class Vocabulary:
@@ -41,6 +44,7 @@ class Vocabulary:
             self.spellings[token_id] = spelling
         word_pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._word_or_line_end = regex.compile(word_pattern.replace(r"\s", r"\p{White_Space}") + r"|\n")
+        self._splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(word_pattern + r"|\n"), "removed", True)
         longest_first = sorted(map(regex.escape, self.special_ids), key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
@@ -64,9 +68,7 @@ class Vocabulary:
         """The special tokens, normalized words and line ends of a text, in order."""
         pieces = []
         for place, part in enumerate(self._special.split(lines)):
-            # Each character is lowered on its own, so a capital sigma never takes the final form.
-            lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            pieces += [part] if place % 2 else self._word_or_line_end.findall(lowered)
+            pieces += [part] if place % 2 else self._words(part)
         return pieces
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
@@ -110,6 +112,25 @@ class Vocabulary:
             else:
                 pending += [(depth + 1, *edge) for edge in node.items()]
 
+    def _words(self, lines: str) -> list[str]:
+        """Libraries agree on the characters of Unicode 3.2, but each knows another share of the later ones."""
+        if not (recent := {character for character in set(lines) if unicodedata.ucd_3_2_0.category(character) == "Cn"}):
+            return self._settled_words(lines)
+        words = []
+        for are_settled, run in groupby(_LINE.findall(lines), recent.isdisjoint):
+            words += (self._settled_words if are_settled else self._recent_words)("".join(run))
+        return words
+
+    def _settled_words(self, lines: str) -> list[str]:
+        # Each character is lowered on its own, so a capital sigma never takes the final form.
+        return self._word_or_line_end.findall(unicodedata.normalize("NFC", lines).replace("Σ", "σ").lower())
+
+    def _recent_words(self, lines: str) -> list[str]:
+        """The slower way, by the Unicode tables of the library whose ids must be matched."""
+        composed = tokenizers.normalizers.NFC().normalize_str(lines)
+        lowered = tokenizers.normalizers.Lowercase().normalize_str(composed)
+        return [word for word, _ in self._splitter.pre_tokenize_str(lowered)]
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges of two tokens, latest first, and see that no merge across their border was due earlier."""
         undone = math.inf

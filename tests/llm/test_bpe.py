@@ -3,8 +3,10 @@ import os
 import random
 import re
 import struct
+from itertools import batched
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -35,6 +37,7 @@ def library():
 def test_odd_texts_are_coded_as_the_tokenizers_library_does(spark, vocabulary, library):
     texts = [*ODD_TEXTS, "It's DON'T 'll x'sy !'s 2024 ½²", "a<|endoftext|>b <|ENDOFTEXT|><|startoftext|≯ a</w>"]
     texts += ["\x1c\x1f\x85᠎​﻿", "a" * 50_001, "!" * 3000, prose(1, 60_000), prose(2, 4000).replace(" ", "")]
+    texts += ["a\u0558b old \U0001f600's a\u1ac1\u0316 \u1c89X<|endoftext|>\U00010d50 words"]
     documents = documents_of(spark, [(None, text) for text in texts + texts[:6]])
     expected = in_any_order((text, *library(text)) for text in texts + texts[:6])
     for coded in bpe.round_trip(documents, vocabulary), bpe.decode(bpe.encode(documents, vocabulary), vocabulary):
@@ -65,6 +68,15 @@ def test_every_token_and_glued_tokens_encode_as_in_the_library(vocabulary, libra
     assert dict(vocabulary.encode_words(words)) == {word: library(word)[0] for word in words}
 
 
+def test_every_character_is_split_and_normalized_as_in_the_library(vocabulary):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    characters = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(0x110000))))
+    for some in batched(characters, 2000):
+        lines = "".join(f"a{character}b a{character}\u0316\n" for character in some)
+        words = tokenizer.pre_tokenizer[0].pre_tokenize_str(tokenizer.normalizer.normalize_str(lines))
+        assert [piece for piece in vocabulary.pieces(lines) if piece != "\n"] == [word for word, _ in words]
+
+
 @settings(deadline=None)
 @given(st.sets(st.text("aehé", min_size=1, max_size=25)))
 def test_words_with_shared_prefixes_encode_as_they_do_alone(vocabulary, library, words):
