@@ -6,7 +6,7 @@ siblings and is forgotten. The upper part of a proof travels once per subtree, s
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,7 +104,28 @@ def proofs(manifest: Manifest) -> DataFrame:
 
     A proof has a step per level from the leaf to the root: the node's `place` in its run, from 0, and its `siblings`.
     """
-    return _prove(manifest, manifest.level(_ROWS, 0), "doc_id")
+    return _prove(manifest, manifest.level, manifest.level(_ROWS, 0), "doc_id")
+
+
+def proofs_for(manifest: Manifest, documents: DataFrame) -> DataFrame:
+    """The `proofs` of the ids in `documents` alone. Only the subtrees between those leaves and the root are regrown.
+
+    Null counts as an id, a repeated id counts once and one that the manifest lacks gives no row. Other columns are
+    ignored, and an empty table gives no rows.
+    """
+    layout, identity = manifest.layout, F.struct(F.col("doc_id").cast("string").alias("id")).alias("identity")
+    ids = measure(documents.select(identity).distinct())
+    leaves = manifest.level(_ROWS, 0).select("tree", "position", identity)
+    wanted = store(lookup(leaves, ids, ["identity"], "left_semi", ["position"]).drop("identity"))
+
+    def on_their_paths(tier: str, number: int) -> DataFrame:
+        tree, leaf = ("tree", "position") if tier == _ROWS else ("0L AS tree", "tree")
+        tops = wanted.selectExpr(tree, f"{leaf} DIV {layout.fan_out**number * layout.subtree_nodes} AS top").distinct()
+        nodes = manifest.level(tier, number).withColumn("top", F.expr(f"position DIV {layout.subtree_nodes}"))
+        return lookup(nodes, tops, ["tree", "top"], "left_semi", ["position"]).drop("top")
+
+    proven = _prove(manifest, on_their_paths, on_their_paths(_ROWS, 0), "doc_id")
+    return lookup(proven.select("*", identity), ids, ["identity"], "left_semi", ["leaf", "proof"]).drop("identity")
 
 
 def verify(manifest: Manifest, documents: DataFrame) -> DataFrame:
@@ -117,7 +138,7 @@ def verify(manifest: Manifest, documents: DataFrame) -> DataFrame:
     present = digests.groupBy("present_id").agg(F.min("present").alias("least"), F.max("present").alias("greatest"))
     leaves = manifest.level(_ROWS, 0).join(present.hint("merge"), F.expr("doc_id <=> present_id"), "left")
     leaves = leaves.withColumn("offered", F.expr("IF(least = digest, greatest, least)"))
-    proven = _prove(manifest, leaves, "doc_id", "offered")
+    proven = _prove(manifest, manifest.level, leaves, "doc_id", "offered")
     folded = proven.withColumn("folded_root", F.when(F.isnotnull("offered"), fold(F.col("offered"), F.col("proof"))))
     return folded.withColumn("verified", F.expr("folded_root <=> root")).drop("offered")
 
@@ -171,16 +192,16 @@ def _subtrees(nodes: DataFrame, layout: Layout, *carried: str) -> DataFrame:
     return subtrees
 
 
-def _prove(manifest: Manifest, leaves: DataFrame, *carried: str) -> DataFrame:
-    """Hand the proofs down from the root through all stored levels to the leaves, which may carry columns along."""
+def _prove(manifest: Manifest, level: Callable[[str, int], DataFrame], leaves: DataFrame, *carried: str) -> DataFrame:
+    """Hand the proofs down from the root, through the subtrees of each `level`, to leaves that may carry columns."""
     layout, heights = manifest.layout, manifest.heights
     paths = manifest.level(_SOURCES, heights[_SOURCES]).selectExpr("tree", "position", f"{_NO_STEPS} AS proof")
     for number in reversed(range(0, heights[_SOURCES], layout.stride)):
-        paths = _hand_down(paths, manifest.level(_SOURCES, number), layout).drop("digest")
+        paths = _hand_down(paths, level(_SOURCES, number), layout).drop("digest")
     subroots = manifest.level(_ROWS, heights[_ROWS]).selectExpr("tree", "position", "digest AS subroot")
     paths = subroots.join(paths.selectExpr("position AS tree", "proof").hint("merge"), "tree")
     for number in reversed(range(layout.stride, heights[_ROWS], layout.stride)):
-        paths = _hand_down(paths, manifest.level(_ROWS, number), layout).drop("digest")
+        paths = _hand_down(paths, level(_ROWS, number), layout).drop("digest")
     root = F.lit(manifest.root).cast("string").alias("root")
     proven = _hand_down(paths, leaves, layout, *carried)
     return proven.select(*carried, F.col("digest").alias("leaf"), "subroot", root, "proof")

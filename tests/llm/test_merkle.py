@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmlink.llm import merkle
 from firmlink.scratch import small_frame
 from tests.llm.corpora import ODD_TEXTS, in_any_order, prose, table_rows
+from tests.work import recorded
 
 FIELDS = merkle.Layout().fields
 SIZES = {None: 2, "": 1, "Z": 16, "a": 17, "é": 3, "￿": 4, "\U0001f600": 9, "hot": 300}
@@ -59,8 +60,9 @@ def table(spark, rows):
     return frame.withColumns({name: F.lit("mine") for name in ("digest", "owner", "tree", "present", "root", "a.b")})
 
 
-def proofs_of(manifest):
-    return in_any_order((*row[:4], list(map(tuple, row.proof))) for row in merkle.proofs(manifest).collect())
+def proofs_of(manifest, documents=None):
+    proven = merkle.proofs(manifest) if documents is None else merkle.proofs_for(manifest, documents)
+    return in_any_order((*row[:4], list(map(tuple, row.proof))) for row in proven.collect())
 
 
 @pytest.mark.parametrize(
@@ -74,6 +76,23 @@ def test_proofs_are_those_of_whole_trees_whichever_levels_are_stored(request, tm
     assert stored == list(range(0, stored[-1] + 1, stride)) and fan_out ** stored[-2] < 300 <= fan_out ** stored[-1]
 
 
+def test_the_proofs_of_some_ids_are_those_of_the_whole_tree(no_broadcast_spark, tmp_path):
+    documents, ids = table(no_broadcast_spark, ROWS), [None, ROWS[5][0], 250, 250, 501, 99_999]
+    manifest = merkle.write_manifest(documents, str(tmp_path), merkle.Layout(FIELDS, fan_out=2, stride=3))
+    asked = small_frame(no_broadcast_spark, [(doc_id, 0) for doc_id in ids], "doc_id int, identity int")
+    assert proofs_of(manifest, asked) == in_any_order(row for row in plain_proofs(ROWS, 2) if row[0] in ids)
+    assert proofs_of(manifest, asked.limit(0)) == []
+
+
+def test_the_proof_of_one_id_shuffles_only_the_subtrees_on_its_path(spark, tmp_path):
+    rows = [(number, "hot", "en", 1, "Text") for number in range(20_000)]
+    manifest = merkle.write_manifest(table(spark, rows), f"{tmp_path}/manifest")
+    with recorded(spark, tmp_path) as work:
+        found = proofs_of(manifest, table(spark, rows[12_345:12_346]))
+    assert found == plain_proofs(rows)[12_345:12_346]
+    assert work.rows_shuffled < 3 * manifest.layout.subtree_nodes
+
+
 def test_a_reopened_manifest_shows_changed_missing_doubled_and_added_rows(spark, tmp_path):
     rows = [(number, "ab"[number % 2], "en", 1, "Text") for number in range(40)] + [(None, "a", "en", 0, "")]
     merkle.write_manifest(table(spark, rows), str(tmp_path))
