@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from firmlink import settings
 from firmlink.llm.arrays import ranges, unpack
-from firmlink.llm.vector_blocks import ZONE_MAP, Space, score_bounds, write_blocks
+from firmlink.llm.vector_blocks import ZONE_MAP, Space, around, score_bounds, write_blocks
 from firmlink.operators.ranking import top_per_group, with_position
 from firmlink.scratch import store
 
@@ -132,7 +132,7 @@ class WindowSearch:
         """Per `anchor_id` and window `name`, the rows found: `vec_id`, `score` and `rank`."""
         tile, tasks = ["batch", "shelf"], settings.shuffle_partitions(blocks.sparkSession)
         reads = store(self.reads(anchors, blocks).withColumn("shelf", F.expr(f"block DIV {self.tiling.shelf_blocks}")))
-        wanted = blocks.join(reads.hint("merge"), "block")
+        wanted = blocks.where(around(reads)).join(reads.hint("merge"), "block")
         readers = anchors.join(reads.select(*tile).distinct().hint("merge"), "batch").toDF(*anchors.columns, "shelf")
         # A fixed number of partitions: tiles are few bytes but much work, so Spark must not merge them.
         sides = [side.repartition(tasks, *tile).groupBy(*tile) for side in (readers, wanted)]

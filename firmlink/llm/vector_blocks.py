@@ -14,6 +14,7 @@ from firmlink.scratch import store
 ZONE_MAP = ("low", "high", "first_label", "last_label")
 _BLOCK_SCHEMA = "ids binary, labels binary, vectors binary, low binary, high binary, first_label long, last_label long"
 _CURVE_BITS = 6
+_MOST_STRETCHES = 64
 
 
 @dataclass(frozen=True)
@@ -100,3 +101,14 @@ def write_blocks(rows: DataFrame, order: Sequence[str], space: Space, block_rows
     ordered = rows.repartitionByRange(*order, "vec_id").sortWithinPartitions(*order, "vec_id")
     blocks = ordered.select("vec_id", "label", "vector").mapInArrow(cut, _BLOCK_SCHEMA)
     return store(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def around(wanted: DataFrame) -> str:
+    """SQL for a few stretches of the curve that hold every `block` in a stored table.
+
+    Parquet holds it against its statistics, and so skips the files and row groups that lie between the stretches.
+    """
+    width = wanted.selectExpr(f"nvl(max(block), 0) DIV {_MOST_STRETCHES} + 1").scalar()
+    parts = wanted.select("block", width.alias("width")).groupBy(F.expr("block DIV width"))
+    stretches = sorted(parts.agg(F.min("block"), F.max("block")).collect())
+    return " OR ".join(f"block >= {first} AND block <= {last}" for _, first, last in stretches) or "false"

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from firmlink.llm.hard_negatives import Mining, Tiling, WindowSearch, in_batches, integer_vectors, mine_hard_negatives
 from firmlink.llm.vector_blocks import hilbert_index, score_bounds, write_blocks
 from firmlink.scratch import small_frame
+from tests.helpers import session_with
+from tests.work import recorded
 
 IS_ANCHOR = "vec_id % 5 = 0"
 SMALL_TILES = Tiling(block_rows=8, shelf_blocks=4, batch_anchors=16)
@@ -95,3 +97,16 @@ def test_zone_maps_spare_most_reads_where_vectors_have_few_dimensions(spark):
     blocks = write_blocks(rows, ["curve"], space, tiling.block_rows)
     reads = WindowSearch(space, tiling, False, 5).reads(in_batches(anchors, ["curve"], tiling), blocks).collect()
     assert len(reads) < 0.2 * 100 * blocks.count() and sum(row.anchors for row in reads) < 0.15 * 800 * blocks.count()
+
+
+def test_the_files_of_blocks_that_no_anchor_needs_are_not_read(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tiling = Tiling(block_rows=4)
+    rows, space = integer_vectors(table(session, random_rows(4000, 2)), F.expr("vec_id = 0"), 256)
+    window = F.expr("array(named_struct('name', 0L, 'floor', 64000L, 'ceiling', 67000L))")
+    anchors = rows.where("is_anchor").withColumnRenamed("vec_id", "anchor_id").withColumn("windows", window)
+    blocks = write_blocks(rows, ["curve"], space, tiling.block_rows)
+    found = WindowSearch(space, tiling, False, 5).run(in_batches(anchors, ["curve"], tiling), blocks)
+    with recorded(session, tmp_path) as work:
+        assert len(found.collect()) == 5
+    assert work.rows_read < 0.6 * blocks.count()
