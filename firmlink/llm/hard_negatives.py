@@ -2,7 +2,8 @@
 
 Vectors are scaled to integers, so every score is exact. Candidates lie in blocks along a Hilbert curve. A search first
 holds only the blocks' zone maps against each anchor's score windows, and a block then goes only to the anchors for
-which interval arithmetic cannot rule it out. The result is that of comparing every anchor with every row.
+which interval arithmetic cannot rule it out. Before that, a probe of the most promising blocks narrows the windows: no
+row below those that it finds can be among the first. The result is that of comparing every anchor with every row.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink import settings
-from firmlink.llm.arrays import ranges, unpack
+from firmlink.llm.arrays import lists, offsets_of, ranges, unpack
 from firmlink.llm.vector_blocks import ZONE_MAP, Space, around, score_bounds, write_blocks
 from firmlink.operators.ranking import top_per_group, with_position
 from firmlink.scratch import store
@@ -39,11 +40,15 @@ class Mining:
 
 @dataclass(frozen=True)
 class Tiling:
-    """A task holds at most `batch_anchors` against `shelf_blocks` blocks of `block_rows`. This changes no result."""
+    """A task holds at most `batch_anchors` against `shelf_blocks` blocks of `block_rows`. This changes no result.
+
+    Where the blocks fill more than one task, each batch first probes `probe_blocks` of them.
+    """
 
     block_rows: int = 256
     shelf_blocks: int = 128
     batch_anchors: int = 2048
+    probe_blocks: int = 16
 
 
 def mine_hard_negatives(
@@ -130,6 +135,8 @@ class WindowSearch:
 
     def run(self, anchors: DataFrame, blocks: DataFrame) -> DataFrame:
         """Per `anchor_id` and window `name`, the rows found: `vec_id`, `score` and `rank`."""
+        if blocks.count() > self.tiling.shelf_blocks:
+            anchors = self.narrowed(anchors, blocks)
         tile, tasks = ["batch", "shelf"], settings.shuffle_partitions(blocks.sparkSession)
         reads = store(self.reads(anchors, blocks).withColumn("shelf", F.expr(f"block DIV {self.tiling.shelf_blocks}")))
         wanted = blocks.where(around(reads)).join(reads.hint("merge"), "block")
@@ -140,28 +147,57 @@ class WindowSearch:
         found = sides[0].cogroup(sides[1]).applyInArrow(lambda batch, shelf: self._score(batch, shelf), schema)
         return top_per_group(found, ["anchor_id", "name"], [F.desc("score"), "vec_id"], self.count)
 
+    def narrowed(self, anchors: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Store the anchors with the floor of each window raised to its last row, if a probe of a few blocks fills it.
+
+        A window without a floor, as in the search for positives, lets the zone maps rule out no block of its label.
+        """
+        best_first = [F.desc("promise"), "block"]
+        chosen = store(top_per_group(self.reads(anchors, blocks), ["batch"], best_first, self.tiling.probe_blocks))
+        probes = blocks.where(around(chosen)).join(chosen.hint("merge"), "block")
+        tasks = settings.shuffle_partitions(blocks.sparkSession)
+        batches, shelves = (side.repartition(tasks, "batch").groupBy("batch") for side in (anchors, probes))
+        raised = batches.cogroup(shelves).applyInArrow(lambda batch, shelf: self._probe(batch, shelf), anchors.schema)
+        return store(raised)
+
     def reads(self, anchors: DataFrame, blocks: DataFrame) -> DataFrame:
-        """From the zone maps alone: each `block` that a `batch` must read, and for how many of its `anchors`."""
+        """From the zone maps alone: each `block` that a `batch` must read, and for how many of its `anchors`.
+
+        The block's `promise` is their mean score with the middle of its box.
+        """
         pages, last_batch = blocks.count() // _ZONES_PER_TASK + 1, anchors.agg(F.max("batch")).first()[0] or 0
         tile = (f"explode(sequence(0L, {last_batch}L)) AS batch", f"pmod(xxhash64(block), {pages}) AS page")
-        zones, schema = blocks.selectExpr(*tile, "block", *ZONE_MAP), "batch long, block long, anchors long"
+        zones = blocks.selectExpr(*tile, "block", *ZONE_MAP)
         paged = anchors.withColumn("page", F.expr(f"explode(sequence(0L, {pages - 1}L))"))
         together = paged.groupBy("batch", "page").cogroup(zones.groupBy("batch", "page"))
+        schema = "batch long, block long, anchors long, promise double"
         return together.applyInArrow(lambda batch, page: self._choose(batch, page), schema)
 
     def _choose(self, batch: pa.Table, zones: pa.Table) -> pa.Table:
-        counts = [len(readers) for readers in _Windows(self, batch).readers(zones)] if len(batch) else [0] * len(zones)
-        reads = zones.select(["batch", "block"]).append_column("anchors", pa.array(counts, pa.int64()))
+        counts, promises = np.zeros(len(zones), np.int64), np.zeros(len(zones))
+        vectors = self.space.unpacked(batch["vector"].combine_chunks())
+        middles = sum(self.space.unpacked(zones[name].combine_chunks()) for name in ("low", "high")) / 2
+        for at, readers in enumerate(_Windows(self, batch).readers(zones) if len(batch) else ()):
+            if len(readers):
+                counts[at], promises[at] = len(readers), (vectors @ middles[at])[readers].mean()
+        reads = pa.table({"batch": zones["batch"], "block": zones["block"], "anchors": counts, "promise": promises})
         return reads.take(np.flatnonzero(counts))
 
+    def _probe(self, batch: pa.Table, shelf: pa.Table) -> pa.Table:
+        at = batch.column_names.index("windows")
+        return batch.set_column(at, batch.field(at), self._filled(batch, shelf).as_narrowed().cast(batch[at].type))
+
     def _score(self, batch: pa.Table, shelf: pa.Table) -> pa.Table:
+        return self._filled(batch, shelf).found()
+
+    def _filled(self, batch: pa.Table, shelf: pa.Table) -> "_Windows":
         windows, shelf = _Windows(self, batch), shelf.sort_by("block")
         ids, labels, vectors = (shelf[name].combine_chunks() for name in ("ids", "labels", "vectors"))
         for at, readers in enumerate(windows.readers(shelf)):
             if len(readers):
                 numbers = (unpack(column[at : at + 1])[0].view(np.int64) for column in (ids, labels))
                 windows.offer(readers, *numbers, self.space.unpacked(vectors[at : at + 1]))
-        return windows.found()
+        return windows
 
 
 class _Windows:
@@ -212,6 +248,10 @@ class _Windows:
         self._floors[full], self._last_ids[full] = last_scores, last_ids
         self._best = np.hstack([self._best[:, ~is_touched], rivals[:, ranks <= self._search.count]])
 
+    def as_narrowed(self) -> pa.Array:
+        """Each anchor's windows, with the floors that they have by now."""
+        return lists(offsets_of(self._per_anchor), name=self._names, floor=self._floors, ceiling=self._ceilings)
+
     def found(self) -> pa.Table:
         """The rows kept, with their anchor and window."""
         windows, ids, scores = self._best

@@ -12,7 +12,7 @@ from tests.helpers import session_with
 from tests.work import recorded
 
 IS_ANCHOR = "vec_id % 5 = 0"
-SMALL_TILES = Tiling(block_rows=8, shelf_blocks=4, batch_anchors=16)
+SMALL_TILES = Tiling(block_rows=8, shelf_blocks=4, batch_anchors=16, probe_blocks=3)
 
 
 def random_rows(count, dimensions):
@@ -99,6 +99,24 @@ def test_zone_maps_spare_most_reads_where_vectors_have_few_dimensions(spark):
     assert len(reads) < 0.2 * 100 * blocks.count() and sum(row.anchors for row in reads) < 0.15 * 800 * blocks.count()
 
 
+def test_a_probe_spares_most_reads_of_an_open_window_and_loses_no_row(spark):
+    tiling = Tiling(block_rows=16, batch_anchors=8, probe_blocks=6)
+    of_one_label = [(key, 0, vector) for key, _, vector in random_rows(4000, 3)]
+    rows, space = integer_vectors(table(spark, of_one_label), F.expr(IS_ANCHOR), 256)
+    window = F.expr("array(named_struct('name', 0L, 'floor', -99999L, 'ceiling', 99999L))")
+    anchors = rows.where("is_anchor").withColumnRenamed("vec_id", "anchor_id").withColumn("windows", window)
+    anchors, blocks = in_batches(anchors, ["curve"], tiling), write_blocks(rows, ["curve"], space, tiling.block_rows)
+    search = WindowSearch(space, tiling, True, 5)
+    narrowed = search.narrowed(anchors, blocks)
+    assert search.reads(anchors, blocks).count() == 100 * blocks.count()
+    assert search.reads(narrowed, blocks).count() < 0.2 * 100 * blocks.count()
+
+    vectors = np.floor(256 * np.array([vector for *_, vector in of_one_label]))
+    floors = dict(narrowed.selectExpr("anchor_id + 20", "windows[0].floor").collect())
+    assert len(floors) == 800
+    assert all(floor <= np.sort(np.delete(vectors @ vectors[at], at))[-5] for at, floor in floors.items())
+
+
 def test_the_files_of_blocks_that_no_anchor_needs_are_not_read(spark, tmp_path):
     session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     tiling = Tiling(block_rows=4)
