@@ -2,6 +2,10 @@
 
 import re
 from collections.abc import Collection
+from itertools import batched
+
+# Spark hands Parquet the values of a longer list only as a set, which its page index treats as a range.
+_VALUES_PER_LIST = 10
 
 
 def sql_text(value: str) -> str:
@@ -13,3 +17,8 @@ def is_among(column: str, values: Collection[int] | Collection[str]) -> str:
     """SQL: a column has one of some numbers or texts, of which there may be none."""
     listed = (sql_text(value) if isinstance(value, str) else str(value) for value in sorted(values))
     return f"{column} IN ({', '.join(listed)})" if values else "false"
+
+
+def is_sought(column: str, values: Collection[int] | Collection[str]) -> str:
+    """`is_among`, in the form for which Parquet reads only the pages that may hold one of the values."""
+    return f"({' OR '.join(is_among(column, some) for some in batched(sorted(values), _VALUES_PER_LIST)) or 'false'})"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink import settings
-from firmlink.functions.literals import is_among
+from firmlink.functions.literals import is_among, is_sought
 from firmlink.operators.blocking import block_entries
 from firmlink.operators.skew import lookup
 from firmlink.rules import Key
@@ -26,8 +26,6 @@ _MOST_BITS = 16
 _HASH_PREFIX = f"shiftrightunsigned(block, {64 - _MOST_BITS})"
 _BLOCKS_PER_SCAN = 500
 _MOST_BLOCKS_NAMED = 32 * _BLOCKS_PER_SCAN
-# Spark hands Parquet the values of a longer list only as a set, which its page index treats as a range.
-_VALUES_PER_LIST = 10
 
 
 def index_entries(rows: DataFrame, keys: Sequence[Key], row_count: int) -> DataFrame:
@@ -77,8 +75,7 @@ def _bits_for(entries: int, spark: SparkSession) -> int:
 
 
 def _is_one_of(blocks: Sequence[Row]) -> str:
-    named = " OR ".join(is_among("block", some) for some in batched((row.block for row in blocks), _VALUES_PER_LIST))
-    return f"{_in_bucket_of(blocks)} AND ({named})"
+    return f"{_in_bucket_of(blocks)} AND {is_sought('block', [row.block for row in blocks])}"
 
 
 def _in_bucket_of(blocks: Iterable[Row]) -> str:

@@ -10,11 +10,12 @@ IS_ADDED, IS_REMOVED = "net > 0", "net < 0"
 
 
 class Change(NamedTuple):
-    """A table `before` a write, the rows that the write `added`, and those that it `removed`, if any."""
+    """A table `before` a write, the rows that the write `added`, those that it `removed`, and how many it added."""
 
     before: DataFrame
     added: DataFrame
     removed: DataFrame | None
+    added_rows: int | None = None
 
 
 def difference(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.functions.literals import sql_text
+from firmlink import settings
+from firmlink.functions.literals import is_sought, sql_text
 from firmlink.operators.changes import Change
 from firmlink.operators.skew import lookup
 
@@ -99,8 +100,8 @@ def revise_offenders(earlier: DataFrame, changes: Mapping[str, Change], checks:
     """What `find_offenders` gives after some tables changed, worked out from its `earlier` result and the changes.
 
     Added rows count up and removed rows count down. Only a check that tolerates some occurrences has to look at the
-    stored rows, since a value may have been within its allowance. It reads those in the range of the added values,
-    and unless very many were added, none but a row that one of them repeats is shuffled.
+    stored rows, since a value may have been within its allowance. It seeks a few added values one by one, and reads
+    the range of more. Unless very many were added, none but a row that one of them repeats is shuffled.
     """
     if not changes:
         return earlier
@@ -154,10 +155,17 @@ def _stored_namesakes(changes: Mapping[str, Change], checks: Sequence[Check]) ->
     for number, check in enumerate(probed):
         keys.setdefault(check.table, []).append(f"IF({check.condition}, {check.column}, NULL) AS key_{number}")
     stacked = _stack(changes[table].added.selectExpr(*own) for table, own in keys.items())
-    spans = (f"struct(min(key_{number}), max(key_{number}))" for number in range(len(probed)))
+    few = range(settings.named_records(stacked.sparkSession) + 1)
+    reaches = (
+        f"collect_set(key_{at})" if changes[check.table].added_rows in few else f"struct(min(key_{at}), max(key_{at}))"
+        for at, check in enumerate(probed)
+    )
     in_reach = dict.fromkeys(keys, F.lit(False))
-    for check, (least, greatest) in zip(probed, stacked.selectExpr(*spans).first()):
-        in_reach[check.table] |= F.col(check.column).between(least, greatest)
+    for check, reach in zip(probed, stacked.selectExpr(*reaches).first()):
+        if isinstance(reach, list):
+            in_reach[check.table] |= F.expr(is_sought(check.column, reach))
+        else:
+            in_reach[check.table] |= F.col(check.column).between(*reach)
     stored = _suspects({table: changes[table].before.where(span) for table, span in in_reach.items()}, checks, 1)
     added = _suspects({table: changes[table].added for table in in_reach}, checks, 1)
     return lookup(stored, added, ["check_no", "offender"], "left_semi", spread_by=["offender"])

@@ -93,8 +93,8 @@ def with_new_ids(ordered_verdicts: DataFrame, last_id: int) -> DataFrame:
 
 
 def insert_set(verdicts: DataFrame, last_id: int) -> DataFrame:
-    """The new records among stored verdicts as companies, with ids that follow `last_id` in record order."""
-    return as_companies(numbered_in_order(verdicts.where(IS_NEW), "company_id", after=last_id))
+    """The new ones of stored verdicts as companies with their `row_num`. Ids follow `last_id` in record order."""
+    return as_companies(numbered_in_order(verdicts.where(IS_NEW), "company_id", after=last_id), "row_num")
 
 
 def new_companies(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:

@@ -15,6 +15,7 @@ from firmlink.operators.record_order import RecordRanges
 from firmlink.operators.staging import (
     IS_MASTER,
     IS_RECORD,
+    ROW_ORDER,
     Inputs,
     as_master,
     as_records,
@@ -144,10 +145,11 @@ class Build:
     def from_scratch(self, inputs: Inputs) -> BuildResult:
         """Match all records. Of an earlier build only the audit and the dimension's leftover rows remain."""
         update, write = self.update, self._replace
-        rows = self.stage(side_by_side(inputs), inputs.aliases, write)
+        is_indexed = self.options.index_blocks or update.has(catalog.BLOCK_INDEX)
+        rows = self.stage(side_by_side(inputs), inputs.aliases, write, in_order=is_indexed)
         with side_jobs(rows.sparkSession) as start:
             ends = start(rows.selectExpr(f"nvl(max(row_num) FILTER (WHERE {IS_MASTER}), 0)", "max(source_file)").first)
-            if self.options.index_blocks or update.has(catalog.BLOCK_INDEX):
+            if is_indexed:
                 indexed = rows.select(*pairs.pair_columns(self.keys))
                 start(write, catalog.BLOCK_INDEX, index_entries(indexed, self.keys, update.size(catalog.STAGED_ROWS)))
             verdicts = self._match(rows)
@@ -157,8 +159,11 @@ class Build:
         extent.write(update)
         return self.finish(suite.check_all(update, inputs.aliases))
 
-    def stage(self, rows: DataFrame, aliases: DataFrame, write: Write) -> DataFrame:
-        """Store the rows that take part in the matching, with their match keys, and return them as stored."""
+    def stage(self, rows: DataFrame, aliases: DataFrame, write: Write, in_order: bool = True) -> DataFrame:
+        """Store the rows that take part in the matching, with their match keys, and return them as stored.
+
+        In a file that is written `in_order`, a later load finds a record by reading one page.
+        """
         options = self.options
         rows = with_match_keys(rows, aliases, options.words)
         if options.postal_directory is not None:
@@ -169,6 +174,8 @@ class Build:
             rejected = as_records(rows.where(is_rejected)).select("record_key", *LANDING_COLUMNS)
             write(catalog.QUARANTINE, self.run.stamp(rejected.withColumn("reason", F.lit(BLANK_NAME))))
             rows = rows.where(~is_rejected)
+        if in_order:
+            rows = rows.sortWithinPartitions(*ROW_ORDER)
         return write(catalog.STAGED_ROWS, self.run.stamp(rows)).drop("run_timestamp")
 
     def report_rows(self, described: DataFrame, records: DataFrame) -> DataFrame:
@@ -183,9 +190,9 @@ class Build:
         """Upsert the whole master and the whole insert set, or for a full refresh make them the dimension."""
         companies = self.run.stamp(deliverables.dimension_rows(as_master(rows), inserts))
         if self.options.full_refresh:
-            self.update.replace(catalog.DIMENSION, companies)
+            self._replace(catalog.DIMENSION, companies)
         else:
-            self.update.merge(catalog.DIMENSION, companies, "company_id")
+            self.update.merge(catalog.DIMENSION, companies, "company_id", catalog.layout(catalog.DIMENSION))
 
     def finish(self, checks: CheckReport) -> BuildResult:
         """Store the results of the checks and audit the tables. A strict build that failed keeps only the former."""

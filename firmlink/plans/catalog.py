@@ -34,10 +34,16 @@ WITHDRAWN_LISTS = "withdrawn_lists"
 STAGED_ROWS = "staged_rows"
 BLOCK_INDEX = "block_index"
 
+# A page is the least that a scan reads, and loads seek single rows in these tables.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+
 _LAYOUTS = {
-    DUPLICATE_REPORT: Layout(working_columns=RANKING_COLUMNS),
-    VERDICTS: Layout(working_columns=("row_num",)),
-    SCORED_PAIRS: Layout(working_columns=("row_num",)),
+    STAGED_ROWS: Layout(writer=_SMALL_PAGES),
+    DIMENSION: Layout(writer=_SMALL_PAGES),
+    DUPLICATE_REPORT: Layout(RANKING_COLUMNS, _SMALL_PAGES),
+    VERDICTS: Layout(("row_num",), _SMALL_PAGES),
+    SCORED_PAIRS: Layout(("row_num",), _SMALL_PAGES),
+    INSERT_SET: Layout(("row_num",), _SMALL_PAGES),
     CHECK_FAILURES: Layout(writer={"partitionBy": "check_name"}),
     BLOCK_INDEX: Layout(writer=block_index.WRITER_OPTIONS),
 }

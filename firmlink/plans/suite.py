@@ -84,7 +84,7 @@ def check_changes(update: Update, aliases: DataFrame, aliases_changed: bool = Fa
     if not update.warehouse.note(_DESCRIBE_PUBLISHED_BUILD):
         return check_all(update, aliases)
     changes = {
-        name: Change(*(None if rows is None else _as_checked(table, rows) for rows in change))
+        name: Change(*(None if rows is None else _as_checked(table, rows) for rows in change[:3]), change.added_rows)
         for name, table in _relations(update).items()
         if (change := update.change(table))
     }

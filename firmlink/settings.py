@@ -7,6 +7,7 @@ BROADCAST_BYTES = "spark.firmlink.broadcastBytes"
 BUCKET_ENTRIES = "spark.firmlink.bucketEntries"
 GRAPH_REMAINDER = "spark.firmlink.graphRemainder"
 NAMED_LISTS = "spark.firmlink.namedLists"
+NAMED_RECORDS = "spark.firmlink.namedRecords"
 
 
 def block_limit(spark: SparkSession) -> int:
@@ -29,6 +30,11 @@ def named_lists(spark: SparkSession) -> int:
     return int(spark.conf.get(NAMED_LISTS, "1000"))
 
 
+def named_records(spark: SparkSession) -> int:
+    """Most rows that a job seeks or overwrites one by one. More are handled as stretches."""
+    return int(spark.conf.get(NAMED_RECORDS, "256"))
+
+
 def shortest_split(spark: SparkSession) -> int:
     """The size in bytes up to which Spark never cuts a file into splits."""
     conf = spark._jsparkSession.sessionState().conf()

@@ -229,7 +229,7 @@ class Update:
         *earlier, part = self.tables[table].parts
         before = self.warehouse.read_parts(table, self._before.tables[table])
         removed = part.replaces if earlier else "true"
-        return Change(before, self._written(table), before.where(removed) if removed else None)
+        return Change(before, self._written(table), before.where(removed) if removed else None, part.rows)
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Make `rows` the whole table. Later writes keep the layout."""
@@ -258,11 +258,11 @@ class Update:
         """Replace the rows with an equal key, insert the others and delete nothing. The table is not read for that."""
         return self._add(table, rows, None, key=key)
 
-    def merge(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+    def merge(self, table: str, rows: DataFrame, key: str, layout: Layout = Layout()) -> DataFrame:
         """An upsert that is folded in at once, for `rows` that replace most of the table anyway."""
         if self.has(table):
             rows = rows.unionByName(self.read(table).join(rows.select(key), key, "left_anti"))
-        return self.replace(table, rows)
+        return self.replace(table, rows, layout)
 
     def fold(self, table: str, kept: int, arrange: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the folders after the first `kept` as one. If any is kept, all or none of those must be upserts."""

@@ -40,14 +40,16 @@ def test_offenders_and_their_tally(things):
     assert report.passed == ["not_null:things.id"]
 
 
+@pytest.mark.parametrize("is_few", [True, False], ids=["keys sought", "range read"])
 @pytest.mark.parametrize("seed, removed, added", [(1, 0, 8), (2, 9, 0), (3, 6, 6), (4, 20, 20)])
-def test_revised_offenders_are_those_of_checking_everything_again(spark, seed, removed, added):
+def test_revised_offenders_are_those_of_checking_everything_again(spark, seed, removed, added, is_few):
     def table(rows):
         return small_frame(spark, rows, "id int, code string")
 
     draw = random.Random(seed)
     rows = [(draw.choice([None, *range(16)]), draw.choice([None, "a", "it's", *"BCDEFGH"])) for _ in range(20 + added)]
-    change = Change(table(rows[:20]), table(rows[20:]), table(rows[:removed]) if removed else None)
+    gone = table(rows[:removed]) if removed else None
+    change = Change(table(rows[:20]), table(rows[20:]), gone, added if is_few else None)
     earlier = checks.find_offenders({"things": change.before}, CHECKS)
     revised = checks.revise_offenders(earlier, {"things": change}, CHECKS)
     assert rows_of(revised) == rows_of(checks.find_offenders({"things": table(rows[removed:])}, CHECKS))
