@@ -8,9 +8,10 @@ from firmlink.operators.blocking import is_filled
 from firmlink.operators.contenders import Preference, contending_pairs, highest_first
 from firmlink.operators.counting import Counting, distinct_variants
 from firmlink.operators.deliverables import IS_NEW
-from firmlink.operators.pairs import HAS_NAME, PAIR_IDS, duplicate_pairs
-from firmlink.operators.ranking import first_per_group, top_per_group
+from firmlink.operators.pairs import HAS_NAME, PAIR_IDS, duplicate_pairs, keep_duplicates
+from firmlink.operators.ranking import Columns, first_per_group, top_per_group
 from firmlink.operators.skew import lookup, with_group_size
+from firmlink.operators.small_blocks import both_sides, pair_outside_crowds
 from firmlink.operators.staging import IS_MASTER, IS_RECORD, as_records
 from firmlink.operators.variants import VARIANT
 from firmlink.rules import BLOCKING_KEYS, DEFAULT_RULE, MatchRule, Thresholds, Tier
@@ -50,20 +51,18 @@ def master_duplicates(master_rows: DataFrame, rule: MatchRule = DEFAULT_RULE) ->
 def ambiguous_matches(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """The records that duplicate several master rows, with the number of those, the best and the runner-up.
 
-    Variants are compared once, and of a variant's master rows only the two with the smallest ids can be named.
+    Pairs are listed where blocks are small, and counted by variant where they are crowded.
     """
-    counting, order = Counting.of(rule), [F.expr(highest_first("name_sim")), "company"]
-    records, master = (counting.entries(rows.where(side)).select("row_id", *VARIANT) for side in (IS_RECORD, IS_MASTER))
-    first_two = top_per_group(master, VARIANT, ["row_id"], 2).join(master.groupBy(*VARIANT).count(), list(VARIANT))
-    links = materialize(
-        counting.duplicates(distinct_variants(records), materialize(first_two)).selectExpr(
-            "record.variant", "target.row_id company", "name_sim", "IF(target.rank = 1, sign * target.count, 0) AS rows"
-        )
+    order = [F.expr(highest_first("name_sim")), "company"]
+    named = rows.where(HAS_NAME).select("row_id", "source_file", *rule.compared_columns)
+    sides = both_sides(named.where(IS_RECORD), named.where(IS_MASTER))
+    pairs, crowd = pair_outside_crowds(sides, rule.search_keys, "true")
+    offered = keep_duplicates(pairs, rule).selectExpr(
+        "record.row_id", "target.row_id AS company", "name_sim", "1 AS rank", "1L AS rows"
     )
-    shortlists = top_per_group(links, ["variant"], order, 2).select("variant", "company", "name_sim", "rank")
-    totals = links.groupBy("variant").agg(F.sum("rows").alias("rows"))
-    offered = lookup(records, shortlists.join(totals, "variant"), ["variant"], "inner")
-    # A record has at most two offers from each pass.
+    if crowd is not None:
+        offered = offered.unionByName(_offers_by_variant(crowd, rule, order).select(*offered.columns))
+    # A record has at most the master rows of a small block, and two more offers, from each pass.
     per_record = offered.groupBy(F.col("row_id").alias("record_key")).agg(
         F.expr("sum(rows) FILTER (WHERE rank = 1) AS master_matches"),
         F.sort_array(F.collect_set(F.struct(*order, "name_sim"))).alias("ranked"),
@@ -133,3 +132,21 @@ def discarded_values(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFra
     )
     held = master.unpivot(F.expr("row_num AS company_id"), FILLABLE_KEYS, "key_name", "value")
     return winners.join(held.where("value IS NULL"), ["company_id", "key_name"], "left_semi")
+
+
+def _offers_by_variant(rows: DataFrame, rule: MatchRule, order: Columns) -> DataFrame:
+    """Per record and pass, its first two master rows in `order` with their `rank`, and the signed number of all `rows`.
+
+    Variants are compared once, and of a variant's master rows only the two with the smallest ids can be named.
+    """
+    counting = Counting.of(rule)
+    records, master = (counting.entries(rows.where(side)).select("row_id", *VARIANT) for side in (IS_RECORD, IS_MASTER))
+    first_two = top_per_group(master, VARIANT, ["row_id"], 2).join(master.groupBy(*VARIANT).count(), list(VARIANT))
+    links = materialize(
+        counting.duplicates(distinct_variants(records), materialize(first_two)).selectExpr(
+            "record.variant", "target.row_id company", "name_sim", "IF(target.rank = 1, sign * target.count, 0) AS rows"
+        )
+    )
+    shortlists = top_per_group(links, ["variant"], order, 2).select("variant", "company", "name_sim", "rank")
+    totals = links.groupBy("variant").agg(F.sum("rows").alias("rows"))
+    return lookup(records, shortlists.join(totals, "variant"), ["variant"], "inner")
