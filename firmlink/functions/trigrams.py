@@ -31,6 +31,14 @@ def minhash_bands(text: Column, bands: int, hashes_per_band: int) -> Column:
     return F.arrow_udf(band_keys, "array<bigint>").asNondeterministic()(text)
 
 
+def trigram_parity(text: Column) -> Column:
+    """The number of a text's distinct substrings, and 64 bits of which each substring flips one (Sandes et al. 2020).
+
+    Two texts differ in at least as many substrings as bits.
+    """
+    return F.arrow_udf(_parity_batch, "array<bigint>").asNondeterministic()(text)
+
+
 def _trigram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every substring of every text as a number, with the number of its text."""
     encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -50,6 +58,16 @@ def _similarity_batch(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((distinct_per_pair(one) + distinct_per_pair(other) - in_either) / in_either)
 
 
+def _parity_batch(texts: pa.Array) -> pa.Array:
+    code, owner = _trigram_codes(texts)
+    ordered = np.sort(owner << _CODE_BITS | code)
+    owner, code = np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], 1 << _CODE_BITS)
+    flips = np.uint64(1) << (_scramble(code.astype(np.uint64)) & 63)
+    bits = np.bitwise_xor.reduceat(flips, np.searchsorted(owner, np.arange(len(texts))))
+    both = np.column_stack([np.bincount(owner, minlength=len(texts)), bits.view(np.int64)])
+    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * 2, both.ravel())
+
+
 def _band_batch(texts: pa.Array, bands: int, hashes_per_band: int) -> pa.Array:
     code, owner = _trigram_codes(texts)
     starts = np.searchsorted(owner, np.arange(len(texts)))

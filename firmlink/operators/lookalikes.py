@@ -3,28 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.functions.trigrams import minhash_bands, trigram_similarity
+from firmlink.functions.trigrams import minhash_bands, trigram_parity, trigram_similarity
 from firmlink.operators.blocking import join_blocks
 from firmlink.operators.ranking import first_per_group
 from firmlink.operators.skew import lookup
-from firmlink.scratch import materialize
+from firmlink.scratch import store
 
 # With these bands a pair at the threshold is found with probability 0.977, and one at 0.85 with 0.998.
 MIN_SIMILARITY = 0.8
 _BANDS = 16
 _HASHES_PER_BAND = 7
 
+# Texts that reach the threshold differ in at most this share of their substrings, with a margin for rounding.
+_MOST_DIFFERING = (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) + 1e-9
+_MAY_BE_ALIKE = f"bit_count(record.bits ^ target.bits) <= {_MOST_DIFFERING}D * (record.trigrams + target.trigrams)"
+
 
 def find_lookalikes(records: DataFrame, master_rows: DataFrame) -> DataFrame:
     """Per record, the most similar master company found and its exact trigram similarity. A few may be missed."""
-    record_texts = _with_text(records).select("row_id", "text")
-    master_texts = _with_text(master_rows).groupBy("text").agg(F.min("row_num").alias("company_id"))
-    met = join_blocks(_band_entries(record_texts.select("text").distinct()), _band_entries(master_texts), "true")
-    candidates = met.selectExpr("record.text", "target.text AS master_text", "target.company_id").distinct()
+    record_texts = store(_with_text(records).select("row_id", "text"))
+    sought = _signed(record_texts.select("text").distinct())
+    known = _signed(_with_text(master_rows).groupBy("text").agg(F.min("row_num").alias("company_id")))
+    met = join_blocks(_band_entries(sought), _band_entries(known), _MAY_BE_ALIKE)
+    ids = store(met.selectExpr("record.row_id", "target.row_id AS master_id").distinct())
+    master_texts = known.selectExpr("row_id AS master_id", "text AS master_text", "company_id")
+    candidates = ids.join(master_texts, "master_id").join(sought.select("row_id", "text"), "row_id")
 
     similarity = trigram_similarity(F.col("text"), F.col("master_text"))
     alike = candidates.withColumn("similarity", similarity).where(F.col("similarity") >= MIN_SIMILARITY)
-    closest = first_per_group(alike.drop("master_text"), ["text"], [F.desc("similarity"), "company_id"])
+    closest = first_per_group(alike.drop(*ids.columns, "master_text"), ["text"], [F.desc("similarity"), "company_id"])
     found = lookup(record_texts, closest, ["text"], "inner")
     return found.selectExpr("row_id AS record_key", "company_id", "similarity")
 
@@ -34,6 +41,12 @@ def _with_text(rows: DataFrame) -> DataFrame:
     return described.withColumn("text", F.concat_ws(" ", "name_match", "address_norm"))
 
 
-def _band_entries(texts: DataFrame) -> DataFrame:
-    signed = materialize(texts.withColumn("bands", minhash_bands(F.col("text"), _BANDS, _HASHES_PER_BAND)))
-    return signed.selectExpr(*texts.columns, "text AS row_id", "explode(bands) AS block")
+def _signed(texts: DataFrame) -> DataFrame:
+    """Store distinct texts with their bands, their parity and a number that stands for them in the search."""
+    text = F.col("text")
+    signatures = {"bands": minhash_bands(text, _BANDS, _HASHES_PER_BAND), "parity": trigram_parity(text)}
+    return store(texts.withColumns(signatures).withColumn("row_id", F.monotonically_increasing_id()))
+
+
+def _band_entries(signed: DataFrame) -> DataFrame:
+    return signed.selectExpr("row_id", "parity[0] AS trigrams", "parity[1] AS bits", "explode(bands) AS block")

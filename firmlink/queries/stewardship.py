@@ -7,7 +7,6 @@ from firmlink.operators.best_match import new_records
 from firmlink.operators.lookalikes import find_lookalikes
 from firmlink.operators.staging import IS_MASTER, from_lists, with_match_keys
 from firmlink.queries.common import staged_keys, staged_master
-from firmlink.scratch import materialize
 from firmlink.sources.tables import read_table
 
 
@@ -61,4 +60,4 @@ def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_missed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imported records that read like a master company which the keys or the street number rule missed."""
     rows = staged_keys(spark, data_dir)
-    return find_lookalikes(materialize(new_records(rows)), rows.where(IS_MASTER))
+    return find_lookalikes(new_records(rows), rows.where(IS_MASTER))

@@ -69,3 +69,22 @@ def test_ambiguous_matches_shuffle_a_row_once(session, firms, tmp_path):
     expected = {(f"{name}-{n:03}", 2, 10_000 + n, 1.0, 20_000 + n, 1.0) for name in "ab" for n in range(1, FIRMS + 1)}
     assert found == sorted(expected, key=repr)
     assert work.rows_shuffled < 3 * ROWS
+
+
+def test_lookalikes_do_not_shuffle_a_text_per_band(session, tmp_path):
+    names = {number: hashlib.shake_128(bytes(number)).hexdigest(300) for number in range(1, 301)}
+    records = [record("a", number, name, "7 Elm St") for number, name in names.items()]
+    rows = staged(session, [company(*named) for named in names.items()], records)
+    with recorded(session, tmp_path) as work:
+        found = rows_of(lookalikes.find_lookalikes(rows.where(IS_RECORD), rows.where(IS_MASTER)), "company_id")
+    assert sorted(found) == [(number,) for number in names]
+    assert bytes_shuffled(work) < 6 * 2 * sum(map(len, names.values()))
+
+
+def test_texts_differ_in_at_least_as_many_trigrams_as_parity_bits(spark):
+    draw = random.Random(1)
+    texts = [("".join(draw.choices("ab 1", k=draw.randrange(3, 40))),) for _ in range(200)]
+    signed = small_frame(spark, texts, "text string").select("text", trigrams.trigram_parity(F.col("text"))).collect()
+    sets = [({text[at : at + 3] for at in range(len(text) - 2)}, *parity) for text, parity in signed]
+    assert all(len(own) == size for own, size, _ in sets)
+    assert all(((x ^ y) % 2**64).bit_count() <= len(one ^ other) for one, _, x in sets for other, _, y in sets)
