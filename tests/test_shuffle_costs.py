@@ -88,3 +88,13 @@ def test_texts_differ_in_at_least_as_many_trigrams_as_parity_bits(spark):
     sets = [({text[at : at + 3] for at in range(len(text) - 2)}, *parity) for text, parity in signed]
     assert all(len(own) == size for own, size, _ in sets)
     assert all(((x ^ y) % 2**64).bit_count() <= len(one ^ other) for one, _, x in sets for other, _, y in sets)
+
+
+def test_repeated_pairs_are_found_without_shuffling_every_pair(session, tmp_path):
+    listed = session.range(60_000).selectExpr("string(id DIV 200) AS record_key", "string(id % 200) AS matched_id")
+    odd = [("7", "3"), ("7", "3"), (None, "1"), (None, "2")]
+    listed = listed.union(small_frame(session, odd, "record_key string, matched_id string"))
+    with recorded(session, tmp_path) as work:
+        offenders = checks.find_offenders({"pairs": checks.may_repeat(listed, UNIQUE_PAIRS)}, [UNIQUE_PAIRS])
+        assert rows_of(offenders, "offender", "occurrences") == [("7 / 3", 3), (None, 2)]
+    assert work.rows_shuffled < 1000
