@@ -98,3 +98,17 @@ def test_repeated_pairs_are_found_without_shuffling_every_pair(session, tmp_path
         offenders = checks.find_offenders({"pairs": checks.may_repeat(listed, UNIQUE_PAIRS)}, [UNIQUE_PAIRS])
         assert rows_of(offenders, "offender", "occurrences") == [("7 / 3", 3), (None, 2)]
     assert work.rows_shuffled < 1000
+
+
+def test_duplicate_pairs_shuffle_a_row_once(session, firms, tmp_path):
+    with recorded(session, tmp_path) as work:
+        assert pairs.duplicate_pairs(firms.where(IS_RECORD), firms).count() == 5 * FIRMS
+    assert work.rows_shuffled < 2 * ROWS
+
+
+def test_a_street_number_that_most_rows_share_is_spread_over_tasks(session):
+    rows = staged_firms(session, lambda firm: 1 if firm % 10 else firm)
+    per_task = pairs.duplicate_pairs(rows.where(IS_RECORD), rows).groupBy(F.spark_partition_id()).count()
+    total, largest = per_task.agg(F.sum("count"), F.max("count")).first()
+    assert total == 5 * FIRMS
+    assert largest < total / 2
