@@ -112,3 +112,12 @@ def test_a_street_number_that_most_rows_share_is_spread_over_tasks(session):
     total, largest = per_task.agg(F.sum("count"), F.max("count")).first()
     assert total == 5 * FIRMS
     assert largest < total / 2
+
+
+def test_a_lookup_in_a_large_table_shuffles_each_side_once(session, tmp_path):
+    rows = session.range(20_000).selectExpr("id AS row_id", "greatest(id, 10000) AS place")
+    table = session.range(10_000, 20_000).selectExpr("int(id) AS place", "-id AS entry")
+    with recorded(session, tmp_path) as work:
+        joined = lookup(rows, table, ["place"])
+        assert joined.selectExpr("count_if(entry = -place)", "count(*)").first() == (20_000, 20_000)
+    assert work.rows_shuffled < 31_000
