@@ -121,3 +121,10 @@ def test_a_lookup_in_a_large_table_shuffles_each_side_once(session, tmp_path):
         joined = lookup(rows, table, ["place"])
         assert joined.selectExpr("count_if(entry = -place)", "count(*)").first() == (20_000, 20_000)
     assert work.rows_shuffled < 31_000
+
+
+def test_stored_tables_are_compressed_with_zstandard(firms, warehouse):
+    warehouse.replace("companies", firms)
+    (folder,) = warehouse.folders("companies")
+    files = [pq.read_metadata(file) for file in Path(folder).glob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
