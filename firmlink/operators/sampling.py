@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.operators.blocking import found_first
@@ -12,15 +12,17 @@ from firmlink.operators.labels import PAIR, compare_named_pairs, shares_any, wit
 from firmlink.operators.pairs import with_scores
 from firmlink.operators.ranking import top_per_group
 from firmlink.operators.skew import lookup
-from firmlink.operators.staging import IS_MASTER, IS_RECORD
+from firmlink.operators.small_blocks import both_sides, pair_outside_crowds
+from firmlink.operators.staging import IS_MASTER, IS_RECORD, ROW_ORDER
 from firmlink.rules import BLOCKING_KEYS, SAME_STREET_KEYS, MatchRule, Tier
-from firmlink.scratch import materialize, measure
+from firmlink.scratch import materialize, measure, store
 
 BAND_LIMITS = (0.70, 0.80, 0.85, 0.95)
 PAIRS_PER_BAND = 50
 
 _BAND = " + ".join(f"int(name_sim >= {limit}D)" for limit in BAND_LIMITS)
 _OVERSAMPLING = 100
+_ANY_NAME = MatchRule((Tier(BLOCKING_KEYS),))
 
 
 def review_sample(rows: DataFrame, reviews: DataFrame, per_band: int = PAIRS_PER_BAND, seed: int = 0) -> DataFrame:
@@ -31,37 +33,56 @@ def review_sample(rows: DataFrame, reviews: DataFrame, per_band: int = PAIRS_PER
     is then drawn from those.
     """
     reviewed = with_record_key(reviews).select(*PAIR).distinct()
-    counting = Counting.of(MatchRule((Tier(BLOCKING_KEYS),)))
-    records, master = (counting.entries(rows.where(side)) for side in (IS_RECORD, IS_MASTER))
-    scored = with_scores(counting.candidates(distinct_variants(records), distinct_variants(master), "true"))
-    links = materialize(
-        scored.selectExpr(
-            "record.variant",
-            "target.variant AS master_variant",
-            "sign * record.copies * target.copies AS pairs",
-            "name_sim",
-            f"{_BAND} AS band",
-        )
-    )
+    keyed = rows.select("row_id", *ROW_ORDER, *_ANY_NAME.compared_columns)
+    sides = both_sides(keyed.where(IS_RECORD), keyed.where(IS_MASTER))
+    pairs, crowd = pair_outside_crowds(sides, SAME_STREET_KEYS, "true")
+    ids = ("record.row_id AS record_key", "target.row_num AS company_id")
+    listed = store(with_scores(pairs).selectExpr(*ids, "name_sim", f"{_BAND} AS band"))
     seen = compare_named_pairs(reviewed, rows).where(shares_any(SAME_STREET_KEYS)).selectExpr(_BAND, "-1L")
-    counted = dict(links.select("band", "pairs").union(seen).groupBy("band").sum("pairs").collect())
+    counts = listed.selectExpr("band", "1L AS pairs").union(seen)
+    if crowd is not None:
+        records, master, links = _linked_variants(crowd)
+        counts = counts.union(links.select("band", "pairs"))
+    counted = dict(counts.groupBy("band").sum("pairs").collect())
     sizes = {band: counted.get(band, 0) for band in range(len(BAND_LIMITS) + 1)}
 
     expected = _OVERSAMPLING * per_band
     while True:
         lots = {band: max(size // expected, 1) for band, size in sizes.items()}
-        formed = _pairs_within_lots(records, master, links, lots, seed).join(reviewed, list(PAIR), "left_anti")
+        formed = listed.where(_lot("record_key", lots, seed) == _lot("string(company_id)", lots, seed))
+        if crowd is not None:
+            formed = formed.union(_pairs_within_lots(records, master, links, lots, seed))
+        formed = formed.join(reviewed, list(PAIR), "left_anti")
         drawn = measure(top_per_group(formed, ["band"], [F.xxhash64(F.lit(seed), *PAIR), *PAIR], per_band))
         if drawn.rows >= sum(min(size, per_band) for size in sizes.values()) or max(lots.values()) == 1:
             return drawn.frame.selectExpr(*PAIR, "name_sim", "band", f"{_by_band(sizes)} AS band_pairs")
         expected *= 10
 
 
+def _linked_variants(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The entries of the records and of the master, and the links of their variants with signed numbers of `pairs`."""
+    counting = Counting.of(_ANY_NAME)
+    records, master = (counting.entries(rows.where(side)) for side in (IS_RECORD, IS_MASTER))
+    scored = with_scores(counting.candidates(distinct_variants(records), distinct_variants(master), "true"))
+    links = scored.selectExpr(
+        "record.variant",
+        "target.variant AS master_variant",
+        "sign * record.copies * target.copies AS pairs",
+        "name_sim",
+        f"{_BAND} AS band",
+    )
+    return records, master, materialize(links)
+
+
+def _lot(row_id: str, lots: Mapping[int, int], seed: int) -> Column:
+    return F.expr(f"pmod(xxhash64({seed}, {row_id}), {_by_band(lots)})")
+
+
 def _pairs_within_lots(
     records: DataFrame, master: DataFrame, links: DataFrame, lots: Mapping[int, int], seed: int
 ) -> DataFrame:
     """Each pair of a lot once: under the first single key that it shares."""
-    lot = F.expr(f"pmod(xxhash64({seed}, row_id), {_by_band(lots)})")
+    lot = _lot("row_id", lots, seed)
     has_single_key = f"variant.pass_no < {len(BLOCKING_KEYS)}"
     records, master, links = (rows.where(has_single_key) for rows in (records, master, links))
     keys = F.struct("pass_no", *dict.fromkeys(chain(*SAME_STREET_KEYS)))

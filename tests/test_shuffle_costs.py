@@ -128,3 +128,20 @@ def test_stored_tables_are_compressed_with_zstandard(firms, warehouse):
     (folder,) = warehouse.folders("companies")
     files = [pq.read_metadata(file) for file in Path(folder).glob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_review_sample_shuffles_a_row_once(session, firms, tmp_path):
+    with recorded(session, tmp_path) as work:
+        drawn = sampling.review_sample(firms, small_frame(session, [], REVIEW_SCHEMA))
+        assert rows_of(drawn, "band", "band_pairs") == [(4, 4 * FIRMS)] * 50
+    assert work.rows_shuffled < 3 * ROWS
+
+
+def test_a_review_sample_does_not_depend_on_which_blocks_are_crowded(spark, crowded_spark):
+    def drawn(session):
+        places = [(number, "Willow Works", f"{1 if number < 30 else number // 2} Elm St") for number in range(1, 200)]
+        rows = staged(session, [company(*place) for place in places], [record("a", *place) for place in places])
+        return rows_of(sampling.review_sample(rows, small_frame(session, [], REVIEW_SCHEMA), per_band=3))
+
+    assert len(sample := drawn(spark)) == 3
+    assert drawn(crowded_spark) == sample
