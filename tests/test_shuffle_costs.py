@@ -130,6 +130,19 @@ def test_stored_tables_are_compressed_with_zstandard(firms, warehouse):
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
 
 
+def test_reviews_overrule_pairs_with_one_shuffle_of_them(session, firms, tmp_path):
+    records, master = firms.where(IS_RECORD), firms.where(IS_MASTER)
+    described = pairs.describe_pairs(pairs.duplicate_pairs(records, firms)).withColumn("confirmed", F.lit(False))
+    further_ids = F.expr("explode(transform(sequence(0, 19), n -> concat(matched_id, repeat('x', n))))")
+    many = materialize(described.withColumn("matched_id", further_ids))
+    reviews = session.range(1, FIRMS + 1).selectExpr(
+        "id review_id", "'a' source_file", "id row_num", "id + 10000 company_id", "false is_same", "now() reviewed_at"
+    )
+    with recorded(session, tmp_path) as work:
+        assert overrule(many, reviews, records, master, DEFAULT_RULE).count() == 99 * FIRMS
+    assert work.rows_shuffled < 150 * FIRMS
+
+
 def test_a_review_sample_shuffles_a_row_once(session, firms, tmp_path):
     with recorded(session, tmp_path) as work:
         drawn = sampling.review_sample(firms, small_frame(session, [], REVIEW_SCHEMA))
