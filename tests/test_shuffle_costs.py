@@ -143,6 +143,20 @@ def test_reviews_overrule_pairs_with_one_shuffle_of_them(session, firms, tmp_pat
     assert work.rows_shuffled < 150 * FIRMS
 
 
+def test_explanations_do_not_shuffle_the_stored_pairs(spark, tmp_path):
+    session = session_with(spark, {settings.BROADCAST_BYTES: 2000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    questions = session.range(100, 200).selectExpr("'spring list' AS source_file", "id AS row_num", "id AS company_id")
+    verdicts = session.range(100, 200).selectExpr("concat('spring list-', id) AS record_key", "'new' AS status")
+    scored = verdicts.selectExpr("record_key", "explode(sequence(0, 499)) AS id").selectExpr(
+        *("record_key", "'crm' AS matched_side", "string(id) AS matched_id", "0.5D AS name_sim", "0.5D AS addr_sim"),
+        *("true AS street_match", "string(NULL) AS match_class"),
+    )
+    with recorded(session, tmp_path) as work:
+        answers = explaining.explain_decisions(questions, questions, verdicts, scored)
+        assert rows_of(answers, "reason", "compared") == [("name", 500)] * 100
+    assert work.rows_shuffled < 5000
+
+
 def test_a_review_sample_shuffles_a_row_once(session, firms, tmp_path):
     with recorded(session, tmp_path) as work:
         drawn = sampling.review_sample(firms, small_frame(session, [], REVIEW_SCHEMA))
