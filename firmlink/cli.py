@@ -212,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     for load in (_load_next, _load_all, _reload, _reset):
         command(load, *built, dropped)
     stream = command(_stream, *built, dropped)
-    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--files-per-batch", type=int, help="by default a batch takes all files that are waiting")
     stream.add_argument("--reclaim", action="store_true", help="remove the folders that this run wrote and superseded")
     command(_withdraw, stored, aliased).add_argument("list", help="the list's name, without '.csv'")
     command(_reconcile, stored, dropped, written)

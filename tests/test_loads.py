@@ -246,3 +246,16 @@ def test_the_history_keeps_the_last_twelve_runs(spark, warehouse):
         with warehouse.update() as update:
             runs.append_history(update, small_frame(spark, [(number,) for number in numbers], "run_seq bigint"))
     assert sorted(entry[0] for entry in history(warehouse)) == list(range(3, 15))
+
+
+def test_a_backlog_of_files_is_published_once(site, warehouse):
+    for number in range(1001):
+        site.drop(f"list{number:04}", "Quill" if number % 500 == 0 else "???")
+    site.run("stream")
+    assert len(history(warehouse)) == 1
+    found = matches(warehouse)
+    assert len(found) == 1001
+    assert {key: match for key, match in found.items() if match} == {
+        "list0500-001": "list0000-001",
+        "list1000-001": "list0000-001",
+    }
