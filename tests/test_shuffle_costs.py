@@ -157,6 +157,15 @@ def test_explanations_do_not_shuffle_the_stored_pairs(spark, tmp_path):
     assert work.rows_shuffled < 5000
 
 
+def test_neighbours_of_many_rows_are_found_without_a_wide_shuffle_per_key(session, firms, tmp_path):
+    notes = F.concat(*(F.sha2(F.concat("row_id", F.lit(f" {part}")), 512) for part in range(16)))
+    wide = materialize(firms.withColumn("notes", notes))
+    with recorded(session, tmp_path) as work:
+        near = blocking.sharing_a_block(wide, firms.where("row_num <= 300"), DEFAULT_RULE.search_keys).collect()
+    assert sorted(row.row_num % 10_000 for row in near) == sorted([*range(1, 301)] * 4)
+    assert bytes_shuffled(work) < 1.5 * 2048 * ROWS
+
+
 def test_a_review_sample_shuffles_a_row_once(session, firms, tmp_path):
     with recorded(session, tmp_path) as work:
         drawn = sampling.review_sample(firms, small_frame(session, [], REVIEW_SCHEMA))
