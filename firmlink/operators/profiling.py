@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,10 +11,11 @@ from pyspark.sql import functions as F
 from firmlink.functions.display import source_label
 from firmlink.functions.normalize import blank_to_null
 from firmlink.operators.blocking import agree_on, is_filled
-from firmlink.operators.copies import group_copies, link_variants_of, pair_groups
+from firmlink.operators.copies import duplicates_outside_crowds, group_copies, link_variants_of, pair_groups
 from firmlink.operators.counting import Counting, key_sets
 from firmlink.operators.pairs import MATCHED_SIDE, with_scores
 from firmlink.operators.ranking import top_per_group
+from firmlink.operators.skew import Spread
 from firmlink.operators.staging import IS_MASTER, IS_RECORD
 from firmlink.rules import BLOCKING_KEYS, DEFAULT_RULE, PASSES, SAME_STREET_KEYS
 from firmlink.scratch import materialize, small_frame
@@ -91,7 +94,8 @@ def pass_yield(rows: DataFrame) -> DataFrame:
     """
     groups = group_copies(rows)
     zeros = small_frame(rows.sparkSession, [(_ALL_PASSES, 0, 0)], "passes int, candidates bigint, duplicates bigint")
-    counts = _candidates_per_block(groups).unionByName(_duplicates_per_set(groups)).unionByName(zeros)
+    candidates = (_candidates_per_block(groups, first) for first in range(len(PASSES)))
+    counts = reduce(DataFrame.unionByName, [*candidates, _duplicates_per_set(groups), zeros])
     per_set = counts.groupBy("passes").agg(*(F.sum(name).alias(name) for name in ("candidates", "duplicates")))
 
     named = per_set.select("*", F.posexplode(F.lit(list(PASSES))).alias("bit", "pass_name"))
@@ -136,24 +140,46 @@ def score_quantiles(rows: DataFrame, levels: Sequence[int] = PERCENT_LEVELS) ->
     return ranked.where("so_far >= place").groupBy(*series, "percent_level", "pairs").agg(F.min("score").alias("score"))
 
 
-def _candidates_per_block(groups: DataFrame) -> DataFrame:
-    """For every set of `passes` and every block of rows that agree on all of them, the pairs in that block."""
-    filled = _bit_mask(map(is_filled, BLOCKING_KEYS))
-    sets = groups.withColumn("passes", F.expr(f"explode(sequence(1, {_ALL_PASSES}))"))
+def _candidates_per_block(groups: DataFrame, first: int) -> DataFrame:
+    """For every set of `passes` that starts at `first` and every block of rows that agree on all of them, its pairs.
+
+    All these blocks lie within those of the first pass, so rows are dealt by its key once and counted in their task.
+    The rows of a value too common for one task are counted where they are, and only their counts are shuffled.
+    """
+    key, *later = BLOCKING_KEYS[first:]
+    rows = groups.where(is_filled(key)).selectExpr(*key, *chain(*later), f"{IS_MASTER} AS is_master", "copies")
+    filled = f"shiftleft({_bit_mask(map(is_filled, (key, *later)))}, {first})"
+    sets = F.expr(f"explode(sequence({1 << first}, {_ALL_PASSES}, {2 << first}))")
     block = [
         F.expr(f"IF(getbit(passes, {bit}) = 1, {column}, NULL)")
-        for bit, key in enumerate(BLOCKING_KEYS)
-        for column in key
+        for bit, other in enumerate(later, start=first + 1)
+        for column in other
     ]
-    per_block = sets.where(f"passes & ({filled}) = passes").groupBy("passes", *block)
-    sizes = per_block.agg(
-        F.expr(f"sum(IF({IS_MASTER}, copies, 0)) AS master_rows"), F.expr(f"sum(IF({IS_RECORD}, copies, 0)) AS records")
-    )
-    return sizes.selectExpr("passes", f"{_BLOCK_PAIRS} AS candidates", "0L AS duplicates")
+
+    def sizes(some: DataFrame) -> DataFrame:
+        per_block = some.withColumn("passes", sets).where(f"passes & {filled} = passes").groupBy(*key, "passes", *block)
+        return per_block.agg(
+            F.expr("sum(IF(is_master, copies, 0)) AS master_rows"), F.expr("sum(IF(is_master, 0, copies)) AS records")
+        )
+
+    parts = [rows]
+    if later:
+        spread = Spread.of(rows, key)
+        parts = [rows.where(spread.is_common), rows.where(f"NOT ({spread.is_common})").repartition(spread.tasks, *key)]
+    counted = reduce(DataFrame.union, map(sizes, parts))
+    return counted.selectExpr("passes", f"{_BLOCK_PAIRS} AS candidates", "0L AS duplicates")
 
 
 def _duplicates_per_set(groups: DataFrame) -> DataFrame:
-    """Signed counts that add up to the duplicate pairs which agree on exactly a set of `passes`.
+    """Signed counts that add up to the duplicate pairs which agree on exactly a set of `passes`."""
+    pairs, crowd = duplicates_outside_crowds(groups)
+    agreed = _bit_mask(map(agree_on, BLOCKING_KEYS))
+    listed = pairs.selectExpr(f"{agreed} AS passes", "0L AS candidates", "pairs AS duplicates")
+    return listed if crowd is None else listed.union(_duplicates_by_variant(crowd))
+
+
+def _duplicates_by_variant(groups: DataFrame) -> DataFrame:
+    """Like `_duplicates_per_set`, for groups whose pairs are too many to list.
 
     Pairs that need no address are counted for each set that they agree on at least. Such a count goes to the subsets
     with alternating signs. The other pairs are formed, and say for themselves what they agree on.

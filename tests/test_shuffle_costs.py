@@ -181,3 +181,10 @@ def test_a_review_sample_does_not_depend_on_which_blocks_are_crowded(spark, crow
 
     assert len(sample := drawn(spark)) == 3
     assert drawn(crowded_spark) == sample
+
+
+def test_pass_yield_does_not_shuffle_a_row_per_set_of_passes(session, firms, tmp_path):
+    with recorded(session, tmp_path) as work:
+        found = rows_of(profiling.pass_yield(firms))
+    assert found == [(name, 5 * FIRMS, 0, 5 * FIRMS, 0) for name in ("city", "domain", "phone", "zip")]
+    assert work.rows_shuffled < 5 * ROWS
