@@ -188,3 +188,10 @@ def test_pass_yield_does_not_shuffle_a_row_per_set_of_passes(session, firms, tmp
         found = rows_of(profiling.pass_yield(firms))
     assert found == [(name, 5 * FIRMS, 0, 5 * FIRMS, 0) for name in ("city", "domain", "phone", "zip")]
     assert work.rows_shuffled < 5 * ROWS
+
+
+def test_a_cluster_review_lists_the_pairs_of_small_blocks(session, firms, tmp_path):
+    with recorded(session, tmp_path) as work:
+        found = rows_of(clusters.clusters_to_review(firms), "cluster_size", "master_rows", "duplicate_pairs")
+    assert found == [(4, 2, 5)] * FIRMS
+    assert not any("variant#" in plan for plan in work.plans)
