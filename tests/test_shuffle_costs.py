@@ -195,3 +195,10 @@ def test_a_cluster_review_lists_the_pairs_of_small_blocks(session, firms, tmp_pa
         found = rows_of(clusters.clusters_to_review(firms), "cluster_size", "master_rows", "duplicate_pairs")
     assert found == [(4, 2, 5)] * FIRMS
     assert not any("variant#" in plan for plan in work.plans)
+
+
+def test_best_matches_shuffle_a_row_once(session, firms, tmp_path):
+    with recorded(session, tmp_path) as work:
+        found = rows_of(best_matches(firms.where(IS_RECORD), firms), "matched_id")
+    assert found == [(str(10_000 + firm),) for firm in range(1, FIRMS + 1) for _ in "ab"]
+    assert work.rows_shuffled < 3 * ROWS
