@@ -15,7 +15,7 @@ from firmlink.operators.small_blocks import both_sides, pair_outside_crowds
 from firmlink.operators.staging import IS_MASTER, IS_RECORD, as_records
 from firmlink.operators.variants import VARIANT
 from firmlink.rules import BLOCKING_KEYS, DEFAULT_RULE, MatchRule, Thresholds, Tier
-from firmlink.scratch import materialize
+from firmlink.scratch import materialize, store
 
 NEAR_MISS_NAME = 0.75
 FILLABLE_KEYS = ("zip5", "phone10", "web_domain")
@@ -81,7 +81,7 @@ def near_misses(rows: DataFrame, min_name: float = NEAR_MISS_NAME) -> DataFrame:
     """For each new record, its closest candidate at the same street number, and which score fell short."""
     lenient = MatchRule((Tier(BLOCKING_KEYS, min_name),))
     scores = ("name_sim", "addr_sim")
-    pairs = contending_pairs(materialize(new_records(rows)), rows, lenient, Preference(scores, master_first=False))
+    pairs = contending_pairs(store(new_records(rows)), rows, lenient, Preference(scores, master_first=False))
     order = [*(F.expr(highest_first(score)) for score in scores), "matched_id"]
     closest = first_per_group(pairs.selectExpr(*PAIR_IDS, *scores), ["record_key"], order)
     name_was_enough = F.col("name_sim") >= Thresholds().tier1_name
