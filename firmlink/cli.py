@@ -137,7 +137,7 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the published tables, their headline numbers and the queue as JSON Lines."""
-    _list_folders(export_report(Warehouse(spark, options.warehouse), options.to, options.drop_folder))
+    _list_folders(export_report(Warehouse(spark, options.warehouse), options.to, options.drop_folder, options.gzip))
 
 
 def _export_tables(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -232,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     export = command(_export, stored)
     export.add_argument("--to", required=True, help="folder of the export")
     export.add_argument("--drop-folder", help="also export the queue of this folder")
+    export.add_argument("--gzip", action="store_true", help="compress the files")
     command(_table, stored).add_argument("name")
     command(_search, stored).add_argument("text")
     command(_compact, stored)
