@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmlink.operators import deliverables
 from firmlink.operators.checks import ChecksFailed, primary_key, require
+from firmlink.operators.skew import without_keys_of
 from firmlink.operators.staging import IS_MASTER
 from firmlink.operators.versions import apply_versions, latest_versions
 from firmlink.plans import catalog, loads, suite, upkeep
@@ -76,7 +77,7 @@ def rows_added_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build without the list that sorts last, import that list on top, and return the companies that it added."""
     warehouse = new_warehouse(spark)
     before = _build_in_two_loads(warehouse, data_dir).tables[catalog.DIMENSION]
-    return dimension(warehouse).join(before, "company_id", "left_anti")
+    return without_keys_of(dimension(warehouse), before, "company_id")
 
 
 def import_with_postal_directory(spark: SparkSession, data_dir: str) -> DataFrame:
