@@ -8,11 +8,13 @@ from firmlink.operators.best_match import verdicts
 from firmlink.operators.copies import duplicates_outside_crowds, group_copies, link_variants_of
 from firmlink.operators.counting import Counting
 from firmlink.operators.graph import connected_components, follow_chains
-from firmlink.operators.ranking import sort_rows, with_position
+from firmlink.operators.ranking import sort_rows
+from firmlink.operators.record_order import RecordRanges, numbered_in_order
 from firmlink.operators.skew import lookup
 from firmlink.operators.staging import IS_MASTER, IS_RECORD, ROW_ORDER, as_records
 from firmlink.operators.variants import VARIANT, commonest_variants, link_variants, search_small_blocks
 from firmlink.rules import DEFAULT_RULE, MatchRule
+from firmlink.schemas import LANDING_COLUMNS
 from firmlink.scratch import materialize, store
 
 
@@ -62,8 +64,10 @@ def with_clusters(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
 
 def clustered_insert_set(rows: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """One company for each cluster without a master row, made from the cluster's first record."""
-    survivors = as_records(with_clusters(rows, rule).where("row_id = cluster_id"))
-    numbered = with_position(survivors, ROW_ORDER, "company_id", after=deliverables.highest_master_id(rows))
+    sizes = with_clusters(rows, rule).where(f"{IS_RECORD} AND row_id = cluster_id").select(*ROW_ORDER, "cluster_size")
+    records = as_records(rows).select("record_key", *LANDING_COLUMNS)
+    survivors = store(RecordRanges.of(records).sort_with_least(records, sizes).where("cluster_size IS NOT NULL"))
+    numbered = numbered_in_order(survivors, "company_id", after=deliverables.highest_master_id(rows))
     return deliverables.as_companies(numbered, "cluster_size")
 
 
