@@ -28,7 +28,7 @@ def keep_verdicts(
     A batch is matched with the rows in its blocks only. More targets can only improve a best match, so each
     of those rows keeps the better of its stored match and the one found now.
     """
-    kept = ("row_id", *ROW_ORDER, "company_name", *rule.compared_columns)
+    kept = _matched_columns(rule)
 
     def apply(update: Update, batch: DataFrame) -> None:
         known = master_rows.select(*kept)
@@ -52,8 +52,8 @@ def screen_against_master(
     """Append one row per record to `SCREEN_ANSWERS`: whether the master holds the company, and under which id."""
 
     def apply(update: Update, batch: DataFrame) -> None:
-        added = materialize(with_match_keys(from_lists(batch), aliases))
-        nearby = materialize(sharing_a_block(master_rows, added, rule.search_keys))
+        added = store(with_match_keys(from_lists(batch), aliases).select(*_matched_columns(rule)))
+        nearby = store(sharing_a_block(master_rows.select(*added.columns), added, rule.search_keys))
         answers = with_status(as_records(added), best_matches(added, nearby, rule)).selectExpr(
             "record_key", "matched_id IS NOT NULL AS is_known", "bigint(matched_id) AS company_id", "name_sim"
         )
@@ -76,3 +76,7 @@ def check_keys(records: DataFrame, aliases: DataFrame, warehouse: Warehouse) ->
         update.replace(KEY_TALLY, totals.withColumn("passed", F.expr("blank_names = 0")))
 
     drain_once(records, warehouse, "key-checks", apply)
+
+
+def _matched_columns(rule: MatchRule) -> tuple[str, ...]:
+    return ("row_id", *ROW_ORDER, "company_name", *rule.compared_columns)
