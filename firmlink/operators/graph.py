@@ -1,7 +1,8 @@
 """Follow links of any length in a logarithmic number of joins."""
 
 import sys
-from collections.abc import Hashable, Iterator
+from collections.abc import Hashable, Iterable, Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -12,28 +13,23 @@ from firmlink import settings
 from firmlink.operators.skew import lookup
 from firmlink.scratch import Measured, measure, store
 
-# `_merge_remainder` runs in a task, on an executor that need not have this package installed.
+_BATCHES_MERGED_AT_ONCE = 32
+
+# Links are merged in tasks, on executors that need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the ids `one` and `other`: each linked `node` and a `leader` that its component shares.
 
-    In each step every node merges into whichever of itself and its neighbours comes first in a fresh random
-    order, which removes a steady share of the nodes whatever the graph's shape (Bögeholz et al. 2020).
+    Links that lie together are merged where they lie, some at a time. Only a node that falls into several of the
+    resulting pieces ties those together, so the graph that is left is small if most components lay in one task.
     """
-    edges, merges = measure(_simple_edges(links)), []
-    while True:
-        merges.append(measure(_pick_leaders(edges.frame, seed=len(merges))))
-        relabelled = _to_leader(_to_leader(edges.frame, "one", merges[-1]), "other", merges[-1])
-        edges = measure(_simple_edges(relabelled), store)
-        if edges.rows <= settings.graph_remainder(links.sparkSession):
-            break
-    id_type = links.schema["one"].dataType.simpleString()
-    components = edges.frame.coalesce(1).mapInPandas(_merge_remainder, f"node {id_type}, leader {id_type}")
-    for merge in reversed(merges):
-        components = _to_leader(merge.frame, "leader", measure(components))
-    return components
+    pieces = links.select("one", "other").where("one <> other").mapInPandas(_merge_nearby, _led_nodes(links))
+    nodes = store(pieces.groupBy("node").agg(F.collect_set("leader").alias("leaders")))
+    ties = nodes.where("size(leaders) > 1").selectExpr("array_min(leaders) AS one", "explode(leaders) AS other")
+    components = nodes.selectExpr("node", "array_min(leaders) AS leader")
+    return components if ties.isEmpty() else _to_leader(components, "leader", measure(_contracted(ties)))
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
@@ -55,6 +51,30 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     return chains.frame.drop("is_open")
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """`connected_components` by joins alone.
+
+    In each step every node merges into whichever of itself and its neighbours comes first in a fresh random
+    order, which removes a steady share of the nodes whatever the graph's shape (Bögeholz et al. 2020).
+    """
+    edges, merges = measure(_simple_edges(links)), []
+    while True:
+        merges.append(measure(_pick_leaders(edges.frame, seed=len(merges))))
+        relabelled = _to_leader(_to_leader(edges.frame, "one", merges[-1]), "other", merges[-1])
+        edges = measure(_simple_edges(relabelled), store)
+        if edges.rows <= settings.graph_remainder(links.sparkSession):
+            break
+    components = edges.frame.coalesce(1).mapInPandas(_merge_remainder, _led_nodes(links))
+    for merge in reversed(merges):
+        components = _to_leader(merge.frame, "leader", measure(components))
+    return components
+
+
+def _led_nodes(links: DataFrame) -> str:
+    id_type = links.schema["one"].dataType.simpleString()
+    return f"node {id_type}, leader {id_type}"
+
+
 def _simple_edges(links: DataFrame) -> DataFrame:
     undirected = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
     return undirected.where("one <> other").distinct()
@@ -73,8 +93,13 @@ def _to_leader(rows: DataFrame, column: str, leaders: Measured) -> DataFrame:
     return joined.withColumn(column, F.coalesce("replacement", column)).select(*rows.columns)
 
 
-def _merge_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find over the last few edges, which saves a long tail of tiny Spark jobs."""
+def _merge_nearby(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for some in batched(batches, _BATCHES_MERGED_AT_ONCE):
+        yield from _merge_remainder(some)
+
+
+def _merge_remainder(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Union-find over as few edges as one task can hold, which saves many small Spark jobs."""
     parent: dict[Hashable, Hashable] = {}
 
     def root(node: Hashable) -> Hashable:
