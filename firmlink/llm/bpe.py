@@ -16,8 +16,8 @@ from firmlink.llm.bpe_vocabulary import Vocabulary
 from firmlink.llm.texts import split_words, valid_text, with_computed
 
 ID_BYTES = 4
-_BATCH_BYTES = 6 << 20
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_BYTES = 24 << 20
+_BYTES_PER_ENTRY = 128
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -27,9 +27,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     named `token_ids` is replaced, and all others are kept.
     """
     encoder = _Encoder(vocabulary)
-    return with_computed(
-        documents, valid_text(), lambda texts: {"token_ids": encoder.encode(texts)}, "token_ids binary", _BATCH_BYTES
-    )
+    return with_computed(documents, valid_text(), lambda some: {"token_ids": encoder.encode(some)}, "token_ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -51,31 +49,43 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = encoder.encode(texts)
         return {"token_ids": ids, "decoded": _decode(ids, spellings)}
 
-    return with_computed(documents, valid_text(), both, "token_ids binary, decoded string", _BATCH_BYTES)
+    return with_computed(documents, valid_text(), both, "token_ids binary, decoded string")
 
 
 class _Encoder:
-    """Encodes the batches of one task. Only words that it has not met lately go into a batch's trie."""
+    """Encodes the batches of one task. Only words that it does not remember go into a batch's trie."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._known: dict[str, bytes] = {}
+        special = vocabulary.special_ids.items()
+        self._known = {"\n": b""} | {token: token_id.to_bytes(ID_BYTES, "little") for token, token_id in special}
+        self._remembered_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Split the texts at white space, which no token crosses, and encode each different chunk once."""
         chunks = split_words(texts)
         spellings, codes = chunks.distinct()
         pieces = self._vocabulary.pieces(str(unpack(pc.binary_join_element_wise(spellings, "", "\n"))[0], "utf-8"))
-        if not 0 < len(self._known) <= _REMEMBERED_WORDS:
-            special = self._vocabulary.special_ids.items()
-            self._known = {"\n": b""} | {token: token_id.to_bytes(ID_BYTES, "little") for token, token_id in special}
-        self._known.update(self._vocabulary.encode_words(set(pieces).difference(self._known)))
+        for word, ids in self._vocabulary.encode_words(set(pieces).difference(self._known)):
+            self._known[word] = ids
+            self._remembered_bytes += _entry_bytes(word, ids)
 
         data, offsets = unpack(pa.array(list(map(self._known.__getitem__, pieces)), pa.binary()))
+        if self._remembered_bytes > _REMEMBERED_BYTES:
+            self._make_room()
         chunk_ends = offsets[1:][np.diff(offsets) == 0]
         data, offsets = unpack(pack(data, np.append(0, chunk_ends)).take(codes))
         return pack(data, offsets[chunks.offsets])
 
+    def _make_room(self) -> None:
+        """Forget the words that were met last. Common words turn up early, so those stay."""
+        while self._remembered_bytes > _REMEMBERED_BYTES * 3 // 4:
+            self._remembered_bytes -= _entry_bytes(*self._known.popitem())
+
+
+def _entry_bytes(word: str, ids: bytes) -> int:
+    return _BYTES_PER_ENTRY + len(word) + len(ids)
+
 
 def _decode(packed: pa.Array, spellings: pa.Array) -> pa.Array:
     data, offsets = unpack(packed)

@@ -131,6 +131,8 @@ def with_computed(
     @F.arrow_udf(fields)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
+            # Workers are reused, and what Arrow keeps of earlier work is of no use to Python or NumPy.
+            pa.default_memory_pool().release_unused()
             for portion in batches_of(values, batch_bytes):
                 yield pa.record_batch(dict(compute(values[portion])), arrow_fields).to_struct_array()
 

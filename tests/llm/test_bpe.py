@@ -3,8 +3,10 @@ import os
 import random
 import re
 import struct
+import sys
 from itertools import batched
 
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import given, settings
@@ -83,6 +85,17 @@ def test_words_with_shared_prefixes_encode_as_they_do_alone(vocabulary, library,
     assert dict(vocabulary.encode_words(words)) == {word: library(word)[0] for word in words}
 
 
+def test_remembered_words_are_bounded_in_bytes_and_forgetting_changes_no_id(vocabulary, library):
+    rng, encoder = random.Random(0), bpe._Encoder(vocabulary)
+    # Made-up words, nearly all different.
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(20_000)) for _ in range(16)]
+    for text in texts:
+        encoder.encode(pa.array([text]))
+        assert sum(map(sys.getsizeof, (encoder._known, *encoder._known, *encoder._known.values()))) < 28 << 20
+    again = [texts[0], texts[7], f"<|endoftext|> {texts[-1]}"]
+    assert encoder.encode(pa.array(again)).to_pylist() == [library(text)[0] for text in again]
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="word ends"):
         Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
