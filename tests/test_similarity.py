@@ -72,6 +72,21 @@ def test_a_repeated_pair_of_texts_is_scored_once(monkeypatch):
     assert scored == [len(KNOWN)]
 
 
+def test_a_text_is_prepared_once_however_many_it_is_compared_with(monkeypatch):
+    def counting(side):
+        table, columns = place_sets(side)
+        prepared.append(len(table))
+        return table, columns
+
+    prepared, place_sets = [], similarity._place_sets
+    monkeypatch.setattr(similarity, "_place_sets", counting)
+    names = [f"{'é' * (number % 3)}{number * 37} willow works {'ab' * number}"[: 3 * number] for number in range(30)]
+    left, right = zip(*((one, other) for one in names for other in names))
+    expected = [textbook(one.encode(), other.encode()) for one, other in zip(left, right)]
+    assert score_batch(pa.array(left), pa.array(right)).to_pylist() == expected
+    assert prepared == [len(names)]
+
+
 def test_long_texts_count_to_their_end():
     start = "willow works " * 100
     (score,) = score_batch(pa.array([start + "x" * 400]), pa.array([start + "y" * 400])).to_pylist()
