@@ -1,8 +1,10 @@
 """Builds move no row more often than they must, however large they get. All companies here are made up."""
 
+from firmlink.operators import deliverables
 from firmlink.plans import catalog
 from firmlink.plans.build import BuildOptions, run_build
-from tests.helpers import company, inputs_of, record, rows_of
+from firmlink.plans.runs import Run
+from tests.helpers import company, inputs_of, plan_of, record, rows_of, staged
 from tests.work import recorded
 
 
@@ -14,3 +16,13 @@ def test_a_quarantine_writes_the_staged_rows_once(spark, warehouse, tmp_path):
     assert rows_of(warehouse.read(catalog.STAGED_ROWS), "row_id") == [("1",), ("a-001",)]
     writes = [line for plan in work.plans for line in plan.splitlines() if line.startswith("Arguments: file:")]
     assert sum("name_norm" in write for write in writes) == 1
+
+
+def test_the_blind_import_is_counted_by_source_without_a_join(spark, tmp_path):
+    rows = staged(spark, [company(1, "Quill")], [record("a", 1, "Quill Inc"), record("a", 2, None)])
+    Run().stamp(rows).write.parquet(f"{tmp_path}/staged")
+    view = spark.sql(deliverables.naive_import_sql(f"parquet.`{tmp_path}/staged`"))
+    assert rows_of(view, "company_name", "in_cluster") == [("Quill Inc", True), ("Quill", True), (None, False)]
+    counts = view.groupBy("source").count()
+    assert rows_of(counts) == [("a.csv", 2), ("crm_company", 1)]
+    assert "Join" not in plan_of(counts)
