@@ -2,12 +2,12 @@
 
 from pathlib import Path
 
-from firmlink.operators import deliverables
+from firmlink.operators import checks, deliverables
 from firmlink.plans import catalog
 from firmlink.plans.build import BuildOptions, run_build
 from firmlink.plans.runs import Run
 from firmlink.sources.warehouse import Warehouse
-from tests.helpers import company, inputs_of, plan_of, record, rows_of, staged
+from tests.helpers import company, inputs_of, plan_of, record, rows_of, session_with, staged
 from tests.work import recorded
 
 
@@ -46,3 +46,12 @@ def test_consecutive_ids_take_almost_no_room(spark, warehouse):
     assert warehouse.read(catalog.DIMENSION).toArrow()["company_id"].to_pylist() == list(range(200_000))
     (folder,) = warehouse.folders(catalog.DIMENSION)
     assert 0 < sum(file.stat().st_size for file in Path(folder).glob("*.parquet")) < 10_000
+
+
+def test_checked_ids_stay_small_when_dealt_to_many_tasks(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": 40})
+    things = session.range(0, 200_000, 1, 1).selectExpr("IF(id IN (5, 6), '', concat('list-', id % 199999)) AS code")
+    with recorded(session, tmp_path) as work:
+        offenders = checks.find_offenders({"things": things}, checks.primary_key("things", "code"), 200_000)
+        assert rows_of(offenders, "offender", "occurrences") == [("", 2), ("list-0", 2)]
+    assert work.total("Shuffle Write Metrics", "Shuffle Bytes Written") < 1.25 * 200_000
