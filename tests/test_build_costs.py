@@ -6,6 +6,7 @@ from firmlink.operators import checks, deliverables
 from firmlink.plans import catalog
 from firmlink.plans.build import BuildOptions, run_build
 from firmlink.plans.runs import Run
+from firmlink.queries.common import publish_in_order
 from firmlink.sources.warehouse import Warehouse
 from tests.helpers import company, inputs_of, plan_of, record, rows_of, session_with, staged
 from tests.work import recorded
@@ -55,3 +56,13 @@ def test_checked_ids_stay_small_when_dealt_to_many_tasks(spark, tmp_path):
         offenders = checks.find_offenders({"things": things}, checks.primary_key("things", "code"), 200_000)
         assert rows_of(offenders, "offender", "occurrences") == [("", 2), ("list-0", 2)]
     assert work.total("Shuffle Write Metrics", "Shuffle Bytes Written") < 1.25 * 200_000
+
+
+def test_a_report_of_many_files_is_returned_in_order_with_a_small_shuffle(spark, tmp_path):
+    columns = ("'a' AS source_file", "id DIV 3 AS row_num", "string(id % 3) AS matched_id")
+    report = spark.range(0, 60_000, 1, 70).selectExpr(*columns, "md5(string(id DIV 3)) AS company_name")
+    with recorded(spark, tmp_path) as work:
+        returned = publish_in_order(catalog.DUPLICATE_REPORT, report, ["matched_id"]).collect()
+    assert returned == report.drop("row_num").collect()
+    assert not any("rangepartitioning" in plan for plan in work.plans)
+    assert work.total("Shuffle Write Metrics", "Shuffle Bytes Written") < 10 * 60_000
