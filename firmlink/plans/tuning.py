@@ -54,11 +54,8 @@ def score_against_master(
     rows: DataFrame, model: learning.MatchModel, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Every candidate of a staged record and a master row: the model's view, and the rule's as `tuned_match`."""
-    pairs = scored_candidates(rows.where(IS_RECORD), rows.where(IS_MASTER))
-    return model.score(pairs.withColumn("record_key", F.col("record.row_id"))).selectExpr(
-        "record_key",
-        "target.row_num AS company_id",
-        "probability",
-        "is_match",
-        f"{first_tier(standard_rule(thresholds))} IS NOT NULL AS tuned_match",
-    )
+    pairs = scored_candidates(rows.where(IS_RECORD), rows.where(IS_MASTER), shown=(["row_id"], ["row_num"]))
+    ids = {"record_key": F.col("record.row_id"), "company_id": F.col("target.row_num")}
+    tuned_match = F.expr(first_tier(standard_rule(thresholds), "is_nameless")).isNotNull()
+    scored = model.score(pairs.withColumns({**ids, "tuned_match": tuned_match}))
+    return scored.select(*ids, "probability", "is_match", "tuned_match")

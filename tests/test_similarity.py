@@ -1,5 +1,6 @@
 """The batch scorer against known values and a textbook version."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -60,6 +61,16 @@ def test_batches_equal_the_textbook_bit_for_bit_in_both_directions(pairs):
     assert score_batch(right, left).to_pylist() == expected
 
 
+@pytest.mark.filterwarnings("error::RuntimeWarning")
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.none() | texts_of_every_width(), max_size=size) for size in (4, 19)], st.integers(1, 3))
+def test_numbered_texts_score_as_in_the_textbook_bit_for_bit(lefts, rights, step):
+    left_at, right_at = np.indices((len(lefts), len(rights))).reshape(2, -1)[:, ::step]
+    pairs = [(lefts[one], rights[other]) for one, other in zip(left_at, right_at)]
+    scores = similarity.score_numbered(pa.array(lefts, pa.string()), left_at, pa.array(rights, pa.string()), right_at)
+    assert scores.to_pylist() == [None if None in pair else textbook(*pair) for pair in pairs]
+
+
 def test_a_repeated_pair_of_texts_is_scored_once(monkeypatch):
     def counting(left, right):
         scored.append(len(left))
